@@ -11,7 +11,7 @@ def stripped(text: str) -> str:
 
 def known(number: str) -> str:
     """SQL for a number with NaN as null."""
-    return f"nullif({number}, 'NaN'::DOUBLE)"
+    return f"if(isnan({number}), NULL, {number})"
 
 
 def placed(readings: str) -> str:
