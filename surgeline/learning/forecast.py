@@ -10,7 +10,7 @@ from surgeline.operators.features import LONGEST_LOOKBACK, attach_station_stats,
 from surgeline.operators.metrics import binary_metrics, confusion_counts
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
-from surgeline.operators.series import SERIES, STATION
+from surgeline.operators.series import SERIES, WHOLE_SERIES
 from surgeline.operators.vectors import assemble_features, feature_width, history_windows
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
@@ -76,7 +76,7 @@ def predict_exceedance(daily: DataFrame, requests: DataFrame, bundle: Bundle) ->
 def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:
     """Per station: the ``hist_start`` and ``hist_end`` of its last days, and their ``y_prob``."""
     aged = attach_station_stats(daily).selectExpr(
-        "*", f"count(*) OVER {STATION} - row_number() OVER {SERIES} AS age"
+        "*", f"count(*) OVER {WHOLE_SERIES} - row_number() OVER {SERIES} AS age"
     )
     recent = materialize(aged.where(f"age < {bundle.hist_days + LONGEST_LOOKBACK}"))
     first_day = f"age = {bundle.hist_days - 1}"

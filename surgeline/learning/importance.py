@@ -10,10 +10,10 @@ from surgeline.learning.scoring import score_examples
 from surgeline.operators.features import DAY_FEATURES, STATION_VALUES
 from surgeline.operators.grouping import summarize
 from surgeline.operators.vectors import feature_width
-from surgeline.session import summary_frame
+from surgeline.session import summary_frame, task_count
 
 _REPORT = "kind string, name string, rank int, n_splits bigint, logloss_increase double"
-_EXAMPLES_PER_SHUFFLE_GROUP = 2000
+_RING_SIZE = 100
 _UNCHANGED = -1
 
 
@@ -68,10 +68,12 @@ def permutation_importance(
 
 def _with_partner(examples: DataFrame) -> DataFrame:
     """Shuffle examples into small rings, and give each the vector of the next as ``partner``."""
-    rings = examples.count() // _EXAMPLES_PER_SHUFFLE_GROUP + 1
-    ring = f"(PARTITION BY pmod(lot, {rings}) ORDER BY lot)"
-    vector = "struct(features, station_idx)"
-    return examples.selectExpr("*", "xxhash64(station, hist_start) AS lot").selectExpr(
+    rings = examples.count() // _RING_SIZE + 1
+    drawn = examples.selectExpr(
+        "*", "xxhash64(station, hist_start) AS lot", f"pmod(lot, {rings}) AS ring"
+    )
+    vector, ring = "struct(features, station_idx)", "(PARTITION BY ring ORDER BY lot)"
+    return drawn.repartition(task_count(examples.sparkSession), "ring").selectExpr(
         "label",
         "features",
         "station_idx",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from surgeline.operators.features import derive_features
 from surgeline.operators.grouping import summarize
 from surgeline.operators.readings import DAY
-from surgeline.operators.series import SERIES, STATION, ahead
+from surgeline.operators.series import SERIES, WHOLE_SERIES, ahead, by_station
 from surgeline.operators.vectors import assemble_features, history_windows
 from surgeline.options import FUTURE_DAYS, HIST_DAYS, VAL_FRAC
 
@@ -23,7 +23,7 @@ MIN_EXAMPLES_TO_SPLIT = 10
 
 def drop_short_series(days: DataFrame, min_days: int) -> DataFrame:
     """Keep the stations that have at least ``min_days`` days."""
-    counted = days.selectExpr("*", f"count(*) OVER {STATION} >= {min_days} AS long_enough")
+    counted = days.selectExpr("*", f"count(*) OVER {WHOLE_SERIES} >= {min_days} AS long_enough")
     return counted.where("long_enough").drop("long_enough")
 
 
@@ -114,7 +114,7 @@ def example_yield(
     daily: DataFrame, hist_days: int = HIST_DAYS, future_days: int = FUTURE_DAYS
 ) -> DataFrame:
     """Per station: the examples that its length allows, and those lost to days without a level."""
-    starts = daily.selectExpr(
+    starts = by_station(daily).selectExpr(
         "station_name",
         f"{_has_horizon(hist_days, future_days)} AS is_candidate",
         f"{has_history(hist_days)} AS has_history",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from surgeline.operators.grouping import between_extremes, summarize
 from surgeline.operators.readings import DAY
-from surgeline.operators.series import SERIES, STATION, trailing
+from surgeline.operators.series import SERIES, WHOLE_SERIES, by_station, trailing
 
 # The features of one history day, in the order of the model vector.
 DAY_FEATURES = (
@@ -119,7 +119,7 @@ def station_stats(daily: DataFrame) -> DataFrame:
 
 def attach_station_stats(daily: DataFrame) -> DataFrame:
     """Add n_known_days, st_mean and st_std to every day, within the shuffle of the other windows."""
-    return daily.selectExpr("*", *_station_aggregates(f"OVER {STATION}"))
+    return by_station(daily).selectExpr("*", *_station_aggregates(f"OVER {WHOLE_SERIES}"))
 
 
 def station_anomaly(days: DataFrame) -> DataFrame:

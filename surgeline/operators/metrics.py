@@ -49,34 +49,32 @@ def binary_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_histogram(scores: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+def score_histogram(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and whole percent ``reached``: the numbers of positives and negatives.
 
-    This is all that any cutoff's metrics depend on. Histograms add up by being unioned.
+    These hundred or so rows per group are all that any cutoff's metrics depend on.
     """
     return summarize(
         scores.withColumn("reached", percent_reached("prob")),
         [*by, "reached"],
-        f"sum(if(label = 1, {weight}, 0)) AS n_pos",
-        f"sum(if(label = 0, {weight}, 0)) AS n_neg",
+        "count_if(label = 1) AS n_pos",
+        "count_if(label = 0) AS n_neg",
     )
 
 
 def sweep_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``cutoff_pct``: the confusion counts and metrics of a score histogram."""
-    groups = summarize(
-        histogram,
-        by,
-        "collect_list(struct(reached, n_pos, n_neg)) AS cells",
-        "coalesce(sum(n_pos), 0) AS positives",
-        "coalesce(sum(n_neg), 0) AS negatives",
-    )
-    predicted = "aggregate(cells, 0L, (n, cell) -> if(cell.reached >= cutoff_pct, n + cell.{}, n))"
-    return binary_metrics(
-        groups.selectExpr("*", f"explode(sequence({LOWEST_CUTOFF}, {HIGHEST_CUTOFF})) AS cutoff_pct")
-        .selectExpr("*", f"{predicted.format('n_pos')} AS tp", f"{predicted.format('n_neg')} AS fp")
-        .selectExpr(*by, "cutoff_pct", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn")
+    together = histogram.repartition(*by) if by else histogram.coalesce(1)
+    cutoffs = f"explode(sequence({LOWEST_CUTOFF}, {HIGHEST_CUTOFF})) AS cutoff_pct"
+    counts = summarize(
+        together.selectExpr("*", cutoffs),
+        [*by, "cutoff_pct"],
+        "sum(if(reached >= cutoff_pct, n_pos, 0)) AS tp",
+        "sum(if(reached >= cutoff_pct, n_neg, 0)) AS fp",
+        "sum(if(reached < cutoff_pct, n_pos, 0)) AS fn",
+        "sum(if(reached < cutoff_pct, n_neg, 0)) AS tn",
     )
+    return binary_metrics(counts)
 
 
 def cutoff_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

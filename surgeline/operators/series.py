@@ -4,18 +4,25 @@ Frames count the days that occur, so an absent date stretches a frame instead of
 All clauses share one partitioning and order, and thus one shuffle and one sort.
 """
 
+from pyspark.sql import DataFrame
+
+from surgeline.session import task_count
+
 _SERIES = "PARTITION BY station_name ORDER BY date"
 
-STATION = "(PARTITION BY station_name)"
 SERIES = f"({_SERIES})"
+WHOLE_SERIES = f"({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 EARLIER_DAYS = f"({_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-# Reversed, because Spark evaluates a frame that ends at UNBOUNDED FOLLOWING in quadratic time.
-LATER_DAYS = f"({_SERIES} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+WITHIN_DAY = "(PARTITION BY station_name, date ORDER BY time)"
+
 
-_DAY = "PARTITION BY station_name, date ORDER BY time"
+def by_station(days: DataFrame) -> DataFrame:
+    """Do the shuffle that the windows share, into a fixed number of tasks.
 
-WITHIN_DAY = f"({_DAY})"
-DAY_SO_FAR = f"({_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    Left alone, Spark would merge these narrow rows into few tasks, unaware that the features and
+    histories made from them are many times larger.
+    """
+    return days.repartition(task_count(days.sparkSession), "station_name")
 
 
 def trailing(size: int) -> str:

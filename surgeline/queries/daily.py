@@ -6,7 +6,7 @@ from surgeline.operators import daily, features, quantiles, vectors
 from surgeline.operators.examples import name_examples
 from surgeline.operators.floods import fallback_threshold
 from surgeline.operators.readings import DAY, placed_readings
-from surgeline.operators.series import SERIES
+from surgeline.operators.series import SERIES, by_station
 from surgeline.options import HIST_DAYS, TrainingOptions
 from surgeline.plans.ingest import store_daily_features
 from surgeline.session import scratch_folder
@@ -26,12 +26,14 @@ def station_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 3, 7 and 14-day means, spreads and extremes of the daily mean."""
-    return features.rolling_statistics(_daily_means(spark, data_dir)).drop("sea_level")
+    days = by_station(_daily_means(spark, data_dir))
+    return features.rolling_statistics(days).drop("sea_level")
 
 
 def lag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day and seven-day changes of the daily mean, and its weekly trend."""
-    return features.trend(features.lag_diff(_daily_means(spark, data_dir))).drop("sea_level")
+    days = by_station(_daily_means(spark, data_dir))
+    return features.trend(features.lag_diff(days)).drop("sea_level")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

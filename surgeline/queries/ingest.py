@@ -77,7 +77,7 @@ def approx_fallback_medians(spark: SparkSession, data_dir: str) -> DataFrame:
         median = quantiles.approx_median(levels, "sea_level")
         return median.selectExpr(f"'{population}' AS population", "*")
 
-    return estimate("filled_readings", gaps.carry_levels(readings)).union(
+    return estimate("filled_readings", gaps.fill_gaps(readings, use_median=False)).union(
         estimate("daily_means", daily_levels(readings))
     )
 

@@ -65,6 +65,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that joins are planned with the frame's true size."""
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over: one per core, or as many as shuffles are set to use."""
+    settings = (
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+        "spark.sql.shuffle.partitions",
+    )
+    chosen = (int(spark.conf.get(name, None) or 0) for name in settings)
+    return max(spark.sparkContext.defaultParallelism, *chosen)
+
+
 def summary_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A frame of a few summary rows, held in the plan so that reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from surgeline.operators.grouping import summarize
 from surgeline.operators.matrix import unpivot_stations
 from surgeline.operators.readings import DAY, MOMENT
-from surgeline.operators.series import DAY_SO_FAR, EARLIER_DAYS
+from surgeline.operators.series import EARLIER_DAYS
 from surgeline.session import materialize
 from surgeline.sources.tables import Table
 from surgeline.streaming.runner import each_batch
 
-# The greatest of these structs is the latest observation, and the highest among simultaneous ones.
-_OBSERVATION = "if(sea_level IS NULL, NULL, struct({time} AS observed_time, sea_level))"
+_DATE = "date(time) AS date"
+_LATEST = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
+# The greatest of these is the latest observation, and the highest among simultaneous ones.
+_OBSERVATION = "struct(observed_time, sea_level)"
 
 
 def keep_carried_readings(
@@ -33,9 +35,11 @@ def keep_carried_readings(
     readings, closings = Table(spark, f"{out_dir}/readings"), Table(spark, f"{out_dir}/closings")
 
     def apply(batch: DataFrame, _: int) -> None:
-        observed = f"max({_OBSERVATION.format(time='time')}) AS observation"
-        arrived = materialize(summarize(batch, MOMENT, observed).withColumn("date", F.to_date("time")))
-        touched = closings.append(summarize(arrived, DAY, "max(observation) AS closing"))
+        highest = summarize(batch, MOMENT, "max(sea_level) AS sea_level")
+        arrived = materialize(
+            highest.selectExpr("*", "nvl2(sea_level, time, NULL) AS observed_time", _DATE)
+        )
+        touched = closings.append(summarize(arrived, DAY, *_LATEST))
         rows = arrived.selectExpr("*", "false AS is_stored")
         if readings.exists():
             rows = _stored_since(readings.read(), touched).unionByName(rows)
@@ -47,39 +51,37 @@ def keep_carried_readings(
 def _stored_since(stored: DataFrame, touched: DataFrame) -> DataFrame:
     """The stored rows from the first touched day on, with a bound that prunes the scan."""
     first_day = touched.selectExpr("string(min(date))").first()[0]
-    return stored.where(stored["time"] >= F.lit(first_day).cast("timestamp_ntz")).selectExpr(
-        *MOMENT,
-        "date(time) AS date",
-        f"{_OBSERVATION.format(time='observed_time')} AS observation",
-        "true AS is_stored",
-    )
+    recent = stored.where(stored["time"] >= F.lit(first_day).cast("timestamp_ntz"))
+    return recent.selectExpr("*", _DATE, "true AS is_stored")
 
 
 def _affected_days(closings: DataFrame, touched: DataFrame) -> DataFrame:
     """The touched days and their heirs, each with the ``opening`` observation that it inherits."""
     known = closings.join(touched.select("station_name").distinct(), "station_name", "left_semi")
     flagged = known.selectExpr("*", "false AS touched").union(touched.selectExpr("*", "true"))
-    days = summarize(flagged, DAY, "max(closing) AS closing", "bool_or(touched) AS touched")
-    inherited = f"max(if(closing IS NULL, NULL, struct(closing, touched))) OVER {EARLIER_DAYS}"
+    days = summarize(
+        flagged.repartition("station_name"),
+        DAY,
+        f"max({_OBSERVATION}) AS closing",
+        "bool_or(touched) AS touched",
+    )
     return (
-        days.selectExpr("*", f"{inherited} AS inherited")
-        .where("touched OR inherited.touched")
-        .selectExpr(*DAY, "inherited.closing AS opening")
+        days.selectExpr("*", f"max(struct(closing, touched)) OVER {EARLIER_DAYS} AS donor")
+        .where("touched OR (donor.touched AND donor.closing.sea_level IS NOT NULL)")
+        .selectExpr(*DAY, "donor.closing AS opening")
     )
 
 
 def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
-    """Carry observations through the given days, and keep the rows that are new or differ."""
-    moments = summarize(
-        days.join(rows, DAY),
-        [*DAY, "time", "opening"],
-        "max(observation) AS observation",
-        "max(observation) FILTER (WHERE is_stored) AS stored",
-        "bool_or(is_stored) AS is_stored",
-    )
-    latest = f"greatest(opening, max(observation) OVER {DAY_SO_FAR}) AS latest"
-    return (
-        moments.selectExpr("*", latest)
-        .where("NOT (is_stored AND stored <=> latest)")
-        .select(*MOMENT, "latest.sea_level", "latest.observed_time")
+    """Carry observations through the given days, and keep the rows that are new or differ.
+
+    A time has at most an arrived and a stored row. The stored one sorts last and speaks for both.
+    """
+    in_day = "PARTITION BY station_name, date ORDER BY time, is_stored"
+    carried = days.join(rows, DAY).selectExpr(
+        "*",
+        f"greatest(opening, max({_OBSERVATION}) OVER ({in_day} ROWS UNBOUNDED PRECEDING)) AS latest",
+        f"lead(time) OVER ({in_day}) <=> time AS is_spoken_for",
     )
+    changed = carried.where(f"NOT is_spoken_for AND NOT (is_stored AND {_OBSERVATION} = latest)")
+    return changed.select(*MOMENT, "latest.sea_level", "latest.observed_time")
