@@ -15,38 +15,33 @@ from surgeline.operators.vectors import one_hot_station
 from surgeline.plans import prediction
 from surgeline.plans.bundle_export import describe_bundles, export_bundles
 from surgeline.session import materialize, scratch_folder
-from surgeline.sources.bundles import Bundle, catalog_bundles, newest_bundle
+from surgeline.sources.bundles import catalog_bundles, newest_bundle
 from surgeline.sources.schemas import read_input
 from surgeline.sources.tables import Table
 
 PREFIX_LENGTHS = (10, 25, 50)
 
 
-def current_bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    """The newest bundle in a data folder's catalog."""
-    return newest_bundle(*_catalog(spark, data_dir))
-
-
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each request can be answered and why not; stores those that cannot."""
     return prediction.screen_requests(
         read_input(spark, data_dir, "scoring_readings"),
         _requests(spark, data_dir),
-        current_bundle(spark, data_dir).hist_days,
+        newest_bundle(spark, data_dir).hist_days,
         Table(spark, f"{out_dir or scratch_folder(spark)}/rejected_requests"),
     )
 
 
 def one_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's station as an indicator over the newest bundle's vocabulary."""
-    bundle = current_bundle(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir)
     encoded = one_hot_station(_requests(spark, data_dir), bundle.stations, bundle.n_stations)
     return encoded.select("id", "station_idx", "one_hot")
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model vector of every answerable request, in the newest bundle's layout."""
-    bundle = current_bundle(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir)
     vectors = bundle_vectors(attach_station_stats(_scoring_days(spark, data_dir)), bundle)
     answerable = requested_days(_requests(spark, data_dir)).join(vectors, DAY)
     whole = F.concat("features", one_hot("station_idx", bundle.n_stations))
@@ -55,7 +50,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_tree_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the first 10, 25 and 50 trees of each model say about every answerable request."""
-    bundle = current_bundle(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir)
     asked = requested_days(_requests(spark, data_dir))
     vectors = wanted_vectors(_scoring_days(spark, data_dir), asked, bundle)
     scored = score_prefixes(vectors, bundle.trees, bundle_width(bundle), PREFIX_LENGTHS)
@@ -64,7 +59,7 @@ def score_tree_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_from_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request from the matrices with the newest bundle, and write the answers as CSV."""
-    bundle = current_bundle(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir)
     return prediction.predict(spark, data_dir, bundle, out_dir or scratch_folder(spark))
 
 
@@ -72,7 +67,7 @@ def hindcast_archive(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the newest bundle's forecast from every complete history of the gauge readings."""
     return prediction.hindcast(
         read_input(spark, data_dir, "gauge_readings"),
-        current_bundle(spark, data_dir),
+        newest_bundle(spark, data_dir),
         Table(spark, f"{out_dir or scratch_folder(spark)}/hindcast"),
     )
 
@@ -82,13 +77,13 @@ def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.backtest_bundles(
         read_input(spark, data_dir, "scoring_readings"),
         read_input(spark, data_dir, "flood_thresholds"),
-        catalog_bundles(*_catalog(spark, data_dir)),
+        catalog_bundles(spark, data_dir),
     )
 
 
 def bundle_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest models' log loss on the later period, tree by tree, and where each is lowest."""
-    bundle = current_bundle(spark, data_dir)
+    bundle = newest_bundle(spark, data_dir)
     flagged = flag_exceedance(
         materialize(_scoring_days(spark, data_dir)), read_input(spark, data_dir, "flood_thresholds")
     )
@@ -99,14 +94,10 @@ def bundle_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every bundle as a portable folder, and describe the copies loaded from those folders."""
-    bundles = catalog_bundles(*_catalog(spark, data_dir))
+    bundles = catalog_bundles(spark, data_dir)
     return describe_bundles(export_bundles(bundles, out_dir or scratch_folder(spark)))
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "model_bundles"), read_input(spark, data_dir, "bundle_trees")
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "forecast_requests")
 

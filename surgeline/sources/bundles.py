@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from surgeline import files
-from surgeline.sources.schemas import TREES
+from surgeline.sources.schemas import TREES, read_input
 
 _STATIONS = "station_name string, station_idx int, st_mean double, st_std double"
 _SETTINGS = (
@@ -49,18 +49,23 @@ class Bundle:
     metadata: dict = field(default_factory=dict)
 
 
-def catalog_bundles(catalog: DataFrame, trees: DataFrame) -> dict[int, Bundle]:
-    """The bundles of a catalog table by id. Vocabularies and trees stay on the executors."""
-    rows = _catalog_settings(catalog).collect()
-    return {row.bundle_id: _catalog_bundle(row, catalog, trees) for row in rows}
+def catalog_bundles(spark: SparkSession, data_dir: str) -> dict[int, Bundle]:
+    """The bundles in the tables model_bundles and bundle_trees, by id.
+
+    Only their few settings are collected; vocabularies and trees stay on the executors.
+    """
+    rows = _catalog_settings(spark, data_dir).collect()
+    if not rows:
+        raise ValueError(f"{data_dir} holds no bundle")
+    return {row.bundle_id: _catalog_bundle(spark, data_dir, row) for row in rows}
 
 
-def newest_bundle(catalog: DataFrame, trees: DataFrame) -> Bundle:
-    """The catalog's bundle with the highest id."""
-    row = _catalog_settings(catalog).orderBy("bundle_id", ascending=False).first()
+def newest_bundle(spark: SparkSession, data_dir: str) -> Bundle:
+    """The one of ``catalog_bundles`` with the highest id."""
+    row = _catalog_settings(spark, data_dir).orderBy("bundle_id", ascending=False).first()
     if row is None:
-        raise ValueError("The catalog holds no bundle")
-    return _catalog_bundle(row, catalog, trees)
+        raise ValueError(f"{data_dir} holds no bundle")
+    return _catalog_bundle(spark, data_dir, row)
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
@@ -112,14 +117,18 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle(**manifest, stations=read("stations", _STATIONS), trees=read("trees", TREES))
 
 
-def _catalog_settings(catalog: DataFrame) -> DataFrame:
+def _catalog_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = read_input(spark, data_dir, "model_bundles")
     counted = catalog.selectExpr("*", "size(station_names) AS n_stations")
     return counted.select("bundle_id", *_SETTINGS)
 
 
-def _catalog_bundle(row: Row, catalog: DataFrame, trees: DataFrame) -> Bundle:
-    this_bundle = f"bundle_id = {row.bundle_id}"
-    stations = catalog.where(this_bundle).selectExpr(
+def _catalog_bundle(spark: SparkSession, data_dir: str, row: Row) -> Bundle:
+    entry, trees = (
+        read_input(spark, data_dir, name).where(f"bundle_id = {row.bundle_id}")
+        for name in ("model_bundles", "bundle_trees")
+    )
+    stations = entry.selectExpr(
         "posexplode(station_names) AS (station_idx, station_name)",
         "double(NULL) AS st_mean",
         "double(NULL) AS st_std",
@@ -127,5 +136,5 @@ def _catalog_bundle(row: Row, catalog: DataFrame, trees: DataFrame) -> Bundle:
     return Bundle(
         **{name: row[name] for name in _SETTINGS},
         stations=stations,
-        trees=trees.where(this_bundle).select("model_no", "tree_id", "nodes"),
+        trees=trees.select("model_no", "tree_id", "nodes"),
     )

@@ -45,12 +45,10 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
     assert actual.type == expected.type, f"{name}: {actual.type} != {expected.type}"
     if actual.type in TOLERANCE:
         tolerance = TOLERANCE[actual.type]
-        left, right = (side.to_numpy(zero_copy_only=False) for side in (actual, expected))
-        equal = np.isclose(left, right, rtol=tolerance, atol=tolerance)
+        equal = np.isclose(actual, expected, rtol=tolerance, atol=tolerance, equal_nan=True)
     else:
-        equal = pc.equal(actual, expected).fill_null(False).to_numpy(zero_copy_only=False)
-    both_null = pc.and_(actual.is_null(), expected.is_null()).to_numpy(zero_copy_only=False)
-    wrong = np.flatnonzero(~(equal | both_null))
+        equal = np.asarray(pc.equal(actual, expected).fill_null(True))
+    wrong = np.flatnonzero(~equal | np.not_equal(actual.is_null(), expected.is_null()))
     assert not wrong.size, (
         f"{name}: {wrong.size} values differ, first at {wrong[0]}: "
         f"{actual[wrong[0]]} != {expected[wrong[0]]}"
