@@ -77,7 +77,7 @@ EARLY_STOPPING = """
         SELECT trial_id, generate_subscripts(val_logloss, 1) AS step, unnest(val_logloss) AS loss
         FROM search_trials),
     records AS (
-        SELECT * FROM losses WHERE NOT isnan(loss)
+        SELECT * FROM losses WHERE isfinite(loss)
         QUALIFY coalesce(loss < min(loss) OVER (
             PARTITION BY trial_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
         UNION ALL SELECT trial_id, 0, NULL FROM search_trials),
@@ -104,7 +104,7 @@ PARAMETER_EFFECTS = f"""
     ranked AS (
         SELECT *, rank() OVER by_setting + count(*) OVER by_setting AS setting_rank,
                rank() OVER by_score + count(*) OVER by_score AS score_rank
-        FROM settings JOIN ({TRIAL_SCORECARDS}) USING (trial_id) WHERE NOT isnan(setting)
+        FROM settings JOIN ({TRIAL_SCORECARDS}) USING (trial_id) WHERE isfinite(setting)
         WINDOW by_setting AS (PARTITION BY parameter ORDER BY setting),
                by_score AS (PARTITION BY parameter ORDER BY score))
     SELECT parameter, count(setting) AS n,

@@ -10,8 +10,11 @@ def stripped(text: str) -> str:
 
 
 def known(number: str) -> str:
-    """SQL for a number with NaN as null."""
-    return f"if(isnan({number}), NULL, {number})"
+    """SQL for a number with NaN as null.
+
+    DuckDB can decide ``isnan`` from Parquet statistics, which leave NaN out; ``isfinite`` is safe.
+    """
+    return f"if(isfinite({number}), {number}, NULL)"
 
 
 def placed(readings: str) -> str:
@@ -123,7 +126,7 @@ STATION_COVERAGE = f"""
            min(time)::DATE AS first_date, max(time)::DATE AS last_date,
            count(DISTINCT time::DATE) AS n_days,
            coalesce(last_date - first_date + 1 - n_days, 0) AS n_absent_days,
-           n_days - count(DISTINCT time::DATE) FILTER (NOT isnan(sea_level)) AS n_empty_days,
+           n_days - count(DISTINCT time::DATE) FILTER (isfinite(sea_level)) AS n_empty_days,
            any_value(longest_gap_hours) AS longest_gap_hours
     FROM gauge_readings LEFT JOIN gaps USING (station_name)
     WHERE station_name IS NOT NULL GROUP BY station_name"""

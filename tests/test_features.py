@@ -63,7 +63,7 @@ def test_a_stuck_gauge_has_exactly_its_level_and_no_anomaly(spark):
 def test_all_windows_share_one_shuffle(spark, small_dir, capsys):
     daily.history_windows(spark, small_dir).explain()
     plan = capsys.readouterr().out
-    windows = plan[: plan.index("SortAggregate")]
+    windows = plan[: plan.index("Aggregate(")]
     assert (windows.count("Exchange"), windows.count("+- Sort ")) == (1, 1)
 
 
