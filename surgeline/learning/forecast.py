@@ -1,5 +1,7 @@
 """Forecasts from a bundle: its vectors, its calibrated probability and its record on past days."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from surgeline.operators.features import LONGEST_LOOKBACK, attach_station_stats,
 from surgeline.operators.metrics import binary_metrics, confusion_counts
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
-from surgeline.operators.series import SERIES, WHOLE_SERIES
+from surgeline.operators.series import SERIES, WHOLE_SERIES, by_station
 from surgeline.operators.vectors import assemble_features, feature_width, history_windows
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
@@ -21,6 +23,12 @@ def bundle_width(bundle: Bundle) -> int:
     return feature_width(bundle.hist_days, bundle.per_day_features)
 
 
+@lru_cache(maxsize=4)
+def bundle_forest(bundle: Bundle) -> Forest:
+    """A bundle's trees, broadcast once however many batches a stream scores with this object."""
+    return Forest(bundle.trees, bundle_width(bundle))
+
+
 def bundle_vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
     """The vector, in a bundle's layout, of every day that starts a usable history.
 
@@ -46,7 +54,7 @@ def bundle_vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
 
 def forecast(vectors: DataFrame, bundle: Bundle) -> DataFrame:
     """Replace ``features`` by the models' own ``probs`` and their shifted mean ``y_prob``."""
-    scored = Forest(bundle.trees, bundle_width(bundle)).score(vectors)
+    scored = bundle_forest(bundle).score(vectors)
     mean = "aggregate(map_values(probs), 0D, (total, prob) -> total + prob) / size(probs) AS mean"
     return (
         scored.selectExpr("*", mean)
@@ -90,7 +98,7 @@ def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:
 
 def bundle_examples(flagged: DataFrame, bundle: Bundle) -> DataFrame:
     """The vectors of flagged days with their ``label``, by the bundle's own window lengths."""
-    labelled = horizon_label(flagged, bundle.hist_days, bundle.future_days)
+    labelled = horizon_label(by_station(flagged), bundle.hist_days, bundle.future_days)
     return bundle_vectors(labelled, bundle, "label").where("label IS NOT NULL")
 
 

@@ -11,6 +11,7 @@ from surgeline.operators.features import attach_station_stats, station_stats
 from surgeline.operators.grouping import summarize
 from surgeline.operators.quantiles import exact_median
 from surgeline.operators.series import SERIES
+from surgeline.session import materialize
 
 # Without an official threshold, a station floods this many deviations above its mean.
 FALLBACK_DEVIATIONS = 1.5
@@ -37,25 +38,30 @@ def resolve_thresholds(daily: DataFrame, entries: DataFrame | None) -> DataFrame
     """Per station: the threshold ``thr_used`` and its ``source``.
 
     A listed station takes its 'official' threshold and any other its 'fallback'. Where the chosen
-    one is missing, the 'median' of all stations' daily means stands in. Finding that median reads
-    ``daily`` a few times, so it should be stored or materialized.
+    one is missing, the 'median' of all stations' daily means stands in.
     """
+    daily = materialize(daily)
     stats = _with_entries(station_stats(daily), entries)
-    chosen = _choose_threshold(stats, exact_median(daily, "sea_level"))
+    chosen = _choose_threshold(stats, overall_median(daily))
     return chosen.select("station_name", "thr_used", "source")
 
 
-def flag_exceedance(
-    daily: DataFrame, entries: DataFrame | None, archive: DataFrame | None = None
-) -> DataFrame:
+def overall_median(daily: DataFrame) -> float | None:
+    """The threshold of last resort. Finding it reads ``daily`` a few times."""
+    return exact_median(daily, "sea_level")
+
+
+def flag_floods(daily: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """``flag_exceedance`` with the overall median of these days, which are computed only once."""
+    daily = materialize(daily)
+    return flag_exceedance(daily, entries, overall_median(daily))
+
+
+def flag_exceedance(daily: DataFrame, entries: DataFrame | None, median: float | None) -> DataFrame:
     """Add the station statistics, the columns of ``resolve_thresholds`` and ``flood`` to each day.
 
     A day floods if its highest level is strictly above the threshold.
-
-    Args:
-        archive: The days of all stations, for the median, if ``daily`` holds only some stations.
     """
-    median = exact_median(daily if archive is None else archive, "sea_level")
     days = _choose_threshold(attach_station_stats(_with_entries(daily, entries)), median)
     return days.selectExpr("*", "if(sea_level_max > thr_used, 1Y, 0Y) AS flood")
 

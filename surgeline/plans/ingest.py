@@ -17,15 +17,18 @@ from surgeline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Spark numbers its files with five digits, so more than this many do not sort by name.
+FILES_PER_FOLDER = 100_000
+
 
 def ingest_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
     """Load CSV readings into the table ``readings``, unfilled, and return it.
 
-    Rows without a station or a readable time go to the table ``quarantine``.
+    Rows without a station or a readable time go to the table ``quarantine``, with their origin.
     """
-    rows = read_csv(spark, path, READINGS, multiline)
+    rows = read_csv(spark, path, READINGS, multiline, with_origin=True)
     Table(spark, f"{out_dir}/quarantine").replace(unplaced_readings(rows))
-    return Table(spark, f"{out_dir}/readings").replace(placed_readings(rows))
+    return Table(spark, f"{out_dir}/readings").replace(placed_readings(rows.drop("origin")))
 
 
 def ingest_matrix(spark: SparkSession, matrix_dir: str, out_dir: str) -> DataFrame:
@@ -55,7 +58,12 @@ def store_daily_features(readings: DataFrame, features: Table) -> DataFrame:
 
 
 def export_ordered_series(readings: DataFrame, path: str) -> DataFrame:
-    """Write a new folder of Parquet files that, read in name order, are in station and time order."""
+    """Write a new folder of Parquet files whose name order is the station and time order."""
     ordered = order_series(readings)
-    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
-    return readings.sparkSession.read.schema(ordered.schema).parquet(path)
+    writer = ordered.write
+    if ordered.rdd.getNumPartitions() > FILES_PER_FOLDER:
+        folder = f"format_string('%04d', spark_partition_id() DIV {FILES_PER_FOLDER}) AS folder"
+        foldered = ordered.selectExpr("*", folder).sortWithinPartitions("folder", "position")
+        writer = foldered.write.partitionBy("folder")
+    writer.option("maxRecordsPerFile", 0).parquet(path)
+    return readings.sparkSession.read.schema(ordered.schema).parquet(path).drop("folder")

@@ -13,7 +13,7 @@ from surgeline.operators.examples import (
     split_balance,
 )
 from surgeline.operators.features import DAY_FEATURES, station_stats
-from surgeline.operators.floods import flag_exceedance
+from surgeline.operators.floods import flag_exceedance, overall_median
 from surgeline.operators.vectors import station_vocabulary
 from surgeline.options import TrainingOptions
 from surgeline.session import materialize
@@ -75,7 +75,7 @@ def build_training_set(
     stations = Table(spark, f"{path}/stations").replace(station_vocabulary(baselines))
 
     indexed = daily.join(stations.select("station_name", "station_idx"), "station_name")
-    flagged = flag_exceedance(indexed, thresholds, archive=daily)
+    flagged = flag_exceedance(indexed, thresholds, overall_median(daily))
     vectors = labelled_vectors(flagged, options.hist_days, options.future_days)
     split = chronological_split(vectors, options.val_frac)
     examples = Table(spark, f"{path}/examples").replace(

@@ -8,7 +8,7 @@ from surgeline.operators.metrics import compare_forecasts
 from surgeline.options import TrainingOptions
 from surgeline.plans.inputs import read_matrix_readings
 from surgeline.plans.training_set import build_training_set
-from surgeline.session import materialize, scratch_folder
+from surgeline.session import scratch_folder
 from surgeline.sources.schemas import read_input
 
 WINDOW_LENGTHS = (3, 7, 14)
@@ -17,8 +17,7 @@ FALLBACK_FACTORS = (1, 1.5, 2, 3, 5)
 
 def resolve_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's flood threshold: official, else from its statistics, else the overall median."""
-    daily = materialize(_daily(spark, data_dir))
-    return floods.resolve_thresholds(daily, _entries(spark, data_dir))
+    return floods.resolve_thresholds(_daily(spark, data_dir), _entries(spark, data_dir))
 
 
 def flag_flood_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,8 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labels_without_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled histories when every station falls back on its own statistics."""
-    flagged = floods.flag_exceedance(materialize(_daily(spark, data_dir)), entries=None)
+    # Only a station with fewer than two daily means would need the median, and it has no history.
+    flagged = floods.flag_exceedance(_daily(spark, data_dir), entries=None, median=None)
     return examples.name_examples(examples.labelled_examples(flagged), "label")
 
 
@@ -107,7 +107,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return floods.flag_exceedance(materialize(_daily(spark, data_dir)), _entries(spark, data_dir))
+    return floods.flag_floods(_daily(spark, data_dir), _entries(spark, data_dir))
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:

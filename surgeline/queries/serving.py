@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.functions.numbers import one_hot
-from surgeline.learning.forecast import bundle_examples, bundle_vectors, bundle_width, wanted_vectors
-from surgeline.learning.scoring import Forest, score_prefixes
+from surgeline.learning.forecast import (
+    bundle_examples,
+    bundle_forest,
+    bundle_vectors,
+    bundle_width,
+    wanted_vectors,
+)
+from surgeline.learning.scoring import score_prefixes
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import attach_station_stats
-from surgeline.operators.floods import flag_exceedance
+from surgeline.operators.floods import flag_floods
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
 from surgeline.operators.vectors import one_hot_station
 from surgeline.plans import prediction
 from surgeline.plans.bundle_export import describe_bundles, export_bundles
-from surgeline.session import materialize, scratch_folder
+from surgeline.session import scratch_folder
 from surgeline.sources.bundles import catalog_bundles, newest_bundle
 from surgeline.sources.schemas import read_input
 from surgeline.sources.tables import Table
@@ -84,10 +90,9 @@ def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest models' log loss on the later period, tree by tree, and where each is lowest."""
     bundle = newest_bundle(spark, data_dir)
-    flagged = flag_exceedance(
-        materialize(_scoring_days(spark, data_dir)), read_input(spark, data_dir, "flood_thresholds")
-    )
-    curves = Forest(bundle.trees, bundle_width(bundle)).loss_curves(bundle_examples(flagged, bundle))
+    entries = read_input(spark, data_dir, "flood_thresholds")
+    flagged = flag_floods(_scoring_days(spark, data_dir), entries)
+    curves = bundle_forest(bundle).loss_curves(bundle_examples(flagged, bundle))
     is_best = "row_number() OVER (PARTITION BY model_no ORDER BY logloss, n_trees) = 1 AS is_best"
     return curves.selectExpr("*", is_best)
 

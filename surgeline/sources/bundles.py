@@ -23,7 +23,7 @@ class IncompleteBundleError(Exception):
     """A folder does not hold a whole bundle."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Bundle:
     """An ensemble of boosted-tree models and the layout of their input vector.
 

@@ -13,7 +13,7 @@ RAMP = list(range(1, 23))
 
 def vectors_of(spark, levels, threshold=None):
     entries = None if threshold is None else frame(spark, THRESHOLD_LIST, [(1, "A", threshold)])
-    flagged = floods.flag_exceedance(daily_rollup(daily_readings(spark, A=levels)), entries)
+    flagged = floods.flag_floods(daily_rollup(daily_readings(spark, A=levels)), entries)
     return tuples(examples.name_examples(examples.labelled_vectors(flagged), "label", "features"))
 
 
@@ -26,13 +26,13 @@ def test_a_missing_official_threshold_skips_the_fallback(spark):
         ("C", 2.0, "median"),
         ("D", 2.0, "median"),
     ]
-    flags = column(floods.flag_exceedance(daily, entries), "flood", "station_name", "date")
+    flags = column(floods.flag_floods(daily, entries), "flood", "station_name", "date")
     assert flags == [0, 0, 1, 0, 0, 0, 1, 0, 0, 1]
 
 
 def test_a_day_without_a_level_ends_an_episode(spark):
     daily = daily_levels(daily_readings(spark, A=[3, 4, 4, None, 5, 1, 2]))
-    flagged = floods.flag_exceedance(daily, frame(spark, THRESHOLD_LIST, [(1, "A", 2.0)]))
+    flagged = floods.flag_floods(daily, frame(spark, THRESHOLD_LIST, [(1, "A", 2.0)]))
     assert tuples(floods.flood_episodes(flagged)) == [
         ("A", day(0), day(2), 3, 4.0, day(1), 2.0),
         ("A", day(4), day(4), 1, 5.0, day(4), 2.0),
@@ -83,7 +83,7 @@ def test_class_weights_of_lopsided_and_empty_subsets(spark):
 def test_any_keyed_series_can_be_labelled(spark, small_dir):
     shipments = spark.read.parquet(f"{small_dir}/lineitem.parquet")
     readings = as_readings(shipments, key="l_suppkey", time="l_shipdate", value="l_extendedprice")
-    labelled = examples.labelled_examples(floods.flag_exceedance(daily_levels(readings), None))
+    labelled = examples.labelled_examples(floods.flag_floods(daily_levels(readings), None))
     balance = tuples(examples.split_balance(examples.chronological_split(labelled)))
     sizes = {subset: (n_pos + n_neg, n_pos) for subset, n_pos, n_neg, *_ in balance}
     assert sizes["all"] == (5134, 3723)

@@ -68,11 +68,22 @@ def test_threshold_files_report_their_stations(spark, awkward_dir, tmp_path):
     assert tuples(report) == list(enumerate([3, 4, 0, 2, 2, 2, 0, 0]))
 
 
-def test_exported_files_are_in_order_by_name(spark, awkward_dir, tmp_path, many_partitions):
-    ingest.export_ordered_series(read_input(spark, awkward_dir, "gauge_readings"), f"{tmp_path}/out")
-    files = sorted(tmp_path.glob("out/*.parquet"))
+def test_a_quarantined_row_tells_where_it_came_from(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n31/02/2024,A,1,2,3\n")
+    assert ingest.ingest_csv(spark, f"{tmp_path}/in.csv", str(tmp_path)).isEmpty()
+    file, fields = Table(spark, f"{tmp_path}/quarantine").read().first().origin
+    assert file.endswith("in.csv") and fields == ["31/02/2024", "A", "1", "2", "3"]
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("per_folder", [ingest.FILES_PER_FOLDER, 3])
+def test_exported_files_are_in_order_by_name(spark, awkward_dir, tmp_path, monkeypatch, per_folder):
+    monkeypatch.setattr(ingest, "FILES_PER_FOLDER", per_folder)
+    readings = read_input(spark, awkward_dir, "gauge_readings")
+    assert ingest.export_ordered_series(readings, f"{tmp_path}/out").columns[0] == "position"
+    files = sorted(tmp_path.glob("out/**/*.parquet"))
     assert len(files) > 1
-    exported = pa.concat_tables(map(pq.read_table, files))
+    exported = pa.concat_tables(pq.ParquetFile(file).read() for file in files)
     assert exported.to_pylist() == run_sql(f"{ORDERED_SERIES} ORDER BY 1", awkward_dir).to_pylist()
 
 
