@@ -61,7 +61,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the requests in an input folder, and write id,y_prob as CSV."""
-    predict(spark, args.input_dir, load_bundle(spark, args.bundle), args.out_dir, args.multiline_csv)
+    bundle = load_bundle(spark, args.bundle)
+    predict(spark, args.input_dir, bundle, args.out_dir, args.multiline_csv)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +114,7 @@ def _stream_writer(arriving: DataFrame, args: argparse.Namespace) -> DataStreamW
         case "latest-forecast":
             return forecasts.keep_latest_forecast(arriving, bundle(), out_dir)
         case "matrix-ingest":
-            return matrix.keep_carried_readings(standing("matrix_files"), arriving, out_dir)
+            return matrix.keep_carried_readings(arriving, standing("matrix_files"), out_dir)
         case "request-scoring":
             table = Table(spark, f"{out_dir}/answers")
             answers = forecasts.prepare_answers(standing("scoring_readings"), bundle(), table)

@@ -53,11 +53,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def publish_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create a one-line JSON file that appears whole or not at all. Never replaces a file."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(json.dumps(document).encode())
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, unless that name is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 

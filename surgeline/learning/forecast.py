@@ -9,10 +9,10 @@ from surgeline.functions.probability import shift_probability
 from surgeline.learning.scoring import Forest
 from surgeline.operators.examples import horizon_label
 from surgeline.operators.features import LONGEST_LOOKBACK, attach_station_stats, derive_features
-from surgeline.operators.metrics import binary_metrics, confusion_counts
+from surgeline.operators.metrics import DECISION_CUTOFF, binary_metrics, confusion_counts
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
-from surgeline.operators.series import SERIES, WHOLE_SERIES, by_station
+from surgeline.operators.series import SERIES, WHOLE_SERIES, behind, by_station
 from surgeline.operators.vectors import assemble_features, feature_width, history_windows
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
@@ -32,7 +32,7 @@ def bundle_forest(bundle: Bundle) -> Forest:
 def bundle_vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
     """The vector, in a bundle's layout, of every day that starts a usable history.
 
-    Stations keep the st_mean and st_std of their training if the bundle recorded them, since a short
+    Stations keep the st_mean and st_std of their training if the bundle recorded them: a short
     later period would give the models a different baseline from the one they learnt.
 
     Args:
@@ -106,3 +106,32 @@ def backtest(flagged: DataFrame, bundle: Bundle) -> DataFrame:
     """One row: the confusion counts and metrics of a bundle's forecasts for flagged days."""
     forecasts = forecast(bundle_examples(flagged, bundle).drop(*DAY), bundle)
     return binary_metrics(confusion_counts(forecasts.withColumnRenamed("y_prob", "prob")))
+
+
+def loss_curves(flagged: DataFrame, bundle: Bundle) -> DataFrame:
+    """Each model's log loss on flagged days after every tree; ``is_best`` marks the first low."""
+    curves = bundle_forest(bundle).loss_curves(bundle_examples(flagged, bundle))
+    is_best = "row_number() OVER (PARTITION BY model_no ORDER BY logloss, n_trees) = 1 AS is_best"
+    return curves.selectExpr("*", is_best)
+
+
+def episode_warnings(flagged: DataFrame, bundle: Bundle) -> DataFrame:
+    """Per flood episode: the forecasts that could have foreseen its first day, and those that did.
+
+    ``lead_days`` runs from the last history day of the earliest warning to the flood, and is null
+    for a flood without warning. ``flagged`` is read twice, so it should be materialized.
+    """
+    forecasts = forecast(bundle_vectors(flagged, bundle, "hist_end"), bundle).selectExpr(
+        *DAY, "y_prob", f"if(y_prob >= {DECISION_CUTOFF} / 100, hist_end, NULL) AS warned_on"
+    )
+    foreseeing = behind(bundle.hist_days, bundle.future_days)
+    days = flagged.join(forecasts, DAY, "left").selectExpr(
+        "*",
+        f"lag(if(flood = 1, date + 1, NULL)) OVER {SERIES} <=> date AS follows_flood",
+        f"count(y_prob) OVER {foreseeing} AS n_forecasts",
+        f"count(warned_on) OVER {foreseeing} AS n_warnings",
+        f"datediff(date, min(warned_on) OVER {foreseeing}) AS lead_days",
+    )
+    return days.where("flood = 1 AND NOT follows_flood").selectExpr(
+        "station_name", "date AS start_date", "n_forecasts", "n_warnings", "lead_days"
+    )

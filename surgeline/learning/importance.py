@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from surgeline.functions.probability import log_loss
 from surgeline.learning.scoring import score_examples
 from surgeline.operators.features import DAY_FEATURES, STATION_VALUES
-from surgeline.operators.grouping import summarize
 from surgeline.operators.vectors import feature_width
 from surgeline.session import summary_frame, task_count
 
@@ -62,7 +61,8 @@ def permutation_importance(
         }
         for group, (kind, name) in enumerate(groups)
     ]
-    rank = "row_number() OVER (PARTITION BY kind ORDER BY logloss_increase DESC, n_splits DESC, name)"
+    order = "logloss_increase DESC, n_splits DESC, name"
+    rank = f"row_number() OVER (PARTITION BY kind ORDER BY {order})"
     return summary_frame(examples.sparkSession, rows, _REPORT).withColumn("rank", F.expr(rank))
 
 
@@ -85,10 +85,10 @@ def _swap_positions(pairs: DataFrame, swaps: dict[int, list[int]], width: int) -
     """One vector per example and ``swap``, with the partner's values at that swap's positions."""
     choices = ", ".join(f"{swap}, array({', '.join(map(str, at))})" for swap, at in swaps.items())
     chosen = f"explode(CAST(map({choices}) AS map<int, array<int>>)) AS (swap, positions)"
+    swapped = "(own, at) -> if(array_contains(positions, at), partner.features[at], own)"
     return pairs.selectExpr("*", chosen).selectExpr(
         "swap",
         "label",
-        "transform(features, (own, at) -> if(array_contains(positions, at), partner.features[at], own))"
-        " AS features",
+        f"transform(features, {swapped}) AS features",
         f"if(array_contains(positions, {width}), partner.station_idx, station_idx) AS station_idx",
     )

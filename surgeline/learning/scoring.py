@@ -25,17 +25,18 @@ MAX_BROADCAST_NODES = 2_000_000
 
 
 class Forest:
-    """The models in a table of trees, ready to score vectors whose ``features`` are ``width`` long."""
+    """The models in a table of trees, ready to score vectors with ``width`` features."""
 
     def __init__(self, trees: DataFrame, width: int, max_nodes: int = MAX_BROADCAST_NODES):
         listing = sorted(trees.selectExpr("model_no", "tree_id", "size(nodes) AS n").collect())
         if not listing:
             raise ValueError("There are no trees to score with")
         lengths = Counter(tree.model_no for tree in listing)
+        counting = [np.arange(1, n + 1, dtype=np.int32) for n in lengths.values()]
         places = pa.table(
             {
                 "slot": np.repeat(np.arange(len(lengths), dtype=np.int32), list(lengths.values())),
-                "n_trees": np.concatenate([np.arange(n, dtype=np.int32) + 1 for n in lengths.values()]),
+                "n_trees": np.concatenate(counting),
             }
         )
         broadcast = trees.sparkSession.sparkContext.broadcast

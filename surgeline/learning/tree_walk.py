@@ -27,8 +27,7 @@ class PackedTrees:
 
     def __init__(self, trees: pa.Table, width: int):
         lists = trees["nodes"].combine_chunks()
-        nodes = lists.flatten()
-        sizes = lists.value_lengths().to_numpy()
+        nodes, sizes = lists.flatten(), lists.value_lengths().to_numpy()
 
         def field(name: str) -> np.ndarray:
             return nodes.field(name).fill_null(0).to_numpy()
@@ -39,8 +38,10 @@ class PackedTrees:
         self.is_leaf = nodes.field("leaf").is_valid().to_numpy(zero_copy_only=False)
         self.leaf = field("leaf")
 
-        root = np.repeat(self.roots, sizes)
-        less, other, missing = (root + field(name) for name in ("go_less", "go_else", "go_missing"))
+        links = np.array([field(name) for name in ("go_less", "go_else", "go_missing")])
+        if (~self.is_leaf & ((links < 0) | (links >= np.repeat(sizes, sizes)))).any():
+            raise ValueError("A node leads out of its tree")
+        less, other, missing = links + np.repeat(self.roots, sizes)
         feature, split = field("feature"), field("split_value").astype(np.float64)
         if_zero, if_one = (np.where(value < split, less, other) for value in (0, 1))
         is_indicator = feature >= width
@@ -82,16 +83,21 @@ class PackedTrees:
             yield from self._walk(values, n_rows, self.roots[first : first + step])
 
     def _walk(self, values: np.ndarray, n_rows: int, roots: np.ndarray) -> np.ndarray:
-        rows = np.arange(n_rows)
-        node = roots[:, None]
+        rows, node = np.arange(n_rows), roots[:, None]
         for _ in range(self.longest_walk):
-            if self.is_leaf.take(node).all():
-                return self.leaf.take(node)
-            value, split = values.take(self.column.take(node) * n_rows + rows), self.split.take(node)
+            if _pick(self.is_leaf, node).all():
+                return _pick(self.leaf, node)
+            value = _pick(values, _pick(self.column, node) * n_rows + rows)
+            split = _pick(self.split, node)
             outcome = (value <= split).view(np.int8) + 2 * (value >= split).view(np.int8)
-            node = self.exits.take(4 * node + outcome)
+            node = _pick(self.exits, 4 * node + outcome)
         raise ValueError("A tree has a path that never reaches a leaf")
 
 
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be valid, which is twice as fast unchecked."""
+    return values.take(positions, mode="wrap")
+
+
 def _margins_by_model(batch: pa.RecordBatch) -> np.ndarray:
     return batch["margins"].flatten().to_numpy().reshape(batch.num_rows, -1).T.copy()

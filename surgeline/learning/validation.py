@@ -40,7 +40,7 @@ def _cross_validate(
     params: TreeParams,
     options: TrainingOptions,
 ) -> DataFrame:
-    """Per tested example: its label, fold, the ``n_train`` examples behind its model, and ``prob``."""
+    """Per tested example: its label, fold and ``prob``, and the ``n_train`` behind its model."""
 
     def score_fold(fold: int) -> DataFrame:
         tested = testing.where(f"fold = {fold}")

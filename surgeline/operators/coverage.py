@@ -33,6 +33,7 @@ def station_coverage(readings: DataFrame) -> DataFrame:
         "max(gap) AS gap",
     )
     gap_to_day = f"first_observed - max(last_observed) OVER {EARLIER_DAYS} AS gap_before"
+    longest_gap_seconds = "double(CAST(max(greatest(gap, gap_before)) AS DECIMAL(20, 6)))"
     return summarize(
         days.selectExpr("*", gap_to_day),
         ["station_name"],
@@ -45,5 +46,5 @@ def station_coverage(readings: DataFrame) -> DataFrame:
         "count(date) AS n_days",
         "coalesce(datediff(max(date), min(date)) + 1 - count(date), 0) AS n_absent_days",
         "count_if(date IS NOT NULL AND n_levels = 0) AS n_empty_days",
-        "double(CAST(max(greatest(gap, gap_before)) AS DECIMAL(20, 6))) / 3600 AS longest_gap_hours",
+        f"{longest_gap_seconds} / 3600 AS longest_gap_hours",
     )

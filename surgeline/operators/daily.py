@@ -23,7 +23,7 @@ POSITION_AGGREGATES = tuple(
 
 
 def daily_levels(readings: DataFrame) -> DataFrame:
-    """Per station and day: ``n_levels`` and the mean, extremes and deviation of the known levels."""
+    """Per station and day: the known levels' count ``n_levels``, mean, extremes and deviation."""
     return summarize(dated_readings(readings), DAY, *LEVEL_AGGREGATES)
 
 

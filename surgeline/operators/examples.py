@@ -77,6 +77,24 @@ def chronological_split(
     return numbered.selectExpr("*", f"{is_val} AS is_val").drop("n")
 
 
+def purged_split(
+    flagged: DataFrame, hist_days: int = HIST_DAYS, future_days: int = FUTURE_DAYS
+) -> DataFrame:
+    """The examples of flagged days with a ``role``: 'train', 'purged' or 'val'.
+
+    A chronological split leaves no gap, so one flood can label both the last training examples and
+    the first validation ones. The training examples that share a horizon day with them are purged.
+    """
+    horizon_end = f"lead(date, {hist_days + future_days - 1}) OVER {SERIES} AS future_end"
+    examples = labelled_examples(flagged.selectExpr("*", horizon_end), hist_days, future_days)
+    role = f"""
+        CASE WHEN is_val THEN 'val'
+             WHEN future_end >= min(if(is_val, future_start, NULL)) OVER {WHOLE_SERIES}
+                 THEN 'purged'
+             ELSE 'train' END AS role"""
+    return chronological_split(examples).selectExpr("*", role)
+
+
 def name_examples(examples: DataFrame, *columns: str) -> DataFrame:
     """Select station, hist_start and future_start, the dates as yyyy-MM-dd, and ``columns``."""
     return examples.selectExpr(
@@ -137,7 +155,7 @@ def window_setting_sweep(flagged: DataFrame, lengths: Sequence[int]) -> DataFram
     """
     setting = ["hist_days", "future_days"]
     pairs = list(product(lengths, repeat=2))
-    labels = ", ".join(f"struct({hist}, {future}, {_label(hist, future)})" for hist, future in pairs)
+    labels = ", ".join(f"({hist}, {future}, {_label(hist, future)})" for hist, future in pairs)
     examples = flagged.selectExpr(*DAY, f"array({labels}) AS labels").selectExpr(
         *DAY, "inline(labels) AS (hist_days, future_days, label)"
     )

@@ -100,7 +100,7 @@ def trend(daily: DataFrame, span: int = 7) -> DataFrame:
 
 
 def calendar_features(daily: DataFrame) -> DataFrame:
-    """Add the day of the year with its sine and cosine, the month, and the weekday (Monday is 0)."""
+    """Add the day of the year, its sine and cosine, the month and the weekday (Monday is 0)."""
     angle = f"2 * pi() * dayofyear(date) / {DAYS_PER_YEAR}D"
     return daily.selectExpr(
         "*",
@@ -118,7 +118,7 @@ def station_stats(daily: DataFrame) -> DataFrame:
 
 
 def attach_station_stats(daily: DataFrame) -> DataFrame:
-    """Add n_known_days, st_mean and st_std to every day, within the shuffle of the other windows."""
+    """Add n_known_days, st_mean and st_std to each day, in the shuffle that all windows share."""
     return by_station(daily).selectExpr("*", *_station_aggregates(f"OVER {WHOLE_SERIES}"))
 
 
@@ -135,7 +135,7 @@ def _change(days_back: int) -> str:
 
 def _station_aggregates(over: str = "") -> tuple[str, ...]:
     count, mean, lowest, highest, deviation = (
-        f"{function}(sea_level) {over}" for function in ("count", "avg", "min", "max", "stddev_samp")
+        f"{name}(sea_level) {over}" for name in ("count", "avg", "min", "max", "stddev_samp")
     )
     return (
         f"{count} AS n_known_days",

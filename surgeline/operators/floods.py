@@ -28,7 +28,7 @@ def official_thresholds(entries: DataFrame) -> DataFrame:
 
 
 def fallback_threshold(stats: DataFrame, deviations: float = FALLBACK_DEVIATIONS) -> DataFrame:
-    """Add the threshold that a station's statistics suggest; null with fewer than two daily means."""
+    """Add the threshold that a station's statistics suggest; null without two daily means."""
     return stats.selectExpr(
         "*", f"if(n_known_days > 1, st_mean + {deviations}D * st_std, NULL) AS fallback_threshold"
     )
@@ -86,7 +86,7 @@ def flood_episodes(flagged: DataFrame) -> DataFrame:
 def threshold_sensitivity(
     daily: DataFrame, entries: DataFrame, deviations: Sequence[float]
 ) -> DataFrame:
-    """Per station with an official threshold and per ``k``: how fallback flood days agree with it."""
+    """Per listed station and ``k``: how fallback flood days agree with the official ones."""
     official = official_thresholds(entries).dropna().withColumnRenamed("threshold", "official")
     days = attach_station_stats(daily.join(official, "station_name"))
     factors = ", ".join(f"{k}D" for k in deviations)
@@ -116,7 +116,7 @@ def _with_entries(rows: DataFrame, entries: DataFrame | None) -> DataFrame:
 
 def _choose_threshold(stats: DataFrame, median: float | None) -> DataFrame:
     own = "if(listed, threshold, fallback_threshold)"
-    source = f"CASE WHEN {own} IS NULL THEN 'median' WHEN listed THEN 'official' ELSE 'fallback' END"
+    source = f"if({own} IS NULL, 'median', if(listed, 'official', 'fallback'))"
     return (
         fallback_threshold(stats)
         .withColumns({"thr_used": F.coalesce(F.expr(own), F.lit(median)), "source": F.expr(source)})

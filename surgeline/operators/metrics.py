@@ -27,12 +27,13 @@ def confusion_counts(
 
 
 def compare_forecasts(scores: DataFrame, forecasts: Sequence[str], name: str) -> DataFrame:
-    """The counts and metrics at 0.5 of several probability columns, each named in a column ``name``."""
+    """The counts and metrics at 0.5 of several probability columns, told apart by ``name``."""
     cells = ", ".join(
         f"'{forecast}', {', '.join(_confusion(forecast, DECISION_CUTOFF / 100))}"
         for forecast in forecasts
     )
-    return binary_metrics(scores.selectExpr(f"stack({len(forecasts)}, {cells})").toDF(name, *COUNTS))
+    counts = scores.selectExpr(f"stack({len(forecasts)}, {cells})")
+    return binary_metrics(counts.toDF(name, *COUNTS))
 
 
 def binary_metrics(counts: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def sweep_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def cutoff_sweep(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The confusion counts and metrics at every cutoff, from one pass that reads each score once."""
+    """The confusion counts and metrics at every cutoff, from a single pass over the scores."""
     return sweep_histogram(score_histogram(scores, by), by)
 
 

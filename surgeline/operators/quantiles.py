@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from surgeline.operators.grouping import summarize
 from surgeline.operators.readings import placed_readings
+from surgeline.session import task_count
 
 HISTOGRAM_CELLS = 4096
 # A sketch's quantiles are off by at most 1 / SKETCH_ACCURACY of the rows.
@@ -56,23 +57,15 @@ def exact_median(
 
 def approx_median(rows: DataFrame, value: str) -> DataFrame:
     """One row: the number ``n`` of values and their approximate ``median``."""
-    return rows.selectExpr(
-        f"count({value}) AS n", f"percentile_approx({value}, 0.5, {SKETCH_ACCURACY}) AS median"
-    )
+    return _sketch(rows, [], value, [0.5]).selectExpr("n", "quantiles[0] AS median")
 
 
 def approx_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, shares: Sequence[float]
 ) -> DataFrame:
-    """Per group and share: the group's size ``n``, the share's ``position`` and its ``quantile``.
-
-    Sketches of bounded size are built before the shuffle, so a hot group costs no more than any.
-    """
-    wanted = ", ".join(f"{share!r}D" for share in shares)
-    sketch = f"percentile_approx({value}, array({wanted}), {SKETCH_ACCURACY}) AS quantiles"
-    return summarize(rows, by, f"count({value}) AS n", sketch).selectExpr(
-        *by, "n", "posexplode(quantiles) AS (position, quantile)"
-    )
+    """Per group and share: the group's size ``n``, the share's ``position`` and ``quantile``."""
+    sketched = _sketch(rows, by, value, shares)
+    return sketched.selectExpr(*by, "n", "posexplode(quantiles) AS (position, quantile)")
 
 
 def station_quantiles(readings: DataFrame, permilles: Sequence[int]) -> DataFrame:
@@ -89,3 +82,14 @@ def feature_bin_edges(days: DataFrame, features: Sequence[str], bins: int) -> Da
     values = days.selectExpr(f"stack({len(features)}, {pairs}) AS (feature, value)")
     edges = approx_quantiles(values, ["feature"], "value", [edge / bins for edge in range(1, bins)])
     return edges.selectExpr("feature", "position + 1 AS edge_no", "n", "quantile AS edge")
+
+
+def _sketch(rows: DataFrame, by: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Each task sends a group one sketch of bounded size, however many splits the input has."""
+    wanted = ", ".join(f"{share!r}D" for share in shares)
+    return summarize(
+        rows.coalesce(task_count(rows.sparkSession)),
+        by,
+        f"count({value}) AS n",
+        f"percentile_approx({value}, array({wanted}), {SKETCH_ACCURACY}) AS quantiles",
+    )

@@ -27,9 +27,14 @@ def by_station(days: DataFrame) -> DataFrame:
 
 def trailing(size: int) -> str:
     """This day and the ``size - 1`` before it."""
-    return f"({_SERIES} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+    return behind(0, size)
 
 
 def ahead(first: int, size: int) -> str:
     """``size`` days, of which the first comes ``first`` days after this one."""
     return f"({_SERIES} ROWS BETWEEN {first} FOLLOWING AND {first + size - 1} FOLLOWING)"
+
+
+def behind(last: int, size: int) -> str:
+    """``size`` days, of which the last comes ``last`` days before this one."""
+    return f"({_SERIES} ROWS BETWEEN {last + size - 1} PRECEDING AND {last} PRECEDING)"

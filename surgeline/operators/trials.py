@@ -106,7 +106,7 @@ def parameter_effects(trials: DataFrame) -> DataFrame:
         "trial_id", "score", f"stack({len(names)}, {pairs}) AS (parameter, value)"
     ).dropna()
     ranked = values.selectExpr("*", _mean_rank("value"), _mean_rank("score"))
-    every_parameter = trials.sparkSession.sql("SELECT explode(:names) AS parameter", {"names": names})
+    every_parameter = trials.sparkSession.sql("SELECT explode(?) AS parameter", [names])
     spread = "stddev_pop(value_rank) * stddev_pop(score_rank)"
     return summarize(
         ranked.unionByName(every_parameter, allowMissingColumns=True),

@@ -27,7 +27,7 @@ def station_vocabulary(stations: DataFrame) -> DataFrame:
 
 
 def one_hot_station(rows: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Add ``station_idx`` and ``one_hot``: null and all zeros for a station not in the vocabulary."""
+    """Add ``station_idx`` and ``one_hot``, which are null and all zeros for a new station."""
     indexed = rows.join(vocabulary.select("station_name", "station_idx"), "station_name", "left")
     return indexed.withColumn("one_hot", one_hot("station_idx", size))
 

@@ -1,4 +1,4 @@
-"""Jobs that load raw inputs into tables, and the export of the archive. A rerun replaces a table."""
+"""Jobs that load raw inputs into tables, which a rerun replaces, and the archive's export."""
 
 import logging
 

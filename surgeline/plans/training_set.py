@@ -106,5 +106,5 @@ def load_training_set(spark: SparkSession, path: str) -> TrainingSet | None:
     layout = Journal(spark, f"{path}/layout").latest()
     if not layout:
         return None
-    examples, stations = (Table(spark, f"{path}/{name}").read() for name in ("examples", "stations"))
-    return TrainingSet(examples, stations, layout)
+    examples, stations = Table(spark, f"{path}/examples"), Table(spark, f"{path}/stations")
+    return TrainingSet(examples.read(), stations.read(), layout)

@@ -1,7 +1,7 @@
 """Ready-made reports and jobs over a data folder, each a function of ``(spark, data_dir)``.
 
-The folder holds the Parquet tables of ``sources.schemas.TABLES``. A query that stores something also
-takes an ``out_dir``; without one it writes to a scratch folder that lasts as long as the application.
+The folder holds the Parquet tables of ``sources.schemas.TABLES``. A query that stores something
+also takes an ``out_dir``; without one it writes to scratch space, which ends with the application.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL, without regard
 for scale. The tests hold the two against each other.

@@ -10,7 +10,7 @@ DAY_FEATURES = """
 
 
 def rollup_of(readings: str) -> str:
-    """SQL for the daily rollup of a relation. The mean of equal levels is taken to be that level."""
+    """SQL for the daily rollup of a relation. The mean of equal levels is exactly that level."""
     return f"""
         SELECT station_name, time::DATE AS date,
                if(min(sea_level) = max(sea_level), min(sea_level), avg(sea_level)) AS sea_level,
@@ -41,7 +41,8 @@ def features_of(readings: str) -> str:
                    cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos,
                    (isodow(date) - 1)::INT AS weekday, month(date)::INT AS month,
                    coalesce(stddev_samp(sea_level) OVER station, 0) AS st_std,
-                   if(st_std = 0, min(sea_level) OVER station, avg(sea_level) OVER station) AS st_mean,
+                   if(st_std = 0, min(sea_level) OVER station, avg(sea_level) OVER station)
+                       AS st_mean,
                    (sea_level - st_mean) / (st_std + 1e-9) AS sea_level_anom
             FROM ({rollup_of(readings)})
             WINDOW station AS (PARTITION BY station_name),

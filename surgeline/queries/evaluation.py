@@ -89,7 +89,7 @@ def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calibrated ensemble at each station, and what a cutoff of the station's own would gain."""
+    """The calibrated ensemble at each station, and what a cutoff of its own would gain there."""
     return calibration.station_scorecard(ensemble_mean(spark, data_dir))
 
 

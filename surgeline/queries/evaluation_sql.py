@@ -11,7 +11,8 @@ def metrics_where(predicted: str) -> str:
         coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
         coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS acc,
         coalesce((tp * tn - fp * fn)
-                 / nullif(sqrt((tp + fp)::HUGEINT * (tp + fn) * (tn + fp) * (tn + fn)), 0), 0) AS mcc"""
+                 / nullif(sqrt((tp + fp)::HUGEINT * (tp + fn) * (tn + fp) * (tn + fn)), 0),
+                 0) AS mcc"""
 
 
 def clipped(prob: str) -> str:
@@ -53,7 +54,9 @@ _BLEND = """
     max(label) AS label, count(*)::INT AS n_models,
     least(greatest(sum(prob ORDER BY model_no) / count(*), min(prob)), max(prob)) AS prob"""
 
-TRIAL_METRICS = f"SELECT trial_id, {metrics_where('prob >= 0.5')} FROM ({_SCORES}) GROUP BY trial_id"
+TRIAL_METRICS = f"""
+    SELECT trial_id, {metrics_where("prob >= 0.5")} FROM ({_SCORES}) GROUP BY trial_id"""
+
 CUTOFF_SWEEP = _sweep(_SCORES, "trial_id")
 TRIAL_SCORECARDS = f"SELECT * EXCLUDE (mcc_best) FROM ({_scorecard(_SCORES, 'trial_id')})"
 
@@ -79,7 +82,8 @@ EARLY_STOPPING = """
     records AS (
         SELECT * FROM losses WHERE isfinite(loss)
         QUALIFY coalesce(loss < min(loss) OVER (
-            PARTITION BY trial_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+            PARTITION BY trial_id ORDER BY step
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
         UNION ALL SELECT trial_id, 0, NULL FROM search_trials),
     unbeaten AS (
         SELECT * FROM records

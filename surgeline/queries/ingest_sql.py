@@ -28,7 +28,9 @@ def placed(readings: str) -> str:
 def _filled(readings: str) -> str:
     return f"""
         WITH neighbours AS (
-            SELECT *, last_value(sea_level IGNORE NULLS) OVER (series ROWS UNBOUNDED PRECEDING) AS earlier,
+            SELECT *,
+                   last_value(sea_level IGNORE NULLS) OVER (
+                       series ROWS UNBOUNDED PRECEDING) AS earlier,
                    first_value(sea_level IGNORE NULLS) OVER (
                        series ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS later
             FROM ({placed(readings)})
@@ -88,8 +90,10 @@ _NAME_LISTS = f"""
 
 _VALUE_LISTS = f"""
     SELECT field_id, file_id, field_name,
-           CASE WHEN len([cell FOR cell IN texts IF NOT regexp_full_match(cell, '{_NUMBER_OR_NAN}')]) = 0
-                THEN [{known("TRY_CAST(cell AS DOUBLE)")} FOR cell IN texts] ELSE [] END AS thresholds
+           CASE WHEN len([cell FOR cell IN texts
+                          IF NOT regexp_full_match(cell, '{_NUMBER_OR_NAN}')]) = 0
+                THEN [{known("TRY_CAST(cell AS DOUBLE)")} FOR cell IN texts]
+                ELSE [] END AS thresholds
     FROM (SELECT *, [{stripped("cell")} FOR cell IN flatten(cells)] AS texts FROM threshold_fields)
     WHERE contains(lower(field_name), 'thr') AND NOT starts_with(field_name, '__')"""
 

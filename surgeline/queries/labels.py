@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgeline.operators import examples, floods
 from surgeline.operators.daily import daily_levels
 from surgeline.operators.metrics import compare_forecasts
+from surgeline.operators.threshold_files import threshold_list
 from surgeline.options import TrainingOptions
 from surgeline.plans.inputs import read_matrix_readings
 from surgeline.plans.training_set import build_training_set
@@ -16,7 +17,7 @@ FALLBACK_FACTORS = (1, 1.5, 2, 3, 5)
 
 
 def resolve_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's flood threshold: official, else from its statistics, else the overall median."""
+    """Each station's flood threshold: official, else from its statistics, else the median."""
     return floods.resolve_thresholds(_daily(spark, data_dir), _entries(spark, data_dir))
 
 
@@ -49,6 +50,13 @@ def labels_without_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.name_examples(examples.labelled_examples(flagged), "label")
 
 
+def labels_from_threshold_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled histories under the thresholds found in raw files; the latest file wins."""
+    entries = threshold_list(read_input(spark, data_dir, "threshold_fields"))
+    flagged = floods.flag_floods(_daily(spark, data_dir), entries)
+    return examples.name_examples(examples.labelled_examples(flagged), "label", "source")
+
+
 def example_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many examples each station gives, and how many it loses to missing history."""
     return examples.example_yield(_daily(spark, data_dir))
@@ -59,6 +67,12 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.name_examples(_split(spark, data_dir), "label", "example_no", "is_val")
 
 
+def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split, with the training examples marked whose horizon reaches into validation."""
+    split = examples.purged_split(_flagged(spark, data_dir))
+    return examples.name_examples(split, "label", "role")
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and the positive weight of the training, validation and full sets."""
     return examples.split_balance(_split(spark, data_dir))

@@ -8,7 +8,7 @@ from surgeline.queries.daily_sql import (
     vocabulary_of,
 )
 from surgeline.queries.evaluation_sql import metrics_where
-from surgeline.queries.ingest_sql import FILLED_MATRIX_READINGS, known, stripped
+from surgeline.queries.ingest_sql import FILE_THRESHOLDS, FILLED_MATRIX_READINGS, known, stripped
 
 
 def flags_of(readings: str, entries: str = "flood_thresholds") -> str:
@@ -32,7 +32,7 @@ def flags_of(readings: str, entries: str = "flood_thresholds") -> str:
 
 
 def examples_of(flags: str, hist: int | str = 7, future: int | str = 14, within: str = "") -> str:
-    """SQL for the labelled examples of flagged days, apart for each value of the ``within`` columns."""
+    """SQL for the labelled examples of flagged days, per value of the ``within`` columns."""
     return f"""
         SELECT {within} station_name AS station, date::VARCHAR AS hist_start,
                (min(date) OVER horizon)::VARCHAR AS future_start, max(flood) OVER horizon AS label
@@ -71,13 +71,36 @@ SPLIT_EXAMPLES = split_of(LABELLED_EXAMPLES)
 GAUGE_TRAINING_SET = _training_set("FROM gauge_readings")
 MATRIX_TRAINING_SET = _training_set(FILLED_MATRIX_READINGS)
 
+_FILE_ENTRIES = f"(SELECT *, file_id AS entry_id FROM ({FILE_THRESHOLDS}))"
+_FILE_FLAGS = flags_of("gauge_readings", _FILE_ENTRIES)
+
+FILE_THRESHOLD_LABELS = f"""
+    SELECT examples.*, source
+    FROM ({examples_of(_FILE_FLAGS)}) examples
+    JOIN ({_FILE_FLAGS}) ON station = station_name AND hist_start::DATE = date"""
+
+PURGED_SPLIT = f"""
+    WITH days AS (
+        SELECT station_name AS station, date::VARCHAR AS future_start,
+               row_number() OVER (PARTITION BY station_name ORDER BY date) AS day_no
+        FROM ({_FLAGS})),
+    examples AS (FROM ({SPLIT_EXAMPLES}) JOIN days USING (station, future_start))
+    SELECT station, hist_start, future_start, label,
+           CASE WHEN is_val THEN 'val'
+                WHEN EXISTS (FROM examples v
+                             WHERE v.is_val AND v.station = e.station AND v.day_no < e.day_no + 14)
+                    THEN 'purged'
+                ELSE 'train' END AS role
+    FROM examples e"""
+
 FLOOD_EPISODES = f"""
     WITH floods AS (
         SELECT *, date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY station_name ORDER BY date)
                       AS opens
         FROM ({_FLAGS}) WHERE flood = 1)
     SELECT station_name, start_date, max(date) AS end_date, count(*)::INT AS n_days,
-           max(sea_level_max) AS peak_level, first(date ORDER BY sea_level_max DESC, date) AS peak_date,
+           max(sea_level_max) AS peak_level,
+           first(date ORDER BY sea_level_max DESC, date) AS peak_date,
            any_value(thr_used) AS thr_used
     FROM (SELECT *, max(date) FILTER (opens) OVER (PARTITION BY station_name ORDER BY date)
                         AS start_date
@@ -110,7 +133,9 @@ CLASS_BALANCE = f"""
     GROUP BY subset"""
 
 _SETTING = "hist_days, future_days,"
-_EXAMPLES_PER_SETTING = examples_of(f"FROM ({_FLAGS}), settings", "hist_days", "future_days", _SETTING)
+_EXAMPLES_PER_SETTING = examples_of(
+    f"FROM ({_FLAGS}), settings", "hist_days", "future_days", _SETTING
+)
 
 WINDOW_SETTING_SWEEP = f"""
     WITH settings AS (

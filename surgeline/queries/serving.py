@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.functions.numbers import one_hot
-from surgeline.learning.forecast import (
-    bundle_examples,
-    bundle_forest,
-    bundle_vectors,
-    bundle_width,
-    wanted_vectors,
-)
+from surgeline.learning import forecast
 from surgeline.learning.scoring import score_prefixes
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import attach_station_stats
@@ -20,7 +14,7 @@ from surgeline.operators.requests import requested_days
 from surgeline.operators.vectors import one_hot_station
 from surgeline.plans import prediction
 from surgeline.plans.bundle_export import describe_bundles, export_bundles
-from surgeline.session import scratch_folder
+from surgeline.session import materialize, scratch_folder
 from surgeline.sources.bundles import catalog_bundles, newest_bundle
 from surgeline.sources.schemas import read_input
 from surgeline.sources.tables import Table
@@ -48,7 +42,7 @@ def one_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model vector of every answerable request, in the newest bundle's layout."""
     bundle = newest_bundle(spark, data_dir)
-    vectors = bundle_vectors(attach_station_stats(_scoring_days(spark, data_dir)), bundle)
+    vectors = forecast.bundle_vectors(attach_station_stats(_scoring_days(spark, data_dir)), bundle)
     answerable = requested_days(_requests(spark, data_dir)).join(vectors, DAY)
     whole = F.concat("features", one_hot("station_idx", bundle.n_stations))
     return answerable.select("id", whole.alias("features"))
@@ -58,13 +52,15 @@ def score_tree_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the first 10, 25 and 50 trees of each model say about every answerable request."""
     bundle = newest_bundle(spark, data_dir)
     asked = requested_days(_requests(spark, data_dir))
-    vectors = wanted_vectors(_scoring_days(spark, data_dir), asked, bundle)
-    scored = score_prefixes(vectors, bundle.trees, bundle_width(bundle), PREFIX_LENGTHS)
+    vectors = forecast.wanted_vectors(_scoring_days(spark, data_dir), asked, bundle)
+    scored = score_prefixes(vectors, bundle.trees, forecast.bundle_width(bundle), PREFIX_LENGTHS)
     return asked.join(scored, DAY).select("id", "model_no", "n_trees", "prob")
 
 
-def predict_from_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every request from the matrices with the newest bundle, and write the answers as CSV."""
+def predict_from_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Answer every request from the matrices with the newest bundle, and write it all as CSV."""
     bundle = newest_bundle(spark, data_dir)
     return prediction.predict(spark, data_dir, bundle, out_dir or scratch_folder(spark))
 
@@ -80,21 +76,19 @@ def hindcast_archive(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every bundle's forecasts compare with the floods of the later period."""
-    return prediction.backtest_bundles(
-        read_input(spark, data_dir, "scoring_readings"),
-        read_input(spark, data_dir, "flood_thresholds"),
-        catalog_bundles(spark, data_dir),
-    )
+    bundles = catalog_bundles(spark, data_dir)
+    return prediction.backtest_bundles(_later_floods(spark, data_dir), bundles)
+
+
+def episode_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how early the newest bundle warned of each flood in the later period."""
+    flagged = materialize(_later_floods(spark, data_dir))
+    return forecast.episode_warnings(flagged, newest_bundle(spark, data_dir))
 
 
 def bundle_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest models' log loss on the later period, tree by tree, and where each is lowest."""
-    bundle = newest_bundle(spark, data_dir)
-    entries = read_input(spark, data_dir, "flood_thresholds")
-    flagged = flag_floods(_scoring_days(spark, data_dir), entries)
-    curves = bundle_forest(bundle).loss_curves(bundle_examples(flagged, bundle))
-    is_best = "row_number() OVER (PARTITION BY model_no ORDER BY logloss, n_trees) = 1 AS is_best"
-    return curves.selectExpr("*", is_best)
+    return forecast.loss_curves(_later_floods(spark, data_dir), newest_bundle(spark, data_dir))
 
 
 def bundle_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,3 +103,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scoring_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rollup(read_input(spark, data_dir, "scoring_readings"))
+
+
+def _later_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = read_input(spark, data_dir, "flood_thresholds")
+    return flag_floods(_scoring_days(spark, data_dir), entries)

@@ -33,7 +33,8 @@ def _leaves(vectors: str) -> str:
             SELECT vector_no, generate_subscripts(features, 1) - 1 AS feature, unnest(features) AS x
             FROM vectors),
         flat AS MATERIALIZED (
-            SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place, unnest(nodes, recursive := true)
+            SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS place,
+                   unnest(nodes, recursive := true)
             FROM bundle_trees),
         walk AS (
             SELECT vector_no, tree_id, 0 AS place FROM vectors JOIN bundle_trees USING (bundle_id)
@@ -70,7 +71,10 @@ def predictions_of(readings: str) -> str:
 
 
 _LATER_EXAMPLES = examples_of(
-    f"FROM ({flags_of('scoring_readings')}), model_bundles", "hist_days", "future_days", "bundle_id,"
+    f"FROM ({flags_of('scoring_readings')}), model_bundles",
+    "hist_days",
+    "future_days",
+    "bundle_id,",
 )
 
 MATRIX_PREDICTIONS = predictions_of(f"({FILLED_MATRIX_READINGS})")
@@ -84,7 +88,7 @@ REQUEST_STATUS = f"""
         WINDOW history AS (PARTITION BY station_name ORDER BY date
                            ROWS BETWEEN CURRENT ROW AND hist_days - 1 FOLLOWING))
     SELECT id,
-           CASE WHEN len(hist_start) != 10 OR asked::VARCHAR IS DISTINCT FROM coalesce(hist_start, '')
+           CASE WHEN asked IS NULL OR len(hist_start) != 10 OR asked::VARCHAR != hist_start
                     THEN 'bad_date'
                 WHEN known_station IS NOT TRUE THEN 'unknown_station'
                 WHEN date IS NULL THEN 'no_start_day'
@@ -116,12 +120,31 @@ BACKTEST_METRICS = f"""
     SELECT bundle_id, {metrics_where("y_prob >= 0.5")}
     FROM model_bundles LEFT JOIN (
         FROM ({_LATER_EXAMPLES})
-        JOIN ({forecasts_of("scoring_readings", "model_bundles")}) USING ({_VECTOR})) USING (bundle_id)
+        JOIN ({forecasts_of("scoring_readings", "model_bundles")}) USING ({_VECTOR}))
+        USING (bundle_id)
     GROUP BY bundle_id"""
 
+EPISODE_WARNINGS = f"""
+    WITH days AS (
+        SELECT *, row_number() OVER series AS day_no, lead(date, hist_days - 1) OVER series AS seen
+        FROM ({flags_of("scoring_readings")}), {NEWEST_BUNDLE}
+        WINDOW series AS (PARTITION BY station_name ORDER BY date)),
+    forecasts AS (
+        FROM days JOIN ({forecasts_of("scoring_readings")})
+            ON station = station_name AND hist_start::DATE = date)
+    SELECT d.station_name, d.date AS start_date, count(y_prob) AS n_forecasts,
+           count(*) FILTER (y_prob >= 0.5) AS n_warnings,
+           (max(d.date - f.seen) FILTER (y_prob >= 0.5))::INT AS lead_days
+    FROM days d
+    ANTI JOIN days e ON e.station_name = d.station_name AND e.date = d.date - 1 AND e.flood = 1
+    LEFT JOIN forecasts f ON f.station = d.station_name
+        AND d.day_no - f.day_no BETWEEN f.hist_days AND f.hist_days + f.future_days - 1
+    WHERE d.flood = 1 GROUP BY d.station_name, d.date"""
+
 LOSS_CURVES = f"""
     SELECT model_no, n_trees, {mean_log_loss("prob")} AS logloss,
-           row_number() OVER (PARTITION BY model_no ORDER BY round(logloss, 13), n_trees) = 1 AS is_best
+           row_number() OVER (PARTITION BY model_no ORDER BY round(logloss, 13), n_trees) = 1
+               AS is_best
     FROM (SELECT *, 1 / (1 + exp(-sum(leaf) OVER (
                         PARTITION BY {_VECTOR}, model_no ORDER BY n_trees))) AS prob
           FROM ({_leaves(_vectors("scoring_readings"))}))

@@ -73,7 +73,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that joins are planned with the frame's true size."""
+    """Like ``materialize``, but as Parquet, so that joins are planned with its true size."""
     path = f"{scratch_folder(frame.sparkSession)}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -90,7 +90,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def summary_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A frame of a few summary rows, held in the plan so that reading it starts no Python worker."""
+    """A frame of a few summary rows, held in the plan so that no Python worker has to read it."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 

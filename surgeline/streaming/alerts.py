@@ -20,7 +20,8 @@ def keep_flood_alerts(readings: DataFrame, entries: DataFrame, out_dir: str) ->
     """
     alerts = Table(readings.sparkSession, f"{out_dir}/alerts")
     thresholds = materialize(official_thresholds(entries).dropna())
-    exceeding = dated_readings(readings).join(thresholds, "station_name").where("sea_level > threshold")
+    listed = dated_readings(readings).join(thresholds, "station_name")
+    exceeding = listed.where("sea_level > threshold")
     marked = exceeding.selectExpr(
         *DAY, "time", "threshold", "explode(array(sea_level, NULL)) AS level"
     ).dropDuplicates([*MOMENT, "level"])

@@ -36,11 +36,14 @@ def prepare_answers(readings: DataFrame, bundle: Bundle, answers: Table) -> Data
     return answers.replace(history_status(daily, bundle.hist_days).join(forecasts, DAY, "left"))
 
 
-def answer_request_stream(requests: DataFrame, answers: DataFrame, out_dir: str) -> DataStreamWriter:
+def answer_request_stream(
+    requests: DataFrame, answers: DataFrame, out_dir: str
+) -> DataStreamWriter:
     """Append each request's id, status and y_prob to the Parquet folder ``predictions``.
 
     A batch is only a lookup in the result of ``prepare_answers``, and Spark's file sink makes every
     row appear exactly once.
     """
     answered = answer_requests(requests, answers).select("id", "status", "y_prob")
-    return checkpointed(answered, out_dir).format("parquet").option("path", f"{out_dir}/predictions")
+    writer = checkpointed(answered, out_dir).format("parquet")
+    return writer.option("path", f"{out_dir}/predictions")

@@ -20,7 +20,7 @@ def keep_leaderboard(scores: DataFrame, out_dir: str) -> DataStreamWriter:
     def publish(histograms: DataFrame, _: int) -> None:
         ranked = rank_trials(scorecard(sweep_histogram(histograms, TRIAL), TRIAL))
         leaderboard.replace(
-            ranked.selectExpr("trial_id", "model_no + 1 AS place", "n", "score", "thr_best", "f1_best")
+            ranked.selectExpr(*TRIAL, "model_no + 1 AS place", "n", "score", "thr_best", "f1_best")
         )
 
     return each_batch(score_histogram(distinct_scores(scores), TRIAL), out_dir, "complete", publish)

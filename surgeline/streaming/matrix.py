@@ -5,7 +5,6 @@ make the whole archive streaming state, so the stored tables serve as the state
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from surgeline.operators.grouping import summarize
@@ -16,43 +15,43 @@ from surgeline.session import materialize
 from surgeline.sources.tables import Table
 from surgeline.streaming.runner import each_batch
 
-_DATE = "date(time) AS date"
-_LATEST = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
+# The date is part of the key so that a filter on it reaches the stored files.
+_KEY = [*DAY, "time"]
+_CLOSING = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
 # The greatest of these is the latest observation, and the highest among simultaneous ones.
 _OBSERVATION = "struct(observed_time, sea_level)"
 
 
 def keep_carried_readings(
-    matrix_files: DataFrame, matrix_rows: DataFrame, out_dir: str
+    matrix_rows: DataFrame, matrix_files: DataFrame, out_dir: str
 ) -> DataStreamWriter:
     """Upsert one row per station and time into the table ``readings``.
 
     A row holds the station's latest ``sea_level`` at that time, and the ``observed_time`` that it
     stems from. The table ``closings`` keeps each day's last observation, so that a batch reworks
-    only its own days and those that inherit their first level from one of them.
+    only its own days and those that inherit their first level from one of them. Everything is
+    combined by taking the greatest, so a batch that is replayed does no harm.
     """
     spark = matrix_files.sparkSession
     readings, closings = Table(spark, f"{out_dir}/readings"), Table(spark, f"{out_dir}/closings")
 
     def apply(batch: DataFrame, _: int) -> None:
-        highest = summarize(batch, MOMENT, "max(sea_level) AS sea_level")
-        arrived = materialize(
-            highest.selectExpr("*", "nvl2(sea_level, time, NULL) AS observed_time", _DATE)
-        )
-        touched = closings.append(summarize(arrived, DAY, *_LATEST))
+        arrived = materialize(_observations(batch))
+        touched = closings.append(summarize(arrived, DAY, *_CLOSING))
+        days = materialize(_affected_days(closings.read(), touched))
         rows = arrived.selectExpr("*", "false AS is_stored")
         if readings.exists():
-            rows = _stored_since(readings.read(), touched).unionByName(rows)
-        readings.upsert(_changed_readings(_affected_days(closings.read(), touched), rows), MOMENT)
+            stored = _on_dates_of(days, readings.read())
+            rows = rows.unionByName(stored.selectExpr("*", "true AS is_stored"))
+        readings.upsert(_changed_readings(days, rows), _KEY)
 
     return each_batch(unpivot_stations(matrix_files, matrix_rows), out_dir, "append", apply)
 
 
-def _stored_since(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stored rows from the first touched day on, with a bound that prunes the scan."""
-    first_day = touched.selectExpr("string(min(date))").first()[0]
-    recent = stored.where(stored["time"] >= F.lit(first_day).cast("timestamp_ntz"))
-    return recent.selectExpr("*", _DATE, "true AS is_stored")
+def _observations(cells: DataFrame) -> DataFrame:
+    return summarize(cells, MOMENT, "max(sea_level) AS sea_level").selectExpr(
+        "*", "nvl2(sea_level, time, NULL) AS observed_time", "date(time) AS date"
+    )
 
 
 def _affected_days(closings: DataFrame, touched: DataFrame) -> DataFrame:
@@ -72,16 +71,23 @@ def _affected_days(closings: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
+def _on_dates_of(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Narrow the scan of stored rows to some dates, whose number the calendar bounds."""
+    dates = ", ".join(f"DATE'{row.date}'" for row in days.select("date").distinct().collect())
+    return stored.where(f"date IN ({dates or 'NULL'})")
+
+
 def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
     """Carry observations through the given days, and keep the rows that are new or differ.
 
     A time has at most an arrived and a stored row. The stored one sorts last and speaks for both.
     """
     in_day = "PARTITION BY station_name, date ORDER BY time, is_stored"
+    so_far = f"max({_OBSERVATION}) OVER ({in_day} ROWS UNBOUNDED PRECEDING)"
     carried = days.join(rows, DAY).selectExpr(
         "*",
-        f"greatest(opening, max({_OBSERVATION}) OVER ({in_day} ROWS UNBOUNDED PRECEDING)) AS latest",
+        f"greatest(opening, {so_far}) AS latest",
         f"lead(time) OVER ({in_day}) <=> time AS is_spoken_for",
     )
     changed = carried.where(f"NOT is_spoken_for AND NOT (is_stored AND {_OBSERVATION} = latest)")
-    return changed.select(*MOMENT, "latest.sea_level", "latest.observed_time")
+    return changed.select(*_KEY, "latest.sea_level", "latest.observed_time")

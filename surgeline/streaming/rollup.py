@@ -46,11 +46,10 @@ def close_days(
 
     A day closes with the first batch in which any reading lies ``lateness`` beyond the day's end.
     Readings for it that come afterwards go to the table ``late``. Spark's own watermark would drop
-    them, so the job keeps the open days, and its clock, in the table ``open``. That table is written
+    them, so the job keeps the open days and its clock in the table ``open``. That is written
     last: a batch that is replayed finds the same clock and skips the appends that already happened.
     """
-    spark = readings.sparkSession
-    closed, late, still_open = (Table(spark, f"{out_dir}/{name}") for name in ("closed", "late", "open"))
+    closed, late, still_open = _day_tables(readings.sparkSession, out_dir)
     closable = f"unix_date(date(max(time) - make_dt_interval(0, 0, 0, {lateness.total_seconds()})))"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -85,16 +84,18 @@ def late_revisions(spark: SparkSession, out_dir: str, first_id: int = 1) -> Data
 
 
 def day_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Where ``close_days`` put every reading: per station-day, ``n_readings`` in time and ``n_late``.
+    """Where ``close_days`` put each station-day's readings: ``n_readings`` in time, ``n_late`` not.
 
-    ``status`` is 'closed', 'open', or 'missed' for a day whose readings all came late. The statistics
-    are those of the readings that came in time.
+    ``status`` is 'closed', 'open', or 'missed' for a day whose readings all came late. The
+    statistics are those of the readings that came in time.
     """
-    closed, late, still_open = (
-        Table(spark, f"{out_dir}/{name}").read() for name in ("closed", "late", "open")
-    )
+    closed, late, still_open = (table.read() for table in _day_tables(spark, out_dir))
     in_time = closed.withColumn("status", F.lit("closed")).union(
         merge_day_parts(still_open).withColumn("status", F.lit("open"))
     )
     ledger = in_time.join(summarize(late, DAY, "count(*) AS n_late"), DAY, "full")
     return ledger.fillna({"status": "missed", "n_readings": 0, "n_late": 0})
+
+
+def _day_tables(spark: SparkSession, out_dir: str) -> list[Table]:
+    return [Table(spark, f"{out_dir}/{name}") for name in ("closed", "late", "open")]

@@ -8,7 +8,8 @@ from tests.builders import NAN, random_tree, write_table
 
 NO_BREAK_SPACE, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 QUOTED, BROKEN = 'Quay, "Old" \\ Mole', "Two\nLines\r"
-COMPOSED, DECOMPOSED = "\N{LATIN CAPITAL LETTER E WITH ACUTE}tang", "E\N{COMBINING ACUTE ACCENT}tang"
+COMPOSED = "\N{LATIN CAPITAL LETTER E WITH ACUTE}tang"
+DECOMPOSED = "E\N{COMBINING ACUTE ACCENT}tang"
 # These two sort one way by code point and the other way by UTF-16 unit.
 FULL_WIDTH, ASTRAL = "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{WATER WAVE}"
 STATIONS = ["Pier", "PIER", "Pier ", "007", "", QUOTED, BROKEN, COMPOSED, DECOMPOSED, ASTRAL]
@@ -66,10 +67,11 @@ def _readings(random: Random, names: list[str], first: datetime, days: int) -> l
 
 def _special_stations() -> list[tuple]:
     days = [FIRST_DAY + timedelta(offset) for offset in range(35)]
+    hours = [time + timedelta(hours=hour) for time in days for hour in range(time.day)]
     return [
-        *((time + timedelta(hours=h), "Stuck", 1.0, 1.0, 0.1) for time in days for h in range(time.day)),
+        *((time, "Stuck", 1.0, 1.0, 0.1) for time in hours),
         *((time, "Silent", None, NAN, None) for time in days),
-        *((time, "Sparse", 1.0, 1.0, index % 7 / 3) for index, time in enumerate(days) if index != 9),
+        *((time, "Sparse", 1.0, 1.0, n % 7 / 3) for n, time in enumerate(days) if n != 9),
         *[(days[3], "Pier", 0.5, 0.5, None)] * 300,
         (datetime(1969, 12, 31, 23, 59, 59, 999_999), FULL_WIDTH, 1.0, 1.0, 9.0),
         (None, "Timeless", 1.0, 1.0, 1.0),

@@ -103,7 +103,7 @@ def nulls_last(row: Sequence) -> list:
 
 
 def area_under_curve(scores: Iterable[tuple[int, float]]) -> float:
-    """The share of positive-negative pairs of (label, prob) that the positive wins, by trying all."""
+    """The share of all positive-negative pairs of (label, prob) that the positive wins."""
     scores = list(scores)
     positives, negatives = ([prob for label, prob in scores if label == kind] for kind in (1, 0))
     wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)

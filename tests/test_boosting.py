@@ -34,7 +34,8 @@ def planted_rows(seed: int, noise: float = 0.0) -> list[tuple]:
             features[LATITUDE] = None if random.random() < 0.1 else -80.0
             floods = features[PEAK] > 0.8 or features[LATITUDE] is None or station == 4
             label = int(floods != (random.random() < noise))
-            rows.append((f"S{station}", str(day(offset)), str(day(offset + 1)), features, station, label))
+            starts = str(day(offset)), str(day(offset + 1))
+            rows.append((f"S{station}", *starts, features, station, label))
     return rows
 
 
@@ -48,7 +49,8 @@ def test_portable_trees_give_the_probabilities_of_the_model(spark, examples):
         model = boosting.fit_model(matrix, TreeParams(subsample=0.8), n_trees=4, seed=1)
         own = model.transform(matrix.rows).select(vector_to_array("probability")[1].alias("prob"))
         trees, expected = boosting.portable_trees(model, matrix, model_no=0), column(own, "prob")
-    assert column(score_examples(examples, trees, WIDTH), "prob") == pytest.approx(expected, abs=1e-12)
+    portable = column(score_examples(examples, trees, WIDTH), "prob")
+    assert portable == pytest.approx(expected, abs=1e-12)
 
     unseen = score_examples(frame(spark, EXAMPLES, planted_rows(2)), trees, WIDTH)
     assert area_under_curve(tuples(unseen, "label", "prob")) > 0.97
@@ -74,7 +76,8 @@ def test_a_longer_fit_repeats_a_shorter_one_however_rows_arrive(spark):
         examples = frame(spark, EXAMPLES, ordered)
         with training_matrix(examples, OPTIONS) as matrix:
             trees = boosting.fit_classifier(matrix, params, n_trees, seed=3).where("tree_id < 2")
-        probs.append(column(score_examples(examples, trees, WIDTH), "prob", "station", "hist_start"))
+        scored = score_examples(examples, trees, WIDTH)
+        probs.append(column(scored, "prob", "station", "hist_start"))
     assert probs[0] == pytest.approx(probs[1], abs=1e-12)
 
 
@@ -96,7 +99,8 @@ def test_fitting_goes_on_to_the_limit_while_the_loss_falls(examples):
 
 
 def test_a_folds_labels_do_not_affect_its_own_probabilities(examples):
-    flipped = examples.selectExpr("* EXCEPT (label)", "if(station_idx = 0, 1Y - label, label) AS label")
+    flip = "if(station_idx = 0, 1Y - label, label) AS label"
+    flipped = examples.selectExpr("* EXCEPT (label)", flip)
     plain, changed = (
         tuples(
             validation.held_out_station_validation(labelled, TreeParams(max_depth=2), OPTIONS),
@@ -109,25 +113,29 @@ def test_a_folds_labels_do_not_affect_its_own_probabilities(examples):
 
 
 def test_a_lone_station_has_nothing_to_train_on(examples):
-    scored = validation.held_out_station_validation(examples.where("station_idx = 0"), TreeParams(), OPTIONS)
+    one_station = examples.where("station_idx = 0")
+    scored = validation.held_out_station_validation(one_station, TreeParams(), OPTIONS)
     assert tuples(scored, "n_train", "prob") == [(0, None)] * 60
 
 
 def test_walking_forward_trains_on_all_earlier_periods(examples):
     two_stations = examples.where("station_idx IN (0, 2)")
     scored = validation.walk_forward_validation(two_stations, TreeParams(max_depth=2), OPTIONS)
-    assert tuples(scored.groupBy("fold", "n_train").count()) == [(1, 35, 35), (2, 70, 35), (3, 105, 35)]
+    folds = scored.groupBy("fold", "n_train").count()
+    assert tuples(folds) == [(1, 35, 35), (2, 70, 35), (3, 105, 35)]
 
 
 def test_importance_goes_to_what_the_trees_test(spark, examples):
     def stump(feature: int, split: float) -> list[dict]:
-        test = {"feature": feature, "split_value": split, "go_less": 1, "go_else": 2, "go_missing": 1}
+        links = {"go_less": 1, "go_else": 2, "go_missing": 1}
+        test = {"feature": feature, "split_value": split, **links}
         return [test, {"leaf": -1.0}, {"leaf": 4.0}]
 
     trees = frame(spark, TREES, [(0, 0, stump(PEAK, 0.8)), (0, 1, stump(WIDTH + 4, 0.5))])
     rows = permutation_importance(examples, trees, hist_days=1).collect()
     assert len(rows) == 20 + 1 + 5
-    assert {(row.kind, row.name, row.rank, row.n_splits) for row in rows if row.logloss_increase} == {
+    relied_on = [row for row in rows if row.logloss_increase]
+    assert {(row.kind, row.name, row.rank, row.n_splits) for row in relied_on} == {
         ("daily_feature", "sea_level_max", 1, 1),
         ("history_day", "day_1", 1, 1),
         ("station_value", "station_indicator", 1, 1),

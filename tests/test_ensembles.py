@@ -59,7 +59,8 @@ def test_greedy_ensemble_matches_trying_every_candidate(spark, data_dir):
 
 
 def test_ensembles_of_fewer_trials_than_asked_for(spark):
-    scores = frame(spark, TRIAL_SCORES, [(8, "A", "2001-01-01", 1, 0.4), (9, "A", "2001-01-01", 1, None)])
+    rows = [(8, "A", "2001-01-01", 1, 0.4), (9, "A", "2001-01-01", 1, None)]
+    scores = frame(spark, TRIAL_SCORES, rows)
     assert tuples(ensembles.greedy_ensemble(scores, 5), "step", "trial_id") == [(1, 8)]
     assert ensembles.greedy_ensemble(scores.where("prob IS NULL"), 5).isEmpty()
     assert ensembles.ensemble_mean(scores, []).isEmpty()
@@ -93,7 +94,8 @@ def test_station_biases_minimise_the_loss(spark, data_dir):
     ids=["far too sure", "the wrong way up", "already right"],
 )
 def test_station_bias_of_extreme_forecasts(spark, scores):
-    ensemble = frame(spark, "station string, label tinyint, prob double", [("A", *s) for s in scores])
+    rows = [("A", *score) for score in scores]
+    ensemble = frame(spark, "station string, label tinyint, prob double", rows)
     labels, probs = map(np.array, zip(*scores))
     fitted = tuples(fit_station_bias(ensemble), "bias", "logloss_before", "logloss_after")
     assert fitted == [pytest.approx(best_shift(probs, labels), abs=1e-8)]

@@ -40,7 +40,8 @@ def test_features_of_a_ramp(spark):
 
 def test_each_coordinate_is_the_earliest_known_and_the_smallest_on_ties(spark):
     positions = [(0, NAN, None), (1, 7.0, None), (1, 5.0, NAN), (2, 1.0, 9.0), (3, 0.0, 0.0)]
-    readings = frame(spark, READINGS, [(at(0, hour), "A", *place, 1.0) for hour, *place in positions])
+    rows = [(at(0, hour), "A", *place, 1.0) for hour, *place in positions]
+    readings = frame(spark, READINGS, rows)
     assert tuples(daily_rollup(readings), "latitude", "longitude") == [(5.0, 9.0)]
 
 
@@ -54,7 +55,8 @@ def test_parts_of_a_day_merge_without_losing_precision(spark):
 
 
 def test_a_stuck_gauge_has_exactly_its_level_and_no_anomaly(spark):
-    rows = [(at(days, hour), "A", 0.0, 0.0, 1234.1) for days in range(24) for hour in range(days + 1)]
+    times = [at(days, hour) for days in range(24) for hour in range(days + 1)]
+    rows = [(time, "A", 0.0, 0.0, 1234.1) for time in times]
     features = daily_features(daily_rollup(frame(spark, READINGS, rows)))
     names = ("sea_level", "sea_level_std", "st_mean", "st_std", "sea_level_anom")
     assert set(tuples(features, *names)) == {(1234.1, 0, 1234.1, 0, 0)}

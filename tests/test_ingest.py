@@ -48,17 +48,20 @@ def test_an_absent_column_is_an_error(spark, tmp_path):
 
 
 def test_ingest_loses_no_row_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
-    readings, csv, out = read_input(spark, awkward_dir, "gauge_readings"), f"{tmp_path}/in", f"{tmp_path}/out"
+    readings = read_input(spark, awkward_dir, "gauge_readings")
+    csv, out = f"{tmp_path}/in", f"{tmp_path}/out"
     write_csv(readings, csv)
     for _ in range(2):
         ingest.ingest_csv(spark, csv, out, multiline=True)
-    loaded, quarantined = (Table(spark, f"{out}/{name}").read() for name in ("readings", "quarantine"))
+    loaded = Table(spark, f"{out}/readings").read()
+    quarantined = Table(spark, f"{out}/quarantine").read()
     assert_same_rows(loaded.toArrow(), run_sql(placed("gauge_readings"), awkward_dir))
     assert loaded.count() + quarantined.count() == readings.count()
 
 
 def test_threshold_files_report_their_stations(spark, awkward_dir, tmp_path):
-    loaded = ingest.ingest_thresholds(read_input(spark, awkward_dir, "threshold_fields"), str(tmp_path))
+    fields = read_input(spark, awkward_dir, "threshold_fields")
+    loaded = ingest.ingest_thresholds(fields, str(tmp_path))
     assert tuples(loaded.where("file_id = 0").drop("file_id")) == [
         ("", None, "SNAME", "thr"),
         ("A", None, "SNAME", "thr"),
@@ -91,7 +94,8 @@ def test_numbering_spreads_a_group_of_equal_rows(spark, many_partitions):
     copies = spark.range(0, 8000, numPartitions=8).selectExpr("string(id DIV 8000) AS name")
     numbered = number_rows(copies, ["name"], "position", start=1)
     assert tuples(numbered, "position") == [(position,) for position in range(1, 8001)]
-    assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) <= 3000
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) <= 3000
 
 
 def test_csv_is_preferred_and_only_matrices_are_filled(spark, awkward_dir, tmp_path):

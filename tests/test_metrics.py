@@ -11,7 +11,8 @@ from surgeline.sources.schemas import TREE_PARAMS
 from tests.builders import NAN, area_under_curve, column, frame, tuples
 
 SCORES = "label tinyint, prob double"
-EIGHT = list(zip([1, 1, 0, 1, 1, 0, 0, 0], [0.905, 0.705, 0.605, 0.405, 0.355, 0.255, 0.155, 0.055]))
+PROBS = [0.905, 0.705, 0.605, 0.405, 0.355, 0.255, 0.155, 0.055]
+EIGHT = list(zip([1, 1, 0, 1, 1, 0, 0, 0], PROBS))
 
 
 def test_the_sweep_has_every_cutoff(spark):
@@ -37,8 +38,10 @@ def test_without_floods_the_best_cutoff_is_the_lowest(spark, rows):
 
 def test_metrics_hold_for_huge_counts(spark):
     many = 10**15
-    counts = frame(spark, "tp bigint, fp bigint, fn bigint, tn bigint", [(3 * many, many, many, 3 * many)])
-    assert tuples(metrics.binary_metrics(counts), *metrics.METRICS) == [pytest.approx((0.75, 0.75, 0.5))]
+    rows = [(3 * many, many, many, 3 * many)]
+    counts = frame(spark, "tp bigint, fp bigint, fn bigint, tn bigint", rows)
+    (measured,) = tuples(metrics.binary_metrics(counts), *metrics.METRICS)
+    assert measured == pytest.approx((0.75, 0.75, 0.5))
 
 
 def test_the_area_under_the_curve_matches_trying_all_pairs(spark):
@@ -49,10 +52,13 @@ def test_the_area_under_the_curve_matches_trying_all_pairs(spark):
         "crowded": lambda: 0.5 + random.random() * 1e-7,
         "spread": random.random,
     }
-    groups = {name: [(random.randrange(2), draw()) for _ in range(200)] for name, draw in draws.items()}
+    groups = {
+        name: [(random.randrange(2), draw()) for _ in range(200)] for name, draw in draws.items()
+    }
     rows = [(name, *score) for name, scores in groups.items() for score in scores]
     result = metrics.loss_and_auc(frame(spark, f"name string, {SCORES}", rows), ["name"])
-    assert column(result, "auc", "name") == pytest.approx(list(map(area_under_curve, groups.values())))
+    expected = [area_under_curve(scores) for scores in groups.values()]
+    assert column(result, "auc", "name") == pytest.approx(expected)
 
 
 def test_the_earlier_of_equal_trials_is_kept(spark):

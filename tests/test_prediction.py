@@ -28,11 +28,12 @@ def test_csv_inputs_give_the_answers_of_their_tables(spark, data_dir, tmp_path):
 
 
 def test_unanswerable_requests_are_stored_with_the_reason(spark, awkward_dir, tmp_path):
-    folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path), "--save-as", f"{tmp_path}/all"]
-    cli.main(["query", "validate_requests", *folders])
+    folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path)]
+    cli.main(["query", "validate_requests", *folders, "--save-as", f"{tmp_path}/all"])
     rejected = f"""
         SELECT id, station_name, hist_start, status
-        FROM forecast_requests JOIN ({serving_sql.REQUEST_STATUS}) USING (id) WHERE status != 'ok'"""
+        FROM forecast_requests JOIN ({serving_sql.REQUEST_STATUS}) USING (id)
+        WHERE status != 'ok'"""
     stored = Table(spark, f"{tmp_path}/rejected_requests").read().toArrow()
     assert_same_rows(stored, run_sql(rejected, awkward_dir))
     assert spark.read.parquet(f"{tmp_path}/all").select("status").distinct().count() == 6
@@ -40,7 +41,9 @@ def test_unanswerable_requests_are_stored_with_the_reason(spark, awkward_dir, tm
 
 def test_known_stations_keep_their_training_baseline(spark, awkward_dir):
     stations = frame(
-        spark, "station_name string, station_idx int, st_mean double, st_std double", [("A", 0, 1.0, 4.0)]
+        spark,
+        "station_name string, station_idx int, st_mean double, st_std double",
+        [("A", 0, 1.0, 4.0)],
     )
     layout = {"hist_days": 3, "per_day_features": ["sea_level_anom"], "stations": stations}
     bundle = replace(newest_bundle(spark, awkward_dir), **layout)

@@ -39,7 +39,8 @@ def running_probs(features: list, station: int | None) -> dict[int, list[float]]
             if value is None or math.isnan(value):
                 way = "go_missing"
             else:
-                way = "go_less" if np.float32(value) < np.float32(node["split_value"]) else "go_else"
+                is_less = np.float32(value) < np.float32(node["split_value"])
+                way = "go_less" if is_less else "go_else"
             node = nodes[node[way]]
         margins[model_no] += node["leaf"]
         probs[model_no].append(1 / (1 + math.exp(-margins[model_no])))
@@ -79,10 +80,11 @@ def test_no_vectors_give_no_scores(spark):
     assert forest.score(nothing).isEmpty() and forest.loss_curves(nothing).isEmpty()
 
 
-def test_a_tree_with_a_cycle_is_an_error(spark):
-    loop = [{"feature": 0, "split_value": 0.5, "go_less": 0, "go_else": 0, "go_missing": 0}]
-    vectors, trees = frame(spark, VECTORS, VECTOR_ROWS[:1]), frame(spark, TREES, [(0, 0, loop)])
-    with pytest.raises(PythonException, match="never reaches a leaf"):
+@pytest.mark.parametrize(("link", "problem"), [(0, "never reaches a leaf"), (1, "out of its tree")])
+def test_a_broken_tree_is_an_error(spark, link, problem):
+    node = {"feature": 0, "split_value": 0.5, "go_less": link, "go_else": link, "go_missing": link}
+    vectors, trees = frame(spark, VECTORS, VECTOR_ROWS[:1]), frame(spark, TREES, [(0, 0, [node])])
+    with pytest.raises(PythonException, match=problem):
         score_examples(vectors, trees, WIDTH).collect()
 
 

@@ -22,7 +22,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 @pytest.fixture
 def follow(awkward_dir, tmp_path, monkeypatch) -> Callable:
-    """Run a job once per delivery. It crashes once, right after its ``crash_after``-th table write."""
+    """Run a job once per delivery. It crashes once, after ``crash_after`` table writes."""
 
     def run(job: str, deliveries: Iterable[pa.Table], *flags: str, crash_after: int = 0) -> None:
         inbox, writes, add = tmp_path / "inbox", [], Journal.add
@@ -72,7 +72,8 @@ def bundle_flags(spark, awkward_dir, tmp_path) -> list[str]:
 
 def readings(*rows: tuple) -> pa.Table:
     """Readings from (station, day, hour, level)."""
-    return arrow_table(schemas.READINGS, [(at(d, h), name, 1.0, 2.0, level) for name, d, h, level in rows])
+    placed = [(at(days, hour), name, 1.0, 2.0, level) for name, days, hour, level in rows]
+    return arrow_table(schemas.READINGS, placed)
 
 
 def test_the_daily_rollup_counts_every_reading_once(follow, halves, output, awkward_dir):
@@ -84,8 +85,9 @@ def test_the_daily_rollup_counts_every_reading_once(follow, halves, output, awkw
 
 
 def test_late_readings_amend_an_alert(follow, output):
-    first = readings(("Pier", 0, 5, 1.5), ("Pier", 0, 6, 1.35), ("PIER", 0, 5, 9.0), ("007", 0, 5, 9.0))
-    late = readings(("Pier", 0, 5, 1.5), ("Pier", 0, 5, 2.0), ("Pier", 0, 1, 1.4), ("Pier", 1, 0, None))
+    unlisted = [("PIER", 0, 5, 9.0), ("007", 0, 5, 9.0)]
+    first = readings(("Pier", 0, 5, 1.5), ("Pier", 0, 6, 1.35), ("Pier", 1, 0, None), *unlisted)
+    late = readings(("Pier", 0, 5, 1.5), ("Pier", 0, 5, 2.0), ("Pier", 0, 1, 1.4))
     follow("flood-alerts", [first, late], crash_after=2)
     assert tuples(output("alerts")) == [("Pier", day(0), 1.35, at(0, 1), at(0, 5), 2, 2.0)]
 
@@ -95,7 +97,8 @@ def test_alerts_are_the_flood_days_of_listed_stations(follow, halves, output, aw
     floods = f"""
         SELECT station_name, date, sea_level_max AS peak_level
         FROM ({labels_sql.flags_of("gauge_readings")}) WHERE flood = 1 AND source = 'official'"""
-    assert_same_rows(output("alerts").select(*DAY, "peak_level").toArrow(), run_sql(floods, awkward_dir))
+    alerts = output("alerts").select(*DAY, "peak_level")
+    assert_same_rows(alerts.toArrow(), run_sql(floods, awkward_dir))
 
 
 @pytest.mark.parametrize("crash_after", [3, 4])
@@ -108,7 +111,8 @@ def test_matrix_levels_are_carried_across_batches(follow, halves, output, awkwar
         if cell["sea_level"] is not None:
             latest[name] = (cell["sea_level"], time)
         expected[name, time] = latest.get(name, (None, None))
-    assert tuples(output("readings")) == sorted(key + value for key, value in expected.items())
+    carried = tuples(output("readings").drop("date"))
+    assert carried == sorted(key + value for key, value in expected.items())
 
 
 def test_a_late_matrix_row_amends_days_that_it_does_not_touch(follow, output, tmp_path):
@@ -123,7 +127,7 @@ def test_a_late_matrix_row_amends_days_that_it_does_not_touch(follow, output, tm
     assert levels == [None, 1.0, 2.0, 2.0, 2.0, 4.0, 4.0]
 
 
-def test_the_latest_forecast_is_that_of_the_last_days(follow, halves, output, awkward_dir, bundle_flags):
+def test_the_forecast_follows_the_last_days(follow, halves, output, awkward_dir, bundle_flags):
     follow("latest-forecast", halves("scoring_readings"), *bundle_flags, crash_after=3)
     latest = f"""
         SELECT station_name, dates[5] AS hist_start, dates[1] AS hist_end, y_prob
