@@ -37,17 +37,17 @@ def history_windows(
 ) -> DataFrame:
     """Add the ``history`` that starts on each day, oldest day first, and its last day ``hist_end``.
 
-    The history is null unless all its days exist and all its values are finite as 32-bit floats.
+    The history is null unless all its days exist, have a level and are finite as 32-bit floats.
     That is checked once per day, not once per window that holds the day.
     """
     if unknown := set(features) - set(days.columns):
         raise ValueError(f"Unknown daily features: {', '.join(sorted(unknown))}")
     values = [f"float({name})" for name in features]
     # Null, NaN and infinity all survive a sum, and none of them is below infinity.
-    finite = f"abs({' + '.join(['0 * sea_level', *values])}) < double('inf')"
+    usable = f"sea_level IS NOT NULL AND abs(0D + {' + '.join(values)}) < double('inf')"
     blocks = ", ".join(f"lead(block, {offset}) OVER {SERIES}" for offset in range(hist_days))
     return (
-        days.selectExpr("*", f"if({finite}, array({', '.join(values)}), NULL) AS block")
+        days.selectExpr("*", f"if({usable}, array({', '.join(values)}), NULL) AS block")
         .selectExpr(
             "*",
             f"concat({blocks}) AS history",

@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +90,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *chosen)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scan by some SQL expressions if it has too few splits to occupy every core.
+
+    This is for small inputs whose rows each cause much work; a large input is left as it is.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores, *map(F.expr, keys))
+
+
 def summary_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A frame of a few summary rows, held in the plan so that no Python worker has to read it."""
     fields = StructType.fromDDL(schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from surgeline.operators.grouping import summarize
-from surgeline.operators.matrix import unpivot_stations
+from surgeline.operators.matrix import spread_rows, unpivot_stations
 from surgeline.operators.readings import DAY, MOMENT
 from surgeline.operators.series import EARLIER_DAYS
 from surgeline.session import materialize
@@ -36,7 +36,7 @@ def keep_carried_readings(
     readings, closings = Table(spark, f"{out_dir}/readings"), Table(spark, f"{out_dir}/closings")
 
     def apply(batch: DataFrame, _: int) -> None:
-        arrived = materialize(_observations(batch))
+        arrived = materialize(_observations(unpivot_stations(matrix_files, spread_rows(batch))))
         touched = closings.append(summarize(arrived, DAY, *_CLOSING))
         days = materialize(_affected_days(closings.read(), touched))
         rows = arrived.selectExpr("*", "false AS is_stored")
@@ -45,7 +45,7 @@ def keep_carried_readings(
             rows = rows.unionByName(stored.selectExpr("*", "true AS is_stored"))
         readings.upsert(_changed_readings(days, rows), _KEY)
 
-    return each_batch(unpivot_stations(matrix_files, matrix_rows), out_dir, "append", apply)
+    return each_batch(matrix_rows, out_dir, "append", apply)
 
 
 def _observations(cells: DataFrame) -> DataFrame:
