@@ -132,11 +132,14 @@ ENSEMBLE_SIZE_SWEEP = f"""
     SELECT keep, added_trial_id, n, thr_best, f1_best, acc_best, score
     FROM ({_scorecard(_GROWING_ENSEMBLES, "keep, added_trial_id")})"""
 
+# The added row has no probability. It counts nowhere, but gives an empty ensemble its one row.
+_WHOLE_ENSEMBLE = f"SELECT *, 0 AS whole FROM ({ENSEMBLE_MEANS}) UNION ALL BY NAME SELECT 0 whole"
+
 ENSEMBLE_CALIBRATION = f"""
     SELECT n, thr_best, -ln(thr_best / (1 - thr_best)) AS calib_bias,
            f1_05 AS f1_raw, acc_05 AS acc_raw, mcc_05 AS mcc_raw,
            f1_best AS f1_cal, acc_best AS acc_cal, mcc_best AS mcc_cal
-    FROM ({_scorecard(f"SELECT *, 0 AS whole FROM ({ENSEMBLE_MEANS})", "whole")})"""
+    FROM ({_scorecard(_WHOLE_ENSEMBLE, "whole")})"""
 
 SHIFTED_PROBABILITIES = f"""
     WITH calibration AS ({ENSEMBLE_CALIBRATION})

@@ -17,9 +17,9 @@ STATIONS = ["Pier", "PIER", "Pier ", "007", "", QUOTED, BROKEN, COMPOSED, DECOMP
 FIRST_DAY, LATER_DAY, LATER_SERIAL_DAY = datetime(2018, 10, 20), datetime(2018, 12, 1), 737_395
 
 
-def write_awkward_tables(folder: str) -> None:
+def write_awkward_tables(folder: str, seed: int = 7) -> None:
     """Write all tables of a data folder, each in a random order."""
-    random = Random(7)
+    random = Random(seed)
     readings = _readings(random, STATIONS, FIRST_DAY, 42) + _special_stations()
     bundles = [
         (2, "trees", 3, 4, ["month", "sea_level_anom", "sea_level_max"], [], -0.4),

@@ -88,3 +88,11 @@ def test_any_keyed_series_can_be_labelled(spark, small_dir):
     sizes = {subset: (n_pos + n_neg, n_pos) for subset, n_pos, n_neg, *_ in balance}
     assert sizes["all"] == (5134, 3723)
     assert sizes["val"][0] == 775
+
+
+def test_a_clean_series_gives_one_example_per_spare_day(spark):
+    lengths = range(1, 12)
+    daily = daily_levels(daily_readings(spark, **{f"S{n:02d}": [1.0] * n for n in lengths}))
+    labelled = examples.labelled_examples(floods.flag_floods(daily, None), 3, 2)
+    expected = [(f"S{n:02d}", n - 3 - 2 + 1) for n in lengths if n >= 3 + 2]
+    assert tuples(labelled.groupBy("station_name").count()) == expected

@@ -7,9 +7,10 @@ import pytest
 
 from surgeline.operators.daily import daily_rollup, day_parts, merge_day_parts
 from surgeline.operators.features import daily_features
-from surgeline.queries import daily
-from surgeline.sources.schemas import READINGS
+from surgeline.queries import daily, daily_sql
+from surgeline.sources.schemas import READINGS, read_input
 from tests.builders import NAN, at, daily_readings, day, frame, tuples
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_frames_count_the_days_that_occur(spark):
@@ -74,3 +75,11 @@ def test_level_queries_do_not_read_coordinates(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "latitude" not in plan
     assert "PushedFilters: [IsNotNull(station_name), IsNotNull(time)]" in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_features_do_not_depend_on_row_order_or_partitioning(spark, awkward_dir, partitions):
+    readings = read_input(spark, awkward_dir, "gauge_readings")
+    rearranged = readings.repartition(partitions, "sea_level").sortWithinPartitions("longitude")
+    features = daily_features(daily_rollup(rearranged))
+    assert_same_rows(features.toArrow(), run_sql(daily_sql.DAILY_FEATURES, awkward_dir))

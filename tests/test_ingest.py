@@ -32,8 +32,8 @@ def test_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "a 100%.csv").write_text(f"{HEADER}\n2024-01-01 00:00:00,007,1,2,3\n", "utf-8-sig")
     (tmp_path / "empty.csv").write_text("")
     with gzip.open(tmp_path / "b.csv.gz", "wt") as packed:
-        packed.write('sea_level,note,"station_name",longitude,latitude,time\r\n')
-        packed.write('NA,x," B, ""b"" ",5,4,2024-01-01T01:00:00.000001\r\n')
+        packed.write('sea_level,,,a.b,"station_name",longitude,latitude,Time\r\n')
+        packed.write('NA,x,y,z," B, ""b"" ",5,4,2024-01-01T01:00:00.000001\r\n')
     assert tuples(read_csv(spark, str(tmp_path), READINGS)) == [
         (at(0), "007", 1, 2, 3),
         (datetime(2024, 1, 1, 1, 0, 0, 1), ' B, "b" ', 4, 5, None),
