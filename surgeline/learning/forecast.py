@@ -13,6 +13,7 @@ from surgeline.operators.metrics import DECISION_CUTOFF, binary_metrics, confusi
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
 from surgeline.operators.series import SERIES, WHOLE_SERIES, behind, by_station
+from surgeline.operators.skew import lookup_join
 from surgeline.operators.vectors import assemble_features, feature_width, history_windows
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
@@ -78,7 +79,7 @@ def predict_exceedance(daily: DataFrame, requests: DataFrame, bundle: Bundle) ->
     """Per request: ``id`` and ``y_prob``, which is null if the request has no usable history."""
     asked = requested_days(requests)
     forecasts = forecast(wanted_vectors(daily, asked, bundle), bundle)
-    return asked.join(forecasts, DAY, "left").select("id", "y_prob")
+    return lookup_join(asked, forecasts, DAY, "left").select("id", "y_prob")
 
 
 def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readings rolled up to one row per station and day. Absent days get no row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from surgeline.operators.grouping import between_extremes, summarize
 from surgeline.operators.readings import DAY, dated_readings
@@ -32,16 +33,20 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
     return merge_day_parts(day_parts(readings)).select(*ROLLUP_COLUMNS)
 
 
-def day_parts(readings: DataFrame) -> DataFrame:
+def day_parts(readings: DataFrame, per_time: bool = False) -> DataFrame:
     """Summaries that ``merge_day_parts`` can combine, one per station, day and position.
 
     Picking the earliest position takes a sort-based aggregate. Gauges hardly move, so grouping by
     position first lets a hash aggregate do the bulk of the work, and leaves about one row per day
     to sort. Parts from separate deliveries of readings can be merged just as well.
+
+    Args:
+        per_time: Keep different times in different parts, so that single times can be replaced.
     """
+    moment = [F.expr("time AS moment")] if per_time else []
     return summarize(
         dated_readings(readings),
-        [*DAY, "latitude", "longitude"],
+        [*DAY, "latitude", "longitude", *moment],
         "min(time) AS time",
         "count(*) AS n_rows",
         "count(sea_level) AS n",
@@ -49,7 +54,7 @@ def day_parts(readings: DataFrame) -> DataFrame:
         "min(sea_level) AS lowest",
         "max(sea_level) AS highest",
         "var_pop(sea_level) AS variance",
-    )
+    ).drop("moment")
 
 
 def merge_day_parts(parts: DataFrame) -> DataFrame:

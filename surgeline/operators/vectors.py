@@ -12,6 +12,7 @@ from surgeline.functions.numbers import one_hot
 from surgeline.operators.features import DAY_FEATURES, STATION_VALUES
 from surgeline.operators.ordering import number_rows
 from surgeline.operators.series import SERIES
+from surgeline.operators.skew import lookup_join
 from surgeline.options import HIST_DAYS
 
 
@@ -28,7 +29,8 @@ def station_vocabulary(stations: DataFrame) -> DataFrame:
 
 def one_hot_station(rows: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
     """Add ``station_idx`` and ``one_hot``, which are null and all zeros for a new station."""
-    indexed = rows.join(vocabulary.select("station_name", "station_idx"), "station_name", "left")
+    indexes = vocabulary.select("station_name", "station_idx")
+    indexed = lookup_join(rows, indexes, ["station_name"], "left")
     return indexed.withColumn("one_hot", one_hot("station_idx", size))
 
 

@@ -11,6 +11,7 @@ from surgeline.operators.features import attach_station_stats
 from surgeline.operators.floods import flag_floods
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
+from surgeline.operators.skew import lookup_join
 from surgeline.operators.vectors import one_hot_station
 from surgeline.plans import prediction
 from surgeline.plans.bundle_export import describe_bundles, export_bundles
@@ -43,7 +44,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model vector of every answerable request, in the newest bundle's layout."""
     bundle = newest_bundle(spark, data_dir)
     vectors = forecast.bundle_vectors(attach_station_stats(_scoring_days(spark, data_dir)), bundle)
-    answerable = requested_days(_requests(spark, data_dir)).join(vectors, DAY)
+    answerable = lookup_join(requested_days(_requests(spark, data_dir)), vectors, DAY)
     whole = F.concat("features", one_hot("station_idx", bundle.n_stations))
     return answerable.select("id", whole.alias("features"))
 
@@ -54,7 +55,7 @@ def score_tree_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = requested_days(_requests(spark, data_dir))
     vectors = forecast.wanted_vectors(_scoring_days(spark, data_dir), asked, bundle)
     scored = score_prefixes(vectors, bundle.trees, forecast.bundle_width(bundle), PREFIX_LENGTHS)
-    return asked.join(scored, DAY).select("id", "model_no", "n_trees", "prob")
+    return lookup_join(asked, scored, DAY).select("id", "model_no", "n_trees", "prob")
 
 
 def predict_from_matrix(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surgeline import files
+from surgeline.operators.skew import find_hot_keys, join_around
 
 MAX_FOLDERS = 12
 
@@ -89,9 +90,12 @@ class Table:
         """
         entry = self._with_room()
         if not entry:
-            return self.replace(rows, **notes)
-        if len(entry["folders"]) > 1 and entry["key"] != list(key):
-            raise ValueError(f"{self.path} is not updated by {', '.join(key)}")
+            return self._write({"hot_keys": []}, rows, notes, kept=[], key=list(key))
+        if entry["key"] != list(key):
+            if len(entry["folders"]) > 1:
+                raise ValueError(f"{self.path} is not updated by {', '.join(key)}")
+            # Rows that were stored without a key may repeat it, and every read joins on it.
+            entry["hot_keys"] = find_hot_keys(self._scan(entry, entry["folders"]), key)
         if removed is not None:
             tombstones = removed.selectExpr(*key, "true AS _removed")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
@@ -120,7 +124,8 @@ class Table:
         if not (entry["key"] and changes):
             return self._scan(entry, entry["folders"]).drop("_removed")
         stored = self._scan(entry, [base]).drop("_removed")
-        untouched = stored.join(self._scan(entry, changes), entry["key"], "left_anti")
+        changed = self._scan(entry, changes)
+        untouched = join_around(entry["hot_keys"], stored, changed, entry["key"], "left_anti")
         return _live(self._net_changes(entry, changes)).unionByName(untouched)
 
     def _net_changes(self, entry: dict, folders: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from surgeline.operators.floods import official_thresholds
 from surgeline.operators.grouping import summarize
 from surgeline.operators.readings import DAY, MOMENT, dated_readings
+from surgeline.operators.skew import lookup_join
 from surgeline.session import materialize
 from surgeline.sources.tables import Table
 from surgeline.streaming.runner import each_batch
@@ -20,7 +21,7 @@ def keep_flood_alerts(readings: DataFrame, entries: DataFrame, out_dir: str) ->
     """
     alerts = Table(readings.sparkSession, f"{out_dir}/alerts")
     thresholds = materialize(official_thresholds(entries).dropna())
-    listed = dated_readings(readings).join(thresholds, "station_name")
+    listed = lookup_join(dated_readings(readings), thresholds, ["station_name"])
     exceeding = listed.where("sea_level > threshold")
     marked = exceeding.selectExpr(
         *DAY, "time", "threshold", "explode(array(sea_level, NULL)) AS level"
