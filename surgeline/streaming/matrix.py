@@ -18,8 +18,6 @@ from surgeline.streaming.runner import each_batch
 # The date is part of the key so that a filter on it reaches the stored files.
 _KEY = [*DAY, "time"]
 _CLOSING = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
-# The greatest of these is the latest observation, and the highest among simultaneous ones.
-_OBSERVATION = "struct(observed_time, sea_level)"
 
 
 def keep_carried_readings(
@@ -61,7 +59,7 @@ def _affected_days(closings: DataFrame, touched: DataFrame) -> DataFrame:
     days = summarize(
         flagged.repartition("station_name"),
         DAY,
-        f"max({_OBSERVATION}) AS closing",
+        "max(struct(observed_time, sea_level)) AS closing",
         "bool_or(touched) AS touched",
     )
     return (
@@ -80,14 +78,19 @@ def _on_dates_of(days: DataFrame, stored: DataFrame) -> DataFrame:
 def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
     """Carry observations through the given days, and keep the rows that are new or differ.
 
-    A time has at most an arrived and a stored row. The stored one sorts last and speaks for both.
+    A time has at most an arrived and a stored row. The one with the higher level of its own sorts
+    last and speaks for both; among equals that is the stored one.
     """
-    in_day = "PARTITION BY station_name, date ORDER BY time, is_stored"
-    so_far = f"max({_OBSERVATION}) OVER ({in_day} ROWS UNBOUNDED PRECEDING)"
+    in_day = "PARTITION BY station_name, date ORDER BY time, own_level, is_stored"
+    so_far = f"({in_day} ROWS UNBOUNDED PRECEDING)"
+    rows = rows.selectExpr("*", "if(observed_time = time, sea_level, NULL) AS own_level")
     carried = days.join(rows, DAY).selectExpr(
         "*",
-        f"greatest(opening, {so_far}) AS latest",
+        f"coalesce(last(own_level, true) OVER {so_far}, opening.sea_level) AS level",
+        f"greatest(max(observed_time) OVER {so_far}, opening.observed_time) AS since",
         f"lead(time) OVER ({in_day}) <=> time AS is_spoken_for",
     )
-    changed = carried.where(f"NOT is_spoken_for AND NOT (is_stored AND {_OBSERVATION} = latest)")
-    return changed.select(*_KEY, "latest.sea_level", "latest.observed_time")
+    unchanged = "is_stored AND sea_level <=> level AND observed_time <=> since"
+    return carried.where(f"NOT is_spoken_for AND NOT ({unchanged})").selectExpr(
+        *_KEY, "level AS sea_level", "since AS observed_time"
+    )
