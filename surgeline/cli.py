@@ -39,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("surgeline").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -129,6 +130,9 @@ def _from_args(settings: type, args: argparse.Namespace):
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("surgeline", description="Flood forecasts for tide gauges.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, epilog: str | None = None) -> argparse.ArgumentParser:

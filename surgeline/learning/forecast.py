@@ -9,6 +9,7 @@ from surgeline.functions.probability import shift_probability
 from surgeline.learning.scoring import Forest
 from surgeline.operators.examples import horizon_label
 from surgeline.operators.features import LONGEST_LOOKBACK, attach_station_stats, derive_features
+from surgeline.operators.grouping import summarize
 from surgeline.operators.metrics import DECISION_CUTOFF, binary_metrics, confusion_counts
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
@@ -89,9 +90,11 @@ def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:
     )
     recent = materialize(aged.where(f"age < {bundle.hist_days + LONGEST_LOOKBACK}"))
     first_day = f"age = {bundle.hist_days - 1}"
-    periods = recent.groupBy("station_name").agg(
-        F.expr(f"max(date) FILTER (WHERE {first_day}) AS hist_start"),
-        F.expr("max(date) AS hist_end"),
+    periods = summarize(
+        recent,
+        ["station_name"],
+        f"max(date) FILTER (WHERE {first_day}) AS hist_start",
+        "max(date) AS hist_end",
     )
     forecasts = forecast(bundle_vectors(recent, bundle, "age").where(first_day), bundle)
     return periods.join(forecasts.select("station_name", "y_prob"), "station_name", "left")

@@ -1,7 +1,7 @@
-"""SQL window clauses over a station's days.
+"""SQL window clauses over a station's days, and one over the times within a day.
 
 Frames count the days that occur, so an absent date stretches a frame instead of shortening it.
-All clauses share one partitioning and order, and thus one shuffle and one sort.
+All clauses over days share one partitioning and order, and thus one shuffle and one sort.
 """
 
 from pyspark.sql import DataFrame

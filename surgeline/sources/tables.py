@@ -2,8 +2,8 @@
 
 Plain Parquet can neither be overwritten safely nor updated by key. So every write goes to a new
 folder, and a small numbered JSON file, published last, names the folders that make up the table.
-Whatever a failed attempt left behind is never named, and so never read. Nothing is deleted:
-folders that the latest entry no longer names can be expired once no reader needs them.
+Whatever a failed attempt left behind is never named, and so never read. Nothing is deleted: older
+entries, and folders that the latest no longer names, can be expired once no reader needs them.
 """
 
 import uuid
