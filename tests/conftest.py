@@ -14,6 +14,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
             # Clocks here used to skip midnight, so any use of the zone would move readings.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -56,10 +56,12 @@ def test_portable_trees_give_the_probabilities_of_the_model(spark, examples):
     assert area_under_curve(tuples(unseen, "label", "prob")) > 0.97
 
 
-def test_positives_weigh_as_much_as_negatives_together(examples):
-    with training_matrix(examples, OPTIONS) as matrix:
-        weights = dict(matrix.rows.groupBy("label").sum("weight").collect())
-    assert weights == pytest.approx({0: matrix.n_neg, 1: matrix.n_neg})
+def test_positives_weigh_as_much_as_negatives_in_every_subset(examples):
+    with training_matrix(examples, OPTIONS, "station") as everything:
+        matrix = everything.where("station != 'S4'")
+        unsplit = boosting.fit_classifier(matrix, TreeParams(max_depth=0), n_trees=1, seed=1)
+    assert matrix.pos_weight == matrix.n_neg / matrix.n_pos > 2 > everything.pos_weight
+    assert score_examples(examples, unsplit, WIDTH).first().prob == pytest.approx(0.5)
 
 
 def test_stations_without_an_indicator_column_still_train(examples):
