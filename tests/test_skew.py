@@ -63,6 +63,7 @@ def test_a_stream_is_salted_if_its_lookup_is_too_large_to_broadcast(spark, looku
 @pytest.mark.parametrize(
     "query",
     [
+        ingest.audit_matrix_files,
         ingest.fill_gaps,
         updates.merge_revisions,
         updates.refresh_daily_features,
