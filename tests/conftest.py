@@ -42,6 +42,6 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
