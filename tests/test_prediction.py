@@ -57,3 +57,9 @@ def test_a_bundle_with_an_unknown_feature_is_refused(spark, awkward_dir):
     bundle = replace(newest_bundle(spark, awkward_dir), per_day_features=["moon_phase"])
     with pytest.raises(ValueError, match="moon_phase"):
         bundle_vectors(attach_station_stats(daily_rollup(daily_readings(spark, A=[1]))), bundle)
+
+
+def test_a_bundle_may_rely_on_station_values_alone(spark, awkward_dir):
+    bundle = replace(newest_bundle(spark, awkward_dir), hist_days=3, per_day_features=[])
+    days = attach_station_stats(daily_rollup(daily_readings(spark, A=[1, 3, 5, None])))
+    assert column(bundle_vectors(days, bundle), "features") == [[3, 2, 10, 20]]
