@@ -45,8 +45,9 @@ def history_windows(
     if unknown := set(features) - set(days.columns):
         raise ValueError(f"Unknown daily features: {', '.join(sorted(unknown))}")
     values = [f"float({name})" for name in features]
-    # Null, NaN and infinity all survive a sum, and none of them is below infinity.
-    usable = f"sea_level IS NOT NULL AND abs({' + '.join(values) or 0}) < double('inf')"
+    # Null, NaN and infinity all survive a sum, which finite floats cannot overflow as doubles.
+    total = " + ".join(["0D", *values])
+    usable = f"sea_level IS NOT NULL AND abs({total}) < double('inf')"
     blocks = ", ".join(f"lead(block, {offset}) OVER {SERIES}" for offset in range(hist_days))
     return (
         days.selectExpr("*", f"if({usable}, array({', '.join(values)}), NULL) AS block")
