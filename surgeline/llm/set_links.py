@@ -1,0 +1,180 @@
+"""Exact links between texts whose sets of word shingles are alike."""
+
+from collections import defaultdict
+from dataclasses import dataclass
+from functools import lru_cache, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from surgeline.llm.arrays import owners_of
+from surgeline.llm.batches import map_slices
+from surgeline.llm.frames import join_groups, stage
+from surgeline.llm.words import shingle_hashes, shingle_set
+
+# A block holds about this many shingles. A text counts as at least 128, which bounds its texts too.
+BLOCK_SHINGLES = 2**16
+_LEAST_WEIGHT = 128
+_COLUMNS_AT_ONCE = 4096
+_LINKS = "a long, b long"
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """Texts are alike if the Jaccard similarity of their shingle sets reaches ``percent``."""
+
+    shingle_words: int
+    percent: int
+
+    def holds(self, shared, size, other_size):
+        """The test itself, on integers, arrays or columns."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Those pairs of ids (``a``, ``b``) whose ``texts`` (``id``, ``text``) are alike."""
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.selectExpr(f"id AS {end}", f"binary(text) AS {end}_text"), end)
+    return map_slices(pairs, _LINKS, partial(_confirm, likeness))
+
+
+def links_between_components(
+    texts: DataFrame, likeness: Likeness, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Enough links to join any two components that hold alike texts.
+
+    ``texts`` has ``id``, ``component`` and ``text``. Pairs of texts are never listed. Prefix
+    filtering (Xiao et al., 2008) first clears texts that merely share boilerplate. The rest are
+    packed into bounded blocks, and blocks that could hold a new link are compared as matrices.
+    """
+    texts = stage(texts.withColumn("row", F.xxhash64("id", "text")))
+    prefixes = _open_prefixes(texts, likeness)
+    rows = stage(
+        prefixes.groupBy("row").agg(
+            F.xxhash64(F.min("shingle"), F.max("is_outsider")).alias("home"),
+            F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight"),
+        )
+    )
+    homes = rows.groupBy("home").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    )
+    blocks = join_groups(rows, stage(homes), "home")
+    blocks = stage(blocks.selectExpr("row", "xxhash64(home, pmod(row, blocks)) AS block"))
+
+    holders = prefixes.join(blocks, "row").groupBy("shingle", "block")
+    holders = stage(holders.agg(F.max("is_outsider").alias("has_outsider")))
+    tiles = (
+        holders.where("has_outsider")
+        .join(holders.selectExpr("shingle", "block AS other"), "shingle")
+        .selectExpr("least(block, other) AS left", "greatest(block, other) AS right")
+        .distinct()
+    )
+    member = F.struct("id", "component", F.col("text").cast("binary").alias("text"))
+    contents = stage(texts.join(blocks, "row").groupBy("block").agg(F.collect_list(member)))
+    for side in ("left", "right"):
+        tiles = tiles.join(contents.toDF(side, f"{side}_texts"), side)
+    return map_slices(tiles, _LINKS, partial(_compare_blocks, likeness))
+
+
+def _open_prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each text, the rarest shingles, one of which any partner in another component must share.
+
+    A text ``is_outsider`` at a shingle unless its component holds that shingle most often. Every
+    new link has an outsider, so a large group of copies is never compared with itself.
+    """
+    schema = "row long, component long, size long, shingle long"
+    shingles = stage(map_slices(texts, schema, partial(_shingle_rows, likeness.shingle_words)))
+    crossing = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.expr("min(component) < max(component) AS crosses")
+    )
+    spare = f"size(rarest) - (size * {likeness.percent} + 99) DIV 100"
+    prefixes = stage(
+        join_groups(shingles, stage(crossing.where("crosses")), "shingle")
+        .groupBy("row", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
+        .where(f"{spare} >= 0")
+        .selectExpr(
+            "row",
+            "component",
+            "size",
+            "bigint(size(rarest)) AS usable",
+            f"slice(rarest.shingle, 1, {spare} + 1) AS prefix",
+        )
+        .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        .selectExpr("row", "component", "size", "shingle", "usable - place AS rest")
+    )
+    contested = (
+        prefixes.groupBy("shingle", "component")
+        .agg(F.count("*").alias("held"), F.min("size").alias("size"))
+        .groupBy("shingle")
+        .agg(
+            F.sum("held").alias("n"),
+            F.count("*").alias("components"),
+            F.min("size").alias("least_size"),
+            F.max(F.struct("held", "component"))["component"].alias("main"),
+        )
+        .where("components > 1")
+    )
+    return stage(
+        join_groups(prefixes, stage(contested), "shingle")
+        .where(likeness.holds(F.col("rest"), F.col("size"), F.col("least_size")))
+        .selectExpr("row", "size", "shingle", "component != main AS is_outsider")
+    )
+
+
+def _shingle_rows(length: int, texts: pa.RecordBatch) -> dict:
+    hashes, offsets = shingle_hashes(texts["text"], length)
+    owners = owners_of(offsets)
+    return {
+        "row": texts["row"].take(owners),
+        "component": texts["component"].take(owners),
+        "size": np.diff(offsets)[owners],
+        "shingle": hashes.view(np.int64),
+    }
+
+
+def _confirm(likeness: Likeness, pairs: pa.RecordBatch) -> dict:
+    shingles = lru_cache(2)(partial(shingle_set, length=likeness.shingle_words))
+    alike = []
+    for texts in zip(pairs["a_text"].to_pylist(), pairs["b_text"].to_pylist()):
+        one, other = map(shingles, texts)
+        alike.append(bool(one) and likeness.holds(len(one & other), len(one), len(other)))
+    return {end: pairs[end].filter(alike) for end in ("a", "b")}
+
+
+def _compare_blocks(likeness: Likeness, tiles: pa.RecordBatch) -> dict:
+    """For each pair of blocks, one link for every merger of components that it brings about."""
+    links = {"a": [], "b": []}
+    for left, right in zip(tiles["left_texts"], tiles["right_texts"]):
+        members, split = left.as_py() + right.as_py(), len(left)
+        sets = [shingle_set(member["text"], likeness.shingle_words) for member in members]
+        sizes = np.array([len(shingles) for shingles in sets])
+        shared = _overlaps(sets[:split], sets[split:])
+        alike = likeness.holds(shared, sizes[:split, None], sizes[split:])
+        labels = np.array([member["component"] for member in members])
+        for one in np.flatnonzero(alike.any(axis=1)):
+            while (apart := alike[one] & (labels[split:] != labels[one])).any():
+                other = split + apart.argmax()
+                links["a"].append(members[one]["id"])
+                links["b"].append(members[other]["id"])
+                labels[labels == labels[other]] = labels[one]
+    return links
+
+
+def _overlaps(left: list[set], right: list[set]) -> np.ndarray:
+    """The size of the intersection of each left set with each right set."""
+    holders = defaultdict(list)
+    for place, shingles in enumerate(left + right):
+        for shingle in shingles:
+            holders[shingle].append(place)
+    columns = [places for places in holders.values() if places[0] < len(left) <= places[-1]]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+        chunk = columns[start : start + _COLUMNS_AT_ONCE]
+        present = np.zeros((len(chunk), len(left) + len(right)), np.float32)
+        for row, places in zip(present, chunk):
+            row[places] = 1
+        shared += (present[:, : len(left)].T @ present[:, len(left) :]).astype(np.int64)
+    return shared
