@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.operators.skew import hot_keys, join_around
@@ -66,23 +66,26 @@ def attach(
     return derive(joined, match).drop(name)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_per_label`` documents for each of 0 and 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` labelled documents, in equal shares for the labels, to train on.
 
-    The sample depends only on the ids, not on how the rows are laid out. Null labels are ignored,
-    a document labelled both ways counts as 1, and of rows that share an id one is taken.
+    ``labels`` has ``doc_id`` and ``label``; the result adds ``text`` and ``weight``, the number of
+    labelled documents that a row stands for. Which rows are drawn depends on their ids alone.
+    Null ids and labels are ignored, and repeated rows count once.
     """
-    known = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .where("label IN (0, 1)")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
+    known = labels.select("doc_id", "label").dropna().distinct()
+    known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sizes = stage(known.groupBy("label").agg(F.count("*").alias("n")))
+    n_labels = sizes.count()
+    if n_labels > max_rows:
+        raise ValueError(f"{max_rows} rows cannot represent {n_labels} labels")
+    share, draw = max_rows // max(n_labels, 1), F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    chosen = (
+        known.join(F.broadcast(sizes), "label")
+        .where(draw / 2.0**63 * F.col("n") <= 2 * share + 50)
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
+        .where(F.col("place") <= share)
+        .select("doc_id", "label", F.greatest(F.col("n") / share, F.lit(1.0)).alias("weight"))
     )
-    zeros, ones = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_per_label)
-        for label in (0, 1)
-    )
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    chosen = texts.join(F.broadcast(stage(zeros.union(ones))), "doc_id")
-    return chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))

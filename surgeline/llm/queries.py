@@ -1,39 +1,118 @@
 """Each corpus operator applied, with its usual settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import files
-from surgeline.llm import near_duplicates, repeats
+from surgeline.llm import mixing, near_duplicates, neighbours, warc
+from surgeline.llm.frames import stage
+from surgeline.llm.language import fit_language_model, identify_language
+from surgeline.llm.lattice import tokenizer_path
+from surgeline.llm.quality import BASE_COUNTS, fit_quality_model, judge_quality
+from surgeline.llm.repeats import remove_repeats
+from surgeline.llm.sentence_pieces import PieceModel, encode_pieces
+from surgeline.llm.token_counts import PrefixCounter, count_tokens
+from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
+from surgeline.session import scratch_folder
 from surgeline.sources.schemas import input_path
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 # The splits of a smaller table may not occupy every core, and dealing it out costs next to nothing.
 _SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``embeddings``, ``pages`` or ``labels`` from a data folder."""
-    return spark.read.parquet(input_path(data_dir, name))
-
-
-def _read_spread(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, input_path(data_dir, name)) > cores * _SMALL_TABLE_BYTES_PER_CORE:
+def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read ``documents``, ``embeddings`` or ``pages`` from a data folder."""
+    path, cores = input_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    if files.size_in_bytes(spark, path) > cores * _SMALL_TABLE_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, rows.columns[0])
 
 
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """``doc_id`` and, as ``label``, the column ``kind`` of a data folder's labels."""
+    labels = spark.read.parquet(input_path(data_dir, "labels"))
+    return labels.select("doc_id", F.col(kind).cast("int").alias("label"))
+
+
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether it decodes to the text."""
+    model = PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(read_table(spark, data_dir), model)
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "round_trips")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the rules and a model of the labels keep it."""
+    docs = read_table(spark, data_dir)
+    judged = judge_quality(docs, fit_quality_model(docs, read_labels(spark, data_dir, "quality")))
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "quality_score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document, when the sources weigh 1, 2, 3, 1, ... in name order."""
+    docs = mixing.with_word_sizes(read_table(spark, data_dir))
+    docs = stage(docs.select("doc_id", "source", "size"))
+    return mixing.mix_sources(docs, mixing.cyclic_weights(docs)).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked that share 80% of their 4-word shingles."""
-    return near_duplicates.near_duplicate_groups(_read_spread(spark, data_dir), shingle_words=4)
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir), shingle_words=4)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The record of each page, as read back from a WARC archive that this query writes."""
+    folder = out_dir or scratch_folder(spark)
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder, payloads=False)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens, and its longest prefix that fits a context of 2,048."""
+    counter = PrefixCounter(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(read_table(spark, data_dir), counter)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars", "fit_tokens")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter marked ``held_out``."""
+    docs = read_table(spark, data_dir).withColumn("held_out", _fold(4) == 2)
+    identified = identify_language(docs, fit_language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir), _fold(5) == 0
+    model = fit_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes, and a digest of the remainder."""
-    return repeats.remove_repeats(_read_spread(spark, data_dir)).select(
+    return remove_repeats(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
