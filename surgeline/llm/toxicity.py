@@ -26,14 +26,18 @@ from surgeline.llm.words import shingle_hashes
 
 # A term is the first so many symbols of a word, counting the border that ends it.
 TERM_LENGTHS = range(3, 10)
-WINDOW_WORDS = (32, 128, 512)
+WINDOW_WORDS = 256
+# Stray matches grow with a text's length, which is allowed for between these numbers of words.
+LENGTH_RANGE = (128, 2048)
 MAX_TERMS = 50_000
 # A term must be this many times as frequent in toxic text, with this log-likelihood ratio.
-MIN_ENRICHMENT = 12.0
-MIN_SURPRISE = 11.0
+MIN_ENRICHMENT = 8.0
+MIN_SURPRISE = 7.0
 
 _MAX_COUNT_PER_DOCUMENT = 3
 _SKETCH_SIZE = 4
+# The coefficients before any label is seen: texts are clean unless they hold toxic terms.
+_PRIOR = (-2.0, 0.0, 1.0)
 _RIDGE = 0.05
 
 
@@ -45,7 +49,7 @@ class Lexicon:
     weights: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, and the logs of its words and of the greatest weight in each window."""
+        """For each text: 1, and the logs of its words and of the greatest weight in a window."""
         owners, terms = word_terms(texts)
         known, weights = pd.Index(self.terms), np.append(self.weights, 0)
         by_word = np.zeros(len(owners))
@@ -53,12 +57,11 @@ class Lexicon:
             by_word[words] = np.maximum(by_word[words], weights[known.get_indexer(hashes)])
         hits = np.flatnonzero(by_word)
         places, running = owners[hits] << 32 | hits, np.append(0, np.cumsum(by_word[hits]))
-        peaks = np.zeros((len(WINDOW_WORDS), len(texts)))
-        for peak, window in zip(peaks, WINDOW_WORDS):
-            gathered = running[np.searchsorted(places, places + window)] - running[:-1]
-            np.maximum.at(peak, owners[hits], gathered)
-        n_words = np.bincount(owners, minlength=len(texts))
-        return np.column_stack([np.ones(len(texts)), *np.log1p([n_words + WINDOW_WORDS[1], *peaks])])
+        gathered = running[np.searchsorted(places, places + WINDOW_WORDS)] - running[:-1]
+        peaks = np.zeros(len(texts))
+        np.maximum.at(peaks, owners[hits], gathered)
+        n_words = np.bincount(owners, minlength=len(texts)).clip(*LENGTH_RANGE)
+        return np.column_stack([np.ones(len(texts)), np.log(n_words), np.log1p(peaks)])
 
 
 @dataclass
@@ -100,8 +103,9 @@ def fit_toxicity_model(
 
     table = annotate(sample, inputs, "features array<double>", describe).drop("text").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 2 + len(WINDOW_WORDS))
-    return ToxicityModel(characters, lexicon, _fit_logistic(rows, *numbers(table, "label", "weight")))
+    rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(_PRIOR))
+    coefficients = _fit_logistic(rows, *numbers(table, "label", "weight"))
+    return ToxicityModel(characters, lexicon, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,13 +192,12 @@ def _term_counts(sample: pa.RecordBatch) -> dict:
 
 
 def _fit_logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Ridge regression by Newton steps of bounded length, centred on 'probably clean'."""
-    centre = np.array([-2.0] + [0.0] * (rows.shape[1] - 1))
-    coefficients = centre.copy()
+    """Ridge regression by Newton steps of bounded length, centred on the prior."""
+    coefficients = np.array(_PRIOR)
     for _ in range(200):
         chances = sigmoid(rows @ coefficients)
-        gradient = rows.T @ (weights * (chances - labels)) + _RIDGE * (coefficients - centre)
-        hessian = rows.T * (weights * chances * (1 - chances)) @ rows + _RIDGE * np.eye(len(centre))
+        gradient = rows.T @ (weights * (chances - labels)) + _RIDGE * (coefficients - _PRIOR)
+        hessian = rows.T * (weights * chances * (1 - chances)) @ rows + _RIDGE * np.eye(len(_PRIOR))
         step = np.linalg.solve(hessian, gradient)
         coefficients -= step / max(1, np.linalg.norm(step))
         if np.linalg.norm(step) < 1e-9:
