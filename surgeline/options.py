@@ -22,9 +22,6 @@ class TrainingOptions:
         patience: Trees in a row without a lower validation loss after which a trial stops.
         round_floor: Fewest trees that a refit is based on.
         max_bins: Equal-frequency bins per feature among which splits are sought.
-        max_indicators: Most station indicators offered to the learner, whose memory grows with
-            rows times columns. Stations with the most examples come first; the others still train,
-            and are told apart by their statistics and position.
     """
 
     hist_days: int = HIST_DAYS
@@ -37,7 +34,6 @@ class TrainingOptions:
     patience: int = 350
     round_floor: int = 50
     max_bins: int = 256
-    max_indicators: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.val_frac < 1:

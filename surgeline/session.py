@@ -54,9 +54,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="surgeline-")
+        folder = files.temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -81,13 +81,15 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: one per core, or as many as shuffles are set to use."""
-    settings = (
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-        "spark.sql.shuffle.partitions",
-    )
-    chosen = (int(spark.conf.get(name, None) or 0) for name in settings)
-    return max(spark.sparkContext.defaultParallelism, *chosen)
+    """How many tasks to spread work over: as many as shuffles use, and at least one per core.
+
+    A local session that sets no number of partitions gets just one per core. A cluster never
+    falls back on its cores, of which few may have registered so far.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    setting = "spark.sql.shuffle.partitions"
+    shuffles = spark.conf.get(setting, None) if _is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(initial or 0), int(shuffles or 0))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -120,3 +122,7 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

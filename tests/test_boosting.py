@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
 from surgeline.learning import boosting, validation
@@ -64,11 +65,30 @@ def test_positives_weigh_as_much_as_negatives_in_every_subset(examples):
     assert score_examples(examples, unsplit, WIDTH).first().prob == pytest.approx(0.5)
 
 
-def test_stations_without_an_indicator_column_still_train(examples):
-    with training_matrix(examples, replace(OPTIONS, max_indicators=2)) as matrix:
-        assert matrix.indicators == [4, 5]
-        assert matrix.rows.count() == examples.count()
-        assert len(matrix.rows.first().features) == WIDTH + 2
+def test_the_rarest_of_many_stations_is_learned_from_its_indicator(spark):
+    rows = [
+        (f"S{station}", str(day(offset)), "", [0.0] * WIDTH, station, int(station == 1099))
+        for station in range(1100)
+        for offset in range(1 if station == 1099 else 20)
+    ]
+    examples = frame(spark, EXAMPLES, rows)
+    with training_matrix(examples, OPTIONS) as matrix:
+        vector = matrix.rows.first().features
+        trees = boosting.fit_classifier(matrix, TreeParams(colsample_bytree=1), n_trees=2, seed=1)
+    assert (vector.size, len(vector.indices)) == (WIDTH + 1100, 1)
+    probs = dict(score_examples(examples, trees, WIDTH).groupBy("label").max("prob").collect())
+    assert probs[0] < 0.15 and probs[1] > 0.85
+
+
+def test_the_trees_do_not_depend_on_the_number_of_cores(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_CELLS_PER_TASK", 3000)
+    fits = []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with training_matrix(examples.repartition(cores), OPTIONS) as matrix:
+            trees = boosting.fit_classifier(matrix, TreeParams(subsample=0.7), n_trees=1, seed=1)
+        fits.append(tuples(trees, "nodes.feature", "nodes.split_value"))
+    assert fits[0] == fits[1]
 
 
 def test_a_longer_fit_repeats_a_shorter_one_however_rows_arrive(spark):
@@ -94,10 +114,18 @@ def test_fitting_stops_once_patience_runs_out(spark):
     assert measured == pytest.approx(min(fit.val_logloss))
 
 
-def test_fitting_goes_on_to_the_limit_while_the_loss_falls(examples):
+def test_fitting_goes_on_to_the_limit_while_the_loss_falls(examples, monkeypatch):
+    lengths, fit_model = [], boosting.fit_model
+
+    def counting(matrix, params, n_trees, seed):
+        lengths.append(n_trees)
+        return fit_model(matrix, params, n_trees, seed)
+
+    monkeypatch.setattr(boosting, "fit_model", counting)
     with training_matrix(examples, replace(OPTIONS, round_limit=5, patience=1)) as matrix:
         fit = boosting.fit_early_stopping(matrix, examples, TreeParams(max_depth=3), seed=1)
     assert fit.best_iter == len(fit.val_logloss) == 5
+    assert lengths == [2, 4, 5]
 
 
 def test_a_folds_labels_do_not_affect_its_own_probabilities(examples):
