@@ -1,6 +1,7 @@
 """Small files and folders on any file system that Spark can reach."""
 
 import json
+import posixpath
 import uuid
 from contextlib import closing
 
@@ -34,6 +35,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds."""
+    system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if there is one."""
     system, location = _locate(spark, pattern)
@@ -73,6 +80,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
 
 
+def supersede(spark: SparkSession, draft: str, path: str) -> None:
+    """Like ``publish``, but whatever has that name is first moved to a folder ``_superseded``."""
+    if exists(spark, path):
+        parent, name = posixpath.split(path.rstrip("/"))
+        attic = posixpath.join(parent, "_superseded")
+        system, location = _locate(spark, attic)
+        system.mkdirs(location)
+        publish(spark, path, f"{attic}/{name}.{uuid.uuid4().hex}")
+    publish(spark, draft, path)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name in ``parent``. It is removed when the application exits."""
     path = f"{parent}/surgeline-{uuid.uuid4().hex}"

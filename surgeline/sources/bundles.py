@@ -1,5 +1,6 @@
 """Model bundles: all that a prediction needs, kept as plain JSON and Parquet."""
 
+import fnmatch
 import uuid
 from dataclasses import dataclass, field
 
@@ -73,14 +74,18 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/manifest.json")
 
 
-def save_bundle(bundle: Bundle, path: str) -> None:
+def save_bundle(bundle: Bundle, path: str, replace: bool = False) -> None:
     """Write a bundle to a folder that can be copied anywhere.
 
-    The manifest comes last, so the bundle appears only when it is whole. A published bundle is
-    never replaced.
+    The manifest comes last, so the bundle appears only when it is whole.
+
+    Args:
+        replace: Allow the folder to hold a bundle already. That one is loaded until the manifest
+            of the new one appears under the next number, and its files are left in place.
     """
     spark = bundle.trees.sparkSession
-    if is_published(spark, path):
+    current = _latest_manifest(spark, path)
+    if current and not replace:
         raise FileExistsError(f"{path} already holds a bundle")
     attempt = uuid.uuid4().hex
     parts = {}
@@ -92,8 +97,10 @@ def save_bundle(bundle: Bundle, path: str) -> None:
         sizes = {file: files.size_in_bytes(spark, f"{path}/{file}") for file in relative}
         parts[name] = {"folder": folder, "sizes": sizes}
     settings = {name: getattr(bundle, name) for name in _SETTINGS}
-    manifest = {**settings, "metadata": bundle.metadata, "parts": parts}
-    files.publish_json(spark, f"{path}/manifest.json", manifest)
+    version = current.get("version", 1) + 1 if current else 1
+    manifest = {**settings, "metadata": bundle.metadata, "parts": parts, "version": version}
+    name = f"manifest_{version:06d}.json" if current else "manifest.json"
+    files.publish_json(spark, f"{path}/{name}", manifest)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -102,10 +109,10 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     Raises:
         IncompleteBundleError: If the manifest or a file that it lists is absent or cut short.
     """
-    if not is_published(spark, path):
+    manifest = _latest_manifest(spark, path)
+    if not manifest:
         raise IncompleteBundleError(f"{path} has no manifest")
-    manifest = files.read_json(spark, f"{path}/manifest.json")
-    parts = manifest.pop("parts")
+    parts = manifest["parts"]
 
     def read(name: str, schema: str) -> DataFrame:
         for relative, size in parts[name]["sizes"].items():
@@ -114,7 +121,15 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
                 raise IncompleteBundleError(f"{file} is absent or damaged")
         return spark.read.schema(schema).parquet(f"{path}/{parts[name]['folder']}")
 
-    return Bundle(**manifest, stations=read("stations", _STATIONS), trees=read("trees", TREES))
+    settings = {name: manifest[name] for name in (*_SETTINGS, "metadata")}
+    return Bundle(**settings, stations=read("stations", _STATIONS), trees=read("trees", TREES))
+
+
+def _latest_manifest(spark: SparkSession, path: str) -> dict:
+    if not is_published(spark, path):
+        return {}
+    latest = max(fnmatch.filter(files.names_in(spark, path), "manifest*.json"))
+    return files.read_json(spark, f"{path}/{latest}")
 
 
 def _catalog_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Plain Parquet can neither be overwritten safely nor updated by key. So every write goes to a new
 folder, and a small numbered JSON file, published last, names the folders that make up the table.
-Whatever a failed attempt left behind is never named, and so never read. Nothing is deleted: older
-entries, and folders that the latest no longer names, can be expired once no reader needs them.
+Whatever a failed attempt left behind is never named, and so never read. Nothing is deleted here;
+``Table.superseded`` lists what can be expired.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,20 @@ from pyspark.sql.types import StructType
 
 from surgeline import files
 from surgeline.operators.skew import find_hot_keys, join_around
+from surgeline.session import task_count
 
 MAX_FOLDERS = 12
+MAX_BUCKETS = 1024
+
+
+def by_month(column: str) -> str:
+    """A partitioning by month. Times that slipped clocks put outside 1900 to 2099 share two parts."""
+    return f"least(greatest(year({column}) * 100 + month({column}), 190000), 210000)"
+
+
+def by_station_bucket(spark: SparkSession) -> str:
+    """A partitioning that keeps each station in one of as many parts as the session has tasks."""
+    return f"pmod(hash(station_name), {min(task_count(spark), MAX_BUCKETS)})"
 
 
 class Journal:
@@ -26,29 +38,53 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_seen = 0
 
     def latest(self) -> dict:
-        """The latest entry with its ``number``, counted from 1; empty if there is none."""
-        path = files.last_match(self.spark, f"{self.path}/*.json")
-        return files.read_json(self.spark, path) if path else {}
+        """The latest entry with its ``number``, counted from 1; empty if there is none.
+
+        The folder is listed only once. After that, it is enough to look past the last entry seen.
+        """
+        if not files.exists(self.spark, self._file(self._last_seen)):
+            path = files.last_match(self.spark, f"{self.path}/*.json")
+            if not path:
+                return {}
+            self._last_seen = int(path.rpartition("/")[2].removesuffix(".json"))
+        while files.exists(self.spark, self._file(self._last_seen + 1)):
+            self._last_seen += 1
+        return files.read_json(self.spark, self._file(self._last_seen))
 
     def add(self, previous: dict, **changes) -> dict:
         """Publish the entry that follows ``previous``; fails if another writer already did."""
         entry = {**previous, **changes, "number": previous.get("number", 0) + 1}
-        files.publish_json(self.spark, f"{self.path}/{entry['number']:012d}.json", entry)
+        files.publish_json(self.spark, self._file(entry["number"]), entry)
         return entry
 
+    def files_before(self, entry: dict) -> list[str]:
+        """The files of the entries before this one, oldest first."""
+        paths = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path))
+        return [path for path in paths if path < self._file(entry["number"])]
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/{number:012d}.json"
+
 
 class Table:
-    """A table for one writer at a time, which is either appended to or updated by key.
+    """A table for one writer at a time, which can be appended to until it is first updated by key.
 
     Each write can carry ``notes``, a few JSON values that become visible together with its rows.
     Jobs use them to record what they have already applied.
+
+    Args:
+        partition: SQL for a row's part, an integer of few values that follows from the row's key.
+            Only parts with changes are then joined with them, and ``read`` can skip parts. It is
+            set by the write that creates or replaces the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
         self.spark = spark
         self.path = path
+        self._partition = partition
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -59,12 +95,23 @@ class Table:
         """The latest value of every note."""
         return self._journal.latest().get("notes", {})
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def version(self) -> list[str]:
+        """A value that changes whenever the rows may have."""
+        return self._journal.latest().get("folders", [])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame.
+
+        Args:
+            near: Read only the parts to which these rows would belong.
+        """
         entry = self._journal.latest()
         if not entry:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        return self._current_rows(entry)
+        if near is None or not entry.get("partition"):
+            return self._current_rows(entry)
+        parts = {part for (part,) in near.selectExpr(entry["partition"]).distinct().collect()}
+        return self._current_rows(_narrowed(entry, parts))
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
@@ -92,38 +139,70 @@ class Table:
         if not entry:
             return self._write({"hot_keys": []}, rows, notes, kept=[], key=list(key))
         if entry["key"] != list(key):
-            if len(entry["folders"]) > 1:
+            if entry["key"]:
                 raise ValueError(f"{self.path} is not updated by {', '.join(key)}")
             # Rows that were stored without a key may repeat it, and every read joins on it.
             entry["hot_keys"] = find_hot_keys(self._scan(entry, entry["folders"]), key)
+            entry["n_base"] = len(entry["folders"])
         if removed is not None:
             tombstones = removed.selectExpr(*key, "true AS _removed")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         return self._write(entry, rows, notes, kept=entry["folders"], key=list(key))
 
-    def _write(self, entry: dict, rows: DataFrame, notes: dict, kept: list, key: list) -> DataFrame:
-        schema = entry["schema"] if kept else rows.schema.jsonValue()
-        folder = self._store(rows)
-        notes = {**entry.get("notes", {}), **notes}
-        entry = self._journal.add(
-            entry, schema=schema, key=key, folders=[*kept, folder], notes=notes
-        )
-        return _live(self._scan(entry, [folder]))
+    def superseded(self) -> list[str]:
+        """The journal entries and folders that the table no longer needs, in the order to expire.
+
+        Wait until earlier readers have finished, and do not ask while a write is under way.
+        """
+        entry = self._journal.latest()
+        if not entry:
+            return []
+        unused = set(files.names_in(self.spark, self.path)) - set(entry["folders"])
+        folders = sorted(f"{self.path}/{name}" for name in unused if name.startswith("rows-"))
+        return self._journal.files_before(entry) + folders
 
-    def _store(self, rows: DataFrame) -> str:
+    def _write(self, entry: dict, rows: DataFrame, notes: dict, kept: list, key: list) -> DataFrame:
+        if not kept:
+            layout = {"schema": rows.schema.jsonValue(), "partition": self._partition, "n_base": 1}
+            entry = entry | layout
+        entry = self._store(entry, rows, kept, key=key, notes={**entry.get("notes", {}), **notes})
+        return _live(self._scan(entry, entry["folders"][-1:]))
+
+    def _store(self, entry: dict, rows: DataFrame, kept: list[str], **changes) -> dict:
+        """Write a folder, and publish it as the one that follows the ``kept`` ones."""
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        path = f"{self.path}/{folder}"
+        if partition := entry.get("partition"):
+            placed = rows.selectExpr("*", f"int({partition}) AS _part").hint("rebalance", "_part")
+            placed.write.partitionBy("_part").parquet(path)
+            named = (name.partition("=")[2] for name in files.names_in(self.spark, path))
+            changes["parts"] = {name: entry["parts"][name] for name in kept}
+            changes["parts"][folder] = [int(part) for part in named if part]
+        else:
+            rows.write.parquet(path)
+        return self._journal.add(entry, folders=[*kept, folder], **changes)
 
     def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("_removed", "boolean")
+        if entry.get("partition"):
+            folders = [f"{name}/_part={part}" for name in folders for part in entry["parts"][name]]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _current_rows(self, entry: dict) -> DataFrame:
-        base, *changes = entry["folders"]
+        base, changes = _base_and_changes(entry)
         if not (entry["key"] and changes):
             return self._scan(entry, entry["folders"]).drop("_removed")
-        stored = self._scan(entry, [base]).drop("_removed")
+        if not entry.get("partition"):
+            return self._with_changes(entry)
+        held, touched = (set().union(*map(entry["parts"].get, own)) for own in (base, changes))
+        rest = self._scan(_narrowed(entry, held - touched), base)
+        return self._with_changes(_narrowed(entry, touched)).unionByName(rest.drop("_removed"))
+
+    def _with_changes(self, entry: dict) -> DataFrame:
+        base, changes = _base_and_changes(entry)
+        stored = self._scan(entry, base).drop("_removed")
         changed = self._scan(entry, changes)
         untouched = join_around(entry["hot_keys"], stored, changed, entry["key"], "left_anti")
         return _live(self._net_changes(entry, changes)).unionByName(untouched)
@@ -152,8 +231,21 @@ class Table:
         sizes = [files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders]
         outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         start = next(outgrown, len(folders) - 2)
-        rows = self._net_changes(entry, folders[start:]) if start else self._current_rows(entry)
-        return self._journal.add(entry, folders=[*folders[:start], self._store(rows)])
+        if start < len(_base_and_changes(entry)[0]):
+            return self._store(entry, self._current_rows(entry), [], n_base=1)
+        return self._store(entry, self._net_changes(entry, folders[start:]), folders[:start])
+
+
+def _base_and_changes(entry: dict) -> tuple[list[str], list[str]]:
+    """The folders that were written before the first update by key, and those written since."""
+    count = entry.get("n_base", 1)
+    return entry["folders"][:count], entry["folders"][count:]
+
+
+def _narrowed(entry: dict, parts: Collection[int]) -> dict:
+    """The entry of a partitioned table, as if it held only some parts."""
+    held = {folder: [p for p in own if p in parts] for folder, own in entry["parts"].items()}
+    return {**entry, "parts": held}
 
 
 def _live(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from surgeline.operators.readings import DAY
 from surgeline.operators.requests import answer_requests, history_status
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
-from surgeline.sources.tables import Table
+from surgeline.sources.tables import Table, by_station_bucket
 from surgeline.streaming.rollup import running_rollup
 from surgeline.streaming.runner import checkpointed, each_batch
 
@@ -19,11 +19,12 @@ ANSWERS = "id bigint, status string, y_prob double"
 def keep_latest_forecast(readings: DataFrame, bundle: Bundle, out_dir: str) -> DataStreamWriter:
     """Upsert the forecast of every station that a batch has readings for into ``forecasts``."""
     spark = readings.sparkSession
-    days, forecasts = Table(spark, f"{out_dir}/days"), Table(spark, f"{out_dir}/forecasts")
+    days = Table(spark, f"{out_dir}/days", by_station_bucket(spark))
+    forecasts = Table(spark, f"{out_dir}/forecasts")
 
     def apply(changed: DataFrame, _: int) -> None:
         stations = days.upsert(changed, DAY).select("station_name").distinct()
-        their_days = days.read().join(stations, "station_name", "left_semi")
+        their_days = days.read(near=stations).join(stations, "station_name", "left_semi")
         forecasts.upsert(latest_forecast(their_days, bundle), ["station_name"])
 
     return each_batch(running_rollup(readings), out_dir, "update", apply)

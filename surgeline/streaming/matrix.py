@@ -12,7 +12,7 @@ from surgeline.operators.matrix import spread_rows, unpivot_stations
 from surgeline.operators.readings import DAY, MOMENT
 from surgeline.operators.series import EARLIER_DAYS
 from surgeline.session import materialize
-from surgeline.sources.tables import Table
+from surgeline.sources.tables import Table, by_month, by_station_bucket
 from surgeline.streaming.runner import each_batch
 
 # The date is part of the key so that a filter on it reaches the stored files.
@@ -31,15 +31,16 @@ def keep_carried_readings(
     combined by taking the greatest, so a batch that is replayed does no harm.
     """
     spark = matrix_files.sparkSession
-    readings, closings = Table(spark, f"{out_dir}/readings"), Table(spark, f"{out_dir}/closings")
+    readings = Table(spark, f"{out_dir}/readings", by_month("date"))
+    closings = Table(spark, f"{out_dir}/closings", by_station_bucket(spark))
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = materialize(_observations(unpivot_stations(matrix_files, spread_rows(batch))))
         touched = closings.append(summarize(arrived, DAY, *_CLOSING))
-        days = materialize(_affected_days(closings.read(), touched))
+        days = materialize(_affected_days(closings.read(near=touched), touched))
         rows = arrived.selectExpr("*", "false AS is_stored")
         if readings.exists():
-            stored = _on_dates_of(days, readings.read())
+            stored = _on_dates_of(days, readings.read(near=days))
             rows = rows.unionByName(stored.selectExpr("*", "true AS is_stored"))
         readings.upsert(_changed_readings(days, rows), _KEY)
 

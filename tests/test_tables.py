@@ -1,5 +1,7 @@
 """Stored tables, and the shared folder."""
 
+import os
+import shutil
 from random import Random
 from types import SimpleNamespace
 
@@ -69,15 +71,41 @@ def test_merging_folders_keeps_every_appended_row(table, pairs, monkeypatch):
     assert table.read().count() == 6
 
 
-def test_appends_and_upserts_do_not_mix(spark, table, pairs, tmp_path):
-    keyed = Table(spark, str(tmp_path / "keyed"))
+def test_the_first_upsert_ends_appending_and_fixes_the_key(table, pairs):
     for _ in range(2):
-        table.append(pairs((1, "a")))
-        keyed.upsert(pairs((1, "a")), ["id"])
-    with pytest.raises(ValueError, match="not updated by id"):
-        table.upsert(pairs((1, "b")), ["id"])
+        table.append(pairs((1, "a"), (2, "a")))
+    table.upsert(pairs((1, "b")), ["id"])
+    assert tuples(table.read()) == [(1, "b"), (2, "a"), (2, "a")]
+    with pytest.raises(ValueError, match="not updated by value"):
+        table.upsert(pairs((1, "b")), ["value"])
     with pytest.raises(ValueError, match="cannot be appended"):
-        keyed.append(pairs((1, "b")))
+        table.append(pairs((1, "b")))
+
+
+def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), partition="id DIV 10")
+    table.replace(pairs((1, "a"), (2, "a"), (11, "a"), (21, "a")))
+    for changes in ([(1, "b"), (31, "b")], [], [(11, "c")], [(1, "d")]):
+        table.upsert(pairs(*changes), ["id"])
+    reopened = Table(spark, str(tmp_path))
+    assert tuples(reopened.read()) == [(1, "d"), (2, "a"), (11, "c"), (21, "a"), (31, "b")]
+    nearby = reopened.read(near=pairs((5, "")))
+    assert tuples(nearby) == [(1, "d"), (2, "a")]
+    assert all("_part=0/" in file for file in nearby.inputFiles())
+    assert reopened.read(near=pairs((99, ""))).isEmpty()
+
+
+def test_a_table_outlives_the_expiry_of_what_it_superseded(spark, table, pairs):
+    table.replace(pairs((1, "a")))
+    table.replace(pairs((2, "b")))
+    table.upsert(pairs((3, "c")), ["id"])
+    *entries, folder = table.superseded()
+    assert len(entries) == 2
+    for entry in entries:
+        os.remove(entry)
+    shutil.rmtree(folder)
+    assert tuples(table.read()) == tuples(Table(spark, table.path).read()) == [(2, "b"), (3, "c")]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
