@@ -15,11 +15,15 @@ from surgeline.operators.daily import (
 from surgeline.operators.grouping import summarize
 from surgeline.operators.ordering import SERIES_ORDER, number_rows
 from surgeline.operators.readings import DAY, READING_COLUMNS, dated_readings
+from surgeline.operators.skew import lookup_join
 from surgeline.session import materialize
-from surgeline.sources.tables import Table
+from surgeline.sources.tables import Table, by_month
 from surgeline.streaming.runner import each_batch
 
-_BEFORE_ALL_DAYS = -(2**31)
+# A reading further than this many days beyond a day says nothing about it: its clock has slipped.
+WITNESS_DAYS = 30
+# Fewer stations than this cannot outvote a slipped clock.
+QUORUM = 3
 
 
 def running_rollup(readings: DataFrame) -> DataFrame:
@@ -44,34 +48,35 @@ def close_days(
 ) -> DataStreamWriter:
     """Append each station-day to the table ``closed`` once, and never change it.
 
-    A day closes with the first batch in which any reading lies ``lateness`` beyond the day's end.
-    Readings for it that come afterwards go to the table ``late``. Spark's own watermark would drop
-    them, so the job keeps the open days and its clock in the table ``open``. That is written
-    last: a batch that is replayed finds the same clock and skips the appends that already happened.
+    A day closes when a batch shows that ``lateness`` has passed since its end; see ``_due_days``.
+    Readings for it that come afterwards go to the table ``late``, where Spark's own watermark
+    would drop them. No clock outlives its batch, so a reading dated decades ahead holds nothing
+    up: its day just waits in the table ``open``, with the others that are not yet due. That table
+    is written last, so a batch that is replayed decides alike and skips what it already appended.
     """
     closed, late, still_open = _day_tables(readings.sparkSession, out_dir)
-    closable = f"unix_date(date(max(time) - make_dt_interval(0, 0, 0, {lateness.total_seconds()})))"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def is_pending(table: Table) -> bool:
             return table.notes().get("batch_id", -1) < batch_id
 
+        def append_once(table: Table, rows: DataFrame) -> None:
+            if is_pending(table):
+                table.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+
         if not is_pending(still_open):
             return
-        rows = dated_readings(batch)
-        first_open = still_open.notes().get("first_open", _BEFORE_ALL_DAYS)
-        next_open = rows.selectExpr(f"greatest({closable}, {first_open})").first()[0]
-        parts = day_parts(rows.where(f"unix_date(date) >= {first_open}"))
-        parts = materialize(still_open.read().union(parts) if still_open.exists() else parts)
-
-        if is_pending(late):
-            belated = rows.where(f"unix_date(date) < {first_open}")
-            late.append(belated.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
-        if is_pending(closed):
-            due = parts.where(f"unix_date(date) < {next_open}")
-            closed.append(merge_day_parts(due), batch_id=batch_id)
-        waiting = parts.where(f"unix_date(date) >= {next_open}")
-        still_open.replace(waiting, batch_id=batch_id, first_open=next_open)
+        rows = materialize(dated_readings(batch))
+        done = rows.select(DAY).limit(0)
+        if closed.exists():
+            done = closed.read(near=rows).where(f"batch_id < {batch_id}").select(DAY)
+        parts = day_parts(lookup_join(rows, done, DAY, "left_anti"))
+        parts = materialize(still_open.read().unionByName(parts) if still_open.exists() else parts)
+        due = materialize(_due_days(parts, rows, lateness))
+
+        append_once(late, lookup_join(rows, done, DAY, "left_semi"))
+        append_once(closed, merge_day_parts(parts.join(due, DAY, "left_semi")))
+        still_open.replace(parts.join(due, DAY, "left_anti"), batch_id=batch_id)
 
     return each_batch(readings, out_dir, "append", apply)
 
@@ -86,16 +91,39 @@ def late_revisions(spark: SparkSession, out_dir: str, first_id: int = 1) -> Data
 def day_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """Where ``close_days`` put each station-day's readings: ``n_readings`` in time, ``n_late`` not.
 
-    ``status`` is 'closed', 'open', or 'missed' for a day whose readings all came late. The
-    statistics are those of the readings that came in time.
+    ``status`` is 'closed' or 'open'. The statistics are those of the readings that came in time.
     """
     closed, late, still_open = (table.read() for table in _day_tables(spark, out_dir))
-    in_time = closed.withColumn("status", F.lit("closed")).union(
-        merge_day_parts(still_open).withColumn("status", F.lit("open"))
+    in_time = closed.drop("batch_id").withColumn("status", F.lit("closed"))
+    in_time = in_time.union(merge_day_parts(still_open).withColumn("status", F.lit("open")))
+    return in_time.join(summarize(late, DAY, "count(*) AS n_late"), DAY, "left").fillna(0, "n_late")
+
+
+def _due_days(days: DataFrame, rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Those ``days`` whose lateness has passed, going by a batch of ``rows``.
+
+    That takes two times from the day's own station, within ``WITNESS_DAYS``. For a gauge that has
+    fallen silent, it is enough that the middle one of the batch's stations has come that far.
+    """
+    wait = f"make_dt_interval(0, 0, 0, {lateness.total_seconds()})"
+    reached = F.expr(f"unix_date(date(time - {wait})) AS day")
+    witnesses = materialize(
+        summarize(rows, ["station_name", reached], "1 + int(min(time) < max(time)) AS n")
+    )
+    clocks = summarize(witnesses.where("n > 1"), ["station_name"], "max(day) AS day")
+    median = "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY day))"
+    stations, middle = clocks.selectExpr("count(*)", median).first()
+    ahead = f"ORDER BY day RANGE BETWEEN 1 FOLLOWING AND {WITNESS_DAYS} FOLLOWING"
+    return (
+        days.selectExpr("station_name", "unix_date(date) AS day", "0 AS n")
+        .distinct()
+        .union(witnesses)
+        .selectExpr("*", f"sum(n) OVER (PARTITION BY station_name {ahead}) > 1 AS is_passed")
+        .where(f"n = 0 AND (is_passed OR day < {middle if stations >= QUORUM else 'NULL'})")
+        .selectExpr("station_name", "date_from_unix_date(day) AS date")
     )
-    ledger = in_time.join(summarize(late, DAY, "count(*) AS n_late"), DAY, "full")
-    return ledger.fillna({"status": "missed", "n_readings": 0, "n_late": 0})
 
 
 def _day_tables(spark: SparkSession, out_dir: str) -> list[Table]:
-    return [Table(spark, f"{out_dir}/{name}") for name in ("closed", "late", "open")]
+    closed = Table(spark, f"{out_dir}/closed", by_month("date"))
+    return [closed, Table(spark, f"{out_dir}/late"), Table(spark, f"{out_dir}/open")]

@@ -157,22 +157,37 @@ def test_the_leaderboard_counts_repeated_scores_once(follow, halves, output, awk
 
 @pytest.mark.parametrize("crash_after", [4, 5, 6])
 def test_a_day_closes_once_and_stragglers_become_revisions(spark, follow, tmp_path, crash_after):
-    first = readings(("A", 0, 1, 1.0), ("A", 0, 2, 3.0), ("A", 1, 1, 5.0), ("B", 2, 5, 0.0))
-    second = readings(("A", 0, 3, 9.0), ("B", 0, 3, 8.0), ("A", 1, 2, 7.0), ("B", 2, 6, 1.0))
+    first = readings(("A", 0, 1, 1.0), ("A", 0, 2, 3.0), ("A", 1, 6, 5.0), ("A", 1, 7, 6.0))
+    second = readings(("A", 0, 3, 9.0), ("A", 0, 4, 8.0), ("A", 1, 8, 7.0), ("B", 0, 3, 8.0))
     follow("close-days", [first, second], "--lateness-hours", "6", crash_after=crash_after)
     ledger = rollup.day_ledger(spark, str(tmp_path))
     assert tuples(ledger, *DAY, "status", "sea_level", "n_readings", "n_late") == [
-        ("A", day(0), "closed", 2.0, 2, 1),
-        ("A", day(1), "closed", 6.0, 2, 0),
-        ("B", day(0), "missed", None, 0, 1),
-        ("B", day(2), "open", 0.5, 2, 0),
+        ("A", day(0), "closed", 2.0, 2, 2),
+        ("A", day(1), "open", 6.0, 3, 0),
+        ("B", day(0), "open", 8.0, 1, 0),
     ]
     assert tuples(rollup.late_revisions(spark, str(tmp_path), first_id=10)) == [
         (10, at(0, 3), "A", 1.0, 2.0, 9.0),
-        (11, at(0, 3), "B", 1.0, 2.0, 8.0),
+        (11, at(0, 4), "A", 1.0, 2.0, 8.0),
     ]
 
 
+def test_slipped_clocks_and_a_silent_gauge_do_not_upset_the_closing(spark, follow, tmp_path):
+    def half_day(number: int, *strays: tuple) -> pa.Table:
+        punctual = ((name, 0, 12 * number + hour, hour) for name in "ABC" for hour in (1, 3))
+        return readings(*punctual, *strays)
+
+    strays = [("B", 27_500, 0, 9.0), ("A", 9, 0, 9.0), ("Silent", 0, 1, 2.0)]
+    halves = [half_day(0, *strays), *map(half_day, range(1, 5))]
+    follow("close-days", halves, "--lateness-hours", "0")
+    ledger = rollup.day_ledger(spark, str(tmp_path))
+    assert tuples(ledger.where("status = 'closed'"), *DAY, "sea_level", "n_readings") == [
+        *((name, day(offset), 2.0, 4) for name in "ABC" for offset in (0, 1)),
+        ("Silent", day(0), 2.0, 1),
+    ]
+    assert ledger.selectExpr("sum(n_readings)", "sum(n_late)").first() == (33, 0)
+
+
 def test_a_batch_without_placed_readings_closes_nothing(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(readings((None, 9, 0, 1.0)), tmp_path / "inbox" / "nameless.parquet")
