@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -63,7 +64,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the requests in an input folder, and write id,y_prob as CSV."""
     bundle = load_bundle(spark, args.bundle)
-    predict(spark, args.input_dir, bundle, args.out_dir, args.multiline_csv)
+    predict(spark, args.input_dir, bundle, args.out_dir, args.multiline_csv, args.readings_table)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,8 +75,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
     query = available_queries()[args.name]
-    stores = "out_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, **({"out_dir": args.out_dir} if stores else {}))
+    offered = {"out_dir": args.out_dir, "options": _from_args(TrainingOptions, args)}
+    taken = offered.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, args.data_dir, **{name: offered[name] for name in taken})
     if args.save_as:
         result.write.parquet(args.save_as)
     else:
@@ -151,9 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--matrix-dir", help="folder of matrices, used if there is no CSV")
     train.add_argument("--thresholds", help="Parquet threshold list, or fields of threshold files")
     train.add_argument("--trial-budget", type=int, help="stop after this many new trials")
-    for field in fields(TrainingOptions):
-        flag = f"--{field.name.replace('_', '-')}"
-        train.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
 
     answer = command("predict", _predict)
     answer.add_argument("--input-dir", required=True, help="folder of CSV inputs or matrices")
@@ -162,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("ingest", _ingest)
     load.add_argument("--readings-csv", required=True, help="long-format CSV file, folder or glob")
 
-    query = command("query", _query)
+    query = command("query", _query, inspect.getdoc(TrainingOptions))
     query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of Parquet tables")
     query.add_argument("--out-dir", help="where the query keeps the tables that it stores")
@@ -177,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     stream.add_argument("--lateness-hours", type=float, default=48, help="for close-days")
 
+    for fits, field in product((train, query), fields(TrainingOptions)):
+        flag = f"--{field.name.replace('_', '-')}"
+        fits.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
+    for reads_table in (train, answer):
+        reads_table.add_argument("--readings-table", help="stored table of readings, used first")
     for reads_csv in (train, answer, load):
         reads_csv.add_argument(
             "--multiline-csv", action="store_true", help="quoted text may hold line breaks"

@@ -1,9 +1,11 @@
 """Jobs that load raw inputs into tables, which a rerun replaces, and the archive's export."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surgeline import files
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import daily_features
 from surgeline.operators.grouping import summarize
@@ -11,7 +13,7 @@ from surgeline.operators.ordering import order_series
 from surgeline.operators.readings import READING_COLUMNS, placed_readings, unplaced_readings
 from surgeline.operators.threshold_files import extract_thresholds
 from surgeline.plans.inputs import read_matrix_readings
-from surgeline.sources.csv_files import read_csv
+from surgeline.sources.csv_files import load_csv
 from surgeline.sources.schemas import READINGS
 from surgeline.sources.tables import Table
 
@@ -24,11 +26,13 @@ FILES_PER_FOLDER = 100_000
 def ingest_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
     """Load CSV readings into the table ``readings``, unfilled, and return it.
 
-    Rows without a station or a readable time go to the table ``quarantine``, with their origin.
+    Torn records and rows without a station or a readable time go to the table ``quarantine``, with
+    their origin. The table ``faulty_readings`` lists everything unreadable, levels included.
     """
-    rows = read_csv(spark, path, READINGS, multiline, with_origin=True)
+    rows = load_csv(path, READINGS, multiline, Table(spark, f"{out_dir}/faulty_readings"))
     Table(spark, f"{out_dir}/quarantine").replace(unplaced_readings(rows))
-    return Table(spark, f"{out_dir}/readings").replace(placed_readings(rows.drop("origin")))
+    placed = placed_readings(rows).select(*READING_COLUMNS)
+    return Table(spark, f"{out_dir}/readings").replace(placed)
 
 
 def ingest_matrix(spark: SparkSession, matrix_dir: str, out_dir: str) -> DataFrame:
@@ -58,12 +62,14 @@ def store_daily_features(readings: DataFrame, features: Table) -> DataFrame:
 
 
 def export_ordered_series(readings: DataFrame, path: str) -> DataFrame:
-    """Write a new folder of Parquet files whose name order is the station and time order."""
+    """Write Parquet files whose name order is the station and time order. A rerun supersedes."""
     ordered = order_series(readings)
     writer = ordered.write
     if ordered.rdd.getNumPartitions() > FILES_PER_FOLDER:
         folder = f"format_string('%04d', spark_partition_id() DIV {FILES_PER_FOLDER}) AS folder"
         foldered = ordered.selectExpr("*", folder).sortWithinPartitions("folder", "position")
         writer = foldered.write.partitionBy("folder")
-    writer.option("maxRecordsPerFile", 0).parquet(path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    writer.option("maxRecordsPerFile", 0).parquet(draft)
+    files.supersede(readings.sparkSession, draft, path)
     return readings.sparkSession.read.schema(ordered.schema).parquet(path).drop("folder")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators.daily import daily_rollup
+from surgeline.operators.daily import ROLLUP_COLUMNS, day_parts, merge_day_parts
 from surgeline.operators.examples import (
     chronological_split,
     labelled_vectors,
@@ -33,7 +33,8 @@ class TrainingSet:
     Attributes:
         examples: station, hist_start, future_start, features, station_idx, label and is_val.
         stations: The vocabulary, with each station's st_mean and st_std.
-        layout: Window lengths, feature order and the class balance of 'train', 'val' and 'all'.
+        layout: Window lengths, feature order, the number of readings, and the class balance of
+            'train', 'val' and 'all'.
     """
 
     examples: DataFrame
@@ -70,7 +71,8 @@ def build_training_set(
         NoExamplesError: If no station has a usable history followed by a whole horizon.
     """
     spark = readings.sparkSession
-    daily = materialize(daily_rollup(readings))
+    counted = materialize(merge_day_parts(day_parts(readings)))
+    daily = counted.select(*ROLLUP_COLUMNS)
     baselines = station_stats(daily).select("station_name", "st_mean", "st_std")
     stations = Table(spark, f"{path}/stations").replace(station_vocabulary(baselines))
 
@@ -97,6 +99,7 @@ def build_training_set(
         val_frac=options.val_frac,
         per_day_features=list(DAY_FEATURES),
         balance=balance,
+        n_readings=counted.selectExpr("sum(n_readings)").first()[0],
     )
     return TrainingSet(examples, stations, layout)
 

@@ -2,20 +2,27 @@
 
 import gzip
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from surgeline import files
 from surgeline.operators.ordering import number_rows
 from surgeline.plans import ingest
 from surgeline.plans.inputs import TrainingInputs, read_readings, read_threshold_list
+from surgeline.plans.prediction import READINGS_CSV, REQUESTS_CSV, predict
+from surgeline.plans.training import train_forecaster
+from surgeline.plans.training_set import NoExamplesError
 from surgeline.queries.ingest_sql import ORDERED_SERIES, placed
-from surgeline.sources.csv_files import read_csv, write_csv
+from surgeline.sources import csv_headers
+from surgeline.sources.bundles import newest_bundle
+from surgeline.sources.csv_files import TORN, read_csv, write_csv
 from surgeline.sources.schemas import READINGS, input_path, read_input
 from surgeline.sources.tables import Table
-from tests.builders import at, daily_readings, tuples
+from tests.builders import at, column, daily_readings, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 HEADER = "time,station_name,latitude,longitude,sea_level"
@@ -28,7 +35,11 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_files_are_read_by_column_name(spark, tmp_path):
+@pytest.mark.parametrize(("few_files", "opened_centrally"), [(csv_headers.FEW_FILES, 3), (0, 1)])
+def test_files_are_read_by_column_name(spark, tmp_path, monkeypatch, few_files, opened_centrally):
+    first_line = Mock(wraps=files.first_line)
+    monkeypatch.setattr(files, "first_line", first_line)
+    monkeypatch.setattr(csv_headers, "FEW_FILES", few_files)
     (tmp_path / "a 100%.csv").write_text(f"{HEADER}\n2024-01-01 00:00:00,007,1,2,3\n", "utf-8-sig")
     (tmp_path / "empty.csv").write_text("")
     with gzip.open(tmp_path / "b.csv.gz", "wt") as packed:
@@ -38,6 +49,7 @@ def test_files_are_read_by_column_name(spark, tmp_path):
         (at(0), "007", 1, 2, 3),
         (datetime(2024, 1, 1, 1, 0, 0, 1), ' B, "b" ', 4, 5, None),
     ]
+    assert first_line.call_count <= opened_centrally
 
 
 def test_an_absent_column_is_an_error(spark, tmp_path):
@@ -78,15 +90,37 @@ def test_a_quarantined_row_tells_where_it_came_from(spark, tmp_path):
     assert file.endswith("in.csv") and fields == ["31/02/2024", "A", "1", "2", "3"]
 
 
+def test_every_job_reports_unreadable_cells_and_torn_records(spark, awkward_dir, tmp_path, caplog):
+    # Corrupted on purpose: a decimal comma, an impossible date and a line break inside a name.
+    lines = ['2024-01-01,A,1,2,"1,25"', "2024-02-31,A,1,2,3", '2024-01-02,"Port\nNorth",1,2,3']
+    readings = tmp_path / READINGS_CSV
+    readings.write_text("\n".join([HEADER, *lines, "2024-01-03,A,,NaN,NA"]))
+    (tmp_path / REQUESTS_CSV).write_text("id,station_name,hist_start\n1,A,2024-01-01\n2,A\n")
+
+    loaded = ingest.ingest_csv(spark, str(readings), f"{tmp_path}/ingest")
+    with pytest.raises(NoExamplesError):
+        train_forecaster(spark, TrainingInputs(str(readings)), f"{tmp_path}/train")
+    answers = predict(spark, str(tmp_path), newest_bundle(spark, awkward_dir), f"{tmp_path}/predict")
+
+    assert tuples(loaded, "station_name", "sea_level") == [("A", None)] * 2
+    assert Table(spark, f"{tmp_path}/ingest/quarantine").read().count() == 3
+    for job in ("ingest", "train", "predict"):
+        faults = column(Table(spark, f"{tmp_path}/{job}/faulty_readings").read(), "faults")
+        assert faults == [["sea_level"], ["time"], [TORN], [TORN]]
+    assert caplog.text.count(f"{TORN}: 2 unreadable") == 3
+    assert tuples(answers) == [(1, None)]
+    assert column(Table(spark, f"{tmp_path}/predict/faulty_requests").read(), "faults") == [[TORN]]
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("per_folder", [ingest.FILES_PER_FOLDER, 3])
 def test_exported_files_are_in_order_by_name(spark, awkward_dir, tmp_path, monkeypatch, per_folder):
     monkeypatch.setattr(ingest, "FILES_PER_FOLDER", per_folder)
     readings = read_input(spark, awkward_dir, "gauge_readings")
     assert ingest.export_ordered_series(readings, f"{tmp_path}/out").columns[0] == "position"
-    files = sorted(tmp_path.glob("out/**/*.parquet"))
-    assert len(files) > 1
-    exported = pa.concat_tables(pq.ParquetFile(file).read() for file in files)
+    written = sorted(tmp_path.glob("out/**/*.parquet"))
+    assert len(written) > 1
+    exported = pa.concat_tables(pq.ParquetFile(file).read() for file in written)
     assert exported.to_pylist() == run_sql(f"{ORDERED_SERIES} ORDER BY 1", awkward_dir).to_pylist()
 
 
