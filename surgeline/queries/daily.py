@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators import daily, features, quantiles, vectors
+from surgeline.operators import daily, drift, features, quantiles, vectors
 from surgeline.operators.examples import name_examples
 from surgeline.operators.floods import fallback_threshold
 from surgeline.operators.readings import DAY, placed_readings
@@ -53,6 +53,12 @@ def daily_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store_daily_features(read_input(spark, data_dir, "gauge_readings"), table)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's features have moved from the training to the scoring period."""
+    periods = (read_input(spark, data_dir, name) for name in ("gauge_readings", "scoring_readings"))
+    return drift.feature_drift(*(features.daily_features(daily.daily_rollup(p)) for p in periods))
+
+
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the equally full bins into which tree training cuts each daily feature."""
     days = features.daily_features(daily_rollup(spark, data_dir)).where("sea_level IS NOT NULL")

@@ -104,3 +104,26 @@ CALENDAR_FEATURES = f"""
 
 STATION_ANOMALIES = f"""
     SELECT station_name, date, sea_level, st_mean, st_std, sea_level_anom FROM ({DAILY_FEATURES})"""
+
+
+def _feature_values(readings: str) -> str:
+    return f"""
+        UNPIVOT (SELECT station_name, COLUMNS(* EXCLUDE (station_name))::DOUBLE
+                 FROM (SELECT station_name, {DAY_FEATURES} FROM ({features_of(readings)})
+                       WHERE sea_level IS NOT NULL))
+        ON {DAY_FEATURES} INTO NAME feature VALUE x"""
+
+
+FEATURE_DRIFT = f"""
+    WITH levels AS (
+        SELECT *, x AS old FROM ({_feature_values("gauge_readings")})
+        UNION ALL BY NAME SELECT *, x AS new FROM ({_feature_values("scoring_readings")})),
+    areas AS (
+        SELECT *, (lead(x, 1, x) OVER rising - x) * abs(
+                      count(old) OVER rising / nullif(count(old) OVER own, 0)
+                      - count(new) OVER rising / count(new) OVER own) AS area
+        FROM levels WINDOW own AS (PARTITION BY station_name, feature), rising AS (own ORDER BY x))
+    SELECT station_name, feature, count(old) AS n_train, count(new) AS n_scoring,
+           avg(old) AS mean_train, avg(new) AS mean_scoring,
+           if(n_train = 1, 0, stddev_samp(old)) AS std_train, sum(area) AS distance
+    FROM areas GROUP BY station_name, feature HAVING n_scoring > 0"""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators import coverage, gaps, matrix, quantiles, threshold_files
+from surgeline.operators import arrivals, coverage, gaps, matrix, quantiles, threshold_files
 from surgeline.operators.daily import daily_levels
 from surgeline.plans import ingest
 from surgeline.session import scratch_folder
 from surgeline.sources.schemas import read_input
 
 HIGH_WATER_PERMILLES = (500, 900, 990, 999)
+CLOSING_WAIT_HOURS = (1, 6, 24, 48, 168)
 
 
 def audit_matrix_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,11 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.station_coverage(read_input(spark, data_dir, "gauge_readings"))
 
 
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station's feed would lose if days were closed an hour to a week after their end."""
+    return arrivals.lateness_sweep(read_input(spark, data_dir, "reading_feed"), CLOSING_WAIT_HOURS)
+
+
 def approx_station_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's median and high-water levels, as candidate thresholds."""
     readings = read_input(spark, data_dir, "gauge_readings")

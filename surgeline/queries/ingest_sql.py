@@ -134,3 +134,20 @@ STATION_COVERAGE = f"""
            any_value(longest_gap_hours) AS longest_gap_hours
     FROM gauge_readings LEFT JOIN gaps USING (station_name)
     WHERE station_name IS NOT NULL GROUP BY station_name"""
+
+CLOSING_LOSSES = f"""
+    WITH arrivals AS (
+        SELECT *, time <= received_at + INTERVAL 1 HOUR AS counts,
+               received_at > time::DATE + to_hours(24 + wait_hours) AS is_late
+        FROM ({placed("reading_feed")}), unnest([1, 6, 24, 48, 168]) waits(wait_hours)),
+    days AS (
+        SELECT station_name, wait_hours, count(*) FILTER (counts) AS n,
+               count(*) FILTER (counts AND is_late) AS late, count(*) FILTER (NOT counts) AS ahead,
+               max(sea_level) FILTER (counts)
+                   IS DISTINCT FROM max(sea_level) FILTER (counts AND NOT is_late) AS is_revised
+        FROM arrivals GROUP BY station_name, wait_hours, time::DATE)
+    SELECT station_name, wait_hours, sum(n)::BIGINT AS n_readings, sum(late)::BIGINT AS n_late,
+           sum(ahead)::BIGINT AS n_ahead, count(*) FILTER (n > 0) AS n_days,
+           count(*) FILTER (n > 0 AND late = n) AS n_missed_days,
+           count(*) FILTER (is_revised) AS n_revised_peaks
+    FROM days GROUP BY station_name, wait_hours"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators import examples, floods
+from surgeline.operators import examples, faults, floods
 from surgeline.operators.daily import daily_levels
 from surgeline.operators.metrics import compare_forecasts
 from surgeline.operators.threshold_files import threshold_list
@@ -32,6 +32,12 @@ def flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return floods.flood_episodes(_flagged(spark, data_dir))
 
 
+def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spikes and stuck runs in the gauge readings, and the flood days that they alone cause."""
+    readings = read_input(spark, data_dir, "gauge_readings")
+    return faults.sensor_faults(readings, resolve_thresholds(spark, data_dir))
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well fallback thresholds would reproduce the flood days of official ones."""
     daily, entries = _daily(spark, data_dir), _entries(spark, data_dir)

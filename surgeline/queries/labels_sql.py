@@ -8,7 +8,13 @@ from surgeline.queries.daily_sql import (
     vocabulary_of,
 )
 from surgeline.queries.evaluation_sql import metrics_where
-from surgeline.queries.ingest_sql import FILE_THRESHOLDS, FILLED_MATRIX_READINGS, known, stripped
+from surgeline.queries.ingest_sql import (
+    FILE_THRESHOLDS,
+    FILLED_MATRIX_READINGS,
+    known,
+    placed,
+    stripped,
+)
 
 
 def flags_of(readings: str, entries: str = "flood_thresholds") -> str:
@@ -156,3 +162,32 @@ BASELINE_METRICS = f"""
         WHERE is_val GROUP BY station, hist_start, label)
     SELECT 'always' AS baseline, {metrics_where("true")} FROM held_out
     UNION ALL SELECT 'persistence', {metrics_where("flooded")} FROM held_out"""
+
+SENSOR_FAULTS = f"""
+    WITH points AS (
+        SELECT station_name, time, max(sea_level) AS sea_level
+        FROM ({placed("gauge_readings")}) WHERE sea_level IS NOT NULL GROUP BY ALL),
+    steps AS (
+        SELECT *, sea_level - lag(sea_level) OVER series AS rise,
+               sea_level - lead(sea_level) OVER series AS fall,
+               lead(time) OVER series <= lag(time) OVER series + INTERVAL 6 HOUR AS is_brief
+        FROM points WINDOW series AS (PARTITION BY station_name ORDER BY time)),
+    runs AS (
+        SELECT *, count(*) FILTER (rise IS DISTINCT FROM 0)
+                      OVER (PARTITION BY station_name ORDER BY time) AS run
+        FROM steps),
+    judged AS (
+        SELECT *, sea_level > thr_used AS floods,
+               CASE WHEN is_brief AND (least(rise, fall) > 1 OR greatest(rise, fall) < -1)
+                        THEN 'spike'
+                    WHEN count(*) OVER own >= 4
+                         AND max(time) OVER own >= min(time) OVER own + INTERVAL 12 HOUR
+                        THEN 'stuck' END AS kind
+        FROM runs JOIN ({STATION_THRESHOLDS}) USING (station_name)
+        WINDOW own AS (PARTITION BY station_name, run))
+    SELECT station_name, min(time) AS start_time, max(time) AS end_time, kind, count(*) AS n_points,
+           sea_level, count(DISTINCT time::DATE) FILTER (floods AND NOT truly) AS n_false_flood_days
+    FROM (SELECT *, bool_or(floods AND kind IS NULL)
+                        OVER (PARTITION BY station_name, time::DATE) AS truly
+          FROM judged)
+    WHERE kind IS NOT NULL GROUP BY station_name, run, kind, sea_level"""

@@ -3,13 +3,28 @@
 from surgeline.queries.daily_sql import features_of
 from surgeline.queries.ingest_sql import placed
 from surgeline.queries.labels_sql import LABELLED_EXAMPLES, examples_of, flags_of, split_of
+from surgeline.queries.serving_sql import predictions_of
+
+_BOTH_PERIODS = "(FROM gauge_readings UNION ALL FROM scoring_readings)"
+
+
+def _merged(readings: str) -> str:
+    return f"""
+        WITH winners AS (
+            FROM ({placed("reading_revisions")})
+            QUALIFY 1 = row_number()
+                OVER (PARTITION BY station_name, time ORDER BY revision_id DESC))
+        FROM ({placed(readings)}) ANTI JOIN winners USING (station_name, time)
+        UNION ALL BY NAME FROM winners"""
 
-MERGED_READINGS = f"""
-    WITH winners AS (
-        FROM ({placed("reading_revisions")})
-        QUALIFY row_number() OVER (PARTITION BY station_name, time ORDER BY revision_id DESC) = 1)
-    FROM ({placed("gauge_readings")}) ANTI JOIN winners USING (station_name, time)
-    UNION ALL BY NAME FROM winners"""
+
+MERGED_READINGS = _merged("gauge_readings")
+MERGED_PERIODS = _merged(_BOTH_PERIODS)
+
+REFRESHED_PREDICTIONS = f"""
+    SELECT id, was.y_prob AS old_prob, fresh.y_prob
+    FROM ({predictions_of(_BOTH_PERIODS)}) was
+    JOIN ({predictions_of(f"({MERGED_PERIODS})")}) fresh USING (id)"""
 
 REFRESHED_FEATURES = f"""
     SELECT *, EXISTS (FROM reading_revisions r
@@ -25,8 +40,6 @@ LABEL_CHANGES = f"""
     FULL JOIN ({examples_of(flags_of(f"({MERGED_READINGS})"))}) fresh USING (station, hist_start)
     WHERE was.label IS DISTINCT FROM fresh.label"""
 
-_BOTH_PERIODS = "(FROM gauge_readings UNION ALL FROM scoring_readings)"
-
 EXTENDED_EXAMPLES = f"""
     SELECT fresh.* EXCLUDE (example_no), was.label IS NULL AS is_new
     FROM ({split_of(examples_of(flags_of(_BOTH_PERIODS)))}) fresh

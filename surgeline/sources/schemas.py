@@ -33,6 +33,7 @@ TABLES = {
     "gauge_readings": READINGS,
     "scoring_readings": READINGS,
     "reading_revisions": REVISIONS,
+    "reading_feed": f"received_at timestamp_ntz, {READINGS}",
     "forecast_requests": REQUESTS,
     "matrix_files": MATRIX_FILES,
     "matrix_rows": MATRIX_ROWS,

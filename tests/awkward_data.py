@@ -41,6 +41,9 @@ def write_awkward_tables(folder: str, seed: int = 7) -> None:
     }
     for name, rows in tables.items():
         write_table(folder, name, random.sample(rows, len(rows)))
+    delays = [timedelta(hours=hours) for hours in (-900, -1, 0, 0, 1, 25, 30, 80, 2000)]
+    feed = [((row[0] or FIRST_DAY) + random.choice(delays), *row) for row in readings]
+    write_table(folder, "reading_feed", feed)
 
 
 def _maybe(random: Random, value: float, share_missing: float) -> float | None:

@@ -7,18 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from surgeline.sources.schemas import TABLES, input_path
-
 TOLERANCE = {pa.float64(): 1e-9, pa.float32(): 1e-6}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query in which every table of the folder is a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(input_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
