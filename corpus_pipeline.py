@@ -39,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         shorter = shorter.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     is_whole = F.col("n_removed") == 0
-    remaining = cleaned.where(is_whole | text.rlike(r"\S"))
-    return remaining.select(F.inline(F.array(F.when(is_whole, F.col("original")).otherwise(shorter))))
+    row = F.when(is_whole, F.col("original")).otherwise(shorter)
+    return cleaned.where(is_whole | text.rlike(r"\S")).select(F.inline(F.array(row)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 def with_word_sizes(docs: DataFrame) -> DataFrame:
     """Append ``size``, the number of words; 0 for a null text. Any token count does as well."""
-    return docs.withColumn("size", word_count(F.col("text")))
+    # The generator keeps a later filter from being pushed down, which would count again.
+    return docs.withColumn("size", F.explode(F.array(word_count(F.col("text")))))
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -94,8 +95,8 @@ def mix_sources(
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """Each row as many times as its ``copies`` say, numbered from 0 in ``copy``."""
-    numbers = F.sequence(F.lit(0), F.col("copies") - 1)
-    return mixed.where("copies > 0").withColumn("copy", F.explode(numbers))
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
+    return mixed.withColumn("copy", F.explode(numbers))
 
 
 def _source_key() -> Column:

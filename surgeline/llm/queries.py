@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The record of each page, as read back from a WARC archive that this query writes."""
     folder = out_dir or scratch_folder(spark)
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_archive(spark, folder, payloads=False)
+    return warc.read_archive(spark, folder, payloads=False).drop("url", "file")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
