@@ -4,6 +4,7 @@ Every stage takes the documents that the stage before it kept. All but the last
 the same columns, so stages can be left out, or rerun from a stored predecessor.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,11 @@ from surgeline import files
 from surgeline.llm import mixing
 from surgeline.llm.lattice import tokenizer_path
 from surgeline.llm.near_duplicates import drop_near_duplicates
-from surgeline.llm.queries import PIECE_MODEL, read_labels, read_table
+from surgeline.llm.queries import PIECE_MODEL, read_labels, read_spread, read_table
 from surgeline.llm.repeats import remove_repeats
 from surgeline.llm.sentence_pieces import PieceModel, encode_pieces
 from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
-from surgeline.session import scratch_folder
+from surgeline.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +79,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             draft = f"{path}.{uuid.uuid4().hex}.draft"
             apply(spark, docs, sf_dir).write.parquet(draft)
             files.publish(spark, draft, path)
-        docs = read_table(spark, out_dir, name)
+        docs = read_spread(spark, path)
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, beside the whole row, which their results cannot touch."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of documents and labels")
+    parser.add_argument("--out-dir", required=True, help="folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out_dir)

@@ -26,7 +26,7 @@ from surgeline.llm.letters import (
     to_text,
 )
 
-ORDER = 4
+ORDER = 5
 MAX_GRAMS = 200_000
 
 # The letters that digits and signs commonly stand for.
@@ -51,7 +51,7 @@ LOOKALIKES = {
     "*": "aeiou",
 }
 # What gets wedged between letters: visible signs, the soft hyphen and zero-width characters.
-SPACERS = " .-_~/\u00ad\u200b\u200c\u200d"
+SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 _LOOKALIKE_COST = 1.0
 _LITERAL_SIGN_COST = 7.0
@@ -60,8 +60,10 @@ _DOUBLING_COST = 5.0
 _SPELLING_OUT_COST = 0.5
 _WEDGE_COST = 3.0
 
-_SYMBOL_BITS = 16
-_LAST_SYMBOL = 2**_SYMBOL_BITS - 1
+# A doubled letter raises no suspicion where the corpus has it at least this often per symbol.
+_USUAL_DOUBLING = 3e-6
+
+_SYMBOL_BITS = 12
 _HISTORY = 2 ** (_SYMBOL_BITS * (ORDER - 1)) - 1
 _MEMO_ENTRIES = 200_000
 _LOOKALIKE, _SPACER = 1, 2
@@ -70,7 +72,7 @@ _LOOKALIKE, _SPACER = 1, 2
 class CharacterModel:
     """Witten-Bell smoothed n-grams of the lower-case letters within words.
 
-    A gram is an integer of 16 bits per symbol, the latest lowest, with 0 for the border of a word.
+    A gram is an integer that packs ``symbols``, the latest lowest.
 
     Args:
         counts: For each length from 1 to ``ORDER``, how often each gram occurs.
@@ -83,9 +85,11 @@ class CharacterModel:
             for gram, count in grams.items():
                 totals[gram >> _SYMBOL_BITS] += count
             self._orders.append((grams, totals, Counter(gram >> _SYMBOL_BITS for gram in grams)))
-        self._kinds = np.zeros(_LAST_SYMBOL + 1, np.uint8)
-        self._kinds[to_codes("".join(LOOKALIKES))] = _LOOKALIKE
-        self._kinds[to_codes(SPACERS)] = _SPACER
+        self._kinds = np.zeros(2**16, np.uint8)
+        self._kinds[to_codes("".join(LOOKALIKES))] |= _LOOKALIKE
+        self._kinds[to_codes(SPACERS)] |= _SPACER
+        often = 1 + _USUAL_DOUBLING * sum(counts[0].values())
+        self._usual = np.array([gram for gram, count in counts[3].items() if count > often])
         self._costs, self._readings = {}, {}
 
     def cost(self, gram: int) -> float:
@@ -106,7 +110,7 @@ class CharacterModel:
         for place in range(len(span) + 1):
             ahead = {}
             for reading, price in readings(span, place):
-                symbol = min(ord(reading.lower()[0]), _LAST_SYMBOL) if reading.isalpha() else 0
+                symbol = symbols(ord(reading.lower()[0])) if reading.isalpha() else 0
                 for history, (cost, trail) in paths.items():
                     if reading and (symbol or history):
                         gram = history << _SYMBOL_BITS | symbol
@@ -139,52 +143,59 @@ class CharacterModel:
         return pa.array(restored, pa.string())
 
     def _disguised_spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words with a lookalike by a letter, a tripled letter or a spacer; and spelled-out runs."""
+        """Words with a lookalike, a spacer or an odd repetition in them, and spelled-out runs."""
+        # Every text ends in a line feed, so nothing rolls from one into the next.
         letters, kinds = lower_letters(codes), self._kinds.take(codes, mode="clip")
-        is_letter, is_lookalike = letters > 0, kinds == _LOOKALIKE
-        is_part = is_letter | is_lookalike
-        is_lone = is_part & ~_moved(is_part, 1) & ~_moved(is_part, -1)
-        is_between = (kinds == _SPACER) & _moved(is_part, 1) & _moved(is_part, -1)
-        spells = is_between & _moved(is_lone, 1) & _moved(is_lone, -1)
-        is_wedge = is_between & (codes != ord(" ")) | spells & (_moved(spells, 2) | _moved(spells, -2))
-
-        is_odd = is_lookalike | is_wedge
-        repeats = is_letter & (letters == _moved(letters, 1))
-        closes = is_odd & _moved(is_letter, 1) & (codes != ord("!")) & (codes != ord("*"))
-        signs = np.flatnonzero(closes | is_odd & _moved(is_letter, -1) | repeats & _moved(repeats, 1))
+        is_letter, is_lookalike, is_spacer = letters > 0, kinds & _LOOKALIKE > 0, kinds >= _SPACER
+        is_part = is_letter | is_lookalike & ~is_spacer
+        is_lone = is_part & ~np.roll(is_part, 1) & ~np.roll(is_part, -1)
+        is_between = is_spacer & np.roll(is_part, 1) & np.roll(is_part, -1)
+        spells = is_between & np.roll(is_lone, 1) & np.roll(is_lone, -1)
+        spells &= np.roll(spells, 2) | np.roll(spells, -2)
+        is_wedge = spells | is_between & (codes != ord(" "))
+
+        is_odd = is_part & ~is_letter | is_wedge
+        is_sign = is_odd & (np.roll(is_letter, -1) | np.roll(is_letter, 1) & (codes != ord("!")))
+        doubled = np.flatnonzero(is_letter & (letters == np.roll(letters, 1)))
+        is_usual = np.isin(_packed([letters[doubled + step] for step in range(-2, 2)]), self._usual)
+        is_sign[doubled[~is_usual | (letters[doubled + 1] == letters[doubled])]] = True
+        signs = np.flatnonzero(is_sign)
         edges = np.flatnonzero(np.diff(is_part | is_wedge, prepend=False))
         spans = np.unique(np.searchsorted(edges, signs, "right") - 1)
         return edges[spans], edges[spans + 1]
 
 
+def symbols(letters):
+    """Letters as a few bits, 0 staying the border of a word. Distant scripts may share symbols."""
+    return (letters % (2**_SYMBOL_BITS - 1) + 1) * (letters > 0)
+
+
 def readings(span: str, place: int) -> list[tuple[str, float]]:
     """What the character at a place of a span may stand for, and at what cost. A space ends it."""
     if place == len(span):
         return [(" ", 0.0)]
-    character = span[place]
-    if character in LOOKALIKES:
-        letters = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[character]]
-        return [(character, _LITERAL_SIGN_COST), *letters]
-    around = f"  {span[max(place - 2, 0) : place]}"[-2:] + f"{span[place : place + 3]:3}"
-    if character in SPACERS:
-        if around[0] in SPACERS and around[4] in SPACERS:
-            return [(character, _WEDGE_COST), ("", _SPELLING_OUT_COST)]
-        return [(character, 0.0), ("", _WEDGE_COST)]
-    same = [other.lower() == character.lower() for other in around]
-    if not same[1]:
-        return [(character, 0.0)]
-    return [(character, 0.0), ("", _STRETCH_COST if same[0] or same[3] else _DOUBLING_COST)]
+    around = f"{span[max(place - 2, 0) : place]:>2}{span[place : place + 3]:<3}"
+    character = around[2]
+    costs = dict.fromkeys(LOOKALIKES.get(character, ""), _LOOKALIKE_COST)
+    costs[character] = _LITERAL_SIGN_COST if costs else 0.0
+    if character in SPACERS and around[0] in SPACERS and around[4] in SPACERS:
+        costs |= {character: _WEDGE_COST, "": _SPELLING_OUT_COST}
+    elif character in SPACERS:
+        costs[""] = _WEDGE_COST
+    elif _may_repeat(character, around[1]):
+        is_stretched = _may_repeat(character, around[0]) or _may_repeat(character, around[3])
+        costs[""] = _STRETCH_COST if is_stretched else _DOUBLING_COST
+    return list(costs.items())
 
 
 def fit_character_model(docs: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModel:
     """Count the grams of all texts. The model keeps the ``max_grams`` most frequent."""
     counted = map_partitions(docs.select(whole_text().alias("text")), "gram long, n long", _tally)
-    spare = f"64 - {_SYMBOL_BITS} * length"
     frequent = (
         counted.groupBy("gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
-        .withColumn("gram", F.expr(f"shiftrightunsigned(shiftleft(gram, {spare}), {spare})"))
+        .withColumn("gram", F.expr(f"gram % shiftleft(1L, {_SYMBOL_BITS} * length)"))
         .groupBy("length", "gram")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "length", "gram")
@@ -192,7 +203,7 @@ def fit_character_model(docs: DataFrame, max_grams: int = MAX_GRAMS) -> Characte
     )
     counts = [{} for _ in range(ORDER)]
     for length, gram, n in zip(*stage(frequent).toArrow().to_pydict().values()):
-        counts[length - 1][gram % 2**64] = n
+        counts[length - 1][gram] = n
     return CharacterModel(counts)
 
 
@@ -205,13 +216,23 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return annotate(docs, {"text": whole_text()}, "restored string", restore)
 
 
+def _may_repeat(one: str, other: str) -> bool:
+    return bool({*LOOKALIKES.get(one, one.lower())} & {*LOOKALIKES.get(other, other.lower())})
+
+
+def _packed(letters: list[np.ndarray]) -> np.ndarray:
+    grams = np.zeros(len(letters[0]), np.int64)
+    for column in letters:
+        grams <<= _SYMBOL_BITS
+        grams |= symbols(column)
+    return grams
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """A task's counts of the longest grams, sent on whenever they outgrow a million."""
     totals = empty = pa.schema({"gram": pa.int64(), "n": pa.int64()}).empty_table()
     for texts in slices(batches):
-        stream, grams = np.minimum(letter_stream(texts["text"])[0], _LAST_SYMBOL), 0
-        for symbols in reversed(histories(stream, ORDER)):
-            grams = grams << _SYMBOL_BITS | symbols.astype(np.int64)
+        grams = _packed(histories(letter_stream(texts["text"])[0], ORDER)[::-1])
         counts = pa.table(pc.value_counts(grams).flatten(), schema=empty.schema)
         sums = pa.concat_tables([totals, counts]).group_by("gram", use_threads=False)
         totals = sums.aggregate([("n", "sum")]).rename_columns(empty.column_names)
@@ -219,8 +240,3 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: totals[name].to_numpy() for name in empty.column_names}
             totals = empty
     yield {name: totals[name].to_numpy() for name in empty.column_names}
-
-
-def _moved(values: np.ndarray, steps: int) -> np.ndarray:
-    """Each place's value ``steps`` earlier. Texts end in line feeds, so wrapping does no harm."""
-    return np.roll(values, steps)

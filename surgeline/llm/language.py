@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm.arrays import lists, offsets_of, owners_of, run_offsets, sums_between
+from surgeline.llm.arrays import lists, offsets_of, owners_of, row_lists, run_offsets, sums_between
 from surgeline.llm.batches import annotate, map_partitions, slices
 from surgeline.llm.frames import labelled_sample, stage, whole_text
 from surgeline.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
@@ -46,9 +46,11 @@ def fit_language_model(
     Document frequencies come from all of them, and the weights from at most ``max_training_rows``.
     In each pass, shards of these continue from the same state and their states are averaged
     (McDonald, Hall and Mann, 2010). An eighth is kept back to fit the temperature, and is learned
-    last. Without any labelled text that has a letter, the model knows no language.
+    last. Rows without an id are ignored. Without any labelled text that has a letter, the model
+    knows no language.
     """
-    docs = docs.select("doc_id", whole_text().alias("text"), F.col("lang").alias("label")).dropna()
+    label = F.col("lang").cast("string").alias("label")
+    docs = docs.select("doc_id", whole_text().alias("text"), label).dropna()
     idf = _inverse_document_frequencies(docs)
 
     def describe(texts: pa.RecordBatch) -> dict:
@@ -77,7 +79,7 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Append ``lang_pred``, the likeliest language of the whole text, and its probability ``score``.
+    """Append ``lang_pred``, the whole text's likeliest language, and its probability ``score``.
 
     A text that is null, empty or without a letter gets 'und' and 0, as does every text if the model
     knows no language. Ties go to the language that sorts first. Each row is scored on its own, so
@@ -148,8 +150,7 @@ def _mixed_pass(
 
 def _temperature(held_back: DataFrame, weights: np.ndarray) -> float:
     def logits(rows: pa.RecordBatch) -> dict:
-        found = _sparse_rows(rows).logits(weights)
-        return {"logits": lists(found.ravel(), np.arange(len(rows) + 1) * len(weights))}
+        return {"logits": row_lists(_sparse_rows(rows).logits(weights))}
 
     inputs = {name: F.col(name) for name in ("columns", "values")}
     scored = annotate(held_back, inputs, "logits array<double>", logits)

@@ -5,6 +5,7 @@ with the data, and a crowded one is cut into tiles, so no task holds more than a
 vectors and queries.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from surgeline.llm.cross_polytope import CrossPolytopeTables
 from surgeline.llm.frames import join_groups, stage
 from surgeline.session import task_count
 
+log = logging.getLogger(__name__)
+
 CELL_VECTORS = 256
 TILE_VECTORS = 2048
 TILE_QUERIES = 1024
@@ -81,7 +84,8 @@ def nearest_neighbours(
     queries = stage(usable_vectors(queries))
     index = build_index(usable_vectors(vectors), queries, k, recall, tables, trial_queries)
     tasks = max(task_count(vectors.sparkSession), queries.count() * k // _MATCHES_PER_TASK)
-    found = stage(_search(index.rows, stage(_hashed(queries, index.tables, index.probes)), k, tasks))
+    probing = stage(_hashed(queries, index.tables, index.probes))
+    found = stage(_search(index.rows, probing, k, tasks))
 
     answered = found.where(F.col("rank") == k).selectExpr("query_id AS id")
     short = stage(queries.join(answered, "id", "left_anti"))
@@ -124,6 +128,7 @@ def build_index(
         if reached[-1] >= recall:
             break
     last = int(np.argmax(reached >= recall))
+    log.info("%d probes among 2^%d cells reach a recall of %.3f", last + 1, bits, reached[last])
     return NeighbourIndex(stage(_hashed(vectors, hashing, 1)), hashing, last + 1, reached[last])
 
 

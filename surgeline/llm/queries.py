@@ -19,17 +19,22 @@ from surgeline.sources.schemas import input_path
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_IDS = {"documents": "doc_id", "embeddings": "vec_id", "pages": "page_id"}
 # The splits of a smaller table may not occupy every core, and dealing it out costs next to nothing.
 _SMALL_TABLE_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``embeddings`` or ``pages`` from a data folder."""
-    path, cores = input_path(data_dir, name), spark.sparkContext.defaultParallelism
-    rows = spark.read.parquet(path)
+    return read_spread(spark, input_path(data_dir, name), _IDS[name])
+
+
+def read_spread(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+    """Read a Parquet table so that work on its rows occupies every core."""
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     if files.size_in_bytes(spark, path) > cores * _SMALL_TABLE_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, key)
 
 
 def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

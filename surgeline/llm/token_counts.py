@@ -74,7 +74,7 @@ class PrefixCounter:
         return counts, offsets
 
     def _normalize(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Normalised code points; how many each input gave; and which are tied to the one before."""
+        """Normalised code points, how many each input gave, and which inputs admit no cut."""
         traits = self._traits(codes)
         text, is_inside = to_text(codes), np.append(traits["is_mark"], False)
         is_inside[offsets] = False
@@ -174,7 +174,7 @@ def prefix_token_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:
-    """From ``prefix_tokens``: the tokens in the first ``n_chars`` characters, or in all if fewer."""
+    """From ``prefix_tokens``: the tokens in the first ``n_chars`` characters at most."""
     return F.get("prefix_tokens", F.least(F.lit(n_chars), F.size("prefix_tokens") - 1).cast("int"))
 
 

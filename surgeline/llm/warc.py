@@ -30,7 +30,8 @@ from surgeline.llm.warc_records import Capture, info_record, page_record, read_p
 from surgeline.session import task_count
 
 MANIFEST = (
-    "file string, n_records long, n_bytes long, sha256 string, first_page_id long, last_page_id long"
+    "file string, n_records long, n_bytes long, sha256 string, "
+    "first_page_id long, last_page_id long"
 )
 MAX_SHARDS = 50_000
 
@@ -82,7 +83,7 @@ def write_archive(
     spark, manifest = pages.sparkSession, f"{folder}/manifest"
     if files.exists(spark, manifest):
         raise FileExistsError(manifest)
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     pages = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
@@ -176,12 +177,11 @@ def _write_shards(
         waiting, numbers = next(records, None), count()
         while waiting:
             name = f"{prefix}-{shard:05}-{next(numbers):05}.warc.gz"
-            draft, opening = f"{root}/{name}.{uuid.uuid4().hex}.open", info_record(name, layout.date)
-            first_page, n_records = waiting[0], 0
+            draft, first_page, n_records = f"{root}/{name}.{uuid.uuid4().hex}.open", waiting[0], 0
             with _Digesting(system.open_output_stream(draft, buffer_size=SLICE_BYTES)) as file:
-                file.write(compress(opening))
-                while waiting and (not n_records or file.size + len(waiting[1]) <= layout.file_bytes):
-                    file.write(waiting[1])
+                room = layout.file_bytes - file.write(compress(info_record(name, layout.date)))
+                while waiting and (len(waiting[1]) <= room or not n_records):
+                    room -= file.write(waiting[1])
                     last_page, n_records, waiting = waiting[0], n_records + 1, next(records, None)
             _commit(system, draft, f"{root}/{name}")
             yield {

@@ -47,7 +47,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def varied_texts(rng: random.Random) -> list[str]:
-    """Variants on both sides of the threshold, a drifting chain and texts with shared boilerplate."""
+    """Variants on both sides of the threshold, a drifting chain and shared boilerplate."""
     base, boilerplate, chain = prose(rng, 120), prose(rng, 100), [prose(rng, 100)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))

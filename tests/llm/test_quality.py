@@ -55,7 +55,7 @@ def test_directed_features_move_the_score_one_way_whatever_the_labels():
 
 def test_junk_that_passes_the_base_rules_is_learned(spark):
     rng = random.Random(1)
-    spoilers = [" | ".join, lambda w: " ".join(w).upper(), lambda w: " ".join(f"{x} {x}" for x in w)]
+    spoilers = [" | ".join, lambda w: " ".join(w).upper(), lambda w: " ".join(np.repeat(w, 2))]
     texts = [
         (" ".join if at % 2 else rng.choice(spoilers))(words(rng, rng.randint(30, 200)))
         for at in range(400)

@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from surgeline.llm import queries, queries_sql
+from surgeline.llm.__main__ import main
 from tests.builders import area_under_curve
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import by_id
@@ -33,6 +34,13 @@ def test_query_matches_its_sql(spark, small_dir, query):
     assert_same_rows(query(spark, small_dir).toArrow(), run_sql(STATEMENTS[query], small_dir))
 
 
+def test_the_command_line_keeps_the_archive_and_the_result(spark, small_dir, tmp_path):
+    folders = ["--data-dir", small_dir, "--out-dir", f"{tmp_path}/warc"]
+    main(["archived_pages", *folders, "--save-as", f"{tmp_path}/records"])
+    listed = spark.read.parquet(f"{tmp_path}/warc/manifest").groupBy().sum("n_records").first()[0]
+    assert spark.read.parquet(f"{tmp_path}/records").count() == listed > 0
+
+
 def test_the_library_decodes_every_sampled_segmentation(beside_documents, piece_path):
     library = SentencePieceProcessor(model_file=piece_path)
     for row, doc in beside_documents(queries.sampled_pieces):
@@ -49,8 +57,8 @@ def test_token_counts_are_those_of_the_library(beside_documents, word_path):
 def test_quality_verdicts_follow_the_rules_and_the_labels(beside_documents):
     pairs = beside_documents(queries.quality_verdicts)
     assert all(row[1:6] == base_counts(doc["text"]) for row, doc in pairs)
-    judged = [(row, doc) for row, doc in pairs if doc["quality"] is not None and not row.base_failed]
-    assert np.mean([row.kept == doc["quality"] for row, doc in judged]) > 0.98
+    judged = [(row.kept, doc["quality"]) for row, doc in pairs if not row.base_failed]
+    assert np.mean([kept == label for kept, label in judged if label is not None]) > 0.98
 
 
 def test_the_mix_takes_about_as_many_words_as_there_are(beside_documents):

@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from surgeline.llm.deobfuscation import readings, restore_texts
+from surgeline.llm.deobfuscation import ORDER, readings, restore_texts, symbols
 from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 
@@ -20,10 +20,13 @@ DISGUISES = {
     "d i m w i t": "dimwit",
     "w.e.a.s.e.l": "weasel",
     "l-0-u-t": "lout",
-    "dim​wit": "dimwit",
+    "dim\N{ZERO WIDTH SPACE}wit": "dimwit",
     "Diiiimwiiiit!!!": "Dimwit!!!",
     "bufffffoooooon": "buffoon",
     "d*mwit": "dimwit",
+    "l*o*u*t": "lout",
+    "w333@4453l": "weasel",
+    "dimmwit": "dimwit",
 }
 
 
@@ -61,8 +64,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
         total = sum(price for _, price in path)
         for word in "".join(c if c.isalpha() else " " for c, _ in path if c).split():
             for end in range(1, len(word) + 2):
-                gram = f"{word}\0"[:end][-4:]
-                total += model.characters.cost(int.from_bytes(gram.encode("utf-16-be")))
+                latest_first = f"{word}\0"[:end][::-1][:ORDER]
+                gram = sum(symbols(ord(c)) << 12 * back for back, c in enumerate(latest_first))
+                total += model.characters.cost(gram)
         return total
 
     best = min(itertools.product(*(readings(span, at) for at in range(len(span)))), key=cost)
@@ -81,7 +85,8 @@ def test_unseen_texts_are_judged_right_even_in_disguise(spark, model):
 def test_odd_rows_and_a_toxic_end_of_a_very_long_text(spark, model):
     rng = random.Random(2)
     long, toxic = prose(rng, 300_000), laced(rng, 150, INSULTS)
-    rows = [*enumerate([*ODD_TEXTS, long, f"{long} {toxic}"]), (50, toxic), (50, toxic), (None, toxic)]
+    texts = [*ODD_TEXTS, long, f"{long} {toxic}"]
+    rows = [*enumerate(texts), (50, toxic), (50, toxic), (None, toxic)]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string"), "score", "result")
     scored = by_id(score_toxicity(docs, model))
     assert [row.predicted for row in scored] == [0] * (len(ODD_TEXTS) + 1) + [1] * 4
