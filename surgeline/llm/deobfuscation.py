@@ -152,7 +152,7 @@ class CharacterModel:
         is_between = is_spacer & np.roll(is_part, 1) & np.roll(is_part, -1)
         spells = is_between & np.roll(is_lone, 1) & np.roll(is_lone, -1)
         spells &= np.roll(spells, 2) | np.roll(spells, -2)
-        is_wedge = spells | is_between & (codes != ord(" "))
+        is_wedge = spells | is_between & (codes != ord(" ")) & np.roll(codes != ord("!"), -1)
 
         is_odd = is_part & ~is_letter | is_wedge
         is_sign = is_odd & (np.roll(is_letter, -1) | np.roll(is_letter, 1) & (codes != ord("!")))
@@ -176,6 +176,8 @@ def readings(span: str, place: int) -> list[tuple[str, float]]:
         return [(" ", 0.0)]
     around = f"{span[max(place - 2, 0) : place]:>2}{span[place : place + 3]:<3}"
     character = around[2]
+    if character == "!" and not around[3:].strip("! "):
+        return [(character, 0.0)]
     costs = dict.fromkeys(LOOKALIKES.get(character, ""), _LOOKALIKE_COST)
     costs[character] = _LITERAL_SIGN_COST if costs else 0.0
     if character in SPACERS and around[0] in SPACERS and around[4] in SPACERS:

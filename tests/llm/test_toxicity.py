@@ -49,7 +49,7 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_ordinary_text_is_left(spark, model):
-    plain = [None, "", "Bane ti 1984, koru (3.5)! sa a lo", "日本語 🙂"]
+    plain = [None, "", "Bane ti 1984, koru (3.5)! sa a lo.!!", "日本語 🙂"]
     texts = [*(f"bane {disguise} tiko" for disguise in DISGUISES), *plain]
     restored = by_id(restore_texts(documents(spark, texts), model.characters))
     assert [row.restored for row in restored] == [
