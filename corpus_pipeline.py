@@ -51,9 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.repeat_copies(mixed).select("original.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The sampled SentencePiece ids of each row, checked by decoding them."""
-    encoded = encode_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL)))
+    encoded = encode_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir)))
     return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "round_trips")
 
 

@@ -70,7 +70,7 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the exact product in double precision. Ties go to the smaller id. A
-    query whose probes find too few vectors searches a whole table, so it gets k if there are k.
+    query whose probes find too few vectors is compared with all, so it gets k if there are k.
 
     Rows with a null id take no part, nor do vectors that are null, zero or hold a null or
     non-finite number. Shorter vectors are padded with zeros. Rows that share an id count once,
@@ -91,9 +91,9 @@ def nearest_neighbours(
     short = stage(queries.join(answered, "id", "left_anti"))
     if short.isEmpty():
         return found
-    everywhere = short.withColumn("cells", F.expr(f"sequence(0L, {2**index.tables.bits - 1}L)"))
+    in_one_cell = (rows.withColumn("cells", F.array(F.lit(0))) for rows in (index.rows, short))
     complete = found.join(answered.toDF("query_id"), "query_id", "left_semi")
-    return complete.union(_search(index.rows, everywhere, k, tasks))
+    return complete.union(_search(*in_one_cell, k, tasks))
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
