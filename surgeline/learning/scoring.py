@@ -8,6 +8,7 @@ each model's sum of leaves so far, its margin, is carried from pass to pass.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,14 @@ class Forest:
             for cut in _cuts(listing, max_nodes)
         ]
 
+    def margins(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``margins``, the log odds of each of ``model_nos``."""
+        *_, (carried, last_slice) = self._passes(vectors)
+        return _add_margins(carried, last_slice, self.width, drop=["features"])
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probs``, a map from model_no to that model's probability."""
-        *_, (carried, last_slice) = self._passes(vectors)
-        scored = _add_margins(carried, last_slice, self.width, drop=["features"])
+        scored = self.margins(vectors)
         probs = F.map_from_arrays(F.lit(self.model_nos), F.transform("margins", sigmoid))
         return scored.withColumn("probs", probs).drop("margins")
 
@@ -74,6 +79,7 @@ class Forest:
         for trees in self._slices[:-1]:
             yield carried, trees
             carried = materialize(_add_margins(carried, trees, self.width, drop=[]))
+            trees.unpersist()
         yield carried, self._slices[-1]
 
 
@@ -86,20 +92,28 @@ def score_examples(vectors: DataFrame, trees: DataFrame, width: int) -> DataFram
 def score_prefixes(
     vectors: DataFrame, trees: DataFrame, width: int, lengths: Sequence[int]
 ) -> DataFrame:
-    """One row per vector, model and ``n_trees`` in ``lengths``: the ``prob`` of the first trees."""
-    choices = f"array({', '.join(map(str, lengths))})"
-    prefixes = (
+    """One row per vector, model and ``n_trees`` in ``lengths``: the ``prob`` of the first trees.
+
+    The trees from one length to the next are walked as a model of their own, and the margins of
+    these stretches are added up, so that no tree is walked twice.
+    """
+    lengths = sorted(set(lengths))
+    stretch = " + ".join(f"int(place > {length})" for length in lengths)
+    forest = Forest(
         trees.selectExpr("*", "row_number() OVER (PARTITION BY model_no ORDER BY tree_id) AS place")
-        .selectExpr("*", f"posexplode({choices}) AS (choice, n_trees)")
-        .where("place <= n_trees")
-        .selectExpr(f"model_no * {len(lengths)} + choice AS model_no", "tree_id", "nodes")
-    )
-    return score_examples(vectors, prefixes, width).withColumns(
-        {
-            "n_trees": F.expr(f"{choices}[pmod(model_no, {len(lengths)})]"),
-            "model_no": F.expr(f"int(floor(model_no / {len(lengths)}))"),
-        }
+        .where(f"place <= {lengths[-1]}")
+        .selectExpr(f"model_no * {len(lengths)} + {stretch} AS model_no", "tree_id", "nodes"),
+        width,
     )
+    slots = {divmod(number, len(lengths)): slot for slot, number in enumerate(forest.model_nos)}
+    prefixes = []
+    for model, last in product(sorted({model for model, _ in slots}), range(len(lengths))):
+        own = (slots[model, part] for part in range(last + 1) if (model, part) in slots)
+        margin = " + ".join(f"margins[{slot}]" for slot in own)
+        prefixes.append(f"{model}, {lengths[last]}, {margin}")
+    stacked = f"stack({len(prefixes)}, {', '.join(prefixes)}) AS (model_no, n_trees, margin)"
+    scored = forest.margins(vectors).selectExpr("*", stacked)
+    return scored.withColumn("prob", sigmoid(F.col("margin"))).drop("margins", "margin")
 
 
 def _cuts(listing: list[Row], max_nodes: int) -> Iterator[slice]:

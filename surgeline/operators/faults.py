@@ -26,6 +26,7 @@ _KIND = f"""
                   OR least(last_level - sea_level, next_level - sea_level) > {SPIKE_METRES})
              THEN 'spike' END AS kind"""
 _RUN = ("start_time", "end_time", "n_points", "sea_level")
+_NEIGHBOURS = ("last_time", "last_level", "next_time", "next_level")
 
 
 def sensor_faults(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -72,8 +73,7 @@ def _notable_segments(readings: DataFrame) -> DataFrame:
         "max(time) AS end_time",
         "count(*) AS n_points",
         "bool_or(last_time IS NULL OR next_time IS NULL) AS is_edge",
-        *(f"max({name}) AS {name}" for name in ("last_time", "last_level")),
-        *(f"max({name}) AS {name}" for name in ("next_time", "next_level")),
+        *(f"max({name}) AS {name}" for name in _NEIGHBOURS),
     ).selectExpr("*", _KIND)
     notable = "is_edge OR kind IS NOT NULL"
     peak = f"max(if({notable}, NULL, sea_level)) OVER (PARTITION BY station_name, date)"
@@ -81,19 +81,19 @@ def _notable_segments(readings: DataFrame) -> DataFrame:
 
 
 def _joined_across_days(edges: DataFrame) -> DataFrame:
-    """Edge segments, each with the extent and the neighbours of the whole run that it is part of."""
+    """Edge segments, each with its neighbours and the extent of the run that it is part of."""
     met = edges.selectExpr("*", *_neighbours(f"({_IN_SERIES})", "end_time", "start_time", "edge_"))
     continues = "number = 1 AND sea_level <=> edge_last_level"
     whole = "OVER (PARTITION BY station_name, run)"
-    return met.selectExpr("*", f"count_if(NOT ({continues})) OVER ({_IN_SERIES}) AS run").selectExpr(
+    runs = met.selectExpr("*", f"count_if(NOT ({continues})) OVER ({_IN_SERIES}) AS run")
+    return runs.selectExpr(
         *DAY,
         "sea_level",
         "inner_peak",
         f"min(start_time) {whole} AS start_time",
         f"max(end_time) {whole} AS end_time",
         f"sum(n_points) {whole} AS n_points",
-        *(f"coalesce({name}, edge_{name}) AS {name}" for name in ("last_time", "last_level")),
-        *(f"coalesce({name}, edge_{name}) AS {name}" for name in ("next_time", "next_level")),
+        *(f"coalesce({name}, edge_{name}) AS {name}" for name in _NEIGHBOURS),
     )
 
 

@@ -23,7 +23,7 @@ MAX_BUCKETS = 1024
 
 
 def by_month(column: str) -> str:
-    """A partitioning by month. Times that slipped clocks put outside 1900 to 2099 share two parts."""
+    """A partitioning by month. All stray times outside 1900 to 2099 share two parts."""
     return f"least(greatest(year({column}) * 100 + month({column}), 190000), 210000)"
 
 
@@ -85,6 +85,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._opened: dict[str, DataFrame] = {}
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -184,11 +185,16 @@ class Table:
 
     def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("_removed", "boolean")
-        if entry.get("partition"):
-            folders = [f"{name}/_part={part}" for name in folders for part in entry["parts"][name]]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        if not entry.get("partition"):
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        # A folder never changes, so its many parts need to be listed only once.
+        reader = self.spark.read.schema(schema.add("_part", "integer"))
+        self._opened = {f: rows for f, rows in self._opened.items() if f in entry["folders"]}
+        for folder in set(folders) - self._opened.keys():
+            self._opened[folder] = reader.parquet(f"{self.path}/{folder}")
+        parts = ", ".join({str(part) for folder in folders for part in entry["parts"][folder]})
+        wanted = f"_part IN ({parts or 'NULL'})"
+        return reduce(DataFrame.union, map(self._opened.get, folders)).where(wanted).drop("_part")
 
     def _current_rows(self, entry: dict) -> DataFrame:
         base, changes = _base_and_changes(entry)

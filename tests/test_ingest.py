@@ -100,7 +100,8 @@ def test_every_job_reports_unreadable_cells_and_torn_records(spark, awkward_dir,
     loaded = ingest.ingest_csv(spark, str(readings), f"{tmp_path}/ingest")
     with pytest.raises(NoExamplesError):
         train_forecaster(spark, TrainingInputs(str(readings)), f"{tmp_path}/train")
-    answers = predict(spark, str(tmp_path), newest_bundle(spark, awkward_dir), f"{tmp_path}/predict")
+    bundle = newest_bundle(spark, awkward_dir)
+    answers = predict(spark, str(tmp_path), bundle, f"{tmp_path}/predict")
 
     assert tuples(loaded, "station_name", "sea_level") == [("A", None)] * 2
     assert Table(spark, f"{tmp_path}/ingest/quarantine").read().count() == 3

@@ -91,8 +91,9 @@ def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_pa
     reopened = Table(spark, str(tmp_path))
     assert tuples(reopened.read()) == [(1, "d"), (2, "a"), (11, "c"), (21, "a"), (31, "b")]
     nearby = reopened.read(near=pairs((5, "")))
+    for file in tmp_path.glob("*/_part=[123]/*.parquet"):
+        file.write_text("Corrupted on purpose: reading this part would fail.")
     assert tuples(nearby) == [(1, "d"), (2, "a")]
-    assert all("_part=0/" in file for file in nearby.inputFiles())
     assert reopened.read(near=pairs((99, ""))).isEmpty()
 
 
