@@ -9,6 +9,7 @@ import re
 import sys
 import unicodedata
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _NORMALIZERS = [
 ]
 _UNSEEN, _SPACE, _DIGIT, _LETTER, _OTHER = range(5)
 _HANGUL_VOWELS_AND_FINALS = range(0x1160, 0x1200)
+# A cut can join its word to the one before, and that to an apostrophe. It reaches no further back.
+_WORDS_IN_TAIL = 3
+_TAILS_AT_ONCE = 1024
 
 
 class PrefixCounter:
@@ -60,17 +64,28 @@ class PrefixCounter:
         self._specials = sorted((added["content"] for added in layout["added_tokens"]), key=len)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
 
-    def prefix_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def prefix_counts(self, texts: pa.Array, inner: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """For each text of n characters, the tokens in its first 0, 1, ... n; and their offsets.
 
-        A prefix that would part a character from its combining marks, or split the string of a
-        special token, is no place to cut and has ``NO_CUT``.
+        Args:
+            inner: Also count the prefixes that part a character from its combining marks, or that
+                split the string of a special token. Otherwise these have ``NO_CUT``. They are
+                normalised differently from the whole text, so their last words are worked anew.
         """
         codes, offsets = code_points(texts)
         normal, widths, is_inside = self._normalize(codes, offsets)
-        counts = np.append(np.int32(0), self._running_counts(normal))[offsets_of(widths)[:-1]]
+        (running, opens_word), places = self._running_counts(normal), offsets_of(widths)[:-1]
+        counts = np.append(np.int32(0), running)[places]
         counts -= np.repeat(counts[offsets[:-1]], np.diff(offsets))
         counts[is_inside] = NO_CUT
+        if inner:
+            text, words = to_text(codes), np.flatnonzero(opens_word[places] & ~is_inside)
+            for ends in map(np.array, batched(np.flatnonzero(is_inside), _TAILS_AT_ONCE)):
+                starts = words[(np.searchsorted(words, ends) - _WORDS_IN_TAIL).clip(0)]
+                starts = np.maximum(starts, offsets[np.searchsorted(offsets, ends) - 1])
+                tails = pa.array([text[start:end] for start, end in zip(starts, ends)])
+                own, bounds = self.prefix_counts(tails, inner=False)
+                counts[ends] = counts[starts] + own[bounds[1:] - 1]
         return counts, offsets
 
     def _normalize(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -97,8 +112,8 @@ class PrefixCounter:
             normal[ranges(offsets_of(widths)[starts], widths[starts])] = to_codes("".join(clusters))
         return normal, widths, is_inside[:-1]
 
-    def _running_counts(self, codes: np.ndarray) -> np.ndarray:
-        """The tokens up to and including each character of normalised text."""
+    def _running_counts(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens up to and including each normalised character, and if it opens a word."""
         kinds = self._traits(codes)["kind"].copy()
         opens = np.append(kinds <= _DIGIT, True)
         opens[0], opens[1:-1] = True, opens[1:-1] | (kinds[1:] != kinds[:-1])
@@ -119,7 +134,7 @@ class PrefixCounter:
         # Half a contraction is a quote and a letter, which are two words.
         counts[np.concatenate(halves)] = 2
         before = offsets_of(counts[words[1:] - 1])[:-1].astype(np.int32)
-        return counts + np.repeat(before, np.diff(words))
+        return counts + np.repeat(before, np.diff(words)), opens
 
     @cached_property
     def _known_traits(self) -> np.ndarray:
@@ -148,7 +163,9 @@ class PrefixCounter:
 def count_tokens(docs: DataFrame, counter: PrefixCounter, limit: int = 2048) -> DataFrame:
     """Append ``n_bytes``, ``n_tokens``, ``over_limit`` and where to cut the text to fit ``limit``.
 
-    ``fit_chars`` is the length of the longest prefix within the limit, ``fit_tokens`` its count.
+    ``fit_chars`` is the length of the longest prefix within the limit, ``fit_tokens`` its count;
+    that cut never parts a character from its combining marks, nor splits a special string.
+
     No begin or end tokens are added, and a special string in a text is one token. A null text is
     empty and counts 0; a text of any length is counted whole. Each row is counted on its own, so
     repeated rows agree and an empty table stays empty.
@@ -160,15 +177,14 @@ def count_tokens(docs: DataFrame, counter: PrefixCounter, limit: int = 2048) ->
 
 
 def prefix_token_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
-    """Append ``prefix_tokens``, whose entry n counts the first n characters; null where no cut is.
+    """Append ``prefix_tokens``, whose entry n counts the tokens in the first n characters.
 
     Store it to answer any later question with ``tokens_in_prefix`` and ``longest_prefix_within``.
     A null or empty text gives [0].
     """
 
     def table(texts: pa.RecordBatch) -> dict:
-        counts, offsets = counter.prefix_counts(texts["text"])
-        return {"prefix_tokens": lists(pa.array(counts, mask=counts == NO_CUT), offsets)}
+        return {"prefix_tokens": lists(*counter.prefix_counts(texts["text"]))}
 
     return annotate(docs, {"text": whole_text()}, "prefix_tokens array<int>", table)
 
@@ -184,7 +200,7 @@ def longest_prefix_within(budget: Column | int) -> Column:
 
 
 def _summarize(counter: PrefixCounter, limit: int, texts: pa.RecordBatch) -> dict:
-    counts, offsets = counter.prefix_counts(texts["text"])
+    counts, offsets = counter.prefix_counts(texts["text"], inner=False)
     totals, fits = counts[offsets[1:] - 1], np.diff(offsets) - 1
     for text in np.flatnonzero(totals > limit):
         own = counts[offsets[text] : offsets[text + 1]]
