@@ -6,7 +6,6 @@ cheapest together with a character language model of the corpus.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm.batches import annotate, map_partitions, slices
+from surgeline.llm.batches import annotate, map_partitions, numbers, slices
 from surgeline.llm.frames import stage, whole_text
 from surgeline.llm.letters import (
     code_points,
@@ -27,7 +26,6 @@ from surgeline.llm.letters import (
 )
 
 ORDER = 5
-MAX_GRAMS = 200_000
 
 # The letters that digits and signs commonly stand for.
 LOOKALIKES = {
@@ -63,8 +61,9 @@ _WEDGE_COST = 3.0
 # A doubled letter raises no suspicion where the corpus has it at least this often per symbol.
 _USUAL_DOUBLING = 3e-6
 
-_SYMBOL_BITS = 12
-_HISTORY = 2 ** (_SYMBOL_BITS * (ORDER - 1)) - 1
+_SYMBOL_BITS = 5
+_SYMBOLS = 2**_SYMBOL_BITS
+_HISTORY = _SYMBOLS ** (ORDER - 1) - 1
 _MEMO_ENTRIES = 200_000
 _LOOKALIKE, _SPACER = 1, 2
 
@@ -72,35 +71,42 @@ _LOOKALIKE, _SPACER = 1, 2
 class CharacterModel:
     """Witten-Bell smoothed n-grams of the lower-case letters within words.
 
-    A gram is an integer that packs ``symbols``, the latest lowest.
+    A gram is an integer that packs ``symbols``, the latest lowest. None is pruned: there can be no
+    more than 2 ** 25, whatever the corpus, and each takes eight bytes.
 
     Args:
-        counts: For each length from 1 to ``ORDER``, how often each gram occurs.
+        grams: In ascending order, the grams of length ``ORDER`` that occur.
+        counts: How often each does.
     """
 
-    def __init__(self, counts: list[dict[int, int]]):
-        self._orders = []
-        for grams in counts:
-            totals = Counter()
-            for gram, count in grams.items():
-                totals[gram >> _SYMBOL_BITS] += count
-            self._orders.append((grams, totals, Counter(gram >> _SYMBOL_BITS for gram in grams)))
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        chances = np.full(1, 1 / _SYMBOLS)
+        for size in _SYMBOLS ** np.arange(1, ORDER):
+            seen = np.bincount(grams % size, counts, size).reshape(-1, _SYMBOLS)
+            kinds = np.count_nonzero(seen, axis=1, keepdims=True).clip(1)
+            shorter = np.resize(chances, seen.shape)
+            chances = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
+        self._shorter = chances.ravel().clip(1e-30).astype(np.float32)
+        self._is_usual = seen.ravel() > 1 + _USUAL_DOUBLING * counts.sum()
+
+        contexts = grams >> _SYMBOL_BITS
+        kinds = np.bincount(contexts, minlength=_HISTORY + 1).clip(1)
+        totals = np.bincount(contexts, counts, _HISTORY + 1) + kinds
+        self._escapes = (kinds / totals).astype(np.float32)
+        self._grams = np.append(grams, _SYMBOLS**ORDER).astype(np.int32)
+        self._shares = np.append(counts / totals[contexts], 0).astype(np.float32)
+
         self._kinds = np.zeros(2**16, np.uint8)
         self._kinds[to_codes("".join(LOOKALIKES))] |= _LOOKALIKE
         self._kinds[to_codes(SPACERS)] |= _SPACER
-        often = 1 + _USUAL_DOUBLING * sum(counts[0].values())
-        self._usual = np.array([gram for gram, count in counts[3].items() if count > often])
         self._costs, self._readings = {}, {}
 
     def cost(self, gram: int) -> float:
         """The negative log probability of a gram's last symbol after its others."""
         if gram not in self._costs:
-            chance = 1 / 64
-            for length, (grams, totals, followers) in enumerate(self._orders, 1):
-                tail = gram & (1 << _SYMBOL_BITS * length) - 1
-                if kinds := followers.get(tail >> _SYMBOL_BITS):
-                    seen = grams.get(tail, 0) + kinds * chance
-                    chance = seen / (totals[tail >> _SYMBOL_BITS] + kinds)
+            at = self._grams.searchsorted(np.int32(gram))
+            chance = self._escapes.item(gram // _SYMBOLS) * self._shorter.item(gram & _HISTORY)
+            chance += self._shares.item(at) if self._grams[at] == gram else 0
             self._costs[gram] = -math.log(chance)
         return self._costs[gram]
 
@@ -157,7 +163,7 @@ class CharacterModel:
         is_odd = is_part & ~is_letter | is_wedge
         is_sign = is_odd & (np.roll(is_letter, -1) | np.roll(is_letter, 1) & (codes != ord("!")))
         doubled = np.flatnonzero(is_letter & (letters == np.roll(letters, 1)))
-        is_usual = np.isin(_packed([letters[doubled + step] for step in range(-2, 2)]), self._usual)
+        is_usual = self._is_usual[_packed([symbols(letters[doubled + at]) for at in range(-2, 2)])]
         is_sign[doubled[~is_usual | (letters[doubled + 1] == letters[doubled])]] = True
         signs = np.flatnonzero(is_sign)
         edges = np.flatnonzero(np.diff(is_part | is_wedge, prepend=False))
@@ -166,8 +172,8 @@ class CharacterModel:
 
 
 def symbols(letters):
-    """Letters as a few bits, 0 staying the border of a word. Distant scripts may share symbols."""
-    return (letters % (2**_SYMBOL_BITS - 1) + 1) * (letters > 0)
+    """0 for the border of a word, 1 to 26 for a to z, and five symbols for all other letters."""
+    return (letters <= ord("z")) * (letters % 32) + (letters > ord("z")) * (27 + letters % 5)
 
 
 def readings(span: str, place: int) -> list[tuple[str, float]]:
@@ -190,23 +196,11 @@ def readings(span: str, place: int) -> list[tuple[str, float]]:
     return list(costs.items())
 
 
-def fit_character_model(docs: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModel:
-    """Count the grams of all texts. The model keeps the ``max_grams`` most frequent."""
-    counted = map_partitions(docs.select(whole_text().alias("text")), "gram long, n long", _tally)
-    frequent = (
-        counted.groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
-        .withColumn("gram", F.expr(f"gram % shiftleft(1L, {_SYMBOL_BITS} * length)"))
-        .groupBy("length", "gram")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "length", "gram")
-        .limit(max_grams)
-    )
-    counts = [{} for _ in range(ORDER)]
-    for length, gram, n in zip(*stage(frequent).toArrow().to_pydict().values()):
-        counts[length - 1][gram] = n
-    return CharacterModel(counts)
+def fit_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the grams of all texts."""
+    counted = map_partitions(docs.select(whole_text().alias("text")), "gram int, n long", _tally)
+    totals = stage(counted.groupBy("gram").agg(F.sum("n").alias("n"))).toArrow().sort_by("gram")
+    return CharacterModel(*numbers(totals, "gram", "n"))
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
@@ -222,19 +216,20 @@ def _may_repeat(one: str, other: str) -> bool:
     return bool({*LOOKALIKES.get(one, one.lower())} & {*LOOKALIKES.get(other, other.lower())})
 
 
-def _packed(letters: list[np.ndarray]) -> np.ndarray:
-    grams = np.zeros(len(letters[0]), np.int64)
-    for column in letters:
+def _packed(columns: list[np.ndarray]) -> np.ndarray:
+    grams = np.zeros(len(columns[0]), np.int32)
+    for column in columns:
         grams <<= _SYMBOL_BITS
-        grams |= symbols(column)
+        grams |= column.astype(np.uint8, copy=False)
     return grams
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """A task's counts of the longest grams, sent on whenever they outgrow a million."""
-    totals = empty = pa.schema({"gram": pa.int64(), "n": pa.int64()}).empty_table()
+    totals = empty = pa.schema({"gram": pa.int32(), "n": pa.int64()}).empty_table()
     for texts in slices(batches):
-        grams = _packed(histories(letter_stream(texts["text"])[0], ORDER)[::-1])
+        stream = symbols(letter_stream(texts["text"])[0]).astype(np.uint8)
+        grams = _packed(histories(stream, ORDER)[::-1])
         counts = pa.table(pc.value_counts(grams).flatten(), schema=empty.schema)
         sums = pa.concat_tables([totals, counts]).group_by("gram", use_threads=False)
         totals = sums.aggregate([("n", "sum")]).rename_columns(empty.column_names)

@@ -65,7 +65,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
         for word in "".join(c if c.isalpha() else " " for c, _ in path if c).split():
             for end in range(1, len(word) + 2):
                 latest_first = f"{word}\0"[:end][::-1][:ORDER]
-                gram = sum(symbols(ord(c)) << 12 * back for back, c in enumerate(latest_first))
+                gram = sum(symbols(ord(c)) << 5 * back for back, c in enumerate(latest_first))
                 total += model.characters.cost(gram)
         return total
 
