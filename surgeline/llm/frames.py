@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.operators.skew import hot_keys, join_around
@@ -67,7 +67,7 @@ def attach(
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` labelled documents, in equal shares for the labels, to train on.
+    """At most ``max_rows`` labelled documents to train on, as evenly over the labels as can be.
 
     ``labels`` has ``doc_id`` and ``label``; the result adds ``text`` and ``weight``, the number of
     labelled documents that a row stands for. Which rows are drawn depends on their ids alone.
@@ -76,16 +76,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     known = labels.select("doc_id", "label").dropna().distinct()
     known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = stage(known.groupBy("label").agg(F.count("*").alias("n")))
-    n_labels = sizes.count()
-    if n_labels > max_rows:
-        raise ValueError(f"{max_rows} rows cannot represent {n_labels} labels")
-    share, draw = max_rows // max(n_labels, 1), F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
-    chosen = (
-        known.join(F.broadcast(sizes), "label")
-        .where(draw / 2.0**63 * F.col("n") <= 2 * share + 50)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
-        .where(F.col("place") <= share)
-        .select("doc_id", "label", F.greatest(F.col("n") / share, F.lit(1.0)).alias("weight"))
-    )
+    if sizes.count() > max_rows:
+        raise ValueError(f"There are more labels than {max_rows} rows can represent")
+    # A uniform draw times the size of its label is about the row's place in a shuffle of the label.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("n")
+    early = known.join(F.broadcast(sizes), "label").where(place <= 2 * max_rows + 50)
+    drawn = stage(early.orderBy(place, "doc_id", "label").limit(max_rows))
+    weights = drawn.groupBy("label").agg((F.max("n") / F.count("*")).alias("weight"))
+    chosen = drawn.drop("n").join(F.broadcast(weights), "label")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))

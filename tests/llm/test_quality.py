@@ -85,7 +85,7 @@ def test_the_training_sample_is_bounded_balanced_and_weighted(spark):
     docs = documents(spark, ["text"] * 1000)
     labels = frame(spark, [(at, int(at < 10)) for at in range(2000)] * 2, LABELS)
     sample = by_id(labelled_sample(docs, labels, 60))
-    assert Counter((row.label, row.weight) for row in sample) == {(1, 1.0): 10, (0, 33.0): 30}
+    assert Counter((row.label, row.weight) for row in sample) == {(1, 1.0): 10, (0, 19.8): 50}
     assert by_id(labelled_sample(docs.repartition(7), labels.repartition(5), 60)) == sample
 
 
