@@ -157,7 +157,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(sample: DataFrame) -> Lexicon:
-    counts = map_slices(sample, "term long, toxic long, clean long", _term_counts, 2**22)
+    counts = map_slices(sample, "term long, toxic long, clean long", _term_counts)
     counts = stage(counts.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean"))))
     toxic, clean = (1 + (n or 0) for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     share = toxic / (toxic + clean)
