@@ -72,7 +72,7 @@ def remove_repeats(
         grouped.sortWithinPartitions("group"),
         "doc long, variant int, start int, end int",
         partial(_repeated_spans, window),
-    ).union(copies.selectExpr(*_ROW, "start", "start + length(content)"))
+    ).union(stage(copies.selectExpr(*_ROW, "start", "start + length(content) AS end")))
     by_row = spans.groupBy(*_ROW).agg(_in_order("start", "end").alias("spans"))
 
     def cut(rows: DataFrame, match: Column) -> DataFrame:
