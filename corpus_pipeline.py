@@ -1,7 +1,8 @@
 """From raw documents to token ids: a pipeline of the operators in ``surgeline.llm``.
 
 Every stage takes the documents that the stage before it kept. All but the last return rows with
-the same columns, so stages can be left out, or rerun from a stored predecessor.
+the same columns, so stages can be left out, or rerun from a stored predecessor. Extra columns pass
+through whatever their names, texts of any length are used whole, and an empty table stays empty.
 """
 
 import argparse
@@ -22,18 +23,28 @@ from surgeline.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's toxicity labels does not reject."""
+    """The documents that a model of the folder's toxicity labels does not reject.
+
+    Only the text counts, so repeated rows share their fate. A null or empty text is no insult.
+    """
     model = fit_toxicity_model(docs, read_labels(spark, sf_dir, "toxic"))
     return score_toxicity(_wrapped(docs), model).where("predicted = 0").select("original.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its 5-word shingles."""
+    """One document of each group that shares 80% of its 5-word shingles: the least id.
+
+    Of repeated rows one stays. Null and empty texts, and rows without an id, join no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without any passage of 200 bytes that occurs twice. Those left blank go."""
+    """The documents without any passage of 200 bytes that occurs twice. Those left blank go.
+
+    Both occurrences are cut, so repeated rows of that length would both go. ``n_chars`` follows a
+    cut. Other rows, those with a null or empty text included, stay exactly as they are.
+    """
     cleaned = remove_repeats(_wrapped(docs), whole_characters=True)
     text = F.col("kept").cast("string")
     shorter = F.col("original").withField("text", text)
@@ -45,7 +56,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document 0 to 3 times, so that the sources weigh 1, 2, 3, 1, ... in words."""
+    """Each document 0 to 3 times, so that the sources weigh 1, 2, 3, 1, ... in words.
+
+    The null source comes last. Null and empty texts are left out, and repeated rows are taken
+    equally often.
+    """
     sized = mixing.with_word_sizes(_wrapped(docs))
     mixed = mixing.mix_sources(sized, mixing.cyclic_weights(docs))
     return mixing.repeat_copies(mixed).select("original.*")
@@ -54,7 +69,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The sampled SentencePiece ids of each row, checked by decoding them."""
+    """The sampled SentencePiece ids of each row, checked by decoding them.
+
+    A null or empty text has no pieces. Repeated rows, such as copies in the mix, get the same ones.
+    """
     encoded = encode_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir)))
     return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "round_trips")
 

@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with planted insults, copies and passages."""
 
 import random
+from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +32,7 @@ def folder(spark, texts, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("pipeline"))
     sources = ["a", "b", None]
     rows = [(at, text, None, sources[at % 3], len(text or "")) for at, text in enumerate(texts)]
+    rows += [rows[1], (None, "a row without an id", None, None, 19)]
     with_clashes(frame(spark, rows, DOCUMENTS), *CLASHES).write.parquet(f"{path}/documents.parquet")
     labels = [(at, int(at in TOXIC)) for at in range(160)]
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
@@ -44,16 +46,16 @@ def after(spark, folder):
 
 
 def test_each_filter_drops_what_was_planted_for_it_and_no_more(after, texts):
-    left = set(range(len(texts)))
-    planted = {"toxicity": TOXIC, "near_duplicates": COPIES, "repeated_passages": {ECHO}}
+    left = Counter([*range(len(texts)), 1, None])
+    planted = {"toxicity": TOXIC, "near_duplicates": {1, *COPIES}, "repeated_passages": {ECHO}}
     for stage, dropped in planted.items():
-        left -= dropped
-        assert sorted(row.doc_id for row in after(stage)) == sorted(left)
+        left -= Counter(dropped)
+        assert Counter(row.doc_id for row in after(stage)) == left
 
 
 def test_only_the_shared_passage_is_cut(after, texts):
     for row in after("repeated_passages"):
-        expected = texts[row.doc_id]
+        expected = row.text if row.doc_id is None else texts[row.doc_id]
         if row.doc_id in QUOTING:
             mark = "é" if "é" in expected else "è"
             expected = mark.join(expected.split(mark)[::2])
@@ -68,10 +70,10 @@ def test_all_columns_pass_through_untouched(spark, folder, after):
 
 def test_the_mix_is_what_gets_encoded(after, piece_path):
     library = SentencePieceProcessor(model_file=piece_path)
-    mixed = sorted((row.doc_id, row.text) for row in after("source_mix"))
-    assert len(set(mixed)) < min(len(mixed), len(after("repeated_passages")))
+    mixed = Counter((row.doc_id, row.text) for row in after("source_mix"))
+    assert len(mixed) < min(mixed.total(), len(after("repeated_passages")))
     encoded = after("sentence_pieces")
-    assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in encoded) == mixed
+    assert Counter((row.doc_id, library.decode(row.piece_ids)) for row in encoded) == mixed
 
 
 def test_finished_stages_are_not_run_again(spark, folder, after, monkeypatch):
