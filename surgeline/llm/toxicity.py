@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.llm.arrays import GOLDEN, opens_run, row_lists, scramble
@@ -144,10 +144,10 @@ def _score(model: ToxicityModel, texts: pa.RecordBatch) -> dict:
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Many variants of one toxic text would make all of its rare words look toxic."""
-    first = F.min("doc_id").over(Window.partitionBy("label", "coordinate"))
+    marks = sample.select("doc_id", "label", F.explode("sketch").alias("coordinate"))
+    firsts = marks.groupBy("label", "coordinate").agg(F.min("doc_id").alias("first"))
     later = (
-        sample.select("doc_id", "label", F.explode("sketch").alias("coordinate"))
-        .withColumn("first", first)
+        marks.join(F.broadcast(firsts), ["label", "coordinate"])
         .where("doc_id > first")
         .groupBy("doc_id", "label")
         .count()
