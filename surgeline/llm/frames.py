@@ -47,6 +47,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
     return join_around(hot_keys(groups, key, "n"), rows, groups, key, how)
 
 
+def salt_crowded(
+    rows: DataFrame, lookup: DataFrame, key: str, part_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a lookup whose rows, such as texts, are too wide to broadcast.
+
+    A key with more than ``part_rows`` of the stored ``rows`` is cut into parts of about that many,
+    and each part gets its own copy of the key's matches. Join on ``key`` and ``<key>_part``.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("n"))
+    crowded = stage(sizes.where(F.col("n") > part_rows))
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / part_rows)
+    own, every = F.pmod(F.xxhash64(*rows.columns), parts), F.sequence(F.lit(0), parts - 1)
+    return (
+        join_groups(rows, crowded, key, how="left").withColumn(f"{key}_part", own).drop("n"),
+        lookup.join(crowded, key, "left").withColumn(f"{key}_part", F.explode(every)).drop("n"),
+    )
+
+
 def attach(
     rows: DataFrame,
     results: DataFrame,

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from surgeline.llm.arrays import owners_of
 from surgeline.llm.batches import map_slices
-from surgeline.llm.frames import join_groups, stage
+from surgeline.llm.frames import join_groups, salt_crowded, stage
 from surgeline.llm.words import shingle_hashes, shingle_set
 
 # A block holds about this many shingles. A text counts as at least 128, which bounds its texts too.
 BLOCK_SHINGLES = 2**16
 _LEAST_WEIGHT = 128
+# A text or block with more partners than this meets them in several tasks.
+PAIRS_PER_PART = 128
+_TILES_PER_PART = 8
 _COLUMNS_AT_ONCE = 4096
 _LINKS = "a long, b long"
 
@@ -33,10 +36,18 @@ class Likeness:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those pairs of ids (``a``, ``b``) whose ``texts`` (``id``, ``text``) are alike."""
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.selectExpr(f"id AS {end}", f"binary(text) AS {end}_text"), end)
+def confirmed_links(
+    pairs: DataFrame, texts: DataFrame, likeness: Likeness, pairs_per_part: int = PAIRS_PER_PART
+) -> DataFrame:
+    """Those pairs of ids (``a``, ``b``) whose ``texts`` (``id``, ``text``) are alike.
+
+    An ``a`` is in few pairs, but one ``b`` may be in any share of them.
+    """
+    members, leaders = (
+        texts.selectExpr(f"id AS {end}", f"binary(text) AS {end}_text") for end in ("a", "b")
+    )
+    pairs, leaders = salt_crowded(stage(pairs), leaders, "b", pairs_per_part)
+    pairs = pairs.join(members, "a").join(leaders, ["b", "b_part"])
     return map_slices(pairs, _LINKS, partial(_confirm, likeness))
 
 
@@ -51,6 +62,8 @@ def links_between_components(
     """
     texts = stage(texts.withColumn("row", F.xxhash64("id", "text")))
     prefixes = _open_prefixes(texts, likeness)
+    if prefixes.isEmpty():
+        return texts.selectExpr("id AS a", "id AS b").limit(0)
     rows = stage(
         prefixes.groupBy("row").agg(
             F.xxhash64(F.min("shingle"), F.max("is_outsider")).alias("home"),
@@ -65,7 +78,7 @@ def links_between_components(
 
     holders = prefixes.join(blocks, "row").groupBy("shingle", "block")
     holders = stage(holders.agg(F.max("is_outsider").alias("has_outsider")))
-    tiles = (
+    tiles = stage(
         holders.where("has_outsider")
         .join(holders.selectExpr("shingle", "block AS other"), "shingle")
         .selectExpr("least(block, other) AS left", "greatest(block, other) AS right")
@@ -73,8 +86,10 @@ def links_between_components(
     )
     member = F.struct("id", "component", F.col("text").cast("binary").alias("text"))
     contents = stage(texts.join(blocks, "row").groupBy("block").agg(F.collect_list(member)))
-    for side in ("left", "right"):
-        tiles = tiles.join(contents.toDF(side, f"{side}_texts"), side)
+    lefts, rights = (contents.toDF(side, f"{side}_texts") for side in ("left", "right"))
+    tiles, lefts = salt_crowded(tiles, lefts, "left", _TILES_PER_PART)
+    tiles, rights = salt_crowded(tiles, rights, "right", _TILES_PER_PART)
+    tiles = tiles.join(lefts, ["left", "left_part"]).join(rights, ["right", "right_part"])
     return map_slices(tiles, _LINKS, partial(_compare_blocks, likeness))
 
 

@@ -9,8 +9,9 @@ import pyarrow as pa
 
 from surgeline.llm.arrays import offsets_of, scramble
 from surgeline.llm.components import connected_components
+from surgeline.llm.frames import salt_crowded
 from surgeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from surgeline.llm.set_links import Likeness, links_between_components
+from surgeline.llm.set_links import Likeness, confirmed_links, links_between_components
 from surgeline.llm.sketches import EMPTY, Banding, similarity_sketches
 from surgeline.llm.words import WORD, shingle_hashes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
@@ -108,6 +109,28 @@ def test_small_blocks_find_every_link_between_components(spark):
     assert least_reachable(known, [*known.items(), *links]) == least_reachable(known, pairs)
 
 
+def test_a_crowded_key_is_joined_in_bounded_parts(spark):
+    rows = spark.range(3000).selectExpr("id AS a", "if(id < 1000, 0, id) AS b")
+    lookup = spark.range(3000).selectExpr("id AS b", "-id AS value")
+    salted, copies = salt_crowded(rows, lookup, "b", part_rows=50)
+    joined = salted.join(copies, ["b", "b_part"])
+    assert sorted(joined.drop("b_part").collect()) == sorted(rows.join(lookup, "b").collect())
+    assert joined.groupBy("b", "b_part").count().where("count > 100").isEmpty()
+    assert copies.count() == 3000 + 19
+
+
+def test_a_leader_split_into_parts_confirms_each_of_its_links_once(spark):
+    rng = random.Random(7)
+    leader = prose(rng, 120)
+    texts = [leader, *(edited(rng, leader, rng.randint(1, 6)) for _ in range(90))]
+    pairs = frame(spark, [(at, 0) for at in range(1, len(texts))], "a long, b long")
+    known = frame(spark, list(enumerate(texts)), "id long, text string")
+    links = confirmed_links(pairs, known, Likeness(4, 80), pairs_per_part=7).collect()
+    expected = [pair for pair in alike_pairs(texts, 4) if pair[0] == 0]
+    assert sorted((link.b, link.a) for link in links) == expected
+    assert 0 < len(expected) < 90
+
+
 def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
     order = random.Random(5).sample(range(-20, 40), k=60)
     links = [*zip(order, order[1:]), *((500, leaf) for leaf in range(450, 480)), (900, 901)] * 2
