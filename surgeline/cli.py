@@ -1,4 +1,4 @@
-"""The command line: train, predict, ingest, run a ready-made query, or follow a stream."""
+"""The command line: train, predict, ingest, update, run a ready-made query, or follow a stream."""
 
 import argparse
 import inspect
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from surgeline.options import TrainingOptions
 from surgeline.plans.ingest import ingest_csv
-from surgeline.plans.inputs import TrainingInputs
+from surgeline.plans.inputs import TrainingInputs, read_readings
 from surgeline.plans.prediction import predict
 from surgeline.plans.training import train_forecaster, training_report
+from surgeline.plans.updates import add_readings, merge_revisions, open_archive, open_quarantine
 from surgeline.queries import daily, evaluation, ingest, labels, learning, serving, updates
 from surgeline.session import build_session
 from surgeline.sources import schemas
@@ -72,6 +73,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_csv(spark, args.readings_csv, args.out_dir, args.multiline_csv)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery of CSV readings to a folder's archive, merge revisions into it, or both."""
+    if bool(args.readings_csv) != bool(args.delivery) or not (args.delivery or args.revisions):
+        raise SystemExit("update needs --readings-csv with --delivery, or --revisions")
+    archive = open_archive(spark, args.out_dir)
+    if args.readings_csv:
+        inputs = TrainingInputs(args.readings_csv, multiline_csv=args.multiline_csv)
+        add_readings(read_readings(spark, inputs, args.out_dir), args.delivery, archive)
+    if args.revisions:
+        revisions = spark.read.schema(schemas.REVISIONS).parquet(args.revisions)
+        merge_revisions(archive, revisions, open_quarantine(spark, args.out_dir))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
     query = available_queries()[args.name]
@@ -161,6 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("ingest", _ingest)
     load.add_argument("--readings-csv", required=True, help="long-format CSV file, folder or glob")
 
+    update = command("update", _update)
+    update.add_argument("--readings-csv", help="long-format CSV file, folder or glob")
+    update.add_argument("--delivery", help="a name for these readings; each name is added once")
+    update.add_argument("--revisions", help="Parquet table of corrected and belated readings")
+
     query = command("query", _query, inspect.getdoc(TrainingOptions))
     query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of Parquet tables")
@@ -181,10 +200,10 @@ def _parser() -> argparse.ArgumentParser:
         fits.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
     for reads_table in (train, answer):
         reads_table.add_argument("--readings-table", help="stored table of readings, used first")
-    for reads_csv in (train, answer, load):
+    for reads_csv in (train, answer, load, update):
         reads_csv.add_argument(
             "--multiline-csv", action="store_true", help="quoted text may hold line breaks"
         )
-    for writes in (train, answer, load, stream):
+    for writes in (train, answer, load, update, stream):
         writes.add_argument("--out-dir", required=True, help="output folder")
     return parser

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surgeline import files
-from surgeline.operators.skew import find_hot_keys, join_around
+from surgeline.operators.skew import MAX_HOT_KEYS, find_hot_keys, join_around
 from surgeline.session import task_count
 
 MAX_FOLDERS = 12
@@ -70,7 +70,7 @@ class Journal:
 
 
 class Table:
-    """A table for one writer at a time, which can be appended to until it is first updated by key.
+    """A table for one writer at a time, which can be replaced, added to and updated by key.
 
     Each write can carry ``notes``, a few JSON values that become visible together with its rows.
     Jobs use them to record what they have already applied.
@@ -96,6 +96,10 @@ class Table:
         """The latest value of every note."""
         return self._journal.latest().get("notes", {})
 
+    def key(self) -> list[str]:
+        """The columns by which the table is updated; none before its first upsert."""
+        return self._journal.latest().get("key", [])
+
     def version(self) -> list[str]:
         """A value that changes whenever the rows may have."""
         return self._journal.latest().get("folders", [])
@@ -125,6 +129,20 @@ class Table:
             raise ValueError(f"{self.path} is updated by key and cannot be appended to")
         return self._write(entry, rows, notes, kept=entry.get("folders", []), key=[])
 
+    def extend(self, rows: DataFrame, **notes) -> None:
+        """Add rows whose keys no upsert has set or removed.
+
+        Unlike ``append``, this may follow an upsert; unlike an upsert, it may repeat a key.
+        """
+        entry = self._with_room()
+        if not entry.get("key"):
+            self.append(rows, **notes)
+            return
+        base, changes = _base_and_changes(entry)
+        hot = list(dict.fromkeys(entry["hot_keys"] + find_hot_keys(rows, entry["key"])))
+        entry |= {"hot_keys": hot[:MAX_HOT_KEYS], "notes": entry["notes"] | notes}
+        self._store(entry, rows, base, changes, n_base=len(base) + 1)
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, **notes
     ) -> DataFrame:
@@ -169,19 +187,21 @@ class Table:
         entry = self._store(entry, rows, kept, key=key, notes={**entry.get("notes", {}), **notes})
         return _live(self._scan(entry, entry["folders"][-1:]))
 
-    def _store(self, entry: dict, rows: DataFrame, kept: list[str], **changes) -> dict:
-        """Write a folder, and publish it as the one that follows the ``kept`` ones."""
+    def _store(
+        self, entry: dict, rows: DataFrame, kept: list[str], later: Sequence[str] = (), **changes
+    ) -> dict:
+        """Write a folder, and publish it between the ``kept`` folders and the ``later`` ones."""
         folder = f"rows-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if partition := entry.get("partition"):
             placed = rows.selectExpr("*", f"int({partition}) AS _part").hint("rebalance", "_part")
             placed.write.partitionBy("_part").parquet(path)
             named = (name.partition("=")[2] for name in files.names_in(self.spark, path))
-            changes["parts"] = {name: entry["parts"][name] for name in kept}
+            changes["parts"] = {name: entry["parts"][name] for name in (*kept, *later)}
             changes["parts"][folder] = [int(part) for part in named if part]
         else:
             rows.write.parquet(path)
-        return self._journal.add(entry, folders=[*kept, folder], **changes)
+        return self._journal.add(entry, folders=[*kept, folder, *later], **changes)
 
     def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("_removed", "boolean")
@@ -235,15 +255,25 @@ class Table:
         if len(folders) < MAX_FOLDERS:
             return entry
         sizes = [files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders]
-        outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        start = next(outgrown, len(folders) - 2)
-        if start < len(_base_and_changes(entry)[0]):
+        if sizes[0] <= sum(sizes[1:]):
             return self._store(entry, self._current_rows(entry), [], n_base=1)
+        base, changes = _base_and_changes(entry)
+        if len(base) > len(changes):
+            start = _first_outgrown(sizes[: len(base)])
+            merged = self._scan(entry, base[start:])
+            return self._store(entry, merged, base[:start], changes, n_base=start + 1)
+        start = len(base) + _first_outgrown(sizes[len(base) :])
         return self._store(entry, self._net_changes(entry, folders[start:]), folders[:start])
 
 
+def _first_outgrown(sizes: list[int]) -> int:
+    """The first folder that is no larger than all after it together, else the last but one."""
+    outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+    return next(outgrown, len(sizes) - 2)
+
+
 def _base_and_changes(entry: dict) -> tuple[list[str], list[str]]:
-    """The folders that were written before the first update by key, and those written since."""
+    """The folders of plain rows, and those of the updates by key that override them."""
     count = entry.get("n_base", 1)
     return entry["folders"][:count], entry["folders"][count:]
 

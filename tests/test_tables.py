@@ -82,6 +82,23 @@ def test_the_first_upsert_ends_appending_and_fixes_the_key(table, pairs):
         table.append(pairs((1, "b")))
 
 
+@pytest.mark.parametrize("partition", [None, "id % 2"])
+def test_small_additions_and_upserts_never_rewrite_a_large_table(
+    spark, pairs, tmp_path, monkeypatch, partition
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 5)
+    table = Table(spark, str(tmp_path), partition)
+    table.replace(spark.range(-5000, 1).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    (large,), expected = table.version(), []
+    for step in range(5):
+        table.upsert(pairs((step, "changed")), ["id"])
+        table.extend(pairs((step + 1, "new"), *[(step + 100, "twice")] * 2), step=step)
+        expected += [(step, "changed"), *[(step + 100, "twice")] * 2]
+    assert tuples(table.read().where("id >= 0")) == sorted([*expected, (5, "new")])
+    assert (table.read().where("id < 0").count(), table.notes()) == (5000, {"step": 4})
+    assert table.version()[0] == large and len(table.version()) <= 5
+
+
 def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     table = Table(spark, str(tmp_path), partition="id DIV 10")
