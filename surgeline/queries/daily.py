@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators import daily, drift, features, quantiles, vectors
+from surgeline.operators import daily, drift, features, quantiles, stations, vectors
 from surgeline.operators.examples import name_examples
 from surgeline.operators.floods import fallback_threshold
 from surgeline.operators.readings import DAY, placed_readings
@@ -59,6 +59,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(*(features.daily_features(daily.daily_rollup(p)) for p in periods))
 
 
+def gauge_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a station's position, with its distance and how long it lasted."""
+    return stations.gauge_moves(daily_rollup(spark, data_dir))
+
+
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the equally full bins into which tree training cuts each daily feature."""
     days = features.daily_features(daily_rollup(spark, data_dir)).where("sea_level IS NOT NULL")

@@ -127,3 +127,20 @@ FEATURE_DRIFT = f"""
            avg(old) AS mean_train, avg(new) AS mean_scoring,
            if(n_train = 1, 0, stddev_samp(old)) AS std_train, sum(area) AS distance
     FROM areas GROUP BY station_name, feature HAVING n_scoring > 0"""
+
+GAUGE_MOVES = f"""
+    WITH days AS (
+        SELECT station_name, date, lag(latitude) OVER series AS from_latitude,
+               lag(longitude) OVER series AS from_longitude, latitude, longitude,
+               latitude != from_latitude OR longitude != from_longitude AS moves
+        FROM ({rollup_of("gauge_readings")}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+        WINDOW series AS (PARTITION BY station_name ORDER BY date)),
+    stays AS (
+        SELECT *, sum(moves::INT) OVER (PARTITION BY station_name ORDER BY date) AS stay FROM days)
+    SELECT * EXCLUDE (moves, stay),
+           2 * 6371.0088 * asin(sqrt(least(1, greatest(0,
+               sin(radians(latitude - from_latitude) / 2) ^ 2
+               + cos(radians(latitude)) * cos(radians(from_latitude))
+                 * sin(radians(longitude - from_longitude) / 2) ^ 2)))) AS distance_km,
+           count(*) OVER (PARTITION BY station_name, stay) AS n_days
+    FROM stays QUALIFY moves"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeline.operators import examples, faults, floods
+from surgeline.operators import examples, faults, floods, stations
 from surgeline.operators.daily import daily_levels
 from surgeline.operators.metrics import compare_forecasts
 from surgeline.operators.threshold_files import threshold_list
@@ -38,6 +38,12 @@ def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.sensor_faults(readings, resolve_thresholds(spark, data_dir))
 
 
+def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a mere spelling splits one gauge into several, or costs it its official threshold."""
+    readings = read_input(spark, data_dir, "gauge_readings")
+    return stations.station_aliases(readings, _entries(spark, data_dir))
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well fallback thresholds would reproduce the flood days of official ones."""
     daily, entries = _daily(spark, data_dir), _entries(spark, data_dir)

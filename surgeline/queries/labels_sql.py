@@ -191,3 +191,21 @@ SENSOR_FAULTS = f"""
                         OVER (PARTITION BY station_name, time::DATE) AS truly
           FROM judged)
     WHERE kind IS NOT NULL GROUP BY station_name, run, kind, sea_level"""
+
+STATION_ALIASES = f"""
+    WITH names AS (
+        SELECT station_name, count(*) AS n_readings,
+               lower(nfc_normalize({stripped("station_name")})) AS gauge
+        FROM ({placed("gauge_readings")}) GROUP BY station_name),
+    entries AS (
+        SELECT entry_id, {stripped("station_name")} AS listed_name,
+               {known("threshold")} AS missed_threshold, lower(nfc_normalize(listed_name)) AS gauge
+        FROM flood_thresholds WHERE station_name IS NOT NULL),
+    latest AS (FROM entries QUALIFY entry_id = max(entry_id) OVER (PARTITION BY gauge))
+    SELECT station_name, n_readings,
+           first(station_name) OVER (alike ORDER BY n_readings DESC, station_name) AS usual_name,
+           count(*) OVER alike AS n_spellings, listed_name, missed_threshold
+    FROM names LEFT JOIN (
+        SELECT station_name, listed_name, missed_threshold FROM names JOIN latest USING (gauge)
+        WHERE station_name NOT IN (SELECT listed_name FROM entries)) USING (station_name)
+    WINDOW alike AS (PARTITION BY gauge)"""

@@ -11,6 +11,7 @@ from surgeline.operators.drift import feature_drift
 from surgeline.operators.examples import purged_split
 from surgeline.operators.faults import sensor_faults
 from surgeline.operators.floods import flag_floods
+from surgeline.operators.stations import gauge_moves, station_aliases
 from surgeline.queries.labels import labels_from_threshold_files
 from surgeline.sources.bundles import newest_bundle
 from surgeline.sources.schemas import READINGS, TABLES, THRESHOLD_LIST, TREES
@@ -50,6 +51,28 @@ def test_drift_sees_a_wider_spread_around_the_same_mean(spark):
     ]
 
 
+def test_spellings_of_a_gauge_find_each_other_and_their_threshold(spark):
+    usual, shouted, decomposed, other = "C\u00e1diz", "C\u00c1DIZ\u00a0", "Ca\u0301diz", "Cadiz"
+    readings = daily_readings(spark, **{usual: [1, 1], shouted: [1], decomposed: [1], other: [1]})
+    entries = frame(spark, THRESHOLD_LIST, [(1, usual, 2.0), (2, f" {usual}", 3.0), (3, None, 4.0)])
+    assert tuples(station_aliases(readings, entries)) == [
+        (other, 1, other, 1, None, None),
+        (decomposed, 1, usual, 3, usual, 3.0),
+        (shouted, 1, usual, 3, usual, 3.0),
+        (usual, 2, usual, 3, None, None),
+    ]
+
+
+def test_a_slipped_position_shows_as_a_short_stay(spark):
+    longitudes = [179.5, 179.5, -179.5, None, 179.5, 179.5]
+    rows = [(at(offset), "A", 0.0, longitude, 1.0) for offset, longitude in enumerate(longitudes)]
+    one_degree = pytest.approx(111.195, abs=1e-3)
+    assert tuples(gauge_moves(daily_rollup(frame(spark, READINGS, rows)))) == [
+        ("A", day(2), 0, 179.5, 0, -179.5, one_degree, 1),
+        ("A", day(4), 0, -179.5, 0, 179.5, one_degree, 2),
+    ]
+
+
 def test_a_longer_wait_saves_the_late_peak(spark):
     arrivals = [(1, 1, 1.0), (27, 2, 4.0), (100, 30, 2.0), (3, 900, 9.0)]
     rows = [(at(hours=came), at(hours=taken), "A", 1.0, 2.0, x) for came, taken, x in arrivals]
