@@ -35,6 +35,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def digest(spark: SparkSession, *paths: str) -> list:
+    """A value that changes with the name, size or time of any file under the paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    mixed = "bit_xor(xxhash64(path, length, modificationTime))"
+    return list(listing.selectExpr("count(*)", mixed).first())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds."""
     system, location = _locate(spark, folder)
