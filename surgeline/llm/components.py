@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = stage(links.where("a != b"))
         tasks = max(1, math.ceil(links.count() / links_per_task))
         found = map_partitions(
-            links.repartition(tasks, "a", "b"),
+            links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1),
             "node long, root long, rank long",
             partial(_local_roots, turn),
         )
