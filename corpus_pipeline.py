@@ -6,6 +6,7 @@ through whatever their names, texts of any length are used whole, and an empty t
 """
 
 import argparse
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ from surgeline.llm.repeats import remove_repeats
 from surgeline.llm.sentence_pieces import PieceModel, encode_pieces
 from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
 from surgeline.session import build_session, scratch_folder
+from surgeline.sources.schemas import input_path
+from surgeline.sources.tables import Journal
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,15 +95,24 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply ``STAGES`` to a data folder's documents, storing each result for the next to read.
 
     A stage appears in ``out_dir`` under its name only when it is complete, and is then not run
-    again, so a stopped run continues where it was. Use a new folder for new documents.
+    again, so a stopped run continues where it was. If the documents or labels have changed since,
+    all stages run anew, and their earlier results move to a folder ``_superseded``.
     """
     out_dir, docs = out_dir or scratch_folder(spark), read_table(spark, sf_dir)
-    for name, apply in STAGES:
+    inputs = files.digest(spark, input_path(sf_dir, "documents"), input_path(sf_dir, "labels"))
+    journal = Journal(spark, f"{out_dir}/_progress")
+    progress = journal.latest()
+    if progress.get("inputs") != inputs:
+        if progress:
+            log.warning("The inputs changed since the last run in %s; starting anew", out_dir)
+        progress = journal.add(progress, inputs=inputs, finished=0)
+    for number, (name, apply) in enumerate(STAGES, 1):
         path = f"{out_dir}/{name}.parquet"
-        if not files.exists(spark, path):
+        if number > progress["finished"] or not files.exists(spark, path):
             draft = f"{path}.{uuid.uuid4().hex}.draft"
             apply(spark, docs, sf_dir).write.parquet(draft)
-            files.publish(spark, draft, path)
+            files.supersede(spark, draft, path)
+            progress = journal.add(progress, finished=number)
         docs = read_spread(spark, path)
     return docs
 

@@ -81,6 +81,27 @@ def test_finished_stages_are_not_run_again(spark, folder, after, monkeypatch):
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(after("source_mix"))
 
 
+def test_changed_documents_replace_the_stages_even_across_a_crash(spark, tmp_path, monkeypatch):
+    def keep(_spark, docs, _folder):
+        return docs
+
+    def crash(*_):
+        raise ConnectionError
+
+    def run(first, second) -> int:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    one_more = spark.range(1).toDF("doc_id").write.mode("append")
+    for name in ("documents", "labels"):
+        one_more.parquet(f"{tmp_path}/{name}.parquet")
+    assert run(keep, keep) == 1
+    one_more.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ConnectionError):
+        run(keep, crash)
+    assert run(crash, keep) == 2
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{folder}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")
