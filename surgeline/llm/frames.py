@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.operators.skew import hot_keys, join_around
-from surgeline.session import scratch_table
+from surgeline.session import scratch_table, task_count
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 8 * 2**20
 
 
 def whole_text() -> Column:
@@ -34,7 +36,7 @@ def stage(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return scratch_table(rows)
+        return scratch_table(_without_tiny_files(rows))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
@@ -104,3 +106,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     chosen = drawn.drop("n").join(F.broadcast(weights), "label")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+
+
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Deal a step's result into fewer files if its inputs are small for the session's shuffles.
+
+    Adaptive execution sees to this by itself, unless it is switched off.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _COALESCING):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    n_files = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(n_files) if 2 * n_files < task_count(spark) else rows
