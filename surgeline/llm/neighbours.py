@@ -2,7 +2,8 @@
 
 Vectors and the probes of queries meet in the cells of cross-polytope tables. The cells multiply
 with the data, and a crowded one is cut into tiles, so no task holds more than a bounded number of
-vectors and queries.
+vectors and queries. Tables are searched in waves, so that only a few copies of the vectors are on
+disk at once, and a later wave sends on only what can beat the matches found so far.
 """
 
 import logging
@@ -27,7 +28,8 @@ from surgeline.llm.batches import (
 )
 from surgeline.llm.cross_polytope import CrossPolytopeTables
 from surgeline.llm.frames import join_groups, stage
-from surgeline.session import task_count
+from surgeline.operators.skew import MAX_BROADCAST_ROWS
+from surgeline.session import summary_frame, task_count
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,7 @@ CELL_VECTORS = 256
 TILE_VECTORS = 2048
 TILE_QUERIES = 1024
 MAX_PROBES = 32
+TABLES_PER_WAVE = 2
 _MATCHES_PER_TASK = 200_000
 _MATCH_LISTS = "query_id long, ids array<long>, scores array<double>"
 _MATCHES = "query_id long, rank int, vec_id long, score double"
@@ -85,15 +88,17 @@ def nearest_neighbours(
     index = build_index(usable_vectors(vectors), queries, k, recall, tables, trial_queries)
     tasks = max(task_count(vectors.sparkSession), queries.count() * k // _MATCHES_PER_TASK)
     probing = stage(_hashed(queries, index.tables, index.probes))
-    found = stage(_search(index.rows, probing, k, tasks))
+    found = summary_frame(vectors.sparkSession, [], _MATCHES)
+    for table in range(0, tables, TABLES_PER_WAVE):
+        wave = _in_wave(index.rows, table, 1), _in_wave(probing, table, index.probes)
+        found = stage(_search(*wave, found, k, tasks))
 
     answered = found.where(F.col("rank") == k).selectExpr("query_id AS id")
     short = stage(queries.join(answered, "id", "left_anti"))
     if short.isEmpty():
         return found
     in_one_cell = (rows.withColumn("cells", F.array(F.lit(0))) for rows in (index.rows, short))
-    complete = found.join(answered.toDF("query_id"), "query_id", "left_semi")
-    return complete.union(_search(*in_one_cell, k, tasks))
+    return _search(*in_one_cell, found, k, tasks)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -171,34 +176,65 @@ def _hashed(rows: DataFrame, hashing: CrossPolytopeTables, probes: int) -> DataF
     return annotate(rows, inputs, "cells array<long>", place, SLICE_BYTES // 4)
 
 
-def _search(indexed: DataFrame, probing: DataFrame, k: int, tasks: int) -> DataFrame:
-    both = indexed.withColumn("asks", F.lit(False)).union(probing.withColumn("asks", F.lit(True)))
-    visits = both.select("id", "vector", "asks", F.explode("cells").alias("cell"))
-    cells = visits.groupBy("cell").agg(
+def _in_wave(hashed: DataFrame, first_table: int, probes: int) -> DataFrame:
+    cells = F.slice("cells", 1 + first_table * probes, TABLES_PER_WAVE * probes)
+    return hashed.withColumn("cells", cells)
+
+
+def _visits(indexed: DataFrame, probing: DataFrame) -> DataFrame:
+    """A row for each vector in each of its cells, and for each query that ``asks`` there."""
+    sides = indexed.withColumn("asks", F.lit(False)), probing.withColumn("asks", F.lit(True))
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True)
+    return both.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _with_tiling(visits: DataFrame, counted: DataFrame) -> DataFrame:
+    """The visits of cells where vectors meet queries, with the cell's ``parts`` and ``lots``.
+
+    If these cells are too many to broadcast, only those are looked up that are not a single tile.
+    """
+    cells = counted.groupBy("cell").agg(
         F.count("*").alias("n"),
         F.ceil(F.count_if(~F.col("asks")) / TILE_VECTORS).alias("parts"),
         F.ceil(F.count_if("asks") / TILE_QUERIES).alias("lots"),
     )
+    cells, is_met = stage(cells), "parts > 0 AND lots > 0"
+    if cells.where(is_met).count() <= MAX_BROADCAST_ROWS:
+        return visits.join(F.broadcast(cells.where(is_met)), "cell")
+    tiled = join_groups(visits, stage(cells.where("parts != 1 OR lots != 1")), "cell", how="left")
+    return tiled.fillna(1, ["parts", "lots"]).where(is_met)
+
+
+def _search(
+    indexed: DataFrame, probing: DataFrame, found: DataFrame, k: int, tasks: int
+) -> DataFrame:
+    """Each query's best k among the matches ``found`` earlier and the vectors in its cells."""
+    to_beat = found.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS to_beat")
+    visits = _visits(indexed, probing.join(to_beat, "id", "left")).fillna(-math.inf, "to_beat")
     # A vector lies in one part of its cell and meets every lot of queries, and the other way round.
     tiles = (
-        join_groups(visits, stage(cells.where("parts > 0 AND lots > 0")), "cell")
+        _with_tiling(visits, _visits(indexed, probing))
         .withColumn("own", F.expr("pmod(xxhash64(id), if(asks, lots, parts))"))
         .withColumn("other", F.expr("explode(sequence(0L, if(asks, parts, lots) - 1))"))
         .withColumn("tile", F.expr("xxhash64(cell, if(asks, own, other), if(asks, other, own))"))
-        .select("tile", "asks", "id", "vector")
+        .select("tile", "asks", "id", "vector", "to_beat")
         .repartition(task_count(indexed.sparkSession), "tile")
         .sortWithinPartitions("tile")
     )
-    return _merged(map_partitions(tiles, _MATCH_LISTS, partial(_search_tiles, k)), k, tasks)
+    matches = map_partitions(tiles, _MATCH_LISTS, partial(_search_tiles, k))
+    earlier = found.selectExpr("query_id", "array(vec_id)", "array(score)")
+    return _merged(matches.union(earlier), k, tasks)
 
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for rows in group_slices(batches, "tile", 4 * SLICE_BYTES):
-        tiles, asks, ids = numbers(rows, "tile", "asks", "id")
+        tiles, asks, ids, to_beat = numbers(rows, "tile", "asks", "id", "to_beat")
         matrix = _matrix(rows["vector"], rows["vector"].value_lengths().to_numpy().max())
         members = np.split(np.arange(len(rows)), run_offsets(tiles)[1:-1])
         sides = ((tile[asks[tile]], tile[~asks[tile]]) for tile in members)
-        found = (_rerank(ids[a], matrix[a], ids[b], matrix[b], k) for a, b in sides if len(b))
+        found = (
+            _rerank(ids[a], matrix[a], ids[b], matrix[b], k, to_beat[a]) for a, b in sides if len(b)
+        )
         yield _as_lists(_best_overall(found, k))
 
 
@@ -217,9 +253,14 @@ def _merged(match_lists: DataFrame, k: int, tasks: int) -> DataFrame:
 
 
 def _rerank(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    to_beat: np.ndarray | float = -math.inf,
 ) -> Matches:
-    """Pairs that include each query's best k, with exact scores.
+    """Pairs that include each query's best k of those that reach ``to_beat``, with exact scores.
 
     A matrix product rounds differently from tile to tile, so it only draws up the shortlist. The
     scores are then summed in the order of the components, which keeps ties exact.
@@ -228,8 +269,10 @@ def _rerank(
     is_other = query_ids[:, None] != ids
     depth = min(len(ids), k + 1 + len(ids) - len(np.unique(ids)))
     margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    floor = np.partition(rough, -depth, axis=1)[:, -depth] - margin
-    rows, columns = np.nonzero(is_other & ~(rough < floor[:, None]))
+    floor = np.full(len(queries), to_beat)
+    crowded = np.count_nonzero(rough >= floor[:, None], axis=1) > depth
+    floor[crowded] = np.partition(rough[crowded], -depth, axis=1)[:, -depth]
+    rows, columns = np.nonzero(is_other & ~(rough < (floor - margin)[:, None]))
     scores = np.zeros(len(rows))
     for one, other in zip(queries.T.copy(), vectors.T.copy()):
         scores += one[rows] * other[columns]

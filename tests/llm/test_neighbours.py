@@ -58,6 +58,21 @@ def test_recall_with_unequal_norms_a_crowd_and_copies(spark, monkeypatch):
     assert found[3000] == brute_force(vectors, 3000, 10)
 
 
+def test_waves_and_the_route_to_the_cells_change_no_match(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_VECTORS", 50)
+    # Components of -1, 0 and 1 give many ties with a query's k-th match.
+    vectors = np.random.default_rng(2).integers(-1, 2, (800, 12)).astype(float)
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+
+    def search() -> dict:
+        return answers(nearest_neighbours(rows, rows.where("vec_id < 60"), 5, 0.8, tables=3))
+
+    in_waves = search()
+    monkeypatch.setattr(neighbours, "TABLES_PER_WAVE", 3)
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_ROWS", 0)
+    assert search() == in_waves and len(in_waves) == 60
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0, -2.0]), (4, [1.0, 1.0, 9.0])]
