@@ -19,6 +19,9 @@ QUERIES = (
     queries.sampled_pieces,
     queries.nearest_neighbours,
     queries.archived_pages,
+    queries.phrase_collocations,
+    queries.similarity_classes,
+    queries.filter_interactions,
 )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import files
-from surgeline.llm import mixing, near_duplicates, neighbours, warc
+from surgeline.llm import jaccard_join, mixing, near_duplicates, neighbours, warc
+from surgeline.llm.collocations import mine_collocations, top_collocations
+from surgeline.llm.filter_audit import COMMON_FAULTS, audit_filters, flag_common_faults
 from surgeline.llm.frames import stage
 from surgeline.llm.language import fit_language_model, identify_language
 from surgeline.llm.lattice import tokenizer_path
@@ -119,5 +121,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 4 words that occur at least 30 times."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir)), limit=2000)
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents are linked that share 85% of their 4-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir), shingle_words=4, percent=85)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each order, and how much of it is good or toxic."""
+    docs = flag_common_faults(read_table(spark, data_dir), "lang")
+    labels = spark.read.parquet(input_path(data_dir, "labels")).groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(F.col(kind) == 1).alias(kind) for kind in ("quality", "toxic")))
+    return audit_filters(
+        docs.join(labels, "doc_id", "left"),
+        failures=dict(zip("ABCDE", map(F.col, COMMON_FAULTS))),
+        part=F.col("lang"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -1,6 +1,8 @@
 """Words, which are runs of anything but ASCII white space, and sets of word shingles."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -49,22 +51,44 @@ def shingle_set(text: bytes, length: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[start:] for start in range(min(length, len(words))))))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-null string."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of each text's ``shingle_set``, end to end, and the offsets of the sets."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    owners, columns = _shingle_words(words, hash_words(words.vocabulary), length)
+    hashes = reduce(lambda hashes, word: scramble(hashes) + word, columns)
+    return _distinct(hashes, owners, hashes + scramble(owners), len(texts))
 
-    # Blanks after each text complete the one shingle of a short text.
-    padded = np.zeros(len(words.ids) + length * len(texts), np.uint64)
-    padded[np.arange(len(words.ids)) + length * words.owners] = word_hashes[words.ids]
+
+def shingle_numbers(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_hashes``, but numbered from 0, so that only equal shingles are equal."""
+    words = split_words(pc.ascii_lower(texts))
+    base = len(words.vocabulary) + 1
+    owners, columns = _shingle_words(words, np.arange(1, base), length)
+    numbers = reduce(lambda numbers, word: pd.factorize(numbers * base + word)[0], columns)
+    return _distinct(numbers, owners, numbers * len(texts) + owners, len(texts))
+
+
+def _shingle_words(
+    words: Words, codes: np.ndarray, length: int
+) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The text of each shingle; and place by place, the code of its word there."""
     n_words = np.diff(words.offsets)
+    # Blanks after each text complete the one shingle of a short text.
+    padded = np.zeros(len(words.ids) + length * len(n_words), codes.dtype)
+    padded[np.arange(len(words.ids)) + length * words.owners] = codes[words.ids]
     counts = np.maximum(n_words - length + 1, n_words > 0)
-    starts = ranges(words.offsets[:-1] + length * np.arange(len(texts)), counts)
-    hashes = padded[starts]
-    for step in range(1, length):
-        hashes = scramble(hashes) + padded[step:][starts]
-
-    owners = owners_of(offsets_of(counts))
-    first = ~pd.Index(hashes + scramble(owners)).duplicated()
-    return hashes[first], offsets_of(np.bincount(owners[first], minlength=len(texts)))
+    starts = ranges(words.offsets[:-1] + length * np.arange(len(n_words)), counts)
+    return owners_of(offsets_of(counts)), (padded[step:][starts] for step in range(length))
+
+
+def _distinct(
+    shingles: np.ndarray, owners: np.ndarray, keys: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    first = ~pd.Index(keys).duplicated()
+    return shingles[first], offsets_of(np.bincount(owners[first], minlength=n_texts))

@@ -19,6 +19,9 @@ STATEMENTS = {
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
+    queries.similarity_classes: queries_sql.SIMILARITY_CLASSES,
+    queries.filter_interactions: queries_sql.FILTER_INTERACTIONS,
 }
 
 
