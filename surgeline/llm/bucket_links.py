@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.llm.arrays import offsets_of, owners_of, run_offsets
@@ -34,6 +34,8 @@ BLOCK_SHINGLES = 2**20
 _LEAST_WEIGHT = 512
 # A block with more partners than this meets them in several tasks.
 _TILES_PER_PART = 16
+# The texts of one component in one block, which stand in a bucket as a single party.
+_COHORT = ["block", "component"]
 
 
 def linked_components(
@@ -63,14 +65,14 @@ def linked_components(
     places = seats.join(labels.toDF("id", "label"), "id", "left").select(
         "id", "home", _block(0).alias("block"), F.coalesce("label", "id").alias("component")
     )
-    unsettled = _unsettled(members.join(stage(places), "id"))
-    if unsettled.isEmpty():
+    places = stage(places.withColumn("strength", F.count("*").over(Window.partitionBy(_COHORT))))
+    parties = _open_parties(members.join(places, "id"))
+    if not parties.isEmpty():
+        parties = _with_prospects(parties, _texts_of(parties, places, texts), likeness)
+    if parties.isEmpty():
         return labels
-    rivals = _rivals(unsettled, texts, likeness)
-    if rivals.isEmpty():
-        return labels
-    close = stage(_close_calls(rivals, texts, likeness, block_shingles))
-    links = _links_within_groups(texts.join(close, "id"), likeness)
+    close = _close_calls(parties, _texts_of(parties, places, texts), likeness, block_shingles)
+    links = _links_within_groups(texts.join(stage(close), "id"), likeness)
     return connected_components(links.union(labels))
 
 
@@ -97,66 +99,73 @@ def _links_within_groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components and several blocks."""
-    is_open = "min(component) < max(component) AND min(block) < max(block) AS is_open"
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.expr(is_open))
-    return stage(join_groups(members, stage(buckets.where("is_open")), "bucket", how="left_semi"))
+def _open_parties(members: DataFrame) -> DataFrame:
+    """The cohorts in each bucket that spans several components and several blocks.
+
+    A cohort ``is_outsider`` unless its component is that of the bucket's strongest. Every new link
+    has an outsider, so a large group of copies is never compared with itself. ``least`` is the
+    size of the bucket's smallest set.
+    """
+    parties = members.groupBy("bucket", *_COHORT, "strength").agg(F.min("size").alias("size"))
+    parties = stage(parties)
+    buckets = parties.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.min("size").alias("least"),
+        F.max(F.struct("strength", "component"))["component"].alias("main"),
+        F.expr("min(component) < max(component) AND min(block) < max(block) AS is_open"),
+    )
+    parties = join_groups(parties, stage(buckets.where("is_open")), "bucket")
+    return stage(parties.selectExpr("bucket", *_COHORT, "least", "component != main AS is_outsider"))
+
 
+def _texts_of(parties: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some cohorts, with their places and whether each ``is_outsider`` anywhere."""
+    cohorts = parties.groupBy(_COHORT).agg(F.max("is_outsider").alias("is_outsider"))
+    return texts.join(places.join(cohorts, _COHORT), "id")
 
-def _rivals(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may yet have a partner in their bucket, and whether each ``is_outsider``.
+
+def _with_prospects(parties: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The parties, less the outsiders that cannot have a partner and the buckets left without any.
 
     Only shingles that another component holds too can be shared, which clears texts that have just
-    boilerplate in common. An outsider is not of its bucket's main component. Every new link has an
-    outsider, so a large group of copies is never compared with itself.
+    boilerplate in common. The rest ``reach`` only partners up to some size.
     """
-    texts = texts.join(members.select("id", "component").distinct(), "id")
-    schema = "id long, component long, shingle long"
+    schema = "id long, component long, is_outsider boolean, block long, size long, shingle long"
     shingles = stage(map_slices(texts, schema, partial(_shingle_rows, likeness.shingle_words)))
     crossing = shingles.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.expr("min(component) < max(component) AS crosses")
-    )
-    usable = join_groups(shingles, stage(crossing.where("crosses")), "shingle", how="left_semi")
-    usable = stage(usable.groupBy("id").agg(F.count("*").alias("usable")))
-
-    least = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("size").alias("least"))
-    shared = F.least("usable", "size")
-    members = stage(
-        join_groups(members.join(usable, "id"), stage(least), "bucket")
-        .where(likeness.holds(shared, F.col("size"), F.greatest(shared, "least")))
-        .select("bucket", "id", "home", "component")
+        F.count_if("is_outsider").alias("n"), F.expr("min(component) < max(component) AS crosses")
     )
-    contested = (
-        members.groupBy("bucket", "component")
+    prospects = (
+        join_groups(shingles.where("is_outsider"), stage(crossing.where("crosses")), "shingle")
+        .groupBy(*_COHORT, "id", "size")
         .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main"))
-        .where("main.count < n")
+        .where(likeness.holds(F.col("count"), F.col("size"), F.col("count")))
+        .groupBy(_COHORT)
+        .agg(F.expr(f"max(100 * count DIV {likeness.percent} + count - size) AS reach"))
     )
-    return stage(
-        join_groups(members, stage(contested), "bucket").selectExpr(
-            *members.columns, "component != main.component AS is_outsider"
-        )
+    parties = parties.join(prospects, _COHORT, "left").where("NOT is_outsider OR reach >= least")
+    parties = stage(parties)
+    buckets = parties.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.max("is_outsider").alias("is_open")
     )
+    return stage(join_groups(parties, stage(buckets.where("is_open")), "bucket", how="left_semi"))
 
 
 def _close_calls(
-    rivals: DataFrame, texts: DataFrame, likeness: Likeness, block_shingles: int
+    parties: DataFrame, texts: DataFrame, likeness: Likeness, block_shingles: int
 ) -> DataFrame:
-    """For each pair of blocks, as a ``group``: the texts whose bitmaps allow a new link there."""
-    roles = rivals.groupBy("id", "home", "component").agg(F.max("is_outsider").alias("is_outsider"))
-    drawn = annotate(
-        texts.join(roles, "id"),
-        {"text": F.col("text")},
-        "size long, bitmap binary",
-        partial(_draw_bitmaps, likeness.shingle_words),
-    )
-    home = F.xxhash64("home", "is_outsider", F.octet_length("bitmap")).alias("home")
-    drawn = stage(drawn.select("id", "component", "size", "bitmap", home))
-    drawn = stage(_with_block_counts(drawn, block_shingles).withColumn("block", _block(0)))
+    """For each pair of blocks, as a ``group``: the texts whose bitmaps allow a new link there.
 
-    holders = rivals.join(drawn.select("id", "block"), "id").groupBy("bucket", "block")
+    Outsiders are scattered thinly, so they are first gathered into blocks of their own.
+    """
+    draw = partial(_draw_bitmaps, likeness.shingle_words)
+    drawn = annotate(texts, {"text": F.col("text")}, "size long, bitmap binary", draw)
+    home = "xxhash64(if(is_outsider, home, block), length(bitmap)) AS home"
+    drawn = stage(drawn.selectExpr("id", *_COHORT, "size", "bitmap", home))
+    drawn = stage(_with_block_counts(drawn, block_shingles).withColumn("moved_to", _block(0)))
+
+    moves = drawn.select(*_COHORT, "moved_to").distinct()
+    holders = parties.join(moves, _COHORT).groupBy("bucket", F.col("moved_to").alias("block"))
     holders = stage(holders.agg(F.max("is_outsider").alias("has_outsider")))
     tiles = stage(
         holders.where("has_outsider")
@@ -165,7 +174,7 @@ def _close_calls(
         .distinct()
     )
     member = F.struct("id", "component", "size", "bitmap")
-    contents = stage(drawn.groupBy("block").agg(F.collect_list(member)))
+    contents = stage(drawn.groupBy("moved_to").agg(F.collect_list(member)))
     lefts, rights = (contents.toDF(side, f"{side}_sets") for side in ("left", "right"))
     tiles, lefts = salt_crowded(tiles, lefts, "left", _TILES_PER_PART)
     tiles, rights = salt_crowded(tiles, rights, "right", _TILES_PER_PART)
@@ -187,8 +196,9 @@ def _link_groups(likeness: Likeness, texts: pa.RecordBatch) -> dict:
 
 def _shingle_rows(length: int, texts: pa.RecordBatch) -> dict:
     hashes, offsets = shingle_hashes(texts["text"], length)
-    holders = texts.select(["id", "component"]).take(owners_of(offsets))
-    return {**dict(zip(holders.column_names, holders.columns)), "shingle": hashes.view(np.int64)}
+    holders = texts.drop_columns("text").append_column("size", pa.array(np.diff(offsets)))
+    columns = holders.take(owners_of(offsets)).columns
+    return {**dict(zip(holders.column_names, columns)), "shingle": hashes.view(np.int64)}
 
 
 def _draw_bitmaps(length: int, texts: pa.RecordBatch) -> dict:
