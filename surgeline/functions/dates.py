@@ -1,5 +1,7 @@
 """Conversions between serial days, text and zone-less times."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def parse_iso_date(text: Column | str) -> Column:
     """The date, if the text is a real date written exactly as yyyy-MM-dd; otherwise null."""
     text = as_column(text)
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def interval(length: timedelta) -> str:
+    """SQL for a length of time."""
+    return f"make_dt_interval(0, 0, 0, {length.total_seconds()})"

@@ -31,27 +31,36 @@ def bundle_forest(bundle: Bundle) -> Forest:
     return Forest(bundle.trees, bundle_width(bundle))
 
 
-def bundle_vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
-    """The vector, in a bundle's layout, of every day that starts a usable history.
+def days_needed(bundle: Bundle) -> int:
+    """How many days go into one vector, station statistics aside."""
+    return bundle.hist_days + LONGEST_LOOKBACK
+
+
+def as_trained(days: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add ``station_idx`` to days that carry their own station statistics.
 
     Stations keep the st_mean and st_std of their training if the bundle recorded them: a short
     later period would give the models a different baseline from the one they learnt.
-
-    Args:
-        days: A daily rollup with its own station statistics attached.
-        columns: Further columns of ``days`` to keep.
     """
     stations = bundle.stations.selectExpr(
         "station_name", "station_idx", "st_mean AS trained_mean", "st_std AS trained_std"
     )
-    known = days.join(stations, "station_name", "left").withColumns(
+    return days.join(stations, "station_name", "left").withColumns(
         {
             "st_mean": F.coalesce("trained_mean", "st_mean"),
             "st_std": F.nvl2("trained_mean", "trained_std", "st_std"),
         }
     )
-    windows = history_windows(derive_features(known), bundle.hist_days, bundle.per_day_features)
-    return assemble_features(windows).select(*DAY, "features", "station_idx", *columns)
+
+
+def bundle_vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
+    """The vector, in a bundle's layout, of every day that starts a usable history.
+
+    Args:
+        days: A daily rollup with its own station statistics attached.
+        columns: Further columns of ``days`` to keep.
+    """
+    return _vectors(as_trained(days, bundle), bundle, *columns)
 
 
 def forecast(vectors: DataFrame, bundle: Bundle) -> DataFrame:
@@ -83,12 +92,14 @@ def predict_exceedance(daily: DataFrame, requests: DataFrame, bundle: Bundle) ->
     return lookup_join(asked, forecasts, DAY, "left").select("id", "y_prob")
 
 
-def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:
-    """Per station: the ``hist_start`` and ``hist_end`` of its last days, and their ``y_prob``."""
-    aged = attach_station_stats(daily).selectExpr(
-        "*", f"count(*) OVER {WHOLE_SERIES} - row_number() OVER {SERIES} AS age"
-    )
-    recent = materialize(aged.where(f"age < {bundle.hist_days + LONGEST_LOOKBACK}"))
+def latest_forecast(recent: DataFrame, bundle: Bundle) -> DataFrame:
+    """Per station: the ``hist_start`` and ``hist_end`` of its last days, and their ``y_prob``.
+
+    Args:
+        recent: At least each station's last ``days_needed``, as ``as_trained`` gives them.
+    """
+    age = f"count(*) OVER {WHOLE_SERIES} - row_number() OVER {SERIES} AS age"
+    recent = by_station(recent).selectExpr("*", age)
     first_day = f"age = {bundle.hist_days - 1}"
     periods = summarize(
         recent,
@@ -96,7 +107,7 @@ def latest_forecast(daily: DataFrame, bundle: Bundle) -> DataFrame:
         f"max(date) FILTER (WHERE {first_day}) AS hist_start",
         "max(date) AS hist_end",
     )
-    forecasts = forecast(bundle_vectors(recent, bundle, "age").where(first_day), bundle)
+    forecasts = forecast(_vectors(recent, bundle, "age").where(first_day), bundle)
     return periods.join(forecasts.select("station_name", "y_prob"), "station_name", "left")
 
 
@@ -139,3 +150,8 @@ def episode_warnings(flagged: DataFrame, bundle: Bundle) -> DataFrame:
     return days.where("flood = 1 AND NOT follows_flood").selectExpr(
         "station_name", "date AS start_date", "n_forecasts", "n_warnings", "lead_days"
     )
+
+
+def _vectors(days: DataFrame, bundle: Bundle, *columns: str) -> DataFrame:
+    windows = history_windows(derive_features(days), bundle.hist_days, bundle.per_day_features)
+    return assemble_features(windows).select(*DAY, "features", "station_idx", *columns)

@@ -34,6 +34,15 @@ def lookup_join(
     return join_around(hot, rows, materialize(lookup) if hot else lookup, key, how)
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, n_keys: int, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that shuffles nothing if the lookup is known to have few narrow rows."""
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return lookup_join(rows, lookup, key, how)
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """The hot keys of a frame, spotted in a thin sample of it."""
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS)

@@ -1,25 +1,26 @@
 """Stored Parquet tables that a stopped job cannot leave half-written.
 
-Plain Parquet can neither be overwritten safely nor updated by key. So every write goes to a new
-folder, and a small numbered JSON file, published last, names the folders that make up the table.
-Whatever a failed attempt left behind is never named, and so never read. Nothing is deleted here;
-``Table.superseded`` lists what can be expired.
+Plain Parquet can neither be overwritten safely nor updated by key. So every write goes to new
+folders, the table's pieces, and a small numbered JSON file, published last, names the pieces that
+count. Reading is a plain scan of those. Whatever a failed attempt left behind is never named, and so
+never read. Nothing is deleted here; ``Table.superseded`` lists what can be expired.
 """
 
 import uuid
 from collections.abc import Collection, Sequence
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surgeline import files
-from surgeline.operators.skew import MAX_HOT_KEYS, find_hot_keys, join_around
-from surgeline.session import task_count
+from surgeline.operators.skew import counted_join
+from surgeline.session import materialize, task_count
 
-MAX_FOLDERS = 12
+MAX_PIECES = 12
 MAX_BUCKETS = 1024
+# SQL for the piece that a scanned row is from.
+PIECE = "regexp_extract(_metadata.file_path, '(rows-[0-9a-f]+(/_part=[^/]+)?)/[^/]+$')"
 
 
 def by_month(column: str) -> str:
@@ -77,15 +78,14 @@ class Table:
 
     Args:
         partition: SQL for a row's part, an integer of few values that follows from the row's key.
-            Only parts with changes are then joined with them, and ``read`` can skip parts. It is
-            set by the write that creates or replaces the table.
+            An update then rewrites only the parts that it touches, and ``read`` can skip parts. It
+            is set by the write that creates or replaces the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
         self.spark = spark
         self.path = path
         self._partition = partition
-        self._opened: dict[str, DataFrame] = {}
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -96,13 +96,13 @@ class Table:
         """The latest value of every note."""
         return self._journal.latest().get("notes", {})
 
-    def key(self) -> list[str]:
-        """The columns by which the table is updated; none before its first upsert."""
-        return self._journal.latest().get("key", [])
+    def pieces(self) -> list[str]:
+        """The folders that make up the table now. None of them ever changes."""
+        return self._entry()["pieces"]
 
-    def version(self) -> list[str]:
-        """A value that changes whenever the rows may have."""
-        return self._journal.latest().get("folders", [])
+    def scan(self, pieces: Sequence[str]) -> DataFrame:
+        """The rows of some pieces."""
+        return self._scan(self._entry(), pieces)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame.
@@ -110,63 +110,48 @@ class Table:
         Args:
             near: Read only the parts to which these rows would belong.
         """
-        entry = self._journal.latest()
-        if not entry:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        if near is None or not entry.get("partition"):
-            return self._current_rows(entry)
-        parts = {part for (part,) in near.selectExpr(entry["partition"]).distinct().collect()}
-        return self._current_rows(_narrowed(entry, parts))
+        entry = self._entry()
+        pieces = entry["pieces"] if near is None else _pieces_in(entry, _part_sizes(entry, near))
+        return self._scan(entry, pieces)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        return self._write(self._journal.latest(), rows, notes, kept=[], key=[])
+        empty = {"schema": rows.schema.jsonValue(), "partition": self._partition, "pieces": []}
+        return self._scan(*self._write(self._journal.latest() | empty, rows, notes))
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        entry = self._with_room()
-        if entry.get("key"):
-            raise ValueError(f"{self.path} is updated by key and cannot be appended to")
-        return self._write(entry, rows, notes, kept=entry.get("folders", []), key=[])
-
-    def extend(self, rows: DataFrame, **notes) -> None:
-        """Add rows whose keys no upsert has set or removed.
-
-        Unlike ``append``, this may follow an upsert; unlike an upsert, it may repeat a key.
-        """
-        entry = self._with_room()
-        if not entry.get("key"):
-            self.append(rows, **notes)
-            return
-        base, changes = _base_and_changes(entry)
-        hot = list(dict.fromkeys(entry["hot_keys"] + find_hot_keys(rows, entry["key"])))
-        entry |= {"hot_keys": hot[:MAX_HOT_KEYS], "notes": entry["notes"] | notes}
-        self._store(entry, rows, base, changes, n_base=len(base) + 1)
+        if not self.exists():
+            return self.replace(rows, **notes)
+        entry = self._entry()
+        if small := self._small_pieces(entry):
+            entry, _ = self._write(entry, self._scan(entry, small), {}, instead_of=small)
+        return self._scan(*self._write(entry, rows, notes))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, **notes
     ) -> DataFrame:
-        """Let each of ``rows`` replace all stored rows with its key, and return them as stored.
+        """Let each of ``rows`` replace all stored rows with its key, and return them.
 
-        Only the changes are written, so the cost does not depend on the size of the table.
+        The parts that they fall in are rewritten once, here, so that no reader has to join
+        anything. Without any rows or removals nothing is published, not even the notes.
 
         Args:
             key: Columns that are never null and that tell the given rows apart.
             removed: Keys whose rows are to disappear.
         """
-        entry = self._with_room()
-        if not entry:
-            return self._write({"hot_keys": []}, rows, notes, kept=[], key=list(key))
-        if entry["key"] != list(key):
-            if entry["key"]:
-                raise ValueError(f"{self.path} is not updated by {', '.join(key)}")
-            # Rows that were stored without a key may repeat it, and every read joins on it.
-            entry["hot_keys"] = find_hot_keys(self._scan(entry, entry["folders"]), key)
-            entry["n_base"] = len(entry["folders"])
+        if not self.exists():
+            return self.replace(rows, **notes)
+        entry, rows = self._entry(), materialize(rows)
+        keys = rows.select(*key)
         if removed is not None:
-            tombstones = removed.selectExpr(*key, "true AS _removed")
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self._write(entry, rows, notes, kept=entry["folders"], key=list(key))
+            keys = keys.union(removed.select(*key))
+        if sizes := _part_sizes(entry, keys):
+            touched = _pieces_in(entry, sizes)
+            stored = self._scan(entry, touched)
+            others = counted_join(stored, keys, sum(sizes.values()), key, "left_anti")
+            self._write(entry, others.unionByName(rows), notes, instead_of=touched)
+        return rows
 
     def superseded(self) -> list[str]:
         """The journal entries and folders that the table no longer needs, in the order to expire.
@@ -176,113 +161,67 @@ class Table:
         entry = self._journal.latest()
         if not entry:
             return []
-        unused = set(files.names_in(self.spark, self.path)) - set(entry["folders"])
-        folders = sorted(f"{self.path}/{name}" for name in unused if name.startswith("rows-"))
+        in_use, unused = {piece.partition("/")[0] for piece in entry["pieces"]}, set()
+        for name in files.names_in(self.spark, self.path):
+            if name.startswith("rows-"):
+                unused.update(self._pieces_of(entry, name) if name in in_use else [name])
+        folders = sorted(f"{self.path}/{name}" for name in unused - set(entry["pieces"]))
         return self._journal.files_before(entry) + folders
 
-    def _write(self, entry: dict, rows: DataFrame, notes: dict, kept: list, key: list) -> DataFrame:
-        if not kept:
-            layout = {"schema": rows.schema.jsonValue(), "partition": self._partition, "n_base": 1}
-            entry = entry | layout
-        entry = self._store(entry, rows, kept, key=key, notes={**entry.get("notes", {}), **notes})
-        return _live(self._scan(entry, entry["folders"][-1:]))
-
-    def _store(
-        self, entry: dict, rows: DataFrame, kept: list[str], later: Sequence[str] = (), **changes
-    ) -> dict:
-        """Write a folder, and publish it between the ``kept`` folders and the ``later`` ones."""
-        folder = f"rows-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if partition := entry.get("partition"):
-            placed = rows.selectExpr("*", f"int({partition}) AS _part").hint("rebalance", "_part")
-            placed.write.partitionBy("_part").parquet(path)
-            named = (name.partition("=")[2] for name in files.names_in(self.spark, path))
-            changes["parts"] = {name: entry["parts"][name] for name in (*kept, *later)}
-            changes["parts"][folder] = [int(part) for part in named if part]
-        else:
-            rows.write.parquet(path)
-        return self._journal.add(entry, folders=[*kept, folder, *later], **changes)
-
-    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"]).add("_removed", "boolean")
-        if not entry.get("partition"):
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-        # A folder never changes, so its many parts need to be listed only once.
-        reader = self.spark.read.schema(schema.add("_part", "integer"))
-        self._opened = {f: rows for f, rows in self._opened.items() if f in entry["folders"]}
-        for folder in set(folders) - self._opened.keys():
-            self._opened[folder] = reader.parquet(f"{self.path}/{folder}")
-        parts = ", ".join({str(part) for folder in folders for part in entry["parts"][folder]})
-        wanted = f"_part IN ({parts or 'NULL'})"
-        return reduce(DataFrame.union, map(self._opened.get, folders)).where(wanted).drop("_part")
-
-    def _current_rows(self, entry: dict) -> DataFrame:
-        base, changes = _base_and_changes(entry)
-        if not (entry["key"] and changes):
-            return self._scan(entry, entry["folders"]).drop("_removed")
-        if not entry.get("partition"):
-            return self._with_changes(entry)
-        held, touched = (set().union(*map(entry["parts"].get, own)) for own in (base, changes))
-        rest = self._scan(_narrowed(entry, held - touched), base)
-        return self._with_changes(_narrowed(entry, touched)).unionByName(rest.drop("_removed"))
-
-    def _with_changes(self, entry: dict) -> DataFrame:
-        base, changes = _base_and_changes(entry)
-        stored = self._scan(entry, base).drop("_removed")
-        changed = self._scan(entry, changes)
-        untouched = join_around(entry["hot_keys"], stored, changed, entry["key"], "left_anti")
-        return _live(self._net_changes(entry, changes)).unionByName(untouched)
-
-    def _net_changes(self, entry: dict, folders: list[str]) -> DataFrame:
-        if not entry["key"] or len(folders) == 1:
-            return self._scan(entry, folders)
-        aged = (
-            self._scan(entry, [folder]).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders))
-        )
-        rank = f"row_number() OVER (PARTITION BY {', '.join(entry['key'])} ORDER BY _age) AS _rank"
-        ranked = reduce(DataFrame.union, aged).selectExpr("*", rank)
-        return ranked.where("_rank = 1").drop("_age", "_rank")
-
-    def _with_room(self) -> dict:
-        """The latest entry, after merging the newest folders if there are too many to read fast.
-
-        An older folder joins in only once the newer ones have grown as large as it is, so a long
-        run of small writes does not rewrite a large table again and again.
-        """
-        entry = self._journal.latest()
-        folders = entry.get("folders", [])
-        if len(folders) < MAX_FOLDERS:
+    def _entry(self) -> dict:
+        if entry := self._journal.latest():
             return entry
-        sizes = [files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders]
-        if sizes[0] <= sum(sizes[1:]):
-            return self._store(entry, self._current_rows(entry), [], n_base=1)
-        base, changes = _base_and_changes(entry)
-        if len(base) > len(changes):
-            start = _first_outgrown(sizes[: len(base)])
-            merged = self._scan(entry, base[start:])
-            return self._store(entry, merged, base[:start], changes, n_base=start + 1)
-        start = len(base) + _first_outgrown(sizes[len(base) :])
-        return self._store(entry, self._net_changes(entry, folders[start:]), folders[:start])
+        raise FileNotFoundError(f"No complete table at {self.path}")
+
+    def _scan(self, entry: dict, pieces: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*(f"{self.path}/{piece}" for piece in pieces))
+
+    def _write(
+        self, entry: dict, rows: DataFrame, notes: dict, instead_of: Collection[str] = ()
+    ) -> tuple[dict, list[str]]:
+        """Store rows and publish them. Returns the new entry and the new pieces."""
+        folder, writer, dropped = f"rows-{uuid.uuid4().hex}", rows.write, set(instead_of)
+        if entry["partition"]:
+            placed = rows.selectExpr("*", _part(entry)).hint("rebalance", "_part")
+            writer = placed.write.partitionBy("_part")
+        writer.parquet(f"{self.path}/{folder}")
+        added = self._pieces_of(entry, folder)
+        pieces = [piece for piece in entry["pieces"] if piece not in dropped] + added
+        return self._journal.add(entry, pieces=pieces, notes=entry.get("notes", {}) | notes), added
+
+    def _pieces_of(self, entry: dict, folder: str) -> list[str]:
+        if not entry["partition"]:
+            return [folder]
+        names = files.names_in(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if _part_of(name)]
+
+    def _small_pieces(self, entry: dict) -> list[str]:
+        """The newest pieces of every part that has too many to read fast, which are to be merged.
+
+        An older piece joins in only once the newer ones have grown as large as it is, so a long
+        run of small additions does not rewrite a large table again and again.
+        """
+        small = []
+        for _, (*own,) in groupby(sorted(entry["pieces"], key=_part_of), _part_of):
+            if len(own) >= MAX_PIECES:
+                sizes = [files.size_in_bytes(self.spark, f"{self.path}/{piece}") for piece in own]
+                outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+                small += own[next(outgrown, len(own) - 2) :]
+        return small
 
 
-def _first_outgrown(sizes: list[int]) -> int:
-    """The first folder that is no larger than all after it together, else the last but one."""
-    outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
-    return next(outgrown, len(sizes) - 2)
+def _part(entry: dict) -> str:
+    return f"int({entry['partition'] or 0}) AS _part"
 
 
-def _base_and_changes(entry: dict) -> tuple[list[str], list[str]]:
-    """The folders of plain rows, and those of the updates by key that override them."""
-    count = entry.get("n_base", 1)
-    return entry["folders"][:count], entry["folders"][count:]
+def _part_of(piece: str) -> str:
+    return piece.partition("_part=")[2]
 
 
-def _narrowed(entry: dict, parts: Collection[int]) -> dict:
-    """The entry of a partitioned table, as if it held only some parts."""
-    held = {folder: [p for p in own if p in parts] for folder, own in entry["parts"].items()}
-    return {**entry, "parts": held}
+def _part_sizes(entry: dict, rows: DataFrame) -> dict[int, int]:
+    return dict(rows.selectExpr(_part(entry)).groupBy("_part").count().collect())
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("_removed IS NULL").drop("_removed")
+def _pieces_in(entry: dict, parts: Collection[int]) -> list[str]:
+    return [piece for piece in entry["pieces"] if int(_part_of(piece) or 0) in parts]

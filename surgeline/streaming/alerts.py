@@ -8,7 +8,7 @@ from surgeline.operators.grouping import summarize
 from surgeline.operators.readings import DAY, MOMENT, dated_readings
 from surgeline.operators.skew import lookup_join
 from surgeline.session import materialize
-from surgeline.sources.tables import Table
+from surgeline.sources.tables import Table, by_month
 from surgeline.streaming.runner import each_batch
 
 
@@ -19,7 +19,7 @@ def keep_flood_alerts(readings: DataFrame, entries: DataFrame, out_dir: str) ->
     distinct times, so each reading is paired with a marker without a level: once repeats are
     dropped, one marker per time is left to count.
     """
-    alerts = Table(readings.sparkSession, f"{out_dir}/alerts")
+    alerts = Table(readings.sparkSession, f"{out_dir}/alerts", by_month("date"))
     thresholds = materialize(official_thresholds(entries).dropna())
     listed = lookup_join(dated_readings(readings), thresholds, ["station_name"])
     exceeding = listed.where("sea_level > threshold")

@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from surgeline.learning.forecast import forecast_days, latest_forecast
+from surgeline.learning.forecast import as_trained, days_needed, forecast_days, latest_forecast
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import answer_requests, history_status
 from surgeline.session import materialize
 from surgeline.sources.bundles import Bundle
-from surgeline.sources.tables import Table, by_station_bucket
+from surgeline.sources.tables import Table
 from surgeline.streaming.rollup import running_rollup
 from surgeline.streaming.runner import checkpointed, each_batch
+from surgeline.streaming.series import STATION, RunningSeries
 
 ANSWERS = "id bigint, status string, y_prob double"
 
 
 def keep_latest_forecast(readings: DataFrame, bundle: Bundle, out_dir: str) -> DataStreamWriter:
-    """Upsert the forecast of every station that a batch has readings for into ``forecasts``."""
+    """Upsert the forecast of every station that a batch has readings for into ``forecasts``.
+
+    A forecast needs the station's statistics and its last days, which a ``RunningSeries`` holds.
+    """
     spark = readings.sparkSession
-    days = Table(spark, f"{out_dir}/days", by_station_bucket(spark))
+    series = RunningSeries(spark, out_dir, days_needed(bundle))
     forecasts = Table(spark, f"{out_dir}/forecasts")
 
-    def apply(changed: DataFrame, _: int) -> None:
-        stations = days.upsert(changed, DAY).select("station_name").distinct()
-        their_days = days.read(near=stations).join(stations, "station_name", "left_semi")
-        forecasts.upsert(latest_forecast(their_days, bundle), ["station_name"])
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        stations = series.advance(changed, batch_id)
+        recent = stations.selectExpr(*STATION, "st_mean", "st_std", "inline(tail)")
+        forecasts.upsert(latest_forecast(as_trained(recent, bundle), bundle), STATION)
 
     return each_batch(running_rollup(readings), out_dir, "update", apply)
 

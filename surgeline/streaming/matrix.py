@@ -12,12 +12,17 @@ from surgeline.operators.matrix import spread_rows, unpivot_stations
 from surgeline.operators.readings import DAY, MOMENT
 from surgeline.operators.series import EARLIER_DAYS
 from surgeline.session import materialize
-from surgeline.sources.tables import Table, by_month, by_station_bucket
-from surgeline.streaming.runner import each_batch
+from surgeline.sources.tables import Table, by_month
+from surgeline.streaming.runner import each_batch, is_pending
 
 # The date is part of the key so that a filter on it reaches the stored files.
 _KEY = [*DAY, "time"]
 _CLOSING = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
+_POOLED_HEAD = (
+    "max(last_time) AS last_time",
+    "max(latest) AS latest",
+    "array_distinct(flatten(collect_list(months))) AS months",
+)
 
 
 def keep_carried_readings(
@@ -26,23 +31,45 @@ def keep_carried_readings(
     """Upsert one row per station and time into the table ``readings``.
 
     A row holds the station's latest ``sea_level`` at that time, and the ``observed_time`` that it
-    stems from. The table ``closings`` keeps each day's last observation, so that a batch reworks
-    only its own days and those that inherit their first level from one of them. Everything is
-    combined by taking the greatest, so a batch that is replayed does no harm.
+    stems from. Rows that come in order need only their station's one row in the table ``heads``.
+    For late ones, the table ``closings`` keeps each day's last observation, so that just their own
+    days are reworked, and those that inherit their first level from one of them. Only the months
+    around them are read, however long the history. A batch that is replayed does no harm.
     """
     spark = matrix_files.sparkSession
     readings = Table(spark, f"{out_dir}/readings", by_month("date"))
-    closings = Table(spark, f"{out_dir}/closings", by_station_bucket(spark))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        arrived = materialize(_observations(unpivot_stations(matrix_files, spread_rows(batch))))
-        touched = closings.append(summarize(arrived, DAY, *_CLOSING))
-        days = materialize(_affected_days(closings.read(near=touched), touched))
+    closings = Table(spark, f"{out_dir}/closings", by_month("date"))
+    heads = Table(spark, f"{out_dir}/heads")
+
+    def carry(arrived: DataFrame, touched: DataFrame, known: DataFrame) -> DataFrame:
+        late = known.where("is_late")
+        nearby = closings.read(near=_months_around(touched.join(late, "station_name")))
+        earlier = nearby.join(late, "station_name", "left_semi").unionByName(
+            known.where("NOT is_late").selectExpr(
+                "station_name", "date(last_time) - 1 AS date", "latest.*"
+            )
+        )
+        days = materialize(_affected_days(earlier, touched))
         rows = arrived.selectExpr("*", "false AS is_stored")
-        if readings.exists():
-            stored = _on_dates_of(days, readings.read(near=days))
-            rows = rows.unionByName(stored.selectExpr("*", "true AS is_stored"))
-        readings.upsert(_changed_readings(days, rows), _KEY)
+        if not late.isEmpty():
+            reworked = days.join(late, "station_name", "left_semi")
+            stored = _on_dates_of(reworked, readings.read(near=reworked))
+            stored = stored.join(reworked, DAY, "left_semi").selectExpr("*", "true AS is_stored")
+            rows = rows.unionByName(stored)
+        return materialize(_changed_readings(days, rows))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_observations(unpivot_stations(matrix_files, spread_rows(batch))))
+        fresh = materialize(_heads(arrived))
+        known = heads.read() if heads.exists() else fresh.drop("first_time").limit(0)
+        known = known.join(fresh.select("station_name", "first_time"), "station_name")
+        known = materialize(known.selectExpr("*", "first_time <= last_time AS is_late"))
+        if is_pending(readings, batch_id):
+            changed = carry(arrived, closings.append(summarize(arrived, DAY, *_CLOSING)), known)
+            readings.upsert(changed.where("replaces").drop("replaces"), _KEY)
+            readings.append(changed.where("NOT replaces").drop("replaces"), batch_id=batch_id)
+        both = known.drop("is_late").unionByName(fresh)
+        heads.upsert(summarize(both, ["station_name"], *_POOLED_HEAD), ["station_name"])
 
     return each_batch(matrix_rows, out_dir, "append", apply)
 
@@ -53,10 +80,31 @@ def _observations(cells: DataFrame) -> DataFrame:
     )
 
 
+def _heads(arrived: DataFrame) -> DataFrame:
+    """Per station: its span of time, its latest observation, and the months that have any."""
+    return summarize(
+        arrived,
+        ["station_name"],
+        "min(time) AS first_time",
+        "max(time) AS last_time",
+        "max(struct(observed_time, sea_level)) AS latest",
+        "collect_set(trunc(date(observed_time), 'MM')) AS months",
+    )
+
+
+def _months_around(days: DataFrame) -> DataFrame:
+    """A ``date`` in each month from which some days with their heads inherit, or that they pass to."""
+    month = "trunc(date, 'MM')"
+    last = f"coalesce(array_min(filter(months, m -> m > {month})), trunc(date(last_time), 'MM'))"
+    later = f"sequence(0, greatest(int(months_between({last}, {month})), 0))"
+    donor = f"array_max(filter(months, m -> m < {month}))"
+    wanted = f"array_append(transform({later}, ahead -> add_months({month}, ahead)), {donor})"
+    return days.selectExpr(f"explode({wanted}) AS date").dropna()
+
+
 def _affected_days(closings: DataFrame, touched: DataFrame) -> DataFrame:
     """The touched days and their heirs, each with the ``opening`` observation that it inherits."""
-    known = closings.join(touched.select("station_name").distinct(), "station_name", "left_semi")
-    flagged = known.selectExpr("*", "false AS touched").union(touched.selectExpr("*", "true"))
+    flagged = closings.selectExpr("*", "false AS touched").union(touched.selectExpr("*", "true"))
     days = summarize(
         flagged.repartition("station_name"),
         DAY,
@@ -80,7 +128,8 @@ def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
     """Carry observations through the given days, and keep the rows that are new or differ.
 
     A time has at most an arrived and a stored row. The one with the higher level of its own sorts
-    last and speaks for both; among equals that is the stored one.
+    last and speaks for both; among equals that is the stored one. A row ``replaces`` a stored one
+    or else is new.
     """
     in_day = "PARTITION BY station_name, date ORDER BY time, own_level, is_stored"
     so_far = f"({in_day} ROWS UNBOUNDED PRECEDING)"
@@ -90,8 +139,9 @@ def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
         f"coalesce(last(own_level, true) OVER {so_far}, opening.sea_level) AS level",
         f"greatest(max(observed_time) OVER {so_far}, opening.observed_time) AS since",
         f"lead(time) OVER ({in_day}) <=> time AS is_spoken_for",
+        f"is_stored OR lag(time) OVER ({in_day}) <=> time AS replaces",
     )
     unchanged = "is_stored AND sea_level <=> level AND observed_time <=> since"
     return carried.where(f"NOT is_spoken_for AND NOT ({unchanged})").selectExpr(
-        *_KEY, "level AS sea_level", "since AS observed_time"
+        *_KEY, "level AS sea_level", "since AS observed_time", "replaces"
     )

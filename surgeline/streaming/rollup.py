@@ -1,11 +1,13 @@
 """Daily statistics from a stream of readings: kept current for ever, or closed once."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from surgeline.functions.dates import interval
 from surgeline.operators.daily import (
     LEVEL_AGGREGATES,
     POSITION_AGGREGATES,
@@ -14,16 +16,21 @@ from surgeline.operators.daily import (
 )
 from surgeline.operators.grouping import summarize
 from surgeline.operators.ordering import SERIES_ORDER, number_rows
-from surgeline.operators.readings import DAY, READING_COLUMNS, dated_readings
+from surgeline.operators.readings import DAY, READING_COLUMNS, dated_readings, placed_readings
 from surgeline.operators.skew import lookup_join
+from surgeline.operators.witnesses import (
+    SPAN,
+    SPAN_START,
+    gather_witnesses,
+    passed_days,
+    pool_witnesses,
+    spans_around,
+)
 from surgeline.session import materialize
 from surgeline.sources.tables import Table, by_month
-from surgeline.streaming.runner import each_batch
+from surgeline.streaming.runner import append_once, each_batch, is_pending
 
-# A reading further than this many days beyond a day says nothing about it: its clock has slipped.
-WITNESS_DAYS = 30
-# Fewer stations than this cannot outvote a slipped clock.
-QUORUM = 3
+LATENESS = timedelta(days=2)
 
 
 def running_rollup(readings: DataFrame) -> DataFrame:
@@ -37,48 +44,51 @@ def running_rollup(readings: DataFrame) -> DataFrame:
 
 def keep_daily_rollup(readings: DataFrame, out_dir: str) -> DataStreamWriter:
     """Upsert the days that each batch changes into the table ``days``."""
-    days = Table(readings.sparkSession, f"{out_dir}/days")
+    days = Table(readings.sparkSession, f"{out_dir}/days", by_month("date"))
     return each_batch(
         running_rollup(readings), out_dir, "update", lambda changed, _: days.upsert(changed, DAY)
     )
 
 
 def close_days(
-    readings: DataFrame, out_dir: str, lateness: timedelta = timedelta(days=2)
+    readings: DataFrame, out_dir: str, lateness: timedelta = LATENESS
 ) -> DataStreamWriter:
     """Append each station-day to the table ``closed`` once, and never change it.
 
-    A day closes when a batch shows that ``lateness`` has passed since its end; see ``_due_days``.
-    Readings for it that come afterwards go to the table ``late``, where Spark's own watermark
-    would drop them. No clock outlives its batch, so a reading dated decades ahead holds nothing
-    up: its day just waits in the table ``open``, with the others that are not yet due. That table
-    is written last, so a batch that is replayed decides alike and skips what it already appended.
+    A day closes when the readings so far show that ``lateness`` has passed since its end; see
+    ``operators.witnesses``. That evidence is kept in the table ``witnesses``, so the same days
+    close whether readings come singly or together. Readings for a day that is already closed go to
+    the table ``late``, where Spark's own watermark would drop them. A reading dated decades ahead
+    holds nothing up: its day just waits in the table ``open``, with the others that are not due.
     """
-    closed, late, still_open = _day_tables(readings.sparkSession, out_dir)
+    witnesses = Table(readings.sparkSession, f"{out_dir}/witnesses", by_month(SPAN_START))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def is_pending(table: Table) -> bool:
-            return table.notes().get("batch_id", -1) < batch_id
+    def due_days(days: DataFrame, batch: DataFrame) -> DataFrame:
+        found = materialize(gather_witnesses(placed_readings(batch), lateness))
+        if witnesses.exists():
+            found = pool_witnesses(found.union(witnesses.read(near=found)))
+        witnesses.upsert(found, SPAN)
+        return passed_days(days, witnesses.read(near=spans_around(days)))
 
-        def append_once(table: Table, rows: DataFrame) -> None:
-            if is_pending(table):
-                table.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+    return _close_when_due(readings, out_dir, due_days, is_overdue="false")
 
-        if not is_pending(still_open):
-            return
-        rows = materialize(dated_readings(batch))
-        done = rows.select(DAY).limit(0)
-        if closed.exists():
-            done = closed.read(near=rows).where(f"batch_id < {batch_id}").select(DAY)
-        parts = day_parts(lookup_join(rows, done, DAY, "left_anti"))
-        parts = materialize(still_open.read().unionByName(parts) if still_open.exists() else parts)
-        due = materialize(_due_days(parts, rows, lateness))
 
-        append_once(late, lookup_join(rows, done, DAY, "left_semi"))
-        append_once(closed, merge_day_parts(parts.join(due, DAY, "left_semi")))
-        still_open.replace(parts.join(due, DAY, "left_anti"), batch_id=batch_id)
+def close_received_days(
+    feed: DataFrame, out_dir: str, lateness: timedelta = LATENESS
+) -> DataStreamWriter:
+    """Like ``close_days``, but by the office's clock, for readings that carry their ``received_at``.
 
-    return each_batch(readings, out_dir, "append", apply)
+    A reading is late if it was received more than ``lateness`` after its day's end, and a day
+    closes once anything has been. No gauge's clock has a say, and as long as the feed comes in the
+    order of receipt, every table is the same wherever the batches are cut.
+    """
+    deadline = f"CAST(date + 1 AS timestamp_ntz) + {interval(lateness)}"
+
+    def due_days(days: DataFrame, batch: DataFrame) -> DataFrame:
+        (now,) = batch.selectExpr("string(max(received_at))").first()
+        return days.where(F.expr(deadline) < F.lit(now).cast("timestamp_ntz")).select(DAY)
+
+    return _close_when_due(feed, out_dir, due_days, f"(received_at > {deadline}) IS TRUE")
 
 
 def late_revisions(spark: SparkSession, out_dir: str, first_id: int = 1) -> DataFrame:
@@ -89,39 +99,50 @@ def late_revisions(spark: SparkSession, out_dir: str, first_id: int = 1) -> Data
 
 
 def day_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Where ``close_days`` put each station-day's readings: ``n_readings`` in time, ``n_late`` not.
+    """Where the closing put each station-day's readings: ``n_readings`` in time, ``n_late`` not.
 
-    ``status`` is 'closed' or 'open'. The statistics are those of the readings that came in time.
+    ``status`` is 'closed', 'open', or 'missed' if nothing was received in time. The statistics are
+    those of the readings that came in time.
     """
     closed, late, still_open = (table.read() for table in _day_tables(spark, out_dir))
     in_time = closed.drop("batch_id").withColumn("status", F.lit("closed"))
     in_time = in_time.union(merge_day_parts(still_open).withColumn("status", F.lit("open")))
-    return in_time.join(summarize(late, DAY, "count(*) AS n_late"), DAY, "left").fillna(0, "n_late")
+    days = in_time.join(summarize(late, DAY, "count(*) AS n_late"), DAY, "full")
+    return days.fillna({"status": "missed", "n_readings": 0, "n_late": 0})
 
 
-def _due_days(days: DataFrame, rows: DataFrame, lateness: timedelta) -> DataFrame:
-    """Those ``days`` whose lateness has passed, going by a batch of ``rows``.
+def _close_when_due(
+    readings: DataFrame,
+    out_dir: str,
+    due_days: Callable[[DataFrame, DataFrame], DataFrame],
+    is_overdue: str,
+) -> DataStreamWriter:
+    """``open`` is written last, so a batch that is replayed decides alike and appends nothing twice.
 
-    That takes two times from the day's own station, within ``WITNESS_DAYS``. For a gauge that has
-    fallen silent, it is enough that the middle one of the batch's stations has come that far.
+    Args:
+        due_days: Takes the open days and the batch, and picks the days to close.
+        is_overdue: SQL for a reading that is late even if its day is not closed.
     """
-    wait = f"make_dt_interval(0, 0, 0, {lateness.total_seconds()})"
-    reached = F.expr(f"unix_date(date(time - {wait})) AS day")
-    witnesses = materialize(
-        summarize(rows, ["station_name", reached], "1 + int(min(time) < max(time)) AS n")
-    )
-    clocks = summarize(witnesses.where("n > 1"), ["station_name"], "max(day) AS day")
-    median = "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY day))"
-    stations, middle = clocks.selectExpr("count(*)", median).first()
-    ahead = f"ORDER BY day RANGE BETWEEN 1 FOLLOWING AND {WITNESS_DAYS} FOLLOWING"
-    return (
-        days.selectExpr("station_name", "unix_date(date) AS day", "0 AS n")
-        .distinct()
-        .union(witnesses)
-        .selectExpr("*", f"sum(n) OVER (PARTITION BY station_name {ahead}) > 1 AS is_passed")
-        .where(f"n = 0 AND (is_passed OR day < {middle if stations >= QUORUM else 'NULL'})")
-        .selectExpr("station_name", "date_from_unix_date(day) AS date")
-    )
+    closed, late, still_open = _day_tables(readings.sparkSession, out_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not is_pending(still_open, batch_id):
+            return
+        rows = dated_readings(batch)
+        done = rows.limit(0)
+        if closed.exists():
+            done = closed.read(near=rows).where(f"batch_id < {batch_id}")
+        rows = lookup_join(rows, done.selectExpr(*DAY, "true AS is_closed"), DAY, "left")
+        rows, is_late = materialize(rows), f"is_closed IS TRUE OR {is_overdue}"
+        parts = day_parts(rows.where(f"NOT ({is_late})"))
+        parts = materialize(still_open.read().unionByName(parts) if still_open.exists() else parts)
+        due = materialize(due_days(parts, batch))
+
+        append_once(late, rows.where(is_late).drop("is_closed"), batch_id)
+        append_once(closed, merge_day_parts(parts.join(due, DAY, "left_semi")), batch_id)
+        still_open.replace(parts.join(due, DAY, "left_anti"), batch_id=batch_id)
+
+    return each_batch(readings, out_dir, "append", apply)
 
 
 def _day_tables(spark: SparkSession, out_dir: str) -> list[Table]:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from surgeline.sources.tables import Table
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -32,6 +34,17 @@ def each_batch(
     return checkpointed(stream, out_dir).outputMode(mode).foreachBatch(consume)
 
 
+def is_pending(table: Table, batch_id: int) -> bool:
+    """Whether a table that notes each write's ``batch_id`` has yet to receive this batch."""
+    return table.notes().get("batch_id", -1) < batch_id
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append rows with their ``batch_id``, unless an earlier attempt at the batch already did."""
+    if is_pending(table, batch_id):
+        table.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

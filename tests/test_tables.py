@@ -50,9 +50,9 @@ def test_a_failed_write_changes_nothing(table, pairs):
     assert (tuples(table.read()), table.notes()) == ([(1, "a")], {"batch_id": 0})
 
 
-def test_merging_folders_keeps_every_change(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    random = Random(6)
+@pytest.mark.parametrize("partition", [None, "id DIV 40"])
+def test_many_upserts_keep_every_change_in_one_piece_per_part(spark, pairs, tmp_path, partition):
+    table, random = Table(spark, str(tmp_path), partition), Random(6)
     expected = {key: f"first {key}" for key in range(150)}
     table.replace(pairs(*expected.items()))
     for step in range(8):
@@ -61,46 +61,39 @@ def test_merging_folders_keeps_every_change(table, pairs, monkeypatch):
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, f"step {step}"))
     assert tuples(table.read()) == sorted(expected.items())
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert len(table.pieces()) == (4 if partition else 1)
 
 
-def test_merging_folders_keeps_every_appended_row(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+def test_merging_pieces_keeps_every_appended_row(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
     for _ in range(6):
         table.append(pairs((1, "same")))
-    assert table.read().count() == 6
+    assert table.read().count() == 6 and len(table.pieces()) <= 3
 
 
-def test_the_first_upsert_ends_appending_and_fixes_the_key(table, pairs):
-    for _ in range(2):
-        table.append(pairs((1, "a"), (2, "a")))
-    table.upsert(pairs((1, "b")), ["id"])
-    assert tuples(table.read()) == [(1, "b"), (2, "a"), (2, "a")]
-    with pytest.raises(ValueError, match="not updated by value"):
-        table.upsert(pairs((1, "b")), ["value"])
-    with pytest.raises(ValueError, match="cannot be appended"):
-        table.append(pairs((1, "b")))
+def test_an_upsert_of_nothing_publishes_nothing(table, pairs):
+    table.replace(pairs((1, "a")))
+    table.upsert(pairs(), ["id"], removed=pairs())
+    assert table.superseded() == []
 
 
-@pytest.mark.parametrize("partition", [None, "id % 2"])
-def test_small_additions_and_upserts_never_rewrite_a_large_table(
-    spark, pairs, tmp_path, monkeypatch, partition
+def test_small_additions_and_upserts_never_rewrite_a_large_part(
+    spark, pairs, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 5)
-    table = Table(spark, str(tmp_path), partition)
-    table.replace(spark.range(-5000, 1).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
-    (large,), expected = table.version(), []
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
+    table = Table(spark, str(tmp_path), "int(id >= 0)")
+    table.replace(spark.range(-5000, 0).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    (large,), expected = table.pieces(), []
     for step in range(5):
         table.upsert(pairs((step, "changed")), ["id"])
-        table.extend(pairs((step + 1, "new"), *[(step + 100, "twice")] * 2), step=step)
+        table.append(pairs((-1, ""), (step + 1, "new"), *[(step + 100, "twice")] * 2), step=step)
         expected += [(step, "changed"), *[(step + 100, "twice")] * 2]
     assert tuples(table.read().where("id >= 0")) == sorted([*expected, (5, "new")])
-    assert (table.read().where("id < 0").count(), table.notes()) == (5000, {"step": 4})
-    assert table.version()[0] == large and len(table.version()) <= 5
+    assert (table.read().where("id < 0").count(), table.notes()) == (5005, {"step": 4})
+    assert table.pieces()[0] == large and len(table.pieces()) <= 5
 
 
-def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_path):
     table = Table(spark, str(tmp_path), partition="id DIV 10")
     table.replace(pairs((1, "a"), (2, "a"), (11, "a"), (21, "a")))
     for changes in ([(1, "b"), (31, "b")], [], [(11, "c")], [(1, "d")]):
@@ -114,16 +107,20 @@ def test_a_partitioned_table_reads_only_the_parts_asked_for(spark, pairs, tmp_pa
     assert reopened.read(near=pairs((99, ""))).isEmpty()
 
 
-def test_a_table_outlives_the_expiry_of_what_it_superseded(spark, table, pairs):
+@pytest.mark.parametrize("partition", [None, "id % 2"])
+def test_a_table_outlives_the_expiry_of_what_it_superseded(spark, pairs, tmp_path, partition):
+    table = Table(spark, str(tmp_path), partition)
     table.replace(pairs((1, "a")))
-    table.replace(pairs((2, "b")))
+    table.replace(pairs((2, "b"), (3, "b")))
     table.upsert(pairs((3, "c")), ["id"])
-    *entries, folder = table.superseded()
-    assert len(entries) == 2
-    for entry in entries:
+    superseded = table.superseded()
+    assert len(superseded) == 4
+    for entry in superseded[:2]:
         os.remove(entry)
-    shutil.rmtree(folder)
+    for folder in superseded[2:]:
+        shutil.rmtree(folder)
     assert tuples(table.read()) == tuples(Table(spark, table.path).read()) == [(2, "b"), (3, "c")]
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
