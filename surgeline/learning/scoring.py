@@ -23,6 +23,7 @@ from surgeline.session import materialize
 
 # About 60 MB of nodes.
 MAX_BROADCAST_NODES = 2_000_000
+_LOSS_INPUTS = ("features", "station_idx", "label", "margins")
 
 
 class Forest:
@@ -53,6 +54,11 @@ class Forest:
         *_, (carried, last_slice) = self._passes(vectors)
         return _add_margins(carried, last_slice, self.width, drop=["features"])
 
+    def add_margins(self, vectors: DataFrame) -> DataFrame:
+        """Like ``margins``, but keeping ``features``, so that later trees can go on from there."""
+        *_, (carried, last_slice) = self._passes(vectors)
+        return _add_margins(carried, last_slice, self.width, drop=[])
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probs``, a map from model_no to that model's probability."""
         scored = self.margins(vectors)
@@ -65,7 +71,7 @@ class Forest:
         Tasks emit one sum per tree, not a row per example and tree. The sums are added as decimals,
         so that equal losses stay equal in whatever order they arrive.
         """
-        vectors = examples.select("features", "station_idx", "label")
+        vectors = examples.select([name for name in examples.columns if name in _LOSS_INPUTS])
         sums = (_loss_sums(rows, trees, self.width) for rows, trees in self._passes(vectors))
         return summarize(
             reduce(DataFrame.union, sums),
@@ -74,8 +80,9 @@ class Forest:
         ).select(F.get(F.lit(self.model_nos), "slot").alias("model_no"), "n_trees", "logloss")
 
     def _passes(self, vectors: DataFrame) -> Iterator[tuple[DataFrame, Broadcast]]:
-        """Each slice, with the vectors and their margins from the slices before it."""
-        carried = vectors.selectExpr("*", f"array_repeat(0D, {len(self.model_nos)}) AS margins")
+        """Each slice, with the vectors and their margins from all trees before it."""
+        zeros = f"array_repeat(0D, {len(self.model_nos)}) AS margins"
+        carried = vectors if "margins" in vectors.columns else vectors.selectExpr("*", zeros)
         for trees in self._slices[:-1]:
             yield carried, trees
             carried = materialize(_add_margins(carried, trees, self.width, drop=[]))

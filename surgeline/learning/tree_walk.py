@@ -18,7 +18,8 @@ class PackedTrees:
 
     The outcome of a comparison, (value <= split) + 2 * (value >= split), picks the next node among
     four: for missing, less, greater and equal. A test of a station indicator compares station_idx
-    itself, so indicators are never spelt out. A leaf leads to itself.
+    itself, so indicators are never spelt out. In a chain of such tests, a walk jumps straight to
+    the only one that can succeed. A leaf leads to itself.
 
     Args:
         trees: In boosting order, each tree's ``nodes`` and its model's ``slot`` in ``margins``.
@@ -52,6 +53,14 @@ class PackedTrees:
         self.column = feature.clip(0, width).astype(np.intp)
         self.split = np.where(is_indicator, feature - width, split)
 
+        station = np.where(is_indicator & ~self.is_leaf, feature - width, -1)
+        goes_on = (station >= 0) & (np.append(station[1:], -1) > station)
+        goes_on &= if_zero == np.arange(1, len(nodes) + 1)
+        chain_ends = np.flatnonzero(~goes_on)
+        self.in_chain = goes_on if goes_on.any() else None
+        self.chain_end = np.repeat(chain_ends, np.diff(chain_ends, prepend=-1))
+        self.chain_order = (self.chain_end << 32) + station
+
     def add_margins(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The batch, with the leaves that its vectors reach added to its ``margins``."""
         margins = _margins_by_model(batch)
@@ -87,12 +96,22 @@ class PackedTrees:
         for _ in range(self.longest_walk):
             if _pick(self.is_leaf, node).all():
                 return _pick(self.leaf, node)
+            if self.in_chain is not None:
+                node = self._skip_ahead(node, values[-n_rows:].astype(np.int64))
             value = _pick(values, _pick(self.column, node) * n_rows + rows)
             split = _pick(self.split, node)
             outcome = (value <= split).view(np.int8) + 2 * (value >= split).view(np.int8)
             node = _pick(self.exits, 4 * node + outcome)
         raise ValueError("A tree has a path that never reaches a leaf")
 
+    def _skip_ahead(self, node: np.ndarray, stations: np.ndarray) -> np.ndarray:
+        node = node + np.zeros_like(stations)
+        trees, rows = np.nonzero(_pick(self.in_chain, node))
+        start, end = node[trees, rows], self.chain_end[node[trees, rows]]
+        found = self.chain_order.searchsorted((end << 32) + stations[rows])
+        node[trees, rows] = found.clip(start, end)
+        return node
+
 
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]`` for positions known to be valid, which is twice as fast unchecked."""

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.learning.boosting import TreeParams, fit_classifier, training_matrix
+from surgeline.learning.boosting import TreeParams, fit_classifier
+from surgeline.learning.matrix import training_matrix
 from surgeline.learning.scoring import score_examples
 from surgeline.operators.examples import EXAMPLE
 from surgeline.options import TrainingOptions
@@ -43,14 +44,14 @@ def _cross_validate(
     """Per tested example: its label, fold and ``prob``, and the ``n_train`` behind its model."""
 
     def score_fold(fold: int) -> DataFrame:
-        matrix, tested = everything.where(trains_for.format(fold)), testing.where(f"fold = {fold}")
-        if matrix.n_examples:
-            trees = fit_classifier(matrix, params, options.round_limit, options.seed)
-            scored = score_examples(tested, trees, matrix.width)
-        else:
-            scored = tested.selectExpr("*", "double(NULL) AS prob")
+        tested = testing.where(f"fold = {fold}")
+        with training_matrix(training.where(trains_for.format(fold)), options) as matrix:
+            if matrix.n_examples:
+                trees = fit_classifier(matrix, params, options.round_limit, options.seed)
+                scored = score_examples(tested, trees, matrix.width)
+            else:
+                scored = tested.selectExpr("*", "double(NULL) AS prob")
         n_train = f"{matrix.n_examples}L AS n_train"
         return scored.selectExpr(*EXAMPLE, "label", "fold", n_train, "prob")
 
-    with training_matrix(training, options, "fold") as everything:
-        return reduce(DataFrame.union, run_concurrently(training.sparkSession, score_fold, folds))
+    return reduce(DataFrame.union, run_concurrently(training.sparkSession, score_fold, folds))

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from surgeline.operators.grouping import summarize
 
 
-def digest_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
-    """Per group: its ``n_rows`` and the ``digest`` of some of its columns."""
+def digest_of(columns: Sequence[str]) -> str:
+    """SQL for the aggregate ``digest`` of some columns."""
     # Hashing skips a null, which would let a value move to the next column unnoticed.
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    digest = f"sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))) AS digest"
-    return summarize(rows, by, "count(*) AS n_rows", digest)
+    return f"sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))) AS digest"
+
+
+def digest_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
+    """Per group: its ``n_rows`` and the ``digest`` of some of its columns."""
+    return summarize(rows, by, "count(*) AS n_rows", digest_of(columns))
 
 
 def add_digests(digests: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, fields
 HIST_DAYS = 7
 FUTURE_DAYS = 14
 VAL_FRAC = 0.15
+SEARCHES = ("full", "halving")
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,10 @@ class TrainingOptions:
         patience: Trees in a row without a lower validation loss after which a trial stops.
         round_floor: Fewest trees that a refit is based on.
         max_bins: Equal-frequency bins per feature among which splits are sought.
+        search: 'full' runs every trial to its end. 'halving' gives all trials a few trees, and then
+            twice as many to the better half, again and again, until ``keep`` are left.
+        first_rounds: The trees that every trial gets in a halving search.
+        store_every: Trees after which a running fit stores its progress.
     """
 
     hist_days: int = HIST_DAYS
@@ -34,10 +39,15 @@ class TrainingOptions:
     patience: int = 350
     round_floor: int = 50
     max_bins: int = 256
+    search: str = "full"
+    first_rounds: int = 50
+    store_every: int = 25
 
     def __post_init__(self) -> None:
         if not 0 < self.val_frac < 1:
             raise ValueError("val_frac must lie strictly between 0 and 1")
+        if self.search not in SEARCHES:
+            raise ValueError(f"search must be one of {', '.join(SEARCHES)}")
         for field in fields(self):
-            if field.name not in ("val_frac", "seed") and getattr(self, field.name) < 1:
+            if field.type is int and field.name != "seed" and getattr(self, field.name) < 1:
                 raise ValueError(f"{field.name} must be at least 1")

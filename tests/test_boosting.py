@@ -2,20 +2,22 @@
 
 import math
 from dataclasses import asdict, replace
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.functions import vector_to_array
 
-from surgeline.learning import boosting, validation
-from surgeline.learning.boosting import TreeParams, training_matrix
+from surgeline.learning import binning, boosting, validation
+from surgeline.learning.boosting import TreeParams
 from surgeline.learning.importance import permutation_importance
+from surgeline.learning.matrix import training_matrix
 from surgeline.learning.scoring import score_examples
 from surgeline.learning.search_space import SEARCH_SPACE, draw_params, trial_seed
 from surgeline.options import TrainingOptions
 from surgeline.sources.schemas import TREES
+from surgeline.sources.tables import Journal, Table
 from tests.builders import area_under_curve, column, day, frame, tuples
 
 OPTIONS = TrainingOptions(hist_days=1, round_limit=3, max_bins=32)
@@ -45,21 +47,60 @@ def examples(spark):
     return frame(spark, EXAMPLES, planted_rows(1))
 
 
-def test_portable_trees_give_the_probabilities_of_the_model(spark, examples):
-    with training_matrix(examples, OPTIONS) as matrix:
-        model = boosting.fit_model(matrix, TreeParams(subsample=0.8), n_trees=4, seed=1)
-        own = model.transform(matrix.rows).select(vector_to_array("probability")[1].alias("prob"))
-        trees, expected = boosting.portable_trees(model, matrix, model_no=0), column(own, "prob")
-    portable = column(score_examples(examples, trees, WIDTH), "prob")
-    assert portable == pytest.approx(expected, abs=1e-12)
+@pytest.fixture
+def forests(monkeypatch) -> list[int]:
+    """The number of trees in each call to MLlib, in order."""
+    sizes, fit = [], boosting.RandomForestRegressor.fit
+
+    def counting(learner, rows):
+        sizes.append(learner.getNumTrees())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(boosting.RandomForestRegressor, "fit", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("station_columns", [64, 2])
+def test_portable_trees_give_the_log_odds_that_the_fit_reached(
+    spark, examples, monkeypatch, forests, station_columns
+):
+    monkeypatch.setattr(binning, "STATION_COLUMNS", station_columns)
+    noisy = frame(spark, EXAMPLES, planted_rows(1, noise=0.05))
+    with training_matrix(noisy, OPTIONS) as matrix:
+        fit = boosting._Fit(matrix, TreeParams(subsample=0.8, eta=0.06), seed=1, store=None)
+        trees = fit.grow(5)
+    expected = column(fit.margins.selectExpr("1 / (1 + exp(-margin)) AS prob"), "prob")
+    assert column(score_examples(noisy, trees, WIDTH), "prob") == pytest.approx(expected, abs=1e-12)
+    assert forests == [1, 3, 1]
 
+
+def test_a_few_trees_find_the_planted_signal(spark, examples):
+    with training_matrix(examples, OPTIONS) as matrix:
+        trees = boosting.fit_classifier(matrix, TreeParams(subsample=0.8), n_trees=4, seed=1)
     unseen = score_examples(frame(spark, EXAMPLES, planted_rows(2)), trees, WIDTH)
     assert area_under_curve(tuples(unseen, "label", "prob")) > 0.97
 
 
+def test_one_split_of_a_shared_column_picks_out_several_of_7000_stations(spark):
+    flooding = [6930, 6931, 6950, 6999]
+    rows = [
+        (f"S{station}", str(day(0)), "", [0.0] * WIDTH, station, int(station in flooding))
+        for station in (*range(7000), None)
+    ]
+    examples, stump = frame(spark, EXAMPLES, rows), TreeParams(max_depth=1, colsample_bytree=1)
+    with training_matrix(examples, replace(OPTIONS, max_bins=256)) as matrix:
+        trees = boosting.fit_classifier(matrix, stump, n_trees=1, seed=1)
+    assert matrix.binning.n_columns == WIDTH + 64
+    assert column(trees, "nodes.feature") == [[WIDTH + idx for idx in flooding] + [None, None]]
+    warned = score_examples(examples, trees, WIDTH).where("prob > 0.5")
+    assert column(warned, "station_idx") == flooding
+
+
 def test_positives_weigh_as_much_as_negatives_in_every_subset(examples):
-    with training_matrix(examples, OPTIONS, "station") as everything:
-        matrix = everything.where("station != 'S4'")
+    with (
+        training_matrix(examples, OPTIONS) as everything,
+        training_matrix(examples.where("station != 'S4'"), OPTIONS) as matrix,
+    ):
         unsplit = boosting.fit_classifier(matrix, TreeParams(max_depth=0), n_trees=1, seed=1)
     assert matrix.pos_weight == matrix.n_neg / matrix.n_pos > 2 > everything.pos_weight
     assert score_examples(examples, unsplit, WIDTH).first().prob == pytest.approx(0.5)
@@ -73,15 +114,15 @@ def test_the_rarest_of_many_stations_is_learned_from_its_indicator(spark):
     ]
     examples = frame(spark, EXAMPLES, rows)
     with training_matrix(examples, OPTIONS) as matrix:
-        vector = matrix.rows.first().features
+        vector = matrix.rows.first().columns
         trees = boosting.fit_classifier(matrix, TreeParams(colsample_bytree=1), n_trees=2, seed=1)
-    assert (vector.size, len(vector.indices)) == (WIDTH + 1100, 1)
+    assert vector.size <= WIDTH + 64 and np.count_nonzero(vector[WIDTH:]) == 1
     probs = dict(score_examples(examples, trees, WIDTH).groupBy("label").max("prob").collect())
     assert probs[0] < 0.15 and probs[1] > 0.85
 
 
 def test_the_trees_do_not_depend_on_the_number_of_cores(examples, monkeypatch):
-    monkeypatch.setattr(boosting, "_MIN_CELLS_PER_TASK", 3000)
+    monkeypatch.setattr("surgeline.learning.matrix._MIN_CELLS_PER_TASK", 3000)
     fits = []
     for cores in (1, 4):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -114,18 +155,53 @@ def test_fitting_stops_once_patience_runs_out(spark):
     assert measured == pytest.approx(min(fit.val_logloss))
 
 
-def test_fitting_goes_on_to_the_limit_while_the_loss_falls(examples, monkeypatch):
-    lengths, fit_model = [], boosting.fit_model
-
-    def counting(matrix, params, n_trees, seed):
-        lengths.append(n_trees)
-        return fit_model(matrix, params, n_trees, seed)
-
-    monkeypatch.setattr(boosting, "fit_model", counting)
+def test_fitting_goes_on_to_the_limit_while_the_loss_falls(examples, forests):
     with training_matrix(examples, replace(OPTIONS, round_limit=5, patience=1)) as matrix:
         fit = boosting.fit_early_stopping(matrix, examples, TreeParams(max_depth=3), seed=1)
-    assert fit.best_iter == len(fit.val_logloss) == 5
-    assert lengths == [2, 4, 5]
+    assert fit.best_iter == len(fit.val_logloss) == sum(forests) == 5
+
+
+def test_a_crash_costs_only_the_trees_not_yet_stored(spark, tmp_path, monkeypatch, forests):
+    train, held_out = (frame(spark, EXAMPLES, planted_rows(seed, noise=0.3)) for seed in (1, 2))
+    options, add = replace(OPTIONS, round_limit=15_000, patience=4, store_every=2), Journal.add
+
+    def crash_at_the_second_write(journal, previous, **changes):
+        if previous.get("number"):
+            raise ConnectionError("crashed on purpose, with trees written but not published")
+        return add(journal, previous, **changes)
+
+    with training_matrix(train, options) as matrix:
+        fit = partial(boosting.fit_early_stopping, matrix, held_out, TreeParams(eta=0.5), 1)
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Journal, "add", crash_at_the_second_write)
+            fit(Table(spark, str(tmp_path)))
+        resumed = fit(Table(spark, str(tmp_path)))
+        assert sum(forests) == 4 + resumed.n_fitted == 4 + len(resumed.val_logloss) - 2
+        assert fit(Table(spark, str(tmp_path))).n_fitted == 0
+        assert resumed.val_logloss == pytest.approx(fit().val_logloss)
+    assert len(resumed.val_logloss) == resumed.best_iter + 4
+
+
+def test_a_fit_does_not_carry_on_from_the_trees_of_another(spark, examples, tmp_path):
+    store, fewer = Table(spark, str(tmp_path)), examples.where("station != 'S1'")
+    with training_matrix(examples, OPTIONS) as matrix, training_matrix(fewer, OPTIONS) as other:
+        boosting.fit_early_stopping(matrix, examples, TreeParams(), 1, store, pause_at=1)
+        for difference, arguments in {
+            "examples": (other, examples, TreeParams(), 1),
+            "validation": (matrix, fewer, TreeParams(), 1),
+            "gamma": (matrix, examples, TreeParams(gamma=1), 1),
+            "seed": (matrix, examples, TreeParams(), 2),
+        }.items():
+            with pytest.raises(ValueError, match=f"different {difference}$"):
+                boosting.fit_early_stopping(*arguments, store)
+
+
+@pytest.mark.parametrize(
+    ("penalties", "value"),
+    [({}, -1.5), ({"reg_lambda": 9}, -0.5), ({"reg_alpha": 7}, 0), ({"max_delta_step": 1}, -1)],
+)
+def test_penalties_shrink_a_leaf(penalties, value):
+    assert TreeParams(**penalties).leaf_value(residual=-6, hessian=3) == value
 
 
 def test_a_folds_labels_do_not_affect_its_own_probabilities(examples):
