@@ -22,12 +22,14 @@ from surgeline.session import build_session
 from surgeline.sources import schemas
 from surgeline.sources.bundles import Bundle, load_bundle
 from surgeline.sources.tables import Table
-from surgeline.streaming import alerts, forecasts, leaderboard, matrix, rollup, runner
+from surgeline.streaming import alerts, forecasts, leaderboard, matrix, rollup, runner, series
 
 # Each streaming job, and the schema of the files that it expects in its inbox.
 STREAMS = {
     "daily-rollup": schemas.READINGS,
     "close-days": schemas.READINGS,
+    "close-received-days": schemas.TABLES["reading_feed"],
+    "station-baselines": schemas.READINGS,
     "flood-alerts": schemas.READINGS,
     "latest-forecast": schemas.READINGS,
     "matrix-ingest": schemas.MATRIX_ROWS,
@@ -126,6 +128,11 @@ def _stream_writer(arriving: DataFrame, args: argparse.Namespace) -> DataStreamW
             return rollup.keep_daily_rollup(arriving, out_dir)
         case "close-days":
             return rollup.close_days(arriving, out_dir, timedelta(hours=args.lateness_hours))
+        case "close-received-days":
+            lateness = timedelta(hours=args.lateness_hours)
+            return rollup.close_received_days(arriving, out_dir, lateness)
+        case "station-baselines":
+            return series.keep_station_baselines(arriving, out_dir)
         case "flood-alerts":
             return alerts.keep_flood_alerts(arriving, standing("flood_thresholds"), out_dir)
         case "latest-forecast":
@@ -193,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--bundle", help="bundle folder, for the jobs that forecast")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-    stream.add_argument("--lateness-hours", type=float, default=48, help="for close-days")
+    stream.add_argument("--lateness-hours", type=float, default=48, help="for closing days")
 
     for fits, field in product((train, query), fields(TrainingOptions)):
         flag = f"--{field.name.replace('_', '-')}"

@@ -9,9 +9,17 @@ from surgeline.functions.probability import shift_probability
 from surgeline.learning.scoring import Forest
 from surgeline.operators.examples import horizon_label
 from surgeline.operators.features import LONGEST_LOOKBACK, attach_station_stats, derive_features
+from surgeline.operators.floods import flag_floods
 from surgeline.operators.grouping import summarize
 from surgeline.operators.metrics import DECISION_CUTOFF, binary_metrics, confusion_counts
 from surgeline.operators.readings import DAY
+from surgeline.operators.replay import (
+    FORECAST,
+    day_versions,
+    days_as_known,
+    final_versions,
+    received_readings,
+)
 from surgeline.operators.requests import requested_days
 from surgeline.operators.series import SERIES, WHOLE_SERIES, behind, by_station
 from surgeline.operators.skew import lookup_join
@@ -111,6 +119,31 @@ def latest_forecast(recent: DataFrame, bundle: Bundle) -> DataFrame:
     return periods.join(forecasts.select("station_name", "y_prob"), "station_name", "left")
 
 
+def replay_forecasts(feed: DataFrame, entries: DataFrame | None, bundle: Bundle) -> DataFrame:
+    """Per station and date: the forecast that could have been issued then, and how it turned out.
+
+    ``n_known``, ``hist_start`` and ``y_prob`` rest only on the readings received by the time of
+    issue, so nothing that arrives later changes them. ``hindsight_prob`` and ``label`` are those of
+    the history that ends on the date once all readings are in, and are null where there is none.
+
+    Args:
+        feed: Readings with the time at which each was ``received_at``.
+        entries: The list of official thresholds.
+    """
+    versions = materialize(day_versions(received_readings(feed)))
+    known = as_trained(days_as_known(versions, days_needed(bundle)), bundle)
+    # The days of each forecast are a series of their own.
+    apart = known.withColumn("station_name", F.struct(*FORECAST, "n_known"))
+    live = latest_forecast(apart, bundle).select("station_name.*", "hist_start", "y_prob")
+
+    flagged = flag_floods(final_versions(versions), entries)
+    labelled = horizon_label(flagged, bundle.hist_days, bundle.future_days)
+    hindsight = forecast(bundle_vectors(labelled, bundle, "hist_end", "label"), bundle).selectExpr(
+        "station_name", "hist_end AS issue_date", "y_prob AS hindsight_prob", "label"
+    )
+    return live.join(hindsight, FORECAST, "left").withColumnRenamed("issue_date", "date")
+
+
 def bundle_examples(flagged: DataFrame, bundle: Bundle) -> DataFrame:
     """The vectors of flagged days with their ``label``, by the bundle's own window lengths."""
     labelled = horizon_label(by_station(flagged), bundle.hist_days, bundle.future_days)

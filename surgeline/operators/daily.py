@@ -1,5 +1,7 @@
 """Readings rolled up to one row per station and day. Absent days get no row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ LEVEL_AGGREGATES = (
     "min(sea_level) AS sea_level_min",
     "coalesce(stddev_samp(sea_level), 0) AS sea_level_std",
 )
-# Each coordinate is the known one with the earliest time, the smallest on ties.
-POSITION_AGGREGATES = tuple(
-    f"min(if({name} IS NULL, NULL, struct(time, {name}))).{name} AS {name}"
-    for name in ("latitude", "longitude")
-)
+
+
+def position_aggregates(over: str = "") -> tuple[str, ...]:
+    """SQL for each coordinate: the known one with the earliest time, the smallest on ties."""
+    return tuple(
+        f"(min(if({name} IS NULL, NULL, struct(time, {name}))) {over}).{name} AS {name}"
+        for name in ("latitude", "longitude")
+    )
 
 
 def daily_levels(readings: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
     return merge_day_parts(day_parts(readings)).select(*ROLLUP_COLUMNS)
 
 
-def day_parts(readings: DataFrame, per_time: bool = False) -> DataFrame:
+def day_parts(readings: DataFrame, per_time: bool = False, apart: Sequence[str] = ()) -> DataFrame:
     """Summaries that ``merge_day_parts`` can combine, one per station, day and position.
 
     Picking the earliest position takes a sort-based aggregate. Gauges hardly move, so grouping by
@@ -42,11 +47,12 @@ def day_parts(readings: DataFrame, per_time: bool = False) -> DataFrame:
 
     Args:
         per_time: Keep different times in different parts, so that single times can be replaced.
+        apart: Further columns of the readings by which to keep parts apart.
     """
     moment = [F.expr("time AS moment")] if per_time else []
     return summarize(
         dated_readings(readings),
-        [*DAY, "latitude", "longitude", *moment],
+        [*DAY, "latitude", "longitude", *moment, *apart],
         "min(time) AS time",
         "count(*) AS n_rows",
         "count(sea_level) AS n",
@@ -59,18 +65,21 @@ def day_parts(readings: DataFrame, per_time: bool = False) -> DataFrame:
 
 def merge_day_parts(parts: DataFrame) -> DataFrame:
     """The columns of ``daily_rollup``, and ``n_readings``, from the parts of each day."""
-    mean = "try_divide(sum(total), sum(n))"
-    part_mean = "try_divide(total, n)"
+    return summarize(parts, DAY, *merged_parts())
+
+
+def merged_parts(over: str = "") -> tuple[str, ...]:
+    """SQL for the aggregates of ``merge_day_parts``, or for the same ``over`` a window."""
+    n, lowest, highest = f"sum(n) {over}", f"min(lowest) {over}", f"max(highest) {over}"
+    mean, part_mean = f"try_divide(sum(total) {over}, {n})", "try_divide(total, n)"
     # The sum of n * (part_mean - mean)^2, as co-moments so that large levels do not cancel out.
-    between_parts = f"regr_sxy(total, {part_mean}) - {mean} * regr_sxy(n, {part_mean})"
-    squares = f"greatest(sum(n * variance) + {between_parts}, 0)"
-    return summarize(
-        parts,
-        DAY,
-        "sum(n_rows) AS n_readings",
-        f"{between_extremes(mean, 'min(lowest)', 'max(highest)')} AS sea_level",
-        "max(highest) AS sea_level_max",
-        "min(lowest) AS sea_level_min",
-        f"if(max(highest) > min(lowest), sqrt({squares} / (sum(n) - 1)), 0) AS sea_level_std",
-        *POSITION_AGGREGATES,
+    between = f"regr_sxy(total, {part_mean}) {over} - {mean} * regr_sxy(n, {part_mean}) {over}"
+    squares = f"greatest(sum(n * variance) {over} + {between}, 0)"
+    return (
+        f"sum(n_rows) {over} AS n_readings",
+        f"{between_extremes(mean, lowest, highest)} AS sea_level",
+        f"{highest} AS sea_level_max",
+        f"{lowest} AS sea_level_min",
+        f"if({highest} > {lowest}, sqrt({squares} / ({n} - 1)), 0) AS sea_level_std",
+        *position_aggregates(over),
     )

@@ -1,8 +1,8 @@
 """Flood thresholds, and the days and episodes that pass them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from surgeline.functions.numbers import known
@@ -11,7 +11,7 @@ from surgeline.operators.features import attach_station_stats, station_stats
 from surgeline.operators.grouping import summarize
 from surgeline.operators.quantiles import exact_median
 from surgeline.operators.series import SERIES
-from surgeline.session import materialize
+from surgeline.session import materialize, scratch_table
 
 # Without an official threshold, a station floods this many deviations above its mean.
 FALLBACK_DEVIATIONS = 1.5
@@ -40,29 +40,47 @@ def resolve_thresholds(daily: DataFrame, entries: DataFrame | None) -> DataFrame
     A listed station takes its 'official' threshold and any other its 'fallback'. Where the chosen
     one is missing, the 'median' of all stations' daily means stands in.
     """
-    daily = materialize(daily)
-    stats = _with_entries(station_stats(daily), entries)
-    chosen = _choose_threshold(stats, overall_median(daily))
+    chosen = station_thresholds(materialize(daily), entries)
     return chosen.select("station_name", "thr_used", "source")
 
 
-def overall_median(daily: DataFrame) -> float | None:
-    """The threshold of last resort. Finding it reads ``daily`` a few times."""
-    return exact_median(daily, "sea_level")
+def station_thresholds(
+    daily: DataFrame,
+    entries: DataFrame | None,
+    store: Callable[[DataFrame], DataFrame] = scratch_table,
+) -> DataFrame:
+    """``resolve_thresholds`` beside the ``station_stats``, for days that are cheap to read again.
+
+    The exact median takes a few passes over all days. Whether any station needs it is observed
+    while the stations are written, and it is not sought otherwise.
+
+    Args:
+        store: Writes the stations with their own thresholds, and returns them as stored.
+    """
+    lacking = Observation()
+    own = own_thresholds(station_stats(daily), entries)
+    stations = store(own.observe(lacking, F.count_if(F.isnull("thr_used")).alias("n")))
+    median = exact_median(daily, "sea_level") if lacking.get.get("n", 1) else None
+    return stations if median is None else stations.fillna(median, "thr_used")
+
+
+def own_thresholds(stats: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """Add ``thr_used`` and ``source`` to station statistics; null where the median must stand in."""
+    own = "if(listed, threshold, fallback_threshold)"
+    source = f"if({own} IS NULL, 'median', if(listed, 'official', 'fallback'))"
+    chosen = fallback_threshold(_with_entries(stats, entries))
+    return chosen.selectExpr(*stats.columns, f"{own} AS thr_used", f"{source} AS source")
 
 
 def flag_floods(daily: DataFrame, entries: DataFrame | None) -> DataFrame:
-    """``flag_exceedance`` with the overall median of these days, which are computed only once."""
+    """Add the station statistics, the columns of ``resolve_thresholds`` and ``flood`` to each day."""
     daily = materialize(daily)
-    return flag_exceedance(daily, entries, overall_median(daily))
-
+    thresholds = station_thresholds(daily, entries).select("station_name", "thr_used", "source")
+    return flag_exceedance(attach_station_stats(daily.join(thresholds, "station_name")))
 
-def flag_exceedance(daily: DataFrame, entries: DataFrame | None, median: float | None) -> DataFrame:
-    """Add the station statistics, the columns of ``resolve_thresholds`` and ``flood`` to each day.
 
-    A day floods if its highest level is strictly above the threshold.
-    """
-    days = _choose_threshold(attach_station_stats(_with_entries(daily, entries)), median)
+def flag_exceedance(days: DataFrame) -> DataFrame:
+    """Add ``flood``, which is 1 if the day's highest level is strictly above its ``thr_used``."""
     return days.selectExpr("*", "if(sea_level_max > thr_used, 1Y, 0Y) AS flood")
 
 
@@ -112,13 +130,3 @@ def _with_entries(rows: DataFrame, entries: DataFrame | None) -> DataFrame:
         return rows.selectExpr("*", "double(NULL) AS threshold", "false AS listed")
     listed = official_thresholds(entries).selectExpr("*", "true AS listed")
     return rows.join(listed, "station_name", "left")
-
-
-def _choose_threshold(stats: DataFrame, median: float | None) -> DataFrame:
-    own = "if(listed, threshold, fallback_threshold)"
-    source = f"if({own} IS NULL, 'median', if(listed, 'official', 'fallback'))"
-    return (
-        fallback_threshold(stats)
-        .withColumns({"thr_used": F.coalesce(F.expr(own), F.lit(median)), "source": F.expr(source)})
-        .drop("listed", "threshold", "fallback_threshold")
-    )

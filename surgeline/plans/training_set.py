@@ -12,8 +12,8 @@ from surgeline.operators.examples import (
     name_examples,
     split_balance,
 )
-from surgeline.operators.features import DAY_FEATURES, station_stats
-from surgeline.operators.floods import flag_exceedance, overall_median
+from surgeline.operators.features import DAY_FEATURES, attach_station_stats
+from surgeline.operators.floods import flag_exceedance, station_thresholds
 from surgeline.operators.vectors import station_vocabulary
 from surgeline.options import TrainingOptions
 from surgeline.session import materialize
@@ -21,6 +21,8 @@ from surgeline.sources.tables import Journal, Table
 
 log = logging.getLogger(__name__)
 
+_VOCABULARY = ["station_name", "st_mean", "st_std", "station_idx"]
+
 
 class NoExamplesError(ValueError):
     """The readings give no examples, or none to validate on."""
@@ -73,11 +75,13 @@ def build_training_set(
     spark = readings.sparkSession
     counted = materialize(merge_day_parts(day_parts(readings)))
     daily = counted.select(*ROLLUP_COLUMNS)
-    baselines = station_stats(daily).select("station_name", "st_mean", "st_std")
-    stations = Table(spark, f"{path}/stations").replace(station_vocabulary(baselines))
+    table = Table(spark, f"{path}/stations")
+    stations = station_thresholds(
+        daily, thresholds, store=lambda own: table.replace(station_vocabulary(own))
+    )
 
-    indexed = daily.join(stations.select("station_name", "station_idx"), "station_name")
-    flagged = flag_exceedance(indexed, thresholds, overall_median(daily))
+    known = daily.join(stations.select("station_name", "station_idx", "thr_used"), "station_name")
+    flagged = flag_exceedance(attach_station_stats(known))
     vectors = labelled_vectors(flagged, options.hist_days, options.future_days)
     split = chronological_split(vectors, options.val_frac)
     examples = Table(spark, f"{path}/examples").replace(
@@ -101,7 +105,7 @@ def build_training_set(
         balance=balance,
         n_readings=counted.selectExpr("sum(n_readings)").first()[0],
     )
-    return TrainingSet(examples, stations, layout)
+    return TrainingSet(examples, stations.select(_VOCABULARY), layout)
 
 
 def load_training_set(spark: SparkSession, path: str) -> TrainingSet | None:
@@ -110,4 +114,4 @@ def load_training_set(spark: SparkSession, path: str) -> TrainingSet | None:
     if not layout:
         return None
     examples, stations = Table(spark, f"{path}/examples"), Table(spark, f"{path}/stations")
-    return TrainingSet(examples.read(), stations.read(), layout)
+    return TrainingSet(examples.read(), stations.read().select(_VOCABULARY), layout)

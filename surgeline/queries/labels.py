@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgeline.operators import examples, faults, floods, stations
 from surgeline.operators.daily import daily_levels
+from surgeline.operators.features import attach_station_stats
 from surgeline.operators.metrics import compare_forecasts
 from surgeline.operators.threshold_files import threshold_list
 from surgeline.options import TrainingOptions
@@ -58,7 +59,8 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels_without_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled histories when every station falls back on its own statistics."""
     # Only a station with fewer than two daily means would need the median, and it has no history.
-    flagged = floods.flag_exceedance(_daily(spark, data_dir), entries=None, median=None)
+    days = attach_station_stats(_daily(spark, data_dir))
+    flagged = floods.flag_exceedance(floods.own_thresholds(days, entries=None))
     return examples.name_examples(examples.labelled_examples(flagged), "label")
 
 

@@ -9,6 +9,7 @@ from surgeline.learning.scoring import score_prefixes
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import attach_station_stats
 from surgeline.operators.floods import flag_floods
+from surgeline.operators.metrics import compare_forecasts
 from surgeline.operators.readings import DAY
 from surgeline.operators.requests import requested_days
 from surgeline.operators.skew import lookup_join
@@ -81,6 +82,22 @@ def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.backtest_bundles(_later_floods(spark, data_dir), bundles)
 
 
+def replay_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily forecast from only the feed's readings received by then, beside its hindsight."""
+    feed, entries = (read_input(spark, data_dir, t) for t in ("reading_feed", "flood_thresholds"))
+    return forecast.replay_forecasts(feed, entries, newest_bundle(spark, data_dir))
+
+
+def live_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late readings cost: the replayed forecasts' metrics, 'live' and in 'hindsight'.
+
+    Both are judged on the same dates, those that have both probabilities and an outcome.
+    """
+    replayed = replay_forecasts(spark, data_dir)
+    views = replayed.selectExpr("label", "y_prob AS live", "hindsight_prob AS hindsight")
+    return compare_forecasts(views.dropna(), ["live", "hindsight"], "view")
+
+
 def episode_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how early the newest bundle warned of each flood in the later period."""
     flagged = materialize(_later_floods(spark, data_dir))

@@ -11,11 +11,11 @@ _VECTOR = "bundle_id, station, hist_start"
 _REQUESTS = "(SELECT id, station_name AS station, hist_start FROM forecast_requests)"
 
 
-def _vectors(readings: str, bundles: str = NEWEST_BUNDLE) -> str:
+def _vectors(readings: str, bundles: str = NEWEST_BUNDLE, name: str = "station_name") -> str:
     return f"""
         SELECT bundle_id, station_name AS station, date::VARCHAR AS hist_start,
                (flatten(list(block) OVER history) || [st_mean, st_std, latitude, longitude]
-                || [(name = station_name)::DOUBLE FOR name IN station_names])::FLOAT[] AS features
+                || [(known = {name})::DOUBLE FOR known IN station_names])::FLOAT[] AS features
         FROM (SELECT *, [[{DAY_FEATURES}][list_position({_FEATURE_NAMES}, name)]
                          FOR name IN per_day_features] AS block
               FROM ({features_of(readings)}), {bundles})
@@ -55,11 +55,15 @@ def _leaves(vectors: str) -> str:
 
 def forecasts_of(readings: str, bundles: str = NEWEST_BUNDLE) -> str:
     """SQL for the forecast from every usable history in a relation of readings."""
+    return _forecasts(_vectors(readings, bundles))
+
+
+def _forecasts(vectors: str) -> str:
     return f"""
         SELECT {_VECTOR}, {shifted("avg(prob)", "calib_bias")} AS y_prob,
                min(prob) AS min_prob, max(prob) AS max_prob
         FROM (SELECT {_VECTOR}, 1 / (1 + exp(-sum(leaf))) AS prob
-              FROM ({_leaves(_vectors(readings, bundles))}) GROUP BY {_VECTOR}, model_no)
+              FROM ({_leaves(vectors)}) GROUP BY {_VECTOR}, model_no)
         JOIN model_bundles USING (bundle_id) GROUP BY {_VECTOR}, calib_bias"""
 
 
@@ -141,6 +145,46 @@ EPISODE_WARNINGS = f"""
         AND d.day_no - f.day_no BETWEEN f.hist_days AND f.hist_days + f.future_days - 1
     WHERE d.flood = 1 GROUP BY d.station_name, d.date"""
 
+_RECEIVED = "(FROM reading_feed WHERE time <= received_at AND station_name IS NOT NULL)"
+_RECEIVED_EXAMPLES = examples_of(
+    f"FROM ({flags_of(_RECEIVED)}), {NEWEST_BUNDLE}", "hist_days", "future_days", "bundle_id,"
+)
+
+# Each forecast gets a copy of all that it knew, as a station with its date before the name.
+REPLAYED_FORECASTS = f"""
+    WITH issues AS (
+        SELECT DISTINCT station_name, time::DATE AS issue_date FROM {_RECEIVED}
+        WHERE received_at <= issue_date + INTERVAL 25 HOUR),
+    copies AS MATERIALIZED (
+        SELECT * REPLACE (issue_date || station_name AS station_name)
+        FROM issues JOIN {_RECEIVED} USING (station_name)
+        WHERE time::DATE <= issue_date AND received_at <= issue_date + INTERVAL 25 HOUR),
+    periods AS MATERIALIZED (
+        SELECT station_name AS station, issue_date, count(*) AS n_known,
+               list_reverse_sort(list(DISTINCT time::DATE))[hist_days]::VARCHAR AS hist_start
+        FROM copies, {NEWEST_BUNDLE} GROUP BY station_name, issue_date, hist_days),
+    latest AS (
+        FROM ({_vectors("copies", name="station_name[11:]")})
+        SEMI JOIN periods USING (station, hist_start)),
+    hindsight AS (
+        SELECT hist_end || station AS station, y_prob AS hindsight_prob, label
+        FROM (SELECT station_name AS station, date::VARCHAR AS hist_start, lead(date, hist_days - 1)
+                         OVER (PARTITION BY station_name ORDER BY date) AS hist_end
+              FROM ({rollup_of(_RECEIVED)}), {NEWEST_BUNDLE})
+        JOIN ({forecasts_of(_RECEIVED)}) USING (station, hist_start)
+        LEFT JOIN ({_RECEIVED_EXAMPLES}) USING (station, hist_start))
+    SELECT station[11:] AS station_name, issue_date AS date, n_known,
+           hist_start::DATE AS hist_start, y_prob, hindsight_prob, label
+    FROM periods LEFT JOIN ({_forecasts("FROM latest")}) USING (station, hist_start)
+    LEFT JOIN hindsight USING (station)"""
+
+LIVE_SKILL = f"""
+    SELECT view, {metrics_where("prob >= 0.5")}
+    FROM (SELECT view, label, if(view = 'live', y_prob, hindsight_prob) AS prob
+          FROM unnest(['live', 'hindsight']) AS views(view)
+          LEFT JOIN ({REPLAYED_FORECASTS}) ON y_prob IS NOT NULL AND label IS NOT NULL)
+    GROUP BY view"""
+
 LOSS_CURVES = f"""
     SELECT model_no, n_trees, {mean_log_loss("prob")} AS logloss,
            row_number() OVER (PARTITION BY model_no ORDER BY round(logloss, 13), n_trees) = 1

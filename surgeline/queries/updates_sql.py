@@ -21,6 +21,15 @@ def _merged(readings: str) -> str:
 MERGED_READINGS = _merged("gauge_readings")
 MERGED_PERIODS = _merged(_BOTH_PERIODS)
 
+CHANGED_STATIONS = f"""
+    SELECT station_name, if(sum(was) = 0, 'added', 'revised') AS change,
+           sum(was)::BIGINT AS n_before, sum(now)::BIGINT AS n_after
+    FROM (SELECT station_name, count(is_old) AS was, count(is_new) AS now
+          FROM (SELECT *, true AS is_old FROM ({placed("gauge_readings")})
+                UNION ALL BY NAME SELECT *, true AS is_new FROM ({MERGED_PERIODS}))
+          GROUP BY station_name, time, latitude, longitude, sea_level)
+    GROUP BY station_name HAVING bool_or(was != now)"""
+
 REFRESHED_PREDICTIONS = f"""
     SELECT id, was.y_prob AS old_prob, fresh.y_prob
     FROM ({predictions_of(_BOTH_PERIODS)}) was

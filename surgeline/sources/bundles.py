@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from surgeline import files
+from surgeline.operators.digests import content_version
 from surgeline.sources.schemas import TREES, read_input
 
 _STATIONS = "station_name string, station_idx int, st_mean double, st_std double"
@@ -69,6 +70,12 @@ def newest_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     return _catalog_bundle(spark, data_dir, row)
 
 
+def bundle_version(bundle: Bundle) -> dict:
+    """A JSON value that changes with anything that a bundle's forecasts depend on."""
+    contents = {name: content_version(getattr(bundle, name)) for name in ("trees", "stations")}
+    return {name: getattr(bundle, name) for name in _SETTINGS} | contents
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether ``save_bundle`` has completed at ``path``."""
     return files.exists(spark, f"{path}/manifest.json")

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from surgeline.functions.dates import interval
 from surgeline.operators.daily import (
     LEVEL_AGGREGATES,
-    POSITION_AGGREGATES,
     day_parts,
     merge_day_parts,
+    position_aggregates,
 )
 from surgeline.operators.grouping import summarize
 from surgeline.operators.ordering import SERIES_ORDER, number_rows
@@ -39,7 +39,7 @@ def running_rollup(readings: DataFrame) -> DataFrame:
     It has no watermark, since a reading counts however late it is. The state is one small row per
     station and day.
     """
-    return summarize(dated_readings(readings), DAY, *LEVEL_AGGREGATES, *POSITION_AGGREGATES)
+    return summarize(dated_readings(readings), DAY, *LEVEL_AGGREGATES, *position_aggregates())
 
 
 def keep_daily_rollup(readings: DataFrame, out_dir: str) -> DataStreamWriter:

@@ -1,20 +1,25 @@
 """Prediction jobs with the catalogued bundles."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from surgeline import cli
-from surgeline.learning.forecast import bundle_vectors
+from surgeline.learning.forecast import bundle_vectors, predict_exceedance, replay_forecasts
 from surgeline.operators.daily import daily_rollup
+from surgeline.operators.digests import changed_stations
 from surgeline.operators.features import attach_station_stats
+from surgeline.plans import prediction
+from surgeline.plans.inputs import stored_snapshot
 from surgeline.plans.prediction import READINGS_CSV, REQUESTS_CSV, predict
+from surgeline.plans.updates import merge_revisions, open_archive, store_archive
 from surgeline.queries import serving_sql
 from surgeline.sources.bundles import newest_bundle
 from surgeline.sources.csv_files import write_csv
-from surgeline.sources.schemas import read_input
+from surgeline.sources.schemas import READINGS, REQUESTS, REVISIONS, TABLES, read_input
 from surgeline.sources.tables import Table
-from tests.builders import column, daily_readings, frame
+from tests.builders import at, column, daily_readings, day, frame, tuples, wave_rows, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -27,6 +32,62 @@ def test_csv_inputs_give_the_answers_of_their_tables(spark, data_dir, tmp_path):
     assert_same_rows(answers.toArrow(), expected)
 
 
+def test_a_refresh_scores_only_what_has_changed_and_equals_a_full_run(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    archive, bundle = open_archive(spark, str(tmp_path)), newest_bundle(spark, awkward_dir)
+    requests = [(1, "A", str(day(50))), (2, "B", str(day(50))), (3, "C", str(day(50))), (4, "A", "")]
+    scored, forecast = [], prediction.forecast
+
+    def recording(vectors, bundle):
+        scored.append(column(vectors, "station_name"))
+        return forecast(vectors, bundle)
+
+    def refresh(bundle) -> None:
+        write_table(tmp_path, "forecast_requests", requests)
+        answers = predict(spark, str(tmp_path), bundle, str(tmp_path), readings_table=archive.path)
+        daily, asked = daily_rollup(archive.read()), frame(spark, REQUESTS, requests)
+        assert_same_rows(answers.toArrow(), predict_exceedance(daily, asked, bundle).toArrow())
+
+    monkeypatch.setattr(prediction, "forecast", recording)
+    store_archive(frame(spark, READINGS, wave_rows("AB", range(70))), archive)
+    refresh(bundle)
+    revision = frame(spark, REVISIONS, [(1, at(0), "B", 1.0, 1.0, 90.0)])
+    merge_revisions(archive, revision, Table(spark, f"{tmp_path}/quarantine"))
+    refresh(bundle)
+    requests.append((5, "A", str(day(20))))
+    refresh(bundle)
+    refresh(replace(bundle, calib_bias=1.0))
+    assert scored == [["A", "B"], ["B"], ["A"], ["A", "A", "B"]]
+
+
+def test_a_snapshot_reads_only_the_pieces_that_are_new(spark, tmp_path):
+    archive = open_archive(spark, str(tmp_path))
+    store_archive(daily_readings(spark, A=[1.0] * 40, B=[2.0] * 40), archive)
+    before = stored_snapshot(spark, archive.path, str(tmp_path))
+    for file in tmp_path.glob("archive/*/_part=202401/*.parquet"):
+        file.write_text("Corrupted on purpose: reading this part would fail.")
+    moved = frame(spark, REVISIONS, [(1, at(35), "B", 20.0, 10.0, 2.0), (2, at(35), "C", 0, 0, 0)])
+    merge_revisions(archive, moved, Table(spark, f"{tmp_path}/quarantine"))
+    after = stored_snapshot(spark, archive.path, str(tmp_path))
+    changes = tuples(changed_stations(before.stations, after.stations))
+    assert changes == [("B", "revised", 40, 40), ("C", "added", 0, 1)]
+
+
+def test_a_replayed_forecast_knows_what_came_by_one_the_next_morning(spark, awkward_dir):
+    delays = {5: timedelta(hours=25), 6: timedelta(hours=25, microseconds=1), 7: timedelta(-1)}
+    delays |= {2: timedelta(days=6, hours=2)}
+    feed = [
+        (at(n) + delays.get(n, timedelta(0)), *row) for n, row in enumerate(wave_rows("A", range(10)))
+    ]
+    bundle = newest_bundle(spark, awkward_dir)
+    replayed = replay_forecasts(frame(spark, TABLES["reading_feed"], feed), None, bundle)
+    assert tuples(replayed, "date", "n_known", "hist_start") == [
+        *((day(n), known, None) for n, known in ((0, 1), (1, 2), (3, 3), (4, 4))),
+        *((day(n), known, day(start)) for n, known, start in ((5, 5, 0), (8, 8, 3), (9, 9, 4))),
+    ]
+
+
 def test_unanswerable_requests_are_stored_with_the_reason(spark, awkward_dir, tmp_path):
     folders = ["--data-dir", awkward_dir, "--out-dir", str(tmp_path)]
     cli.main(["query", "validate_requests", *folders, "--save-as", f"{tmp_path}/all"])

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +15,11 @@ from surgeline.queries import daily_sql, evaluation_sql, ingest_sql, labels_sql,
 from surgeline.sources import schemas
 from surgeline.sources.bundles import newest_bundle, save_bundle
 from surgeline.sources.tables import Journal, Table
-from surgeline.streaming import rollup
+from surgeline.streaming import rollup, rollup_sql, series
 from surgeline.streaming.runner import catch_up, read_stream
 from tests.builders import arrow_table, at, day, tuples, write_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_witnesses import days_over
 
 
 @pytest.fixture
@@ -101,7 +103,7 @@ def test_alerts_are_the_flood_days_of_listed_stations(follow, halves, output, aw
     assert_same_rows(alerts.toArrow(), run_sql(floods, awkward_dir))
 
 
-@pytest.mark.parametrize("crash_after", [3, 4])
+@pytest.mark.parametrize("crash_after", [2, 4, 5, 6, 7])
 def test_matrix_levels_are_carried_across_batches(follow, halves, output, awkward_dir, crash_after):
     follow("matrix-ingest", halves("matrix_rows"), crash_after=crash_after)
     cells = run_sql(f"{ingest_sql.MATRIX_READINGS} ORDER BY time, sea_level", awkward_dir)
@@ -115,20 +117,25 @@ def test_matrix_levels_are_carried_across_batches(follow, halves, output, awkwar
     assert carried == sorted(key + value for key, value in expected.items())
 
 
-def test_a_late_matrix_row_amends_days_that_it_does_not_touch(follow, output, tmp_path):
+@pytest.mark.parametrize("pace", [1, 50])
+def test_a_late_matrix_row_amends_days_that_it_does_not_touch(follow, output, tmp_path, pace):
     write_table(tmp_path, "matrix_files", [(1, ["A"], [], [])])
     steps = [[(0, None), (2, 1.0), (9, None), (20, None), (30, 4.0), (31, None)], [], [(5, 2.0)]]
+    steps.append([(25, None)])
     deliveries = [
-        arrow_table(schemas.MATRIX_ROWS, [(1, 739_252.0 + days, [level]) for days, level in rows])
+        arrow_table(schemas.MATRIX_ROWS, [(1, 739_252.0 + pace * n, [level]) for n, level in rows])
         for rows in steps
     ]
     follow("matrix-ingest", deliveries, "--data-dir", str(tmp_path))
     levels = [level for _, level in tuples(output("readings"), "time", "sea_level")]
-    assert levels == [None, 1.0, 2.0, 2.0, 2.0, 4.0, 4.0]
+    assert levels == [None, 1.0, 2.0, 2.0, 2.0, 2.0, 4.0, 4.0]
 
 
-def test_the_forecast_follows_the_last_days(follow, halves, output, awkward_dir, bundle_flags):
-    follow("latest-forecast", halves("scoring_readings"), *bundle_flags, crash_after=3)
+@pytest.mark.parametrize("crash_after", [6, 7])
+def test_the_forecast_follows_the_last_days(
+    follow, halves, output, awkward_dir, bundle_flags, crash_after
+):
+    follow("latest-forecast", halves("scoring_readings"), *bundle_flags, crash_after=crash_after)
     latest = f"""
         SELECT station_name, dates[5] AS hist_start, dates[1] AS hist_end, y_prob
         FROM (SELECT station_name, list(date ORDER BY date DESC) AS dates
@@ -138,6 +145,36 @@ def test_the_forecast_follows_the_last_days(follow, halves, output, awkward_dir,
     assert_same_rows(output("forecasts").toArrow(), run_sql(latest, awkward_dir))
 
 
+@pytest.mark.parametrize("job", ["latest-forecast", "matrix-ingest"])
+def test_a_batch_reads_no_more_after_a_long_history_than_after_a_short_one(
+    follow, bundle_flags, tmp_path, monkeypatch, job
+):
+    write_table(tmp_path, "matrix_files", [(1, list("ABC"), [], [])])
+    rows_read, scan = [], Table._scan
+
+    def counting(table, entry, pieces):
+        rows_read[-1] += sum(ds.dataset(f"{table.path}/{piece}").count_rows() for piece in pieces)
+        return scan(table, entry, pieces)
+
+    def deliveries():
+        for days in (range(25), [25], range(26, 400), [400]):
+            rows_read.append(0)
+            if job == "matrix-ingest":
+                yield arrow_table(schemas.MATRIX_ROWS, [(1, 739_252 + n, [n] * 3) for n in days])
+            else:
+                yield readings(*((name, n, 0, n % 5) for name in "ABC" for n in days))
+
+    monkeypatch.setattr(Table, "_scan", counting)
+    follow(job, deliveries(), *bundle_flags, "--data-dir", str(tmp_path))
+    assert rows_read[3] == rows_read[1] < 3 * 10
+
+
+def test_streamed_baselines_are_those_of_all_readings(spark, follow, halves, awkward_dir, tmp_path):
+    follow("station-baselines", halves("gauge_readings"), crash_after=5)
+    baselines = series.current_baselines(spark, str(tmp_path))
+    assert_same_rows(baselines.toArrow(), run_sql(daily_sql.STATION_BASELINES, awkward_dir))
+
+
 def test_every_request_is_answered_once(spark, follow, halves, awkward_dir, bundle_flags, tmp_path):
     follow("request-scoring", halves("forecast_requests"), *bundle_flags)
     answers = f"""
@@ -155,7 +192,7 @@ def test_the_leaderboard_counts_repeated_scores_once(follow, halves, output, awk
     assert_same_rows(output("leaderboard").toArrow(), run_sql(ranking, awkward_dir))
 
 
-@pytest.mark.parametrize("crash_after", [4, 5, 6])
+@pytest.mark.parametrize("crash_after", [3, 5, 6, 7, 8])
 def test_a_day_closes_once_and_stragglers_become_revisions(spark, follow, tmp_path, crash_after):
     first = readings(("A", 0, 1, 1.0), ("A", 0, 2, 3.0), ("A", 1, 6, 5.0), ("A", 1, 7, 6.0))
     second = readings(("A", 0, 3, 9.0), ("A", 0, 4, 8.0), ("A", 1, 8, 7.0), ("B", 0, 3, 8.0))
@@ -188,6 +225,31 @@ def test_slipped_clocks_and_a_silent_gauge_do_not_upset_the_closing(spark, follo
     assert ledger.selectExpr("sum(n_readings)", "sum(n_late)").first() == (33, 0)
 
 
+@pytest.mark.parametrize(("names", "n_due"), [("A", 4), ("ABCD", 20)])
+@pytest.mark.parametrize("singly", [True, False])
+def test_the_same_days_close_whether_readings_come_singly_or_together(
+    follow, output, names, n_due, singly
+):
+    steps = [readings(*((name, days, 12, 1.0) for name in names)) for days in range(0, 14, 2)]
+    follow("close-days", steps if singly else [pa.concat_tables(steps)])
+    moments = [(name, at(days, 12)) for name in names for days in range(0, 14, 2)]
+    assert tuples(output("closed"), *DAY) == days_over(moments, timedelta(days=2))
+    assert (output("closed").count(), output("open").count()) == (n_due, len(moments) - n_due)
+
+
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_closing_by_receipt_does_not_depend_on_the_batches(
+    spark, follow, awkward_dir, tmp_path, n_batches
+):
+    feed = pq.read_table(schemas.input_path(awkward_dir, "reading_feed")).sort_by("received_at")
+    size = len(feed) // n_batches + 1
+    batches = [feed[start : start + size] for start in range(0, len(feed), size)]
+    follow("close-received-days", batches, crash_after=2 * n_batches - 1)
+    ledger = rollup.day_ledger(spark, str(tmp_path))
+    assert_same_rows(ledger.toArrow(), run_sql(rollup_sql.RECEIVED_DAY_LEDGER, awkward_dir))
+    assert {("closed",), ("missed",)} <= set(tuples(ledger, "status"))
+
+
 def test_a_batch_without_placed_readings_closes_nothing(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(readings((None, 9, 0, 1.0)), tmp_path / "inbox" / "nameless.parquet")
