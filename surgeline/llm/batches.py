@@ -71,9 +71,11 @@ def map_partitions(
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty slices of at most ``slice_bytes`` plus one row."""
+    """Cut batches into non-empty slices of about ``slice_bytes``. A longer row is alone in one."""
     for batch in batches:
-        yield from _cut(batch, np.arange(len(batch)), slice_bytes)
+        for part in _cut(batch, np.arange(len(batch)), slice_bytes):
+            is_long = len(part) > 1 and part[-1:].nbytes > slice_bytes
+            yield from (part[:-1], part[-1:]) if is_long else (part,)
 
 
 def group_slices(

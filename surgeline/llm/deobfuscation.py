@@ -6,7 +6,10 @@ cheapest together with a character language model of the corpus.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from surgeline.llm.letters import (
     to_codes,
     to_text,
 )
+from surgeline.llm.long_texts import is_long, pieces, signed_pieces
 
 ORDER = 5
 
@@ -53,10 +57,9 @@ SPACERS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 _LOOKALIKE_COST = 1.0
 _LITERAL_SIGN_COST = 7.0
-_STRETCH_COST = 0.5
-_DOUBLING_COST = 5.0
-_SPELLING_OUT_COST = 0.5
 _WEDGE_COST = 3.0
+# What it costs to read a character as nothing, by its role.
+_SKIP_COSTS = {"stretch": 0.5, "doubling": 5.0, "spelling": 0.5, "wedge": _WEDGE_COST}
 
 # A doubled letter raises no suspicion where the corpus has it at least this often per symbol.
 _USUAL_DOUBLING = 3e-6
@@ -65,6 +68,11 @@ _SYMBOL_BITS = 5
 _SYMBOLS = 2**_SYMBOL_BITS
 _HISTORY = _SYMBOLS ** (ORDER - 1) - 1
 _MEMO_ENTRIES = 200_000
+_BLOCK = 64
+# No gram costs 100, and two paths differ only in their next few. One this far behind cannot win.
+_HOPELESS = 100.0 * ORDER
+# A line's end, or a space after a word of several letters: no disguise reaches across these.
+_BETWEEN_SPANS = rb"\n|(?<=[a-z]{2}) "
 _LOOKALIKE, _SPACER = 1, 2
 
 
@@ -99,42 +107,74 @@ class CharacterModel:
         self._kinds = np.zeros(2**16, np.uint8)
         self._kinds[to_codes("".join(LOOKALIKES))] |= _LOOKALIKE
         self._kinds[to_codes(SPACERS)] |= _SPACER
-        self._costs, self._readings = {}, {}
+        self._costs, self._readings, self._blocks = {}, {}, {}
 
     def cost(self, gram: int) -> float:
         """The negative log probability of a gram's last symbol after its others."""
         if gram not in self._costs:
-            at = self._grams.searchsorted(np.int32(gram))
-            chance = self._escapes.item(gram // _SYMBOLS) * self._shorter.item(gram & _HISTORY)
-            chance += self._shares.item(at) if self._grams[at] == gram else 0
-            self._costs[gram] = -math.log(chance)
+            escape = self._escapes.item(gram // _SYMBOLS)
+            chance = escape * self._shorter.item(gram & _HISTORY)
+            if escape < 1 and self._grams.item(at := bisect_left(self._grams.data, gram)) == gram:
+                chance += self._shares.item(at)
+            # Short binary fractions add up exactly, so that equal paths tie.
+            self._costs[gram] = round(-math.log(chance) * 2**20) / 2**20
         return self._costs[gram]
 
     def decode(self, span: str) -> str:
         """The cheapest reading of a span. States are the last letters read in the current word."""
-        paths = {0: (0.0, ())}
-        for place in range(len(span) + 1):
+        states, blocks = ((0, 0.0),), []
+        padded = f"  {span}  "
+        for start in range(0, len(span), _BLOCK):
+            key = states, padded[start : start + _BLOCK + 4]
+            if key not in self._blocks:
+                self._forget_when_full()
+                self._blocks[key] = self._advance(*key)
+            states, origins = self._blocks[key]
+            blocks.append(origins)
+        totals = [cost + (last and self.cost(last << _SYMBOL_BITS)) for last, cost in states]
+        state, spelled = totals.index(min(totals)), []
+        for origins in reversed(blocks):
+            state, reading = origins[state]
+            spelled.append(reading)
+        return "".join(reversed(spelled))
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """Non-null texts, with every span that shows a disguise replaced by its best reading."""
+        if not is_long(texts):
+            return self._restore(texts)
+        restored = pa.concat_arrays(map(self._restore, pieces(texts, _BETWEEN_SPANS)))
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(restored)], restored), "")
+
+    def _advance(self, states: tuple, padded: str) -> tuple[tuple, list[tuple[int, str]]]:
+        """Viterbi over a block between two characters of context on each side.
+
+        Returns:
+            The new states with their costs above the least, so that a repetitive text meets the
+            same block in the same states again; and for each, its earlier state and its reading.
+        """
+        paths = {history: (cost, origin, "") for origin, (history, cost) in enumerate(states)}
+        for place in range(len(padded) - 4):
             ahead = {}
-            for reading, price in readings(span, place):
-                symbol = symbols(ord(reading.lower()[0])) if reading.isalpha() else 0
-                for history, (cost, trail) in paths.items():
+            for reading, symbol, price in _arcs(padded[place + 2], _role(padded[place : place + 5])):
+                for history, (cost, origin, spelled) in paths.items():
                     if reading and (symbol or history):
                         gram = history << _SYMBOL_BITS | symbol
                         cost += self._costs.get(gram) or self.cost(gram)
                         history = symbol and gram & _HISTORY
                     if history not in ahead or cost + price < ahead[history][0]:
-                        ahead[history] = cost + price, (trail, reading)
+                        ahead[history] = cost + price, origin, spelled + reading
             paths = ahead
-        trail, spelled = paths[0][1][0], []
-        while trail:
-            trail, reading = trail
-            spelled.append(reading)
-        return "".join(reversed(spelled))
+        least = min(cost for cost, *_ in paths.values())
+        paths = {history: path for history, path in paths.items() if path[0] < least + _HOPELESS}
+        states = tuple((history, cost - least) for history, (cost, *_) in paths.items())
+        return states, [path[1:] for path in paths.values()]
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """Non-null texts, with every span that shows a disguise replaced by its best reading."""
-        if max(len(self._costs), len(self._readings)) > _MEMO_ENTRIES:
-            self._costs, self._readings = {}, {}
+    def _forget_when_full(self) -> None:
+        for memo, size in ((self._costs, 1), (self._readings, 1), (self._blocks, 100)):
+            if len(memo) * size > _MEMO_ENTRIES:
+                memo.clear()
+
+    def _restore(self, texts: pa.Array) -> pa.Array:
         codes, offsets = code_points(texts)
         whole, (starts, ends) = to_text(codes), self._disguised_spans(codes)
         firsts, restored = np.searchsorted(starts, offsets), []
@@ -177,34 +217,23 @@ def symbols(letters):
 
 
 def readings(span: str, place: int) -> list[tuple[str, float]]:
-    """What the character at a place of a span may stand for, and at what cost. A space ends it."""
-    if place == len(span):
-        return [(" ", 0.0)]
-    around = f"{span[max(place - 2, 0) : place]:>2}{span[place : place + 3]:<3}"
-    character = around[2]
-    if character == "!" and not around[3:].strip("! "):
-        return [(character, 0.0)]
-    costs = dict.fromkeys(LOOKALIKES.get(character, ""), _LOOKALIKE_COST)
-    costs[character] = _LITERAL_SIGN_COST if costs else 0.0
-    if character in SPACERS and around[0] in SPACERS and around[4] in SPACERS:
-        costs |= {character: _WEDGE_COST, "": _SPELLING_OUT_COST}
-    elif character in SPACERS:
-        costs[""] = _WEDGE_COST
-    elif _may_repeat(character, around[1]):
-        is_stretched = _may_repeat(character, around[0]) or _may_repeat(character, around[3])
-        costs[""] = _STRETCH_COST if is_stretched else _DOUBLING_COST
-    return list(costs.items())
+    """What the character at a place of a span may stand for, and at what cost."""
+    arcs = _arcs(span[place], _role(f"  {span}  "[place : place + 5]))
+    return [(reading, price) for reading, _, price in arcs]
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
     """Count the grams of all texts."""
     counted = map_partitions(docs.select(whole_text().alias("text")), "gram int, n long", _tally)
-    totals = stage(counted.groupBy("gram").agg(F.sum("n").alias("n"))).toArrow().sort_by("gram")
-    return CharacterModel(*numbers(totals, "gram", "n"))
+    totals = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0"))
+    return CharacterModel(*numbers(totals.toArrow().sort_by("gram"), "gram", "n"))
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Append ``restored``, the text without its disguises; empty for a null text."""
+    """Append ``restored``, the text without its disguises; empty for a null text.
+
+    A long text is restored whole, a piece at a time.
+    """
 
     def restore(texts: pa.RecordBatch) -> dict:
         return {"restored": model.restore(texts["text"])}
@@ -212,6 +241,34 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return annotate(docs, {"text": whole_text()}, "restored string", restore)
 
 
+def _role(around: str) -> str | None:
+    """What the middle one of five characters may be doing there."""
+    character = around[2]
+    if character == "!" and not around[3:].strip("! "):
+        return "closing"
+    if character in SPACERS:
+        return "spelling" if around[0] in SPACERS and around[4] in SPACERS else "wedge"
+    if not _may_repeat(character, around[1]):
+        return None
+    is_stretched = _may_repeat(character, around[0]) or _may_repeat(character, around[3])
+    return "stretch" if is_stretched else "doubling"
+
+
+@lru_cache(2**14)
+def _arcs(character: str, role: str | None) -> list[tuple[str, int, float]]:
+    """Each reading of a character, with its symbol and its cost."""
+    lookalikes = "" if role == "closing" else LOOKALIKES.get(character, "")
+    costs = dict.fromkeys(lookalikes, _LOOKALIKE_COST)
+    costs[character] = _WEDGE_COST if role == "spelling" else _LITERAL_SIGN_COST * bool(costs)
+    if role in _SKIP_COSTS:
+        costs[""] = _SKIP_COSTS[role]
+    return [
+        (reading, symbols(ord(reading.lower()[0])) if reading.isalpha() else 0, price)
+        for reading, price in costs.items()
+    ]
+
+
+@lru_cache(2**14)
 def _may_repeat(one: str, other: str) -> bool:
     return bool({*LOOKALIKES.get(one, one.lower())} & {*LOOKALIKES.get(other, other.lower())})
 
@@ -227,10 +284,11 @@ def _packed(columns: list[np.ndarray]) -> np.ndarray:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """A task's counts of the longest grams, sent on whenever they outgrow a million."""
     totals = empty = pa.schema({"gram": pa.int32(), "n": pa.int64()}).empty_table()
-    for texts in slices(batches):
-        stream = symbols(letter_stream(texts["text"])[0]).astype(np.uint8)
-        grams = _packed(histories(stream, ORDER)[::-1])
-        counts = pa.table(pc.value_counts(grams).flatten(), schema=empty.schema)
+    signed = (signed_pieces(texts["text"], ORDER - 1) for texts in slices(batches))
+    for texts, sign in chain.from_iterable(signed):
+        stream = symbols(letter_stream(texts)[0]).astype(np.uint8)
+        grams, counts = pc.value_counts(_packed(histories(stream, ORDER)[::-1])).flatten()
+        counts = pa.table([grams, pc.multiply(counts, sign)], schema=empty.schema)
         sums = pa.concat_tables([totals, counts]).group_by("gram", use_threads=False)
         totals = sums.aggregate([("n", "sum")]).rename_columns(empty.column_names)
         if len(totals) > 10**6:

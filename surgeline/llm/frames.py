@@ -33,12 +33,14 @@ def stage(rows: DataFrame) -> DataFrame:
     local disk of its largest shuffle rather than of all of them.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    # Of several steps side by side, only one that finds the setting off puts it back.
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return scratch_table(_without_tiny_files(rows))
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return scratch_table(_without_tiny_files(rows))
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from surgeline.llm.arrays import offsets_of, ranges, sums_between
+from surgeline.llm.arrays import offsets_of, owners_of, ranges, sums_between
 
 
 @dataclass
@@ -21,17 +21,38 @@ class SparseRows:
         entries = ranges(self.offsets[rows], lengths)
         return SparseRows(self.columns[entries], self.values[entries], offsets_of(lengths))
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        """For each row, its product with each class's row of ``weights``."""
-        terms = (own.take(self.columns) * self.values for own in weights)
-        return np.column_stack([sums_between(term, self.offsets) for term in terms])
+
+class Support:
+    """The pairs of a feature and a class that have a weight: those that were seen together.
+
+    A model is then no larger than its training rows, however many classes there are.
+
+    Args:
+        pairs: In ascending order, feature * ``n_classes`` + class for each weight.
+    """
+
+    def __init__(self, pairs: np.ndarray, n_features: int, n_classes: int):
+        self.n_classes = n_classes
+        self.features, self.classes = np.divmod(pairs, max(n_classes, 1))
+        self.offsets = np.searchsorted(self.features, np.arange(n_features + 1))
+        ends = np.cumsum(np.bincount(self.classes, minlength=n_classes))
+        self._by_class = np.split(np.argsort(self.classes, kind="stable"), ends[:-1])
+
+    def logits(self, rows: SparseRows, weights: np.ndarray) -> np.ndarray:
+        """For each row, its product with each class's weights."""
+        logits = np.empty((len(rows.offsets) - 1, self.n_classes))
+        for number, own in enumerate(self._by_class):
+            dense = np.zeros(len(self.offsets) - 1, weights.dtype)
+            dense[self.features[own]] = weights[own]
+            logits[:, number] = sums_between(dense.take(rows.columns) * rows.values, rows.offsets)
+        return logits
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with a learning rate per weight and an elastic-net penalty.
 
-    Its state has two planes of classes by features: the adjusted sums of all gradients so far, and
+    Its state has two rows, with an entry per weight: the adjusted sums of all gradients so far, and
     the sums of their squares. A weight is exactly 0 while the first stays within ``l1``.
     """
 
@@ -48,22 +69,32 @@ class Ftrl:
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
     def learn(
-        self, state: np.ndarray, rows: SparseRows, classes: np.ndarray, order: np.ndarray
+        self,
+        state: np.ndarray,
+        support: Support,
+        rows: SparseRows,
+        classes: np.ndarray,
+        order: np.ndarray,
     ) -> None:
         """Update ``state`` with the rows named in ``order``, a few at a time."""
+        n_classes = support.n_classes
         for start in range(0, len(order), self.batch_rows):
             chosen = order[start : start + self.batch_rows]
             batch = rows.take(chosen)
-            batch.columns, touched = pd.factorize(batch.columns)
-            sums, squares = local = state[:, :, touched]
+            firsts = support.offsets[batch.columns]
+            counts = support.offsets[batch.columns + 1] - firsts
+            slots, values = ranges(firsts, counts), np.repeat(batch.values, counts)
+            cells = np.repeat(owners_of(batch.offsets) * n_classes, counts) + support.classes[slots]
+            slots, touched = pd.factorize(slots)
+            sums, squares = local = state[:, touched]
             weights = self.weights(local)
-            errors = softmax(batch.logits(weights))
+            logits = np.bincount(cells, weights[slots] * values, len(chosen) * n_classes)
+            errors = softmax(logits.reshape(-1, n_classes))
             errors[np.arange(len(chosen)), classes[chosen]] -= 1
-            terms = np.repeat(errors.T, np.diff(batch.offsets), axis=1) * batch.values
-            gradient = np.array([np.bincount(batch.columns, term, len(touched)) for term in terms])
+            gradient = np.bincount(slots, errors.take(cells) * values)
             grown = squares + gradient**2
             pull = (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
-            state[:, :, touched] = sums + gradient - pull, grown
+            state[:, touched] = sums + gradient - pull, grown
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.llm.arrays import lists, offsets_of, owners_of, row_lists, run_offsets, sums_between
-from surgeline.llm.batches import annotate, map_partitions, slices
+from surgeline.llm.batches import SLICE_BYTES, annotate, map_partitions, slices
 from surgeline.llm.frames import labelled_sample, stage, whole_text
-from surgeline.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
+from surgeline.llm.ftrl import Ftrl, SparseRows, Support, fit_temperature, softmax
 from surgeline.llm.letters import histories, letter_stream
+from surgeline.llm.long_texts import is_long, signed_pieces
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
 FEATURE_BITS = 16
-# Together with the features, this bounds the training state at 256 MiB.
-MAX_LANGUAGES = 512
 
 _DOCUMENTS_PER_SHARD = 2000
 _CALIBRATION_SHARE = 8
@@ -30,10 +29,11 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass
 class LanguageModel:
-    """A row of ``weights`` for each of ``languages``, over hashed n-grams weighted by ``idf``."""
+    """For each of ``languages``, ``weights`` of the hashed n-grams that it was seen to use."""
 
     languages: list[str]
     idf: np.ndarray
+    support: Support
     weights: np.ndarray
     temperature: float
 
@@ -61,36 +61,61 @@ def fit_language_model(
     schema = "columns array<int>, values array<float>"
     sample = annotate(sample, {"text": F.col("text")}, schema, describe).drop("text")
     sample = stage(sample.where("size(columns) > 0"))
-    sizes = dict(sample.groupBy("label").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
+    sizes = dict(sample.groupBy("label").count().collect())
     languages, shards = sorted(sizes), math.ceil(sum(sizes.values()) / _DOCUMENTS_PER_SHARD)
-    state = np.zeros((2, len(languages), len(idf)), np.float32)
+    names = F.lit(languages).cast("array<string>")
+    sample = sample.withColumn("class", F.array_position(names, F.col("label")) - 1)
+    pairs = sample.selectExpr("class", "explode(columns) AS feature").distinct()
+    pairs = pairs.selectExpr(f"feature * {len(languages)}L + class").toArrow()[0].to_numpy()
+    support = Support(np.sort(pairs), len(idf), len(languages))
+    state = np.zeros((2, len(pairs)), np.float32)
     if not languages:
-        return LanguageModel([], idf, learner.weights(state), 1.0)
+        return LanguageModel([], idf, support, learner.weights(state), 1.0)
 
-    sample = sample.withColumn("class", F.array_position(F.lit(languages), F.col("label")) - 1)
+    learn = partial(_mixed_pass, learner, support, shards)
     kept_back = F.pmod(F.hash("doc_id"), _CALIBRATION_SHARE) == 0
     for seed in range(passes):
-        state = _mixed_pass(sample.where(~kept_back), state, learner, shards, seed)
-    temperature = _temperature(sample.where(kept_back), learner.weights(state))
-    state = _mixed_pass(sample, state, learner, shards, passes)
-    return LanguageModel(languages, idf, learner.weights(state), temperature)
+        state = learn(sample.where(~kept_back), state, seed)
+    temperature = _temperature(sample.where(kept_back), support, learner.weights(state))
+    state = learn(sample, state, passes)
+    return LanguageModel(languages, idf, support, learner.weights(state), temperature)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Append ``lang_pred``, the whole text's likeliest language, and its probability ``score``.
 
     A text that is null, empty or without a letter gets 'und' and 0, as does every text if the model
-    knows no language. Ties go to the language that sorts first. Each row is scored on its own, so
-    repeated rows agree and an empty table stays empty.
+    knows no language. Ties go to the language that sorts first. A long text is counted whole, a
+    piece at a time. Each row is scored on its own, so repeated rows agree and an empty table stays
+    empty.
     """
-    schema = "lang_pred string, score double"
-    return annotate(docs, {"text": whole_text()}, schema, partial(_identify, model))
+    schema, inputs = "lang_pred string, score double", {"text": whole_text()}
+    # A slice holds a score for each of its rows in each language.
+    slice_bytes = SLICE_BYTES // (1 + len(model.languages) // 256)
+    return annotate(docs, inputs, schema, partial(_identify, model), slice_bytes)
 
 
 def gram_counts(texts: pa.Array) -> SparseRows:
     """How often each text holds each hashed n-gram of lower-case letters and word borders."""
+    if not is_long(texts):
+        return _count_grams(texts)
+    counts = np.zeros(2**FEATURE_BITS, np.int64)
+    for piece, sign in signed_pieces(texts, LONGEST_GRAM - 1):
+        own = _count_grams(piece)
+        counts[own.columns] += sign * own.values
+    columns = np.flatnonzero(counts)
+    return SparseRows(columns, counts[columns], offsets_of([len(columns)]))
+
+
+def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    """Rows of unit length, with 1 + log of each n-gram's count times its ``idf``."""
+    rows = gram_counts(texts)
+    values = (1 + np.log(rows.values, dtype=np.float32)) * idf.take(rows.columns)
+    norms = np.sqrt(sums_between(values**2, rows.offsets))
+    return SparseRows(rows.columns, values / np.repeat(norms, np.diff(rows.offsets)), rows.offsets)
+
+
+def _count_grams(texts: pa.Array) -> SparseRows:
     stream, offsets = letter_stream(texts)
     kind = np.uint32 if len(texts) < 2 ** (32 - FEATURE_BITS) else np.uint64
     rows, hashes, keys = owners_of(offsets).astype(kind) << FEATURE_BITS, np.uint32(1), []
@@ -104,14 +129,6 @@ def gram_counts(texts: pa.Array) -> SparseRows:
     return SparseRows(columns, np.diff(runs), np.searchsorted(keys, firsts))
 
 
-def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
-    """Rows of unit length, with 1 + log of each n-gram's count times its ``idf``."""
-    rows = gram_counts(texts)
-    values = (1 + np.log(rows.values, dtype=np.float32)) * idf.take(rows.columns)
-    norms = np.sqrt(sums_between(values**2, rows.offsets))
-    return SparseRows(rows.columns, values / np.repeat(norms, np.diff(rows.offsets)), rows.offsets)
-
-
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """Tasks send one count per n-gram. The count after the last n-gram is that of documents."""
     size = 2**FEATURE_BITS + 1
@@ -128,7 +145,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _mixed_pass(
-    sample: DataFrame, state: np.ndarray, learner: Ftrl, shards: int, seed: int
+    learner: Ftrl, support: Support, shards: int, sample: DataFrame, state: np.ndarray, seed: int
 ) -> np.ndarray:
     """Changes are added as multiples of 2 ** -24, so that their order does not matter."""
     unit = 2.0**-24
@@ -137,7 +154,8 @@ def _mixed_pass(
         shard = shard.sort_by([("doc_id", "ascending"), ("class", "ascending")])
         order = np.random.default_rng(seed).permutation(max(len(shard), _DOCUMENTS_PER_SHARD // 4))
         own, (batch,) = state.copy(), shard.combine_chunks().to_batches()
-        learner.learn(own, _sparse_rows(batch), batch["class"].to_numpy(), order % len(shard))
+        classes = batch["class"].to_numpy()
+        learner.learn(own, support, _sparse_rows(batch), classes, order % len(shard))
         changes = (own - state).ravel()
         places = np.flatnonzero(changes)
         return pa.table({"place": places, "value": (changes[places] / unit).astype(np.int64)})
@@ -148,14 +166,14 @@ def _mixed_pass(
     return state + (changes * unit / shards).astype(np.float32).reshape(state.shape)
 
 
-def _temperature(held_back: DataFrame, weights: np.ndarray) -> float:
+def _temperature(held_back: DataFrame, support: Support, weights: np.ndarray) -> float:
     def logits(rows: pa.RecordBatch) -> dict:
-        return {"logits": row_lists(_sparse_rows(rows).logits(weights))}
+        return {"logits": row_lists(support.logits(_sparse_rows(rows), weights))}
 
     inputs = {name: F.col(name) for name in ("columns", "values")}
     scored = annotate(held_back, inputs, "logits array<double>", logits)
     scored = scored.select("doc_id", "class", "logits").toArrow().sort_by("doc_id")
-    matrix = pc.list_flatten(scored["logits"]).to_numpy().reshape(-1, len(weights))
+    matrix = pc.list_flatten(scored["logits"]).to_numpy().reshape(-1, support.n_classes)
     return fit_temperature(matrix, scored["class"].to_numpy())
 
 
@@ -163,7 +181,7 @@ def _identify(model: LanguageModel, texts: pa.RecordBatch) -> dict:
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     rows = tf_idf(texts["text"], model.idf)
-    chances = softmax(rows.logits(model.weights) / model.temperature)
+    chances = softmax(model.support.logits(rows, model.weights) / model.temperature)
     has_letter = np.diff(rows.offsets) > 0
     names = pa.array([UNDETERMINED, *model.languages])
     return {

@@ -16,6 +16,8 @@ from surgeline.llm.arrays import (
 )
 
 STRETCH_BYTES = 2**20
+# A lattice takes a step for each byte of its longest string, so longer ones are worked on apart.
+LONG_STRING_BYTES = 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -107,6 +109,13 @@ class Vocabulary:
         return lattice
 
 
+def set_aside_long(cuts: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The long strings between some cuts, and the cuts with those chopped up so as to cost little."""
+    long = [slice(*cuts[at : at + 2]) for at in np.flatnonzero(np.diff(cuts) > LONG_STRING_BYTES)]
+    inner = [np.arange(string.start + 1, string.stop, 16) for string in long]
+    return np.sort(np.concatenate([cuts, *inner])) if long else cuts, long
+
+
 def distinct_stretches(
     data: np.ndarray, cuts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

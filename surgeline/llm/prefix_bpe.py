@@ -7,10 +7,11 @@ follow the last token of the prefix before it, and the count there is one more t
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 
-from surgeline.llm.arrays import GOLDEN
+from surgeline.llm.arrays import GOLDEN, offsets_of
 from surgeline.llm.lattice import Vocabulary
 
 # A token is its bytes, and whether it ends a word.
@@ -18,6 +19,8 @@ Token = tuple[bytes, bool]
 
 _BASE_TOKENS = 512
 _MEMO_BITS = 21
+_WINDOW_BYTES, _WINDOWS_AT_ONCE = 1024, 512
+_LAST_TOKEN, _COUNT, _FINAL_COUNT = range(3)
 
 
 class WordEndBpe:
@@ -33,6 +36,7 @@ class WordEndBpe:
         tokens += [(left[0] + right[0], right[1]) for left, right in merges]
         number = {token: at for at, token in enumerate(tokens)}
         self._none = none = len(tokens)
+        self._lengths = [len(spelling) for spelling, _ in tokens]
         made = np.arange(_BASE_TOKENS, none)
         parts = np.array([[number[left], number[right]] for left, right in merges]).T
         if len(number) < none or (parts >= made).any():
@@ -57,6 +61,46 @@ class WordEndBpe:
 
     def prefix_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte of some words, the number of tokens if the word ended with that byte."""
+        return self._programme(data, offsets)[_FINAL_COUNT]
+
+    def long_prefix_counts(self, word: bytes) -> np.ndarray:
+        """``prefix_counts`` for one long word, whose windows are worked side by side.
+
+        BPE soon forgets where a word began, so each window is taken as a word of its own, after a
+        run-up. It is accepted only if it agrees with what is already known over the length of the
+        longest token, which is all that the programme looks back on. Else it is worked again from
+        the start of a known token, further back each time.
+        """
+        reach, known = max(self._lengths), np.zeros((3, len(word)), np.int32)
+        for starts in batched(range(0, len(word), _WINDOW_BYTES), _WINDOWS_AT_ONCE):
+            worked = self._work({word[max(at - 4 * reach, 0) : at + _WINDOW_BYTES] for at in starts})
+            for start in starts:
+                origin, end = max(start - 4 * reach, 0), start + _WINDOW_BYTES
+                while True:
+                    if word[origin:end] not in worked:
+                        worked |= self._work({word[origin:end]})
+                    run_up, own = np.split(worked[word[origin:end]], [start - origin], axis=1)
+                    gaps = (known[:, origin:start] - run_up)[:, -reach:]
+                    if not origin or not (gaps[_LAST_TOKEN].any() or np.ptp(gaps[_COUNT])):
+                        break
+                    origin = self._token_start(known[_LAST_TOKEN], start, 2 * origin - start)
+                known[:, start:end] = own
+                known[_COUNT:, start:end] += gaps[_COUNT, 0] if origin else 0
+        return known[_FINAL_COUNT]
+
+    def _token_start(self, last_tokens: np.ndarray, end: int, at_most: int) -> int:
+        """The last border, up to ``at_most``, between the tokens of a prefix of length ``end``."""
+        while end > max(at_most, 0):
+            end -= self._lengths[last_tokens[end - 1]]
+        return end
+
+    def _work(self, words: set[bytes]) -> dict[bytes, np.ndarray]:
+        offsets = offsets_of([len(word) for word in words])
+        tables = self._programme(np.frombuffer(b"".join(words), np.uint8), offsets)
+        return dict(zip(words, np.split(np.array(tables, np.int32), offsets[1:-1], axis=1)))
+
+    def _programme(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """For each byte: the last token and the count if its word goes on, and the count if not."""
         lattice = self._vocabulary.lattice(data, offsets)
         inner = self._inner[lattice.spellings]
         last, counts = np.full(len(data) + 1, self._none), np.zeros(len(data) + 1, np.int32)
@@ -65,7 +109,7 @@ class WordEndBpe:
             chosen = self._followers(last[sources], tokens)
             last[nodes], counts[nodes] = tokens[chosen], counts[sources[chosen]] + 1
         chosen = self._followers(last[lattice.sources], self._final[lattice.spellings])
-        return counts[lattice.sources[chosen]][lattice.nodes] + 1
+        return [table[lattice.nodes] for table in (last, counts, counts[lattice.sources[chosen]] + 1)]
 
     @cached_property
     def _memo(self) -> np.ndarray:

@@ -6,6 +6,8 @@ the last piece, the one before it and so on, which yields an exact sample of a w
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 from surgeline.llm.arrays import binaries, flat_bytes, lists, offsets_of, owners_of, scramble
 from surgeline.llm.batches import annotate
 from surgeline.llm.frames import whole_text
-from surgeline.llm.lattice import Lattice, Vocabulary, distinct_stretches
+from surgeline.llm.lattice import Lattice, Vocabulary, distinct_stretches, set_aside_long
 
 _SPACE_MARK = "▁"
 # Chances are integers of this many bits, so that a draw never depends on its neighbours in a batch.
 _CHANCE_BITS = 30
 _NEVER = -1e6
+_RUN_BYTES = 2**16
 
 
 class PieceModel:
@@ -71,11 +74,12 @@ class PieceModel:
         is_cut[offsets] = True
 
         piece_ending = np.full(len(data), -1, np.int32)
-        for cuts, homes, spelled, bounds in distinct_stretches(data, np.flatnonzero(is_cut)):
+        all_streams = scramble(seeds).view(np.int64) - offsets[:-1]
+        all_cuts, long_parts = set_aside_long(np.flatnonzero(is_cut))
+        for cuts, homes, spelled, bounds in distinct_stretches(data, all_cuts):
             lattice = self._vocabulary.lattice(spelled, bounds)
             chances = self._filter_forward(lattice, alpha)
-            owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
-            streams = (scramble(seeds).view(np.int64) - offsets[:-1])[owners]
+            streams = all_streams[np.searchsorted(offsets, cuts[:-1], "right") - 1]
             places, nodes = cuts[1:] - 1, lattice.nodes[homes + np.diff(cuts) - 1]
             while len(nodes):
                 edges = _draw_edges(lattice, chances, nodes, scramble(streams + places))
@@ -84,6 +88,9 @@ class PieceModel:
                 going = np.flatnonzero(nodes >= 0)
                 places = (places - self._vocabulary.lengths[spellings])[going]
                 nodes, streams = nodes[going], streams[going]
+        for part in long_parts:
+            stream = all_streams[np.searchsorted(offsets, [part.start], "right") - 1] + part.start
+            piece_ending[part] = self._sample_long(data[part], stream, alpha)
         ends = np.flatnonzero(piece_ending >= 0)
         return lists(piece_ending[ends], np.searchsorted(ends, offsets))
 
@@ -99,20 +106,42 @@ class PieceModel:
         return binaries(data, offsets)
 
     def _filter_forward(self, lattice: Lattice, alpha: float) -> np.ndarray:
-        """Running sums of each edge's chance of being the last one on the way to its node."""
+        weights, totals = self._weights(lattice, alpha), np.zeros(len(lattice.nodes) + 1)
+        for nodes, edges in lattice.by_level():
+            arriving = weights[edges] + totals[lattice.sources[edges]]
+            totals[nodes] = np.logaddexp.reduceat(arriving, lattice.edges[nodes] - edges.start)
+        return _running_chances(lattice, weights, totals)
+
+    def _sample_long(self, data: np.ndarray, stream: np.ndarray, alpha: float) -> np.ndarray:
+        """For each byte of one unbroken part, the piece that ends there, or -1.
+
+        The filter goes through it in runs, each taking over the last totals of the one before. A
+        draw depends only on its place, so every byte's is made at once and the lattice can go.
+        """
+        lengths, drawn = self._vocabulary.lengths.astype(np.uint16), np.empty(len(data), np.int32)
+        known = np.zeros(0)
+        for start in range(0, len(data), _RUN_BYTES):
+            run = data[start - len(known) : start + _RUN_BYTES]
+            lattice = self._vocabulary.lattice(run, np.array([0, len(run)]))
+            weights = self._weights(lattice, alpha)
+            totals = _filter_string(lattice, weights, known)
+            chances, nodes = _running_chances(lattice, weights, totals), lattice.nodes[len(known) :]
+            places = start + np.arange(len(nodes))
+            edges = _draw_edges(lattice, chances, nodes, scramble(stream + places))
+            drawn[places], known = lattice.spellings[edges], totals[-1 - int(lengths.max()) : -1]
+
+        steps, is_end, place = lengths[drawn].data, bytearray(len(data)), len(data) - 1
+        while place >= 0:
+            is_end[place] = True
+            place -= steps[place]
+        return np.where(np.frombuffer(is_end, bool), self._ids[drawn], -1)
+
+    def _weights(self, lattice: Lattice, alpha: float) -> np.ndarray:
         weights = (alpha * self.log_probabilities[self._ids])[lattice.spellings]
-        targets = owners_of(lattice.edges)
         # A character that has a piece is never spelled in bytes; a node's last edge is its byte.
-        has_piece = targets[self._is_wide_character[lattice.spellings]]
+        has_piece = owners_of(lattice.edges)[self._is_wide_character[lattice.spellings]]
         weights[lattice.edges[has_piece + 1] - 1] = _NEVER
-
-        totals = np.zeros(len(lattice.nodes) + 1)
-        for nodes, edges in lattice.by_level():
-            weights[edges] += totals[lattice.sources[edges]]
-            totals[nodes] = np.logaddexp.reduceat(
-                weights[edges], lattice.edges[nodes] - edges.start
-            )
-        return offsets_of((np.exp(weights - totals[targets]) * 2**_CHANCE_BITS).astype(np.int64))
+        return weights
 
 
 def encode_pieces(
@@ -156,6 +185,23 @@ def _encode(model: PieceModel, alpha: float, rows: pa.RecordBatch) -> dict:
     }
 
 
+def _filter_string(lattice: Lattice, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The totals of a single string, whose levels are too narrow for arrays, from its first ones."""
+    totals = known.tolist() + [0.0] * (len(lattice.nodes) - len(known) + 1)
+    arcs = list(zip(lattice.sources.tolist(), weights.tolist()))
+    for node, (first, last) in enumerate(pairwise(lattice.edges[len(known) :].tolist()), len(known)):
+        arriving = [totals[source] + weight for source, weight in arcs[first:last]]
+        top = max(arriving)
+        totals[node] = top + log(sum([exp(total - top) for total in arriving]))
+    return np.array(totals)
+
+
+def _running_chances(lattice: Lattice, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Running sums of each edge's chance of being the last one on the way to its node."""
+    shares = weights + totals[lattice.sources] - np.repeat(totals[:-1], np.diff(lattice.edges))
+    return offsets_of((np.exp(shares.clip(max=0)) * 2**_CHANCE_BITS).astype(np.int64))
+
+
 def _draw_edges(
     lattice: Lattice, chances: np.ndarray, nodes: np.ndarray, draws: np.ndarray
 ) -> np.ndarray:

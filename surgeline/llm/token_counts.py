@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 from surgeline.llm.arrays import lists, offsets_of, ranges
 from surgeline.llm.batches import annotate
 from surgeline.llm.frames import whole_text
-from surgeline.llm.lattice import distinct_stretches
+from surgeline.llm.lattice import distinct_stretches, set_aside_long
 from surgeline.llm.letters import code_points, to_codes, to_text
+from surgeline.llm.long_texts import is_long, pieces
 from surgeline.llm.prefix_bpe import WordEndBpe
 
 NO_CUT = -1
@@ -127,9 +128,12 @@ class PrefixCounter:
         data = np.frombuffer(to_text(codes).encode(), np.uint8)
         characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         words, by_byte = np.flatnonzero(opens), np.empty(len(data), np.int32)
-        for cuts, homes, spelled, bounds in distinct_stretches(data, characters[words]):
+        all_cuts, long_words = set_aside_long(characters[words])
+        for cuts, homes, spelled, bounds in distinct_stretches(data, all_cuts):
             known = self._bpe.prefix_counts(spelled, bounds)
             by_byte[cuts[0] : cuts[-1]] = known[ranges(homes, np.diff(cuts))]
+        for word in long_words:
+            by_byte[word] = self._bpe.long_prefix_counts(data[word].tobytes())
         counts = by_byte[characters[1:] - 1] * (kinds != _SPACE)
         # Half a contraction is a quote and a letter, which are two words.
         counts[np.concatenate(halves)] = 2
@@ -167,7 +171,8 @@ def count_tokens(docs: DataFrame, counter: PrefixCounter, limit: int = 2048) ->
     that cut never parts a character from its combining marks, nor splits a special string.
 
     No begin or end tokens are added, and a special string in a text is one token. A null text is
-    empty and counts 0; a text of any length is counted whole. Each row is counted on its own, so
+    empty and counts 0; a long one is counted whole, in pieces that end at white space. A stretch
+    without any needs some sixty times its size in memory. Each row is counted on its own, so
     repeated rows agree and an empty table stays empty.
     """
     if limit < 0:
@@ -199,18 +204,26 @@ def longest_prefix_within(budget: Column | int) -> Column:
     return F.array_max(F.transform("prefix_tokens", lambda count, n: F.when(count <= budget, n)))
 
 
-def _summarize(counter: PrefixCounter, limit: int, texts: pa.RecordBatch) -> dict:
-    counts, offsets = counter.prefix_counts(texts["text"], inner=False)
-    totals, fits = counts[offsets[1:] - 1], np.diff(offsets) - 1
-    for text in np.flatnonzero(totals > limit):
-        own = counts[offsets[text] : offsets[text + 1]]
-        fits[text] = np.flatnonzero((own <= limit) & (own != NO_CUT))[-1]
+def _summarize(counter: PrefixCounter, limit: int, rows: pa.RecordBatch) -> dict:
+    texts = rows["text"]
+    totals, n_chars, fit_chars, fit_tokens = np.zeros((4, len(texts)), np.int64)
+    for part in pieces(texts, rb"\s") if is_long(texts) else [texts]:
+        counts, offsets = counter.prefix_counts(part, inner=False)
+        own_totals, fits = counts[offsets[1:] - 1], np.diff(offsets) - 1
+        has_room = totals <= limit
+        for text in np.flatnonzero(has_room & (totals + own_totals > limit)):
+            own = counts[offsets[text] : offsets[text + 1]]
+            fits[text] = np.flatnonzero((own <= limit - totals[text]) & (own != NO_CUT))[-1]
+        fit_chars[has_room] = (n_chars + fits)[has_room]
+        fit_tokens[has_room] = (totals + counts[offsets[:-1] + fits])[has_room]
+        totals += own_totals
+        n_chars += np.diff(offsets) - 1
     return {
-        "n_bytes": pc.binary_length(texts["text"]),
+        "n_bytes": pc.binary_length(texts),
         "n_tokens": totals,
         "over_limit": totals > limit,
-        "fit_chars": fits,
-        "fit_tokens": counts[offsets[:-1] + fits],
+        "fit_chars": fit_chars,
+        "fit_tokens": fit_tokens,
     }
 
 

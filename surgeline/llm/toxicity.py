@@ -1,12 +1,12 @@
 """Toxicity scores for texts that have first been restored from their disguises.
 
 Training finds the words and word beginnings that are far more frequent in toxic documents. A text
-is scored by how densely these gather anywhere in it, so that a long text cannot bury a toxic
-passage, and a stray match does not condemn it.
+is scored by how densely these gather anywhere in it, so that a stray match does not condemn it,
+and no amount of clean text can bury a toxic passage.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -21,15 +21,13 @@ from surgeline.llm.boosted_trees import sigmoid
 from surgeline.llm.deobfuscation import CharacterModel, fit_character_model
 from surgeline.llm.frames import labelled_sample, stage, whole_text
 from surgeline.llm.letters import letter_stream
+from surgeline.llm.long_texts import is_long, pieces
 from surgeline.llm.sketches import similarity_sketches
 from surgeline.llm.words import shingle_hashes
 
 # A term is the first so many symbols of a word, counting the border that ends it.
 TERM_LENGTHS = range(3, 10)
 WINDOW_WORDS = 256
-# Stray matches grow with a text's length, which is allowed for between these numbers of words.
-LENGTH_RANGE = (128, 2048)
-MAX_TERMS = 50_000
 # A term must be this many times as frequent in toxic text, with this log-likelihood ratio.
 MIN_ENRICHMENT = 8.0
 MIN_SURPRISE = 7.0
@@ -37,7 +35,7 @@ MIN_SURPRISE = 7.0
 _MAX_COUNT_PER_DOCUMENT = 3
 _SKETCH_SIZE = 4
 # The coefficients before any label is seen: texts are clean unless they hold toxic terms.
-_PRIOR = (-2.0, 0.0, 1.0)
+_PRIOR = (-2.0, 1.0)
 _RIDGE = 0.05
 
 
@@ -49,19 +47,31 @@ class Lexicon:
     weights: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, and the logs of its words and of the greatest weight in a window."""
-        owners, terms = word_terms(texts)
-        known, weights = pd.Index(self.terms), np.append(self.weights, 0)
-        by_word = np.zeros(len(owners))
-        for words, hashes in terms:
-            by_word[words] = np.maximum(by_word[words], weights[known.get_indexer(hashes)])
+        """For each text: 1, and the log of 1 plus the greatest weight in a window of its words."""
+        if is_long(texts):
+            weighed = [self._word_weights(piece)[1] for piece in pieces(texts, rb"[\0-@]")]
+            by_word = np.concatenate(weighed)
+            owners = np.broadcast_to(0, len(by_word))
+        else:
+            owners, by_word = self._word_weights(texts)
         hits = np.flatnonzero(by_word)
         places, running = owners[hits] << 32 | hits, np.append(0, np.cumsum(by_word[hits]))
         gathered = running[np.searchsorted(places, places + WINDOW_WORDS)] - running[:-1]
         peaks = np.zeros(len(texts))
         np.maximum.at(peaks, owners[hits], gathered)
-        n_words = np.bincount(owners, minlength=len(texts)).clip(*LENGTH_RANGE)
-        return np.column_stack([np.ones(len(texts)), np.log(n_words), np.log1p(peaks)])
+        return np.column_stack([np.ones(len(texts)), np.log1p(peaks)])
+
+    @cached_property
+    def _known(self) -> pd.Index:
+        return pd.Index(self.terms)
+
+    def _word_weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each word, and the weight of its heaviest term."""
+        owners, terms = word_terms(texts)
+        weights, by_word = np.append(self.weights, 0), np.zeros(len(owners))
+        for words, hashes in terms:
+            by_word[words] = np.maximum(by_word[words], weights[self._known.get_indexer(hashes)])
+        return owners, by_word
 
 
 @dataclass
@@ -79,8 +89,8 @@ def fit_toxicity_model(
     """Learn ``labels`` (``doc_id``, and ``label``: 1 for toxic, 0 for clean).
 
     The character model is counted on all texts. The rest is fitted to at most
-    ``max_training_rows`` labelled ones, among which near copies count once. Without any toxic
-    example, the model flags nothing.
+    ``max_training_rows`` labelled ones, among which near copies count once; every telling term in
+    those is kept. Without any toxic example, the model flags nothing.
     """
     characters = fit_character_model(docs)
 
@@ -161,18 +171,13 @@ def _learn_lexicon(sample: DataFrame) -> Lexicon:
     counts = stage(counts.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean"))))
     toxic, clean = (1 + (n or 0) for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     share = toxic / (toxic + clean)
-    chosen = (
-        counts.selectExpr(
-            "term",
-            f"toxic / (clean + 1) * {clean / toxic!r}D AS enrichment",
-            f"toxic * log(toxic / (toxic + clean) / {share!r}D) + "
-            f"clean * log(greatest(clean, 1) / (toxic + clean) / {1 - share!r}D) AS surprise",
-        )
-        .where((F.col("enrichment") >= MIN_ENRICHMENT) & (F.col("surprise") >= MIN_SURPRISE))
-        .orderBy(F.desc("surprise"), "term")
-        .limit(MAX_TERMS)
-    )
-    terms, enrichment = numbers(chosen.toArrow(), "term", "enrichment")
+    chosen = counts.selectExpr(
+        "term",
+        f"toxic / (clean + 1) * {clean / toxic!r}D AS enrichment",
+        f"toxic * log(toxic / (toxic + clean) / {share!r}D) + "
+        f"clean * log(greatest(clean, 1) / (toxic + clean) / {1 - share!r}D) AS surprise",
+    ).where((F.col("enrichment") >= MIN_ENRICHMENT) & (F.col("surprise") >= MIN_SURPRISE))
+    terms, enrichment = numbers(chosen.toArrow().sort_by("term"), "term", "enrichment")
     # Multiples of 1/256 add up exactly, so that a text's score does not depend on its batch.
     return Lexicon(terms, np.round(np.log(enrichment) * 256) / 256)
 
@@ -202,4 +207,5 @@ def _fit_logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
         coefficients -= step / max(1, np.linalg.norm(step))
         if np.linalg.norm(step) < 1e-9:
             break
-    return coefficients
+    # Whatever the labels, more toxic terms never make a text cleaner.
+    return coefficients.clip([-np.inf, 0])

@@ -2,12 +2,20 @@
 
 import itertools
 import random
+import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from surgeline.llm.deobfuscation import ORDER, readings, restore_texts, symbols
-from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
+from surgeline.llm.toxicity import (
+    WINDOW_WORDS,
+    Lexicon,
+    fit_toxicity_model,
+    score_toxicity,
+    word_terms,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 
 LABELS = "doc_id long, label int"
@@ -94,6 +102,35 @@ def test_odd_rows_and_a_toxic_end_of_a_very_long_text(spark, model):
     assert scored[-1].score == scored[-2].score == scored[-3].score
 
 
+def test_clean_text_around_a_passage_never_lowers_its_score(spark, model):
+    rng = random.Random(3)
+    passages, padding = [laced(rng, n, INSULTS) for n in range(10, 200, 10)], prose(rng, 2100)
+    texts = [*passages, *(f"{padding} {passage} {padding}" for passage in passages)]
+    scores = [row.score for row in by_id(score_toxicity(documents(spark, texts), model))]
+    assert all(0.5 <= bare <= padded for bare, padded in zip(scores, scores[len(passages) :]))
+
+
+def test_the_densest_window_matches_trying_every_window():
+    rng, weights = random.Random(4), {"dim": 1.0, "dimwit": 2.5, "lout": 0.75}
+    terms = [word_terms(pa.array([stem]))[1][len(stem) - 3][1][0] for stem in weights]
+    lexicon = Lexicon(np.array(terms), np.array([*weights.values()]))
+    texts = [laced(rng, n, ["Dimmer", "dimwits", "lout", "clout"]) for n in (4, 300, 2000)]
+    for text, (_, found) in zip(texts, lexicon.features(pa.array(texts))):
+        by_word = [
+            max(weight * word.startswith(stem) for stem, weight in weights.items())
+            for word in text.lower().split()
+        ]
+        assert found == np.log1p(max(sum(by_word[at:][:WINDOW_WORDS]) for at in range(len(by_word))))
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rng = random.Random(5)
+    coined = ["".join(rng.sample(string.ascii_lowercase, k=9)) for _ in range(20_000)]
+    texts = [" ".join(rng.sample(coined[at < 10 :: 2], 10_000)) for at in range(30)]
+    labels = frame(spark, [(at, int(at < 10)) for at in range(30)], LABELS)
+    assert len(fit_toxicity_model(documents(spark, texts), labels).lexicon.terms) > 60_000
+
+
 def test_an_empty_table_gives_a_model_that_flags_nothing(spark):
     empty = documents(spark, [])
     model = fit_toxicity_model(empty, frame(spark, [], LABELS))
