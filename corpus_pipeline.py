@@ -9,7 +9,7 @@ import argparse
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeline import files
@@ -76,9 +76,13 @@ def encode(
 ) -> DataFrame:
     """The sampled SentencePiece ids of each row, checked by decoding them.
 
-    A null or empty text has no pieces. Repeated rows, such as copies in the mix, get the same ones.
+    A null or empty text has no pieces. Repeated rows, such as copies in the mix, each get a sample
+    of their own, and reruns give the same samples.
     """
-    encoded = encode_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir)))
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("lang", "source")
+    docs = docs.select("doc_id", "text", "lang", "source", F.row_number().over(copies).alias("copy"))
+    model = PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(docs, model, key=("doc_id", "copy"))
     return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "round_trips")
 
 
