@@ -30,7 +30,7 @@ from surgeline.llm.set_overlap import Likeness, NumberedSets, bitmap_width, fold
 from surgeline.llm.words import shingle_hashes, shingle_numbers
 
 # A block holds about this many shingles. A text counts as at least 512, which bounds its texts too.
-BLOCK_SHINGLES = 2**20
+BLOCK_SHINGLES = 2**19
 _LEAST_WEIGHT = 512
 # A block with more partners than this meets them in several tasks.
 _TILES_PER_PART = 16
