@@ -44,16 +44,12 @@ def linked_components(
     """Each linked ``node`` with the least of its ``component``; alike texts in a bucket are linked.
 
     Args:
-        members: Rows of a ``bucket``, a text's ``id`` and the ``size`` of its shingle set.
+        members: Stored rows of a ``bucket``, a text's ``id`` and the ``size`` of its shingle set.
         texts: The ``id`` and ``text`` of at least the members.
     """
-    members = stage(members)
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    suspects = (
-        join_groups(members, stage(buckets.where("n > 1")), "bucket")
-        .groupBy("id")
-        .agg(F.min("first").alias("home"), F.max("size").alias("size"))
-    )
+    members = stage(join_groups(members, stage(buckets.where("n > 1")), "bucket").drop("n"))
+    suspects = members.groupBy("id").agg(F.min("first").alias("home"), F.max("size").alias("size"))
     seats = stage(_with_block_counts(stage(suspects), block_shingles))
     texts = stage(texts.join(seats, "id", "left_semi").distinct())
 
@@ -121,7 +117,7 @@ def _open_parties(members: DataFrame) -> DataFrame:
 def _texts_of(parties: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts of some cohorts, with their places and whether each ``is_outsider`` anywhere."""
     cohorts = parties.groupBy(_COHORT).agg(F.max("is_outsider").alias("is_outsider"))
-    return texts.join(places.join(cohorts, _COHORT), "id")
+    return texts.join(stage(places.join(cohorts, _COHORT)), "id")
 
 
 def _with_prospects(parties: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.llm import packets
-from surgeline.llm.arrays import opens_run, owners_of, ranges, run_offsets, scramble
+from surgeline.llm.arrays import opens_run, owners_of, ranges, run_offsets, scramble, sums_between
 from surgeline.llm.batches import map_slices
 from surgeline.llm.bucket_links import linked_components
-from surgeline.llm.frames import join_groups, stage, whole_text
+from surgeline.llm.frames import stage, whole_text
 from surgeline.llm.partenum import BAND_BITS, PartEnum
 from surgeline.llm.set_overlap import Likeness
 from surgeline.llm.words import shingle_hashes
 
-_HOLDER = np.dtype([("signature", "<i8"), ("id", "<i8"), ("is_shared", "?")])
+_HOLDER = np.dtype([("signature", "<i8"), ("id", "<i8"), ("is_common", "?")])
+# A signature with this many holders in one slice could swamp a bucket, and is not counted further.
+_COMMON_IN_SLICE, _COUNTLESS = 4, 2**31 - 1
 _SIGNATURE_SLICE_BYTES = 2**22
 
 
@@ -38,7 +40,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     schema = "id long, size long, band int, is_first boolean, needed int, signatures binary"
     signed = stage(map_slices(texts, schema, partial(_sign, shingle_words, PartEnum(percent))))
     linkable = signed.where("size > 0 AND id IS NOT NULL")
-    members = _rarest_signatures(stage(_shared_signatures(linkable)), linkable)
+    members = stage(_rarest_signatures(stage(_shared_signatures(linkable)), linkable))
     labels = linked_components(members, texts, likeness).toDF("id", "component")
     return (
         signed.where("is_first")
@@ -48,7 +50,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:
-    """Each ``signature`` that occurs more than once, with the ``id`` of each holder.
+    """Each ``signature`` that occurs more than once, with the ``id`` of each of its ``n`` holders.
 
     Nearly all signatures are unique, and are weeded out in packets without ever becoming rows.
     """
@@ -60,7 +62,7 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
         partial(_send, n_buckets),
         _SIGNATURE_SLICE_BYTES,
     )
-    return packets.map_buckets(sent, n_buckets, "signature long, id long", _keep_shared)
+    return packets.map_buckets(sent, n_buckets, "signature long, id long, n int", _keep_shared)
 
 
 def _rarest_signatures(holders: DataFrame, signed: DataFrame) -> DataFrame:
@@ -69,11 +71,9 @@ def _rarest_signatures(holders: DataFrame, signed: DataFrame) -> DataFrame:
     Alike sets share a ``needed`` number of signatures, and will meet at the rarest of them. So each
     can pass over its commonest ones: those of empty parts, and of parts with only boilerplate.
     """
-    counts = stage(holders.groupBy("signature").agg(F.count("*").alias("n")))
     band = F.col("signature").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
     return (
-        join_groups(holders, counts, "signature")
-        .groupBy("id", band)
+        holders.groupBy("id", band)
         .agg(F.sort_array(F.collect_set(F.struct("n", "signature")))["signature"].alias("shared"))
         .join(signed.select("id", "band", "size", "needed").distinct(), ["id", "band"])
         .where("size(shared) >= needed")
@@ -98,15 +98,16 @@ def _sign(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> dict:
 
 
 def _send(n_buckets: int, signed: pa.RecordBatch) -> dict:
-    """A signature that repeats here is known to be shared, so only one holder goes to its bucket."""
+    """Of a signature that is common even here, one holder tells its bucket; the rest go anywhere."""
     signatures, offsets = packets.unpack(signed["signatures"], np.int64)
     order = np.argsort(signatures)
     signatures, ids = signatures[order], signed["id"].to_numpy()[owners_of(offsets)[order]]
-    salts = np.arange(len(order)) * ~opens_run(signatures)
+    counts = np.diff(run_offsets(signatures))
+    is_common = np.repeat(counts >= _COMMON_IN_SLICE, counts)
+    salts = np.arange(len(order)) * (is_common & ~opens_run(signatures))
     buckets = (scramble(signatures + salts) % n_buckets).astype(np.int32)
     order = np.argsort(buckets)
-    fields = (signatures, ids, _is_repeated(signatures))
-    holders = np.rec.fromarrays([field[order] for field in fields], _HOLDER)
+    holders = np.rec.fromarrays([field[order] for field in (signatures, ids, is_common)], _HOLDER)
     bounds = run_offsets(buckets[order])
     return {"bucket": buckets[order[bounds[:-1]]], "holders": packets.pack(holders, bounds)}
 
@@ -114,10 +115,8 @@ def _send(n_buckets: int, signed: pa.RecordBatch) -> dict:
 def _keep_shared(received: pa.RecordBatch) -> dict:
     holders, _ = packets.unpack(received["holders"], _HOLDER)
     order = np.argsort(holders["signature"])
-    shared = order[holders["is_shared"][order] | _is_repeated(holders["signature"][order])]
-    return {name: holders[name][shared] for name in ("signature", "id")}
-
-
-def _is_repeated(ordered: np.ndarray) -> np.ndarray:
-    follows = ~opens_run(ordered)
-    return follows | np.roll(follows, -1)
+    runs = run_offsets(holders["signature"][order])
+    is_common = sums_between(holders["is_common"][order], runs) > 0
+    counts = np.repeat(np.where(is_common, _COUNTLESS, np.diff(runs)), np.diff(runs))
+    shared = {name: holders[name][order[counts > 1]] for name in ("signature", "id")}
+    return shared | {"n": counts[counts > 1]}
