@@ -80,7 +80,8 @@ def encode(
     of their own, and reruns give the same samples.
     """
     copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("lang", "source")
-    docs = docs.select("doc_id", "text", "lang", "source", F.row_number().over(copies).alias("copy"))
+    copy = F.row_number().over(copies).alias("copy")
+    docs = docs.select("doc_id", "text", "lang", "source", copy)
     model = PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir))
     encoded = encode_pieces(docs, model, key=("doc_id", "copy"))
     return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "round_trips")

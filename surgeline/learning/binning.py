@@ -17,7 +17,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Up to this many stations each get a column of their own; more share this many columns.
+# Up to this many stations each get a column of their own; more share this many columns, for as
+# long as the bins of a column can tell them apart.
 STATION_COLUMNS = 64
 
 
@@ -56,6 +57,7 @@ class Binning:
 
     @property
     def n_columns(self) -> int:
+        """The length of a binned vector."""
         return self.width + ceil(self.n_stations / self.per_column)
 
     def stations_in(self, column: int) -> range:
@@ -68,14 +70,15 @@ class Binning:
         for batch in filter(len, batches):
             columns = np.zeros((len(batch), self.n_columns), np.int32)
             for place, values in enumerate(feature_rows(batch["features"], self.width).T):
-                columns[:, place] = self.edges[place].searchsorted(values, "right") * ~np.isnan(values)
+                bins = self.edges[place].searchsorted(values, "right")
+                columns[:, place] = np.where(np.isnan(values), 0, bins)
             stations = batch["station_idx"].fill_null(-1).to_numpy()
             known = np.flatnonzero(stations >= 0)
             column, category = np.divmod(stations[known], self.per_column)
             columns[known, self.width + column] = category + 1
             offsets = np.arange(0, columns.size + 1, self.n_columns, dtype=np.int32)
-            others = batch.drop_columns(["features", "station_idx"])
-            yield others.append_column("columns", pa.ListArray.from_arrays(offsets, columns.ravel()))
+            vectors = pa.ListArray.from_arrays(offsets, columns.ravel())
+            yield batch.drop_columns(["features", "station_idx"]).append_column("columns", vectors)
 
 
 def feature_rows(features: pa.ListArray, width: int) -> np.ndarray:

@@ -65,7 +65,7 @@ def station_thresholds(
 
 
 def own_thresholds(stats: DataFrame, entries: DataFrame | None) -> DataFrame:
-    """Add ``thr_used`` and ``source`` to station statistics; null where the median must stand in."""
+    """Add ``thr_used`` and ``source`` to station statistics; null where the median is due."""
     own = "if(listed, threshold, fallback_threshold)"
     source = f"if({own} IS NULL, 'median', if(listed, 'official', 'fallback'))"
     chosen = fallback_threshold(_with_entries(stats, entries))
@@ -73,7 +73,7 @@ def own_thresholds(stats: DataFrame, entries: DataFrame | None) -> DataFrame:
 
 
 def flag_floods(daily: DataFrame, entries: DataFrame | None) -> DataFrame:
-    """Add the station statistics, the columns of ``resolve_thresholds`` and ``flood`` to each day."""
+    """Add station statistics, the columns of ``resolve_thresholds`` and ``flood`` to each day."""
     daily = materialize(daily)
     thresholds = station_thresholds(daily, entries).select("station_name", "thr_used", "source")
     return flag_exceedance(attach_station_stats(daily.join(thresholds, "station_name")))

@@ -30,7 +30,7 @@ def received_readings(feed: DataFrame) -> DataFrame:
 
 
 def day_versions(readings: DataFrame, issue_delay: timedelta = ISSUE_DELAY) -> DataFrame:
-    """The rollup of each day, with its ``n_readings``, as of each date ``known_on`` that adds to it."""
+    """Each day's rollup and ``n_readings``, as of every date ``known_on`` that adds to it."""
     before_issue = f"received_at - {interval(issue_delay)} - INTERVAL 1 MICROSECOND"
     dated = readings.selectExpr("*", f"greatest(date(time), date({before_issue})) AS known_on")
     parts = by_station(day_parts(dated, apart=["known_on"]))

@@ -2,8 +2,8 @@
 
 Plain Parquet can neither be overwritten safely nor updated by key. So every write goes to new
 folders, the table's pieces, and a small numbered JSON file, published last, names the pieces that
-count. Reading is a plain scan of those. Whatever a failed attempt left behind is never named, and so
-never read. Nothing is deleted here; ``Table.superseded`` lists what can be expired.
+count. Reading is a plain scan of those. Whatever a failed attempt left behind is never named, and
+so never read. Nothing is deleted here; ``Table.superseded`` lists what can be expired.
 """
 
 import uuid

@@ -93,7 +93,7 @@ def _heads(arrived: DataFrame) -> DataFrame:
 
 
 def _months_around(days: DataFrame) -> DataFrame:
-    """A ``date`` in each month from which some days with their heads inherit, or that they pass to."""
+    """For days with their heads, a ``date`` in each month that they inherit from or pass on to."""
     month = "trunc(date, 'MM')"
     last = f"coalesce(array_min(filter(months, m -> m > {month})), trunc(date(last_time), 'MM'))"
     later = f"sequence(0, greatest(int(months_between({last}, {month})), 0))"

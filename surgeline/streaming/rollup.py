@@ -76,7 +76,7 @@ def close_days(
 def close_received_days(
     feed: DataFrame, out_dir: str, lateness: timedelta = LATENESS
 ) -> DataStreamWriter:
-    """Like ``close_days``, but by the office's clock, for readings that carry their ``received_at``.
+    """Like ``close_days``, but by the office's clock, for readings with a ``received_at``.
 
     A reading is late if it was received more than ``lateness`` after its day's end, and a day
     closes once anything has been. No gauge's clock has a say, and as long as the feed comes in the
@@ -117,7 +117,7 @@ def _close_when_due(
     due_days: Callable[[DataFrame, DataFrame], DataFrame],
     is_overdue: str,
 ) -> DataStreamWriter:
-    """``open`` is written last, so a batch that is replayed decides alike and appends nothing twice.
+    """``open`` is written last, so a replayed batch decides alike and appends nothing twice.
 
     Args:
         due_days: Takes the open days and the batch, and picks the days to close.

@@ -1,4 +1,4 @@
-"""Each station's statistics and last days, kept current at a cost that its history does not raise."""
+"""Each station's statistics and last days, kept current without rereading its history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,14 +53,16 @@ class RunningSeries:
             days = self._days(self.stations.read(), self.older.read(), batch_id)
         else:
             days = self.older.replace(changed.limit(0).selectExpr("*", "0L AS batch_id"))
-        self.stations.replace(self._with_tails(station_moments(days), days), tail_days=self.tail_days)
+        stations = self._with_tails(station_moments(days), days)
+        self.stations.replace(stations, tail_days=self.tail_days)
 
     def _revised(self, changed: DataFrame, batch_id: int) -> DataFrame:
         before = materialize(self.stations.read().join(changed, STATION, "left_semi"))
         starts = before.selectExpr(*STATION, "tail[0].date AS tail_start")
         behind = changed.join(starts, STATION).where("date < tail_start")
-        known = materialize(self._days(before, self.older.read(near=behind), batch_id))
-        moments = materialize(revise_moments(before, known.join(changed, DAY, "left_semi"), changed))
+        known = self._days(before, self.older.read(near=behind), batch_id)
+        outdated = known.join(changed, DAY, "left_semi")
+        moments = materialize(revise_moments(before, outdated, changed))
         if not (blurred := moments.where(IS_BLURRED)).isEmpty():
             days = replace_days(self._days(before, self.older.read(), batch_id), changed)
             recounted = station_moments(days.join(blurred, STATION, "left_semi"))
@@ -83,7 +85,8 @@ class RunningSeries:
         """The days of some tails and older days, as they were before a batch."""
         tails = stations.selectExpr(*STATION, "inline(tail)", f"{batch_id}L AS batch_id")
         versions = older.where(f"batch_id < {batch_id}").unionByName(tails)
-        return summarize(versions, DAY, f"max_by({_DAY}, batch_id) AS day").select(*STATION, "day.*")
+        latest = summarize(versions, DAY, f"max_by({_DAY}, batch_id) AS day")
+        return latest.select(*STATION, "day.*")
 
 
 def keep_station_baselines(
@@ -99,6 +102,6 @@ def keep_station_baselines(
 
 
 def current_baselines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per station: its days, the mean and deviation of its daily means, and its fallback threshold."""
+    """Per station: the columns of ``station_stats``, and its fallback threshold."""
     stations = with_deviation(Table(spark, f"{out_dir}/stations").read())
-    return fallback_threshold(stations.select(*STATION, "n_days", "n_known_days", "st_mean", "st_std"))
+    return fallback_threshold(stations.drop("squares", "peak_squares", "tail"))

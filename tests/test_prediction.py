@@ -36,7 +36,7 @@ def test_a_refresh_scores_only_what_has_changed_and_equals_a_full_run(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     archive, bundle = open_archive(spark, str(tmp_path)), newest_bundle(spark, awkward_dir)
-    requests = [(1, "A", str(day(50))), (2, "B", str(day(50))), (3, "C", str(day(50))), (4, "A", "")]
+    requests = [*((number, name, str(day(50))) for number, name in enumerate("ABC")), (4, "A", "")]
     scored, forecast = [], prediction.forecast
 
     def recording(vectors, bundle):
@@ -77,9 +77,8 @@ def test_a_snapshot_reads_only_the_pieces_that_are_new(spark, tmp_path):
 def test_a_replayed_forecast_knows_what_came_by_one_the_next_morning(spark, awkward_dir):
     delays = {5: timedelta(hours=25), 6: timedelta(hours=25, microseconds=1), 7: timedelta(-1)}
     delays |= {2: timedelta(days=6, hours=2)}
-    feed = [
-        (at(n) + delays.get(n, timedelta(0)), *row) for n, row in enumerate(wave_rows("A", range(10)))
-    ]
+    rows = wave_rows("A", range(10))
+    feed = [(at(n) + delays.get(n, timedelta(0)), *row) for n, row in enumerate(rows)]
     bundle = newest_bundle(spark, awkward_dir)
     replayed = replay_forecasts(frame(spark, TABLES["reading_feed"], feed), None, bundle)
     assert tuples(replayed, "date", "n_known", "hist_start") == [

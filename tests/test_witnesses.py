@@ -40,8 +40,9 @@ def test_four_times_a_span_tell_as_much_as_all_readings(spark, n_batches):
         for name, count in zip("ABCDEFGH", [4, 6, 9, 12, 15, 20, 25, 400])
         for _ in range(count)
     ]
-    readings = frame(spark, READINGS, [(time, name, 0, 0, random.random()) for name, time in moments * 2])
-    batches = (readings.where(f"pmod(hash(sea_level), {n_batches}) = {n}") for n in range(n_batches))
+    rows = [(time, name, 0, 0, random.randrange(n_batches)) for name, time in moments * 2]
+    readings = frame(spark, READINGS, rows)
+    batches = (readings.where(f"sea_level = {number}") for number in range(n_batches))
     gathered = (gather_witnesses(batch, LATENESS) for batch in batches)
     witnesses = pool_witnesses(reduce(DataFrame.union, gathered))
     over = tuples(passed_days(dated_readings(readings), witnesses))
@@ -49,7 +50,7 @@ def test_four_times_a_span_tell_as_much_as_all_readings(spark, n_batches):
     assert witnesses.where("size(times) > 4").isEmpty()
 
 
-def test_the_evidence_of_a_real_feed_matches_its_readings(spark, small_dir):
+def test_the_evidence_of_a_whole_feed_matches_its_readings(spark, small_dir):
     feed = dated_readings(read_input(spark, small_dir, "reading_feed"))
     over = passed_days(feed, gather_witnesses(feed, LATENESS))
     assert tuples(over) == days_over(tuples(feed, "station_name", "time")) != []
