@@ -111,7 +111,8 @@ def _open_parties(members: DataFrame) -> DataFrame:
         F.expr("min(component) < max(component) AND min(block) < max(block) AS is_open"),
     )
     parties = join_groups(parties, stage(buckets.where("is_open")), "bucket")
-    return stage(parties.selectExpr("bucket", *_COHORT, "least", "component != main AS is_outsider"))
+    is_outsider = "component != main AS is_outsider"
+    return stage(parties.selectExpr("bucket", *_COHORT, "least", is_outsider))
 
 
 def _texts_of(parties: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ def _screen(likeness: Likeness, tiles: pa.RecordBatch) -> dict:
 
 def _close_sets(likeness: Likeness, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple:
     """For each of two blocks, which of its sets may be alike one of another component there."""
-    bitmaps = [unpack(side["bitmap"], np.uint64)[0].reshape(len(side), -1) for side in (left, right)]
+    bitmaps = [unpack(own["bitmap"], np.uint64)[0].reshape(len(own), -1) for own in (left, right)]
     width = min(side.shape[1] for side in bitmaps)
     own, others = (fold(side, width) for side in bitmaps)
     sizes, components = numbers(right, "size", "component")

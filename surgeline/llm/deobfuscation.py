@@ -154,8 +154,8 @@ class CharacterModel:
         """
         paths = {history: (cost, origin, "") for origin, (history, cost) in enumerate(states)}
         for place in range(len(padded) - 4):
-            ahead = {}
-            for reading, symbol, price in _arcs(padded[place + 2], _role(padded[place : place + 5])):
+            ahead, around = {}, padded[place : place + 5]
+            for reading, symbol, price in _arcs(around[2], _role(around)):
                 for history, (cost, origin, spelled) in paths.items():
                     if reading and (symbol or history):
                         gram = history << _SYMBOL_BITS | symbol

@@ -31,7 +31,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     high thresholds; below about 70 the result is as exact, but slower to find.
 
     A null or wordless text has no shingles and no links. A text of any length is used whole, and
-    needs about twenty times its size in memory. Rows that share an id are one document, with the
+    needs about fifteen times its size in memory. Rows that share an id are one document, with the
     links of all their texts. A row without an id is linked to nothing and has no component. Other
     columns are ignored, and an empty table gives an empty table.
     """
@@ -98,7 +98,7 @@ def _sign(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> dict:
 
 
 def _send(n_buckets: int, signed: pa.RecordBatch) -> dict:
-    """Of a signature that is common even here, one holder tells its bucket; the rest go anywhere."""
+    """Of a signature that is common here, one holder tells its bucket; the rest go anywhere."""
     signatures, offsets = packets.unpack(signed["signatures"], np.int64)
     order = np.argsort(signatures)
     signatures, ids = signatures[order], signed["id"].to_numpy()[owners_of(offsets)[order]]

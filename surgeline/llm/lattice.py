@@ -110,7 +110,7 @@ class Vocabulary:
 
 
 def set_aside_long(cuts: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The long strings between some cuts, and the cuts with those chopped up so as to cost little."""
+    """The cuts, with the long strings between them chopped up to cost little; and those strings."""
     long = [slice(*cuts[at : at + 2]) for at in np.flatnonzero(np.diff(cuts) > LONG_STRING_BYTES)]
     inner = [np.arange(string.start + 1, string.stop, 16) for string in long]
     return np.sort(np.concatenate([cuts, *inner])) if long else cuts, long

@@ -17,7 +17,7 @@ def is_long(texts: pa.Array) -> bool:
 
 
 def pieces(text: pa.Array, border: bytes) -> Iterator[pa.Array]:
-    """A single text in pieces, each cut where the pattern ``border`` first matches once it is full."""
+    """A single text in pieces, each cut at the first match of ``border`` once it is full."""
     data, start = flat_bytes(text)[0], 0
     while found := re.compile(border).search(data.data, start + PIECE_BYTES):
         yield pa.array([data[start : found.start()].tobytes()], pa.string())

@@ -1,4 +1,4 @@
-"""Counting the frequent prefixes of suffixes by multikey quicksort (Bentley and Sedgewick, 1997)."""
+"""The frequent prefixes of suffixes, by multikey quicksort (Bentley and Sedgewick, 1997)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -2,7 +2,7 @@
 
 Sets of about the same size that are alike differ in few items. All possible items are dealt into
 so many parts that some part must get hardly any of those differences, and each part into cells. A
-signature is what a set holds in one part with a few cells left out, for every way to leave them out.
+signature is what a set holds in one part with a few cells left out, for every choice of them.
 """
 
 import math
@@ -62,7 +62,7 @@ class PartEnum:
     def signatures(
         self, items: np.ndarray, sizes: np.ndarray, bands: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures of sets of 64-bit items, each in one band, end to end; and their offsets."""
+        """The signatures of sets of 64-bit items, each in one band, and their offsets."""
         parts, values = self._parts(bands), scramble(items)
         cells = (values >> 33).view(np.int64) * np.repeat(parts * self.cells, sizes) >> 31
         cells += np.repeat(offsets_of(parts * self.cells)[:-1], sizes)

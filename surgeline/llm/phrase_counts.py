@@ -68,7 +68,7 @@ def count_phrases(
     min_count: int,
     bucket_suffixes: int = packets.BUCKET_ITEMS,
 ) -> DataFrame:
-    """Per ``group``, each ``phrase`` of up to ``max_words`` that occurs ``min_count`` times or more.
+    """Per ``group``, each ``phrase`` of up to ``max_words`` whose count reaches ``min_count``.
 
     A phrase has its ``n_words`` joined by spaces, with A-Z in lower case. Its ``count`` includes
     overlapping occurrences. The empty phrase counts all the words of a group that has any.

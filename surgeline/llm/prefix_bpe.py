@@ -73,9 +73,9 @@ class WordEndBpe:
         """
         reach, known = max(self._lengths), np.zeros((3, len(word)), np.int32)
         for starts in batched(range(0, len(word), _WINDOW_BYTES), _WINDOWS_AT_ONCE):
-            worked = self._work({word[max(at - 4 * reach, 0) : at + _WINDOW_BYTES] for at in starts})
-            for start in starts:
-                origin, end = max(start - 4 * reach, 0), start + _WINDOW_BYTES
+            windows = [(max(at - 4 * reach, 0), at, at + _WINDOW_BYTES) for at in starts]
+            worked = self._work({word[origin:end] for origin, _, end in windows})
+            for origin, start, end in windows:
                 while True:
                     if word[origin:end] not in worked:
                         worked |= self._work({word[origin:end]})
@@ -109,7 +109,8 @@ class WordEndBpe:
             chosen = self._followers(last[sources], tokens)
             last[nodes], counts[nodes] = tokens[chosen], counts[sources[chosen]] + 1
         chosen = self._followers(last[lattice.sources], self._final[lattice.spellings])
-        return [table[lattice.nodes] for table in (last, counts, counts[lattice.sources[chosen]] + 1)]
+        finals = counts[lattice.sources[chosen]] + 1
+        return [table[lattice.nodes] for table in (last, counts, finals)]
 
     @cached_property
     def _memo(self) -> np.ndarray:

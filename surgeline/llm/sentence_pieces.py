@@ -186,10 +186,11 @@ def _encode(model: PieceModel, alpha: float, rows: pa.RecordBatch) -> dict:
 
 
 def _filter_string(lattice: Lattice, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The totals of a single string, whose levels are too narrow for arrays, from its first ones."""
+    """From its first totals, all those of one string, whose levels are too narrow for arrays."""
     totals = known.tolist() + [0.0] * (len(lattice.nodes) - len(known) + 1)
     arcs = list(zip(lattice.sources.tolist(), weights.tolist()))
-    for node, (first, last) in enumerate(pairwise(lattice.edges[len(known) :].tolist()), len(known)):
+    edges = lattice.edges[len(known) :].tolist()
+    for node, (first, last) in enumerate(pairwise(edges), len(known)):
         arriving = [totals[source] + weight for source, weight in arcs[first:last]]
         top = max(arriving)
         totals[node] = top + log(sum([exp(total - top) for total in arriving]))

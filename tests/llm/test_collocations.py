@@ -22,7 +22,8 @@ DOCUMENTS = "lang string, text string"
 
 def chatter(rng: random.Random, count: int) -> str:
     """Few words in a steep order of frequency, with every kind of gap between them."""
-    words = rng.choices(["the", "The", "of", "É", "é", "a\x00", "日本"], [40, 9, 9, 3, 3, 1, 1], k=count)
+    vocabulary = ["the", "The", "of", "É", "é", "a\x00", "日本"]
+    words = rng.choices(vocabulary, [40, 9, 9, 3, 3, 1, 1], k=count)
     gaps = rng.choices([" ", " \t ", ". ", ",", "\x0b", "?!\n"], [30, 3, 1, 1, 1, 1], k=count)
     return "".join(word + gap for word, gap in zip(words, gaps))
 
@@ -56,7 +57,8 @@ def plain_collocations(rows: list[tuple], min_count: int) -> list[tuple]:
             if other == lang and 100 * count >= 80 * a
             for at in range(3)
         ):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            places = range(1, len(words))
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in places]
             cut = min(cuts, key=lambda parts: 2_000_000 * a // sum(parts))
             score = 2_000_000 * a // sum(cut)
             found.append((lang, " ".join(words), a, *cut, counts[lang, ()], score))

@@ -29,7 +29,8 @@ def texts() -> list[str]:
         base64.b64encode(rng.randbytes(1500)).decode(),
         rng.randbytes(1000).hex(),
     ]
-    return [*blobs, "".join(f"{prose(rng, 90)} b 4 n e t!ko\n{blob[:700]} e\u0301 " for blob in blobs)]
+    page = "".join(f"{prose(rng, 90)} b 4 n e t!ko\n{blob[:700]} e\u0301 " for blob in blobs)
+    return [*blobs, page]
 
 
 @pytest.fixture

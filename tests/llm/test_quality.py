@@ -53,6 +53,22 @@ def test_directed_features_move_the_score_one_way_whatever_the_labels():
     assert steps(2).min() < 0 < steps(2).max()
 
 
+def test_node_arrays_score_as_a_walk_down_each_tree_does():
+    rng = np.random.default_rng(7)
+    rows = rng.random((300, 3))
+    labels = (rows[:, 0] + rows[:, 1] * rows[:, 2] > rng.random(300) * 2).astype(float)
+    trees = fit_monotone_trees(rows, labels, np.ones(300), [1, 0, 0], Boosting(trees=10))
+
+    def leaf(node: int, row: np.ndarray) -> float:
+        while trees.lefts[node] != node:
+            node = trees.lefts[node] + (row[trees.features[node]] > trees.thresholds[node])
+        return trees.values[node]
+
+    margins = np.array([sum(leaf(root, row) for root in trees.roots) for row in rows])
+    assert np.allclose(trees.probabilities(rows), 1 / (1 + np.exp(-margins)))
+    assert np.ptp(margins) > 1
+
+
 def test_junk_that_passes_the_base_rules_is_learned(spark):
     rng = random.Random(1)
     spoilers = [" | ".join, lambda w: " ".join(w).upper(), lambda w: " ".join(np.repeat(w, 2))]

@@ -120,7 +120,8 @@ def test_the_densest_window_matches_trying_every_window():
             max(weight * word.startswith(stem) for stem, weight in weights.items())
             for word in text.lower().split()
         ]
-        assert found == np.log1p(max(sum(by_word[at:][:WINDOW_WORDS]) for at in range(len(by_word))))
+        windows = (by_word[at : at + WINDOW_WORDS] for at in range(len(by_word)))
+        assert found == np.log1p(max(map(sum, windows)))
 
 
 def test_every_telling_term_is_kept_however_many_there_are(spark):
