@@ -8,7 +8,6 @@ cheapest together with a character language model of the corpus.
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -107,7 +106,7 @@ class CharacterModel:
         self._kinds = np.zeros(2**16, np.uint8)
         self._kinds[to_codes("".join(LOOKALIKES))] |= _LOOKALIKE
         self._kinds[to_codes(SPACERS)] |= _SPACER
-        self._costs, self._readings, self._blocks = {}, {}, {}
+        self._costs, self._readings, self._blocks, self._arcs = {}, {}, {}, {}
 
     def cost(self, gram: int) -> float:
         """The negative log probability of a gram's last symbol after its others."""
@@ -154,8 +153,10 @@ class CharacterModel:
         """
         paths = {history: (cost, origin, "") for origin, (history, cost) in enumerate(states)}
         for place in range(len(padded) - 4):
-            ahead, around = {}, padded[place : place + 5]
-            for reading, symbol, price in _arcs(around[2], _role(around)):
+            ahead, use = {}, (padded[place + 2], _role(padded[place : place + 5]))
+            if use not in self._arcs:
+                self._arcs[use] = _arcs(*use)
+            for reading, symbol, price in self._arcs[use]:
                 for history, (cost, origin, spelled) in paths.items():
                     if reading and (symbol or history):
                         gram = history << _SYMBOL_BITS | symbol
@@ -254,7 +255,6 @@ def _role(around: str) -> str | None:
     return "stretch" if is_stretched else "doubling"
 
 
-@lru_cache(2**14)
 def _arcs(character: str, role: str | None) -> list[tuple[str, int, float]]:
     """Each reading of a character, with its symbol and its cost."""
     lookalikes = "" if role == "closing" else LOOKALIKES.get(character, "")
@@ -268,7 +268,6 @@ def _arcs(character: str, role: str | None) -> list[tuple[str, int, float]]:
     ]
 
 
-@lru_cache(2**14)
 def _may_repeat(one: str, other: str) -> bool:
     return bool({*LOOKALIKES.get(one, one.lower())} & {*LOOKALIKES.get(other, other.lower())})
 

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm import packets
 from surgeline.llm.arrays import opens_run, owners_of, ranges, run_offsets, scramble, sums_between
 from surgeline.llm.batches import map_slices
 from surgeline.llm.bucket_links import linked_components
 from surgeline.llm.frames import stage, whole_text
+from surgeline.llm.packets import bucket_count, map_buckets, pack, unpack
 from surgeline.llm.partenum import BAND_BITS, PartEnum
 from surgeline.llm.set_overlap import Likeness
 from surgeline.llm.words import shingle_hashes
@@ -55,14 +55,14 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
     Nearly all signatures are unique, and are weeded out in packets without ever becoming rows.
     """
     n_bytes = signed.agg(F.sum(F.octet_length("signatures"))).first()[0] or 0
-    n_buckets = packets.bucket_count(signed.sparkSession, n_bytes / 8)
+    n_buckets = bucket_count(signed.sparkSession, n_bytes / 8)
     sent = map_slices(
         signed.select("id", "signatures"),
         "bucket int, holders binary",
         partial(_send, n_buckets),
         _SIGNATURE_SLICE_BYTES,
     )
-    return packets.map_buckets(sent, n_buckets, "signature long, id long, n int", _keep_shared)
+    return map_buckets(sent, n_buckets, "signature long, id long, n int", _keep_shared)
 
 
 def _rarest_signatures(holders: DataFrame, signed: DataFrame) -> DataFrame:
@@ -93,13 +93,13 @@ def _sign(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> dict:
         "band": bands,
         "is_first": opens_run(rows),
         "needed": scheme.least_shared(sizes, bands),
-        "signatures": packets.pack(*signatures),
+        "signatures": pack(*signatures),
     }
 
 
 def _send(n_buckets: int, signed: pa.RecordBatch) -> dict:
     """Of a signature that is common here, one holder tells its bucket; the rest go anywhere."""
-    signatures, offsets = packets.unpack(signed["signatures"], np.int64)
+    signatures, offsets = unpack(signed["signatures"], np.int64)
     order = np.argsort(signatures)
     signatures, ids = signatures[order], signed["id"].to_numpy()[owners_of(offsets)[order]]
     counts = np.diff(run_offsets(signatures))
@@ -109,11 +109,11 @@ def _send(n_buckets: int, signed: pa.RecordBatch) -> dict:
     order = np.argsort(buckets)
     holders = np.rec.fromarrays([field[order] for field in (signatures, ids, is_common)], _HOLDER)
     bounds = run_offsets(buckets[order])
-    return {"bucket": buckets[order[bounds[:-1]]], "holders": packets.pack(holders, bounds)}
+    return {"bucket": buckets[order[bounds[:-1]]], "holders": pack(holders, bounds)}
 
 
 def _keep_shared(received: pa.RecordBatch) -> dict:
-    holders, _ = packets.unpack(received["holders"], _HOLDER)
+    holders, _ = unpack(received["holders"], _HOLDER)
     order = np.argsort(holders["signature"])
     runs = run_offsets(holders["signature"][order])
     is_common = sums_between(holders["is_common"][order], runs) > 0

@@ -18,7 +18,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm import packets
 from surgeline.llm.arrays import (
     binaries,
     distinct_items,
@@ -32,6 +31,7 @@ from surgeline.llm.arrays import (
 from surgeline.llm.batches import map_partitions, numbers
 from surgeline.llm.frames import stage, whole_text
 from surgeline.llm.multikey_sort import END, Suffixes, frequent_prefixes
+from surgeline.llm.packets import BUCKET_ITEMS, bucket_count, map_buckets, pack, unpack
 from surgeline.llm.words import hash_words
 
 # No phrase spans a break; blanks only part words.
@@ -66,7 +66,7 @@ def count_phrases(
     group: Column,
     max_words: int,
     min_count: int,
-    bucket_suffixes: int = packets.BUCKET_ITEMS,
+    bucket_suffixes: int = BUCKET_ITEMS,
 ) -> DataFrame:
     """Per ``group``, each ``phrase`` of up to ``max_words`` whose count reaches ``min_count``.
 
@@ -83,7 +83,7 @@ def count_phrases(
     texts = docs.select(group.alias("group"), F.concat(whole_text(), F.lit("\n")).alias("text"))
     loads = _estimate_loads(texts, max_words, bucket_suffixes)
     n_suffixes = (loads.agg(F.sum("load")).first()[0] or 0) / max_words
-    n_buckets = packets.bucket_count(spark, n_suffixes, bucket_suffixes)
+    n_buckets = bucket_count(spark, n_suffixes, bucket_suffixes)
     crowded = spark.sparkContext.broadcast(_mark(loads.where(F.col("load") > bucket_suffixes / 4)))
     routed = map_partitions(
         texts,
@@ -91,7 +91,7 @@ def count_phrases(
         partial(_route, max_words, crowded, n_buckets),
     )
     schema = "group string, phrase binary, n_words int, count long"
-    shares = packets.map_buckets(routed, n_buckets, schema, partial(_count, min_count))
+    shares = map_buckets(routed, n_buckets, schema, partial(_count, min_count))
     return (
         shares.groupBy("group", F.col("phrase").cast("string").alias("phrase"), "n_words")
         .agg(F.sum("count").alias("count"))
@@ -201,13 +201,13 @@ def _packets(
         "bucket": bucket,
         "group": names.take(group_no),
         "suffixes": binaries(data, offsets[offsets_of(lengths)[bounds]]),
-        "labels": packets.pack(labels, bounds),
+        "labels": pack(labels, bounds),
     }
 
 
 def _count(min_count: int, received: pa.RecordBatch) -> dict:
     received = received.sort_by("group")
-    labels, bounds = packets.unpack(received["labels"], _LABEL)
+    labels, bounds = unpack(received["labels"], _LABEL)
     names, group_nos = distinct_items(received["group"])
     groups = bounds[run_offsets(group_nos)]
     data, _ = flat_bytes(received["suffixes"])

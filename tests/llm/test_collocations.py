@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from surgeline.llm import collocations, packets, phrase_counts
+from surgeline.llm import collocations, phrase_counts
 from surgeline.llm.arrays import offsets_of
 from surgeline.llm.collocations import mine_collocations, top_collocations
 from surgeline.llm.multikey_sort import END, Suffixes, frequent_prefixes
@@ -100,13 +100,13 @@ def test_counts_do_not_depend_on_routes_or_stretches(
 
 
 def test_a_word_pair_in_every_clause_crowds_no_bucket(spark, monkeypatch):
-    loads, map_buckets = [], packets.map_buckets
+    loads, map_buckets = [], phrase_counts.map_buckets
 
     def weighing(routed, *others):
         loads.extend(routed.groupBy("bucket").agg(F.sum(F.length("labels")) / 5).collect())
         return map_buckets(routed, *others)
 
-    monkeypatch.setattr(packets, "map_buckets", weighing)
+    monkeypatch.setattr(phrase_counts, "map_buckets", weighing)
     docs = spark.range(60_000).selectExpr("concat('of the w', id) AS text")
     counts = count_phrases(docs, F.lit("en"), 4, 30, bucket_suffixes=3000).select("phrase", "count")
     assert dict(counts.collect()) == {"": 180_000, "of": 60_000, "the": 60_000, "of the": 60_000}
