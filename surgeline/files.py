@@ -88,14 +88,36 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def supersede(spark: SparkSession, draft: str, path: str) -> None:
-    """Like ``publish``, but whatever has that name is first moved to a folder ``_superseded``."""
+    """Like ``publish``, but whatever has that name is moved to a folder ``_superseded``.
+
+    Folders cannot be swapped in one step, so the draft first becomes ``<path>.next``. Wherever the
+    job then stops, ``current`` finds a whole version, and the next call completes the swap.
+    """
+    _promote_successor(spark, path)
+    publish(spark, draft, _successor(path))
+    _promote_successor(spark, path)
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where to read what ``supersede`` maintains, even in the middle of a swap."""
+    is_vacant = not exists(spark, path) and exists(spark, _successor(path))
+    return _successor(path) if is_vacant else path
+
+
+def _successor(path: str) -> str:
+    return f"{path.rstrip('/')}.next"
+
+
+def _promote_successor(spark: SparkSession, path: str) -> None:
+    if not exists(spark, _successor(path)):
+        return
     if exists(spark, path):
         parent, name = posixpath.split(path.rstrip("/"))
         attic = posixpath.join(parent, "_superseded")
         system, location = _locate(spark, attic)
         system.mkdirs(location)
         publish(spark, path, f"{attic}/{name}.{uuid.uuid4().hex}")
-    publish(spark, draft, path)
+    publish(spark, _successor(path), path)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:
