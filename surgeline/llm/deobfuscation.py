@@ -3,19 +3,25 @@
 Each character of a disguised word has a few readings, each at a cost in nats: itself, a letter
 that it resembles, or nothing. Viterbi decoding finds the path through this lattice that is
 cheapest together with a character language model of the corpus.
+
+After a few letters that have no other reading, all paths are in the same state. A long span, such
+as an embedded blob, falls apart there into stretches, which are decoded side by side as arrays.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgeline.llm.arrays import offsets_of
 from surgeline.llm.batches import annotate, map_partitions, numbers, slices
 from surgeline.llm.frames import stage, whole_text
 from surgeline.llm.letters import (
@@ -26,6 +32,7 @@ from surgeline.llm.letters import (
     to_codes,
     to_text,
 )
+from surgeline.llm.lockstep_viterbi import Lattice, cheapest_arcs
 from surgeline.llm.long_texts import is_long, pieces, signed_pieces
 
 ORDER = 5
@@ -68,6 +75,8 @@ _SYMBOLS = 2**_SYMBOL_BITS
 _HISTORY = _SYMBOLS ** (ORDER - 1) - 1
 _MEMO_ENTRIES = 200_000
 _BLOCK = 64
+# A long span is taken a window at a time. Arrays pay if enough stretches advance together.
+_WINDOW, _LEAST_WINDOW, _LEAST_ABREAST = 2**17, 2**10, 16
 # No gram costs 100, and two paths differ only in their next few. One this far behind cannot win.
 _HOPELESS = 100.0 * ORDER
 # A line's end, or a space after a word of several letters: no disguise reaches across these.
@@ -121,15 +130,15 @@ class CharacterModel:
 
     def decode(self, span: str) -> str:
         """The cheapest reading of a span. States are the last letters read in the current word."""
-        states, blocks = ((0, 0.0),), []
-        padded = f"  {span}  "
-        for start in range(0, len(span), _BLOCK):
-            key = states, padded[start : start + _BLOCK + 4]
-            if key not in self._blocks:
-                self._forget_when_full()
-                self._blocks[key] = self._advance(*key)
-            states, origins = self._blocks[key]
-            blocks.append(origins)
+        states, blocks, padded = ((0, 0.0),), [], f"  {span}  "
+        for start in range(0, len(span), _WINDOW):
+            window = padded[start : start + _WINDOW + 4]
+            if len(window) >= _LEAST_WINDOW and (middle := self._decode_middle(window)):
+                first, last, history, reading = middle
+                self._walk(states, window[: first + 4], blocks)
+                blocks.append([(0, reading)])
+                states, window = ((history, 0.0),), window[last:]
+            states = self._walk(states, window, blocks)
         totals = [cost + (last and self.cost(last << _SYMBOL_BITS)) for last, cost in states]
         state, spelled = totals.index(min(totals)), []
         for origins in reversed(blocks):
@@ -144,6 +153,56 @@ class CharacterModel:
         restored = pa.concat_arrays(map(self._restore, pieces(texts, _BETWEEN_SPANS)))
         return pc.binary_join(pa.ListArray.from_arrays([0, len(restored)], restored), "")
 
+    def _walk(self, states: tuple, padded: str, blocks: list) -> tuple:
+        """The states after a padded text. How each of its blocks was crossed joins ``blocks``."""
+        for start in range(0, len(padded) - 4, _BLOCK):
+            key = states, padded[start : start + _BLOCK + 4]
+            if key not in self._blocks:
+                self._forget_when_full()
+                self._blocks[key] = self._advance(*key)
+            states, origins = self._blocks[key]
+            blocks.append(origins)
+        return states
+
+    def _decode_middle(self, padded: str) -> tuple[int, int, int, str] | None:
+        """The first and last place where all paths meet, the state there, and the reading between.
+
+        None if the paths meet too seldom for arrays to pay.
+        """
+        uses, choices = _uses(padded)
+        spellings, letters, prices = zip(*chain.from_iterable(choices))
+        letters, offsets = np.array(letters), offsets_of(list(map(len, choices)))
+        transition = partial(self._transition, np.array(spellings) != "", letters, np.array(prices))
+        lattice = Lattice(offsets[uses], np.diff(offsets)[uses], transition)
+
+        doubts = offsets_of((lattice.n_arcs > 1) | (letters[lattice.first_arcs] == 0))
+        cuts = ORDER - 1 + np.flatnonzero(doubts[ORDER - 1 :] == doubts[: 1 - ORDER])
+        if len(cuts) < 2 or cuts[-1] - cuts[0] < _LEAST_ABREAST * np.diff(cuts).max():
+            return None
+        states = _packed([letters[lattice.first_arcs[cuts + at]] for at in range(1 - ORDER, 0)])
+        taken = cheapest_arcs(lattice, cuts, states[:-1].astype(np.int64))
+        return cuts[0], cuts[-1], int(states[-1]), "".join(np.array(spellings, object)[taken])
+
+    def _transition(
+        self,
+        is_read: np.ndarray,
+        letters: np.ndarray,
+        prices: np.ndarray,
+        states: np.ndarray,
+        arcs: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A step of ``_advance`` for many paths, given three properties of every arc."""
+        grams = states << _SYMBOL_BITS | letters[arcs]
+        counts = is_read[arcs] & (grams > 0)
+        places, distinct = pd.factorize(grams)
+        at = self._grams.searchsorted(distinct.astype(np.int32))
+        escapes = self._escapes[distinct >> _SYMBOL_BITS].astype(float)
+        chances = escapes * self._shorter[distinct & _HISTORY]
+        chances += self._shares[at] * (self._grams[at] == distinct)
+        costs = np.rint(-np.log(chances) * 2**20) / 2**20
+        ahead = np.where(counts, (grams & _HISTORY) * (letters[arcs] > 0), states)
+        return ahead, prices[arcs] + counts * costs[places]
+
     def _advance(self, states: tuple, padded: str) -> tuple[tuple, list[tuple[int, str]]]:
         """Viterbi over a block between two characters of context on each side.
 
@@ -242,6 +301,23 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return annotate(docs, {"text": whole_text()}, "restored string", restore)
 
 
+def _uses(padded: str) -> tuple[np.ndarray, list[list]]:
+    """Number the characters by their spelling and all that ``_role`` looks at; list their arcs."""
+    ids, alphabet = pd.factorize(to_codes(padded))
+    alphabet, size = to_text(alphabet), len(alphabet)
+    around = [ids[at : len(ids) - 4 + at] for at in range(5)]
+    is_spacer = np.array([character in SPACERS for character in alphabet])
+    is_ending = np.array([character in "! " for character in alphabet])
+    keys = 2 * around[2] + (is_spacer[around[0]] & is_spacer[around[4]])
+    keys = 2 * keys + (is_ending[around[3]] & is_ending[around[4]])
+    for neighbours in (around[0], around[1], around[3]):
+        places, pairs = pd.factorize(around[2] * size + neighbours)
+        repeats = [_may_repeat(alphabet[pair // size], alphabet[pair % size]) for pair in pairs]
+        keys = 2 * keys + np.array(repeats)[places]
+    _, examples, uses = np.unique(keys, return_index=True, return_inverse=True)
+    return uses, [_arcs(padded[at + 2], _role(padded[at : at + 5])) for at in examples]
+
+
 def _role(around: str) -> str | None:
     """What the middle one of five characters may be doing there."""
     character = around[2]
