@@ -42,19 +42,23 @@ class CrossPolytopeTables:
 
         Cells are ranked by the summed squares of how far their axes fall short of the nearest ones.
         """
+        return np.stack(list(self.cells_by_table(vectors, probes)), axis=1)
+
+    def cells_by_table(self, vectors: np.ndarray, probes: int = 1) -> Iterator[np.ndarray]:
+        """``cells``, a table at a time. A table is the same however many follow it."""
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((self._width, len(vectors)), np.float32)
         units[: self.dimension] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
-        by_table = []
         for table in range(self.tables):
             cells, costs = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1))
             for bits, shortfalls in self._shortfalls(units, table):
                 axes, extra = _cheapest(shortfalls**2, probes)
-                combined = (cells[:, :, None] << bits | axes[:, None]).reshape(len(vectors), -1)
-                best, costs = _cheapest((costs[:, :, None] + extra[:, None]), probes)
-                cells = np.take_along_axis(combined, best, axis=1)
-            by_table.append(cells)
-        return np.stack(by_table, axis=1)
+                # The i-th cell with the j-th axis has i * j - 1 combinations ahead of it.
+                ranks = np.outer(*(1 + np.arange(side.shape[1]) for side in (cells, axes)))
+                old, new = np.nonzero(ranks <= probes)
+                best, costs = _cheapest(costs[:, old] + extra[:, new], probes)
+                cells = np.take_along_axis(cells[:, old] << bits | axes[:, new], best, axis=1)
+            yield cells
 
     def _shortfalls(self, units: np.ndarray, table: int) -> Iterator[tuple[int, np.ndarray]]:
         for bits, rounds in zip(self._hash_bits, self._signs[table]):
@@ -67,7 +71,6 @@ class CrossPolytopeTables:
 
 
 def _cheapest(costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    costs = costs.reshape(len(costs), -1)
     if count == 1:
         best = costs.argmin(axis=1, keepdims=True)
     else:

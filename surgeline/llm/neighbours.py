@@ -1,9 +1,10 @@
 """Approximate search for the largest inner products: hashed candidates, exactly reranked.
 
-Vectors and the probes of queries meet in the cells of cross-polytope tables. The cells multiply
-with the data, and a crowded one is cut into tiles, so no task holds more than a bounded number of
-vectors and queries. Tables are searched in waves, so that only a few copies of the vectors are on
-disk at once, and a later wave sends on only what can beat the matches found so far.
+Vectors and the probes of queries meet in the cells of cross-polytope tables. Cells, tables and
+probes all multiply with the data, so that a query meets an ever smaller share of it. A crowded cell
+is cut into tiles, so no task holds more than a bounded number of vectors and queries. Tables are
+searched in waves, so that only a few copies of the vectors are on disk at once, and a later wave
+sends on only what can beat the matches found so far.
 """
 
 import logging
@@ -28,16 +29,17 @@ from surgeline.llm.batches import (
 )
 from surgeline.llm.cross_polytope import CrossPolytopeTables
 from surgeline.llm.frames import join_groups, stage
+from surgeline.llm.index_tuning import Trial, cheapest_layout
 from surgeline.operators.skew import MAX_BROADCAST_ROWS
 from surgeline.session import summary_frame, task_count
 
 log = logging.getLogger(__name__)
 
-CELL_VECTORS = 256
 TILE_VECTORS = 2048
 TILE_QUERIES = 1024
-MAX_PROBES = 32
 TABLES_PER_WAVE = 2
+# Tuning estimates how full the cells are from about this many vectors. All are indexed.
+TRIAL_VECTORS = 1000
 _MATCHES_PER_TASK = 200_000
 _MATCH_LISTS = "query_id long, ids array<long>, scores array<double>"
 _MATCHES = "query_id long, rank int, vec_id long, score double"
@@ -81,6 +83,7 @@ def nearest_neighbours(
 
     Args:
         recall: What ``build_index`` must measure on at most ``trial_queries`` of the queries.
+        tables: The least number of hash tables; a large index gets more.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
@@ -89,7 +92,7 @@ def nearest_neighbours(
     tasks = max(task_count(vectors.sparkSession), queries.count() * k // _MATCHES_PER_TASK)
     probing = stage(_hashed(queries, index.tables, index.probes))
     found = summary_frame(vectors.sparkSession, [], _MATCHES)
-    for table in range(0, tables, TABLES_PER_WAVE):
+    for table in range(0, index.tables.tables, TABLES_PER_WAVE):
         wave = _in_wave(index.rows, table, 1), _in_wave(probing, table, index.probes)
         found = stage(_search(*wave, found, k, tasks))
 
@@ -116,7 +119,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def build_index(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float, tables: int, trial_queries: int
 ) -> NeighbourIndex:
-    """Index ``usable_vectors`` with the finest cells and fewest probes that reach ``recall``.
+    """Index ``usable_vectors`` in the layout that reaches ``recall`` at the least cost.
 
     Recall is measured against a brute-force search for at most ``trial_queries`` of the queries.
     Equal vectors enter under their k + 1 smallest ids, as no others could ever be returned.
@@ -124,17 +127,19 @@ def build_index(
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     vectors = stage(vectors.withColumn("place", place).where(f"place <= {k + 1}").drop("place"))
     dimension = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
-    asking, wanted = _true_pairs(vectors, queries, k, dimension, trial_queries)
+    layout = cheapest_layout(_trial(vectors, queries, k, dimension, trial_queries), recall, tables)
+    log.info("Indexing as %s", layout)
+    hashing = CrossPolytopeTables(dimension, layout.tables, layout.bits)
+    rows = stage(_hashed(vectors, hashing, 1))
+    return NeighbourIndex(rows, hashing, layout.probes, layout.recall)
 
-    finest = max(4, round(math.log2(1 + vectors.count() / CELL_VECTORS)))
-    for bits in range(finest, 0, -1):
-        hashing = CrossPolytopeTables(dimension, tables, bits)
-        reached = _recall_by_probes(hashing, asking, wanted)
-        if reached[-1] >= recall:
-            break
-    last = int(np.argmax(reached >= recall))
-    log.info("%d probes among 2^%d cells reach a recall of %.3f", last + 1, bits, reached[last])
-    return NeighbourIndex(stage(_hashed(vectors, hashing, 1)), hashing, last + 1, reached[last])
+
+def _trial(vectors: DataFrame, queries: DataFrame, k: int, dimension: int, count: int) -> Trial:
+    asking, wanted = _true_pairs(vectors, queries, k, dimension, count)
+    asked, askers = np.unique(asking, axis=0, return_inverse=True)
+    drawn = vectors.orderBy(F.xxhash64(F.lit("sample"), "id"), "vector").limit(TRIAL_VECTORS)
+    sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), dimension)
+    return Trial(asked, wanted, askers.ravel(), sample, vectors.count(), queries.count())
 
 
 def _true_pairs(
@@ -158,15 +163,6 @@ def _true_pairs(
     return tuple(_matrix(pairs[side].combine_chunks(), dimension) for side in ("asking", "wanted"))
 
 
-def _recall_by_probes(
-    hashing: CrossPolytopeTables, asking: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    if not len(asking):
-        return np.ones(1)
-    met = (hashing.cells(asking, MAX_PROBES) == hashing.cells(wanted)).any(axis=1)
-    return np.logical_or.accumulate(met, axis=1).mean(axis=0)
-
-
 def _hashed(rows: DataFrame, hashing: CrossPolytopeTables, probes: int) -> DataFrame:
     def place(part: pa.RecordBatch) -> dict:
         cells = hashing.cells(_matrix(part["vector"], hashing.dimension), probes)

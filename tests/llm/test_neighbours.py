@@ -7,6 +7,7 @@ import pytest
 
 from surgeline.llm import neighbours
 from surgeline.llm.cross_polytope import CrossPolytopeTables, hadamard
+from surgeline.llm.index_tuning import Trial, cheapest_layout
 from surgeline.llm.neighbours import nearest_neighbours
 from tests.llm.corpus import frame, with_clashes
 
@@ -41,6 +42,30 @@ def test_cells_depend_on_direction_and_probes_reach_near_vectors():
     assert 0.2 < met[:, :, 0].mean() < 0.65 < met.any(axis=2).mean()
 
 
+def test_more_tables_and_probes_only_add_to_the_cells_of_fewer():
+    vectors = np.random.default_rng(3).normal(size=(50, 20))
+    every = CrossPolytopeTables(20, tables=5, bits=10).cells(vectors, 2**10)
+    assert (CrossPolytopeTables(20, tables=2, bits=10).cells(vectors, 9) == every[:, :2, :9]).all()
+
+
+def test_a_larger_index_is_scanned_less_and_keeps_its_recall_on_other_queries():
+    rng, shares = np.random.default_rng(4), []
+    for size in (5_000, 100_000):
+        vectors, queries = (rng.normal(size=(n, 32)).astype(np.float32) for n in (size, 200))
+        nearest = np.argpartition(queries @ vectors.T, -10)[:, -10:]
+        wanted, askers = vectors[nearest[:100].ravel()], np.arange(1000) // 10
+        trial = Trial(queries[:100], wanted, askers, vectors[:1000], size, size // 20)
+        layout = cheapest_layout(trial, recall=0.97, least_tables=4)
+
+        hashing = CrossPolytopeTables(32, layout.tables, layout.bits)
+        cells, probed = hashing.cells(vectors), hashing.cells(queries[100:], layout.probes)
+        assert (cells[nearest[100:]] == probed[:, None]).any(axis=(2, 3)).mean() > 0.93
+        held = np.bincount(cells.ravel(), minlength=layout.tables << layout.bits)
+        assert held[probed].sum() / 100 == pytest.approx(layout.products, rel=0.1)
+        shares.append(layout.products / size)
+    assert shares[1] < 0.5 * shares[0]
+
+
 def test_recall_with_unequal_norms_a_crowd_and_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_VECTORS", 200)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 20)
