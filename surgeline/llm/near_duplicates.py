@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgeline.llm.arrays import binaries, row_lists, scramble, sums_between
+from surgeline.llm.arrays import row_lists
 from surgeline.llm.batches import annotate
-from surgeline.llm.components import connected_components
-from surgeline.llm.frames import attach, join_groups, stage, unused_name, whole_text
-from surgeline.llm.set_links import Likeness, confirmed_links, links_between_components
+from surgeline.llm.bucket_links import linked_components
+from surgeline.llm.frames import attach, stage, unused_name, whole_text
+from surgeline.llm.set_overlap import Likeness
 from surgeline.llm.sketches import Banding
 from surgeline.llm.words import shingle_hashes
 
@@ -26,9 +26,8 @@ def near_duplicate_groups(
     Two documents are linked if the Jaccard similarity of their sets of word shingles is at least
     ``percent``. ``component_id`` is the least id that links lead to, and that document is kept.
 
-    Documents with equal sets are reduced to one. The rest are bucketed by bands of their sketches,
-    and each is compared with the leader of its bucket, so work grows with the size of a bucket
-    and not its square. Buckets that this leaves in several components are resolved exactly.
+    Documents are bucketed by bands of their sketches, and ``linked_components`` settles the buckets
+    without listing their pairs. Every link, even between exact copies, is confirmed on the words.
 
     A null or wordless text has no shingles and no links, and a text of any length is used whole.
     Rows that share an id are one document, with the links of all their texts. A row without an id
@@ -38,26 +37,18 @@ def near_duplicate_groups(
     Args:
         miss_rate: The chance that a pair right at the threshold shares no bucket.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     likeness = Likeness(shingle_words, percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     sketched = annotate(
         texts,
         {"text": F.col("text")},
-        "size long, fingerprint binary, buckets array<long>",
+        "size long, buckets array<long>",
         partial(_sketch, shingle_words, Banding.for_similarity(percent / 100, miss_rate)),
     )
     sketched = stage(sketched.drop("text"))
     linkable = sketched.where("size > 0 AND id IS NOT NULL")
-    sets = stage(
-        linkable.groupBy("fingerprint", "size").agg(
-            F.min("id").alias("first"), F.count("*").alias("n"), F.first("buckets").alias("buckets")
-        )
-    )
-    copies = join_groups(linkable.select("id", "fingerprint"), sets.where("n > 1"), "fingerprint")
-    links = _links(sets, texts, likeness).union(copies.select("id", "first"))
-    labels = connected_components(links).toDF("id", "component")
+    members = linkable.selectExpr("explode(buckets) AS bucket", "id", "size")
+    labels = linked_components(members, texts, likeness).toDF("id", "component")
     return sketched.join(labels, "id", "left").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
@@ -83,38 +74,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return kept.withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1).drop(copy)
 
 
-def _links(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links that connect whatever alike sets share a bucket."""
-    members = sets.selectExpr("first AS id", "size", "n AS copies", "explode(buckets) AS bucket")
-    # The text with the most exact copies is the likeliest origin of the variants around it.
-    standing = F.expr("shiftleft(least(copies, 1048576), 40) + pmod(id, shiftleft(1L, 40))")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n"),
-        F.max_by("id", standing).alias("leader"),
-        F.max_by("size", standing).alias("leader_size"),
-    )
-    members = stage(join_groups(members.drop("copies"), stage(buckets.where("n > 1")), "bucket"))
-    texts = stage(texts.join(members.select("id").distinct(), "id", "left_semi").distinct())
-
-    could_be = likeness.holds(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"))
-    pairs = members.where(could_be).where("id != leader").selectExpr("id AS a", "leader AS b")
-    labels = stage(connected_components(confirmed_links(pairs.distinct(), texts, likeness)))
-
-    crowded = members.where("n > 2").join(labels.toDF("id", "label"), "id", "left")
-    crowded = stage(crowded.selectExpr("bucket", "id", "coalesce(label, id) AS component"))
-    unsettled = crowded.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.expr("min(component) < max(component) AS is_mixed")
-    )
-    suspects = join_groups(crowded, stage(unsettled.where("is_mixed")), "bucket", how="left_semi")
-    suspects = texts.join(suspects.select("id", "component").distinct(), "id")
-    return links_between_components(suspects, likeness).union(labels)
-
-
 def _sketch(shingle_words: int, banding: Banding, texts: pa.RecordBatch) -> dict:
     hashes, offsets = shingle_hashes(texts["text"], shingle_words)
-    halves = np.column_stack([sums_between(scramble(hashes, -seed), offsets) for seed in (2, 3)])
-    return {
-        "size": np.diff(offsets),
-        "fingerprint": binaries(halves.ravel().view(np.uint8), 16 * np.arange(len(offsets))),
-        "buckets": row_lists(banding.buckets(hashes, offsets)),
-    }
+    return {"size": np.diff(offsets), "buckets": row_lists(banding.buckets(hashes, offsets))}

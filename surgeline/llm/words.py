@@ -42,15 +42,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(vocabulary, ids[is_word], owners, offsets)
 
 
-def shingle_set(text: bytes, length: int) -> set[tuple[bytes, ...]]:
-    """A text's distinct runs of ``length`` words, with A-Z in lower case.
-
-    A shorter text has its whole sequence of words as its one shingle; without words it has none.
-    """
-    words = text.lower().split()
-    return set(zip(*(words[start:] for start in range(min(length, len(words))))))
-
-
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-null string."""
     spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -58,7 +49,11 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of each text's ``shingle_set``, end to end, and the offsets of the sets."""
+    """64-bit hashes of each text's set of shingles, end to end, and the offsets of the sets.
+
+    Shingles are runs of ``length`` words, with A-Z in lower case. A shorter text has its whole
+    sequence of words as its one shingle; without words it has none.
+    """
     words = split_words(pc.ascii_lower(texts))
     owners, columns = _shingle_words(words, hash_words(words.vocabulary), length)
     hashes = reduce(lambda hashes, word: scramble(hashes) + word, columns)

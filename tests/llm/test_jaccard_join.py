@@ -10,13 +10,19 @@ from hypothesis import strategies as st
 
 from surgeline.llm import bucket_links
 from surgeline.llm.arrays import offsets_of
-from surgeline.llm.bucket_links import linked_components
 from surgeline.llm.jaccard_join import similarity_classes
 from surgeline.llm.partenum import PartEnum
 from surgeline.llm.set_overlap import Likeness, fold, parity_bitmaps
 from surgeline.llm.words import shingle_numbers
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
-from tests.llm.shingling import alike_pairs, edited, least_reachable, shingles, varied_texts
+from tests.llm.shingling import (
+    alike_pairs,
+    components_in_one_bucket,
+    edited,
+    least_reachable,
+    shingles,
+    varied_texts,
+)
 
 
 def signatures_by_band(scheme: PartEnum, items: np.ndarray) -> dict[int, tuple[set, int]]:
@@ -28,14 +34,6 @@ def signatures_by_band(scheme: PartEnum, items: np.ndarray) -> dict[int, tuple[s
     }
 
 
-def components_in_one_bucket(spark, texts: list[str], percent: int, block_shingles: int) -> dict:
-    sizes = [(0, at, len(shingles(text, 4))) for at, text in enumerate(texts)]
-    members = frame(spark, sizes, "bucket long, id long, size long")
-    known = documents(spark, texts).toDF("id", "text")
-    found = dict(linked_components(members, known, Likeness(4, percent), block_shingles).collect())
-    return {at: found.get(at, at) for at in range(len(texts))}
-
-
 @settings(max_examples=300, deadline=None)
 @given(
     union=st.integers(1, 900),

@@ -9,11 +9,17 @@ from surgeline.llm.arrays import offsets_of, scramble
 from surgeline.llm.components import connected_components
 from surgeline.llm.frames import salt_crowded
 from surgeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from surgeline.llm.set_links import Likeness, confirmed_links, links_between_components
 from surgeline.llm.sketches import EMPTY, Banding, similarity_sketches
 from surgeline.llm.words import shingle_hashes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
-from tests.llm.shingling import alike_pairs, edited, least_reachable, shingles, varied_texts
+from tests.llm.shingling import (
+    alike_pairs,
+    components_in_one_bucket,
+    edited,
+    least_reachable,
+    shingles,
+    varied_texts,
+)
 
 
 def test_shingle_hashes_count_the_distinct_shingles():
@@ -59,13 +65,8 @@ def test_groups_match_brute_force(spark):
 
 def test_small_blocks_find_every_link_between_components(spark):
     texts = varied_texts(random.Random(4))
-    pairs = alike_pairs(texts, 4)
-    known = least_reachable(range(len(texts)), pairs[::7])
-    rows = [(at, known[at], text) for at, text in enumerate(texts)]
-    suspects = frame(spark, rows, "id long, component long, text string")
-    links = links_between_components(suspects, Likeness(4, 80), block_shingles=1500).collect()
-    assert {tuple(sorted(link)) for link in links} <= set(pairs)
-    assert least_reachable(known, [*known.items(), *links]) == least_reachable(known, pairs)
+    expected = least_reachable(range(len(texts)), alike_pairs(texts, 4))
+    assert components_in_one_bucket(spark, texts, 80, block_shingles=1500) == expected
 
 
 def test_a_crowded_key_is_joined_in_bounded_parts(spark):
@@ -78,16 +79,16 @@ def test_a_crowded_key_is_joined_in_bounded_parts(spark):
     assert copies.count() == 3000 + 19
 
 
-def test_a_leader_split_into_parts_confirms_each_of_its_links_once(spark):
+def test_a_template_of_near_misses_keeps_just_its_true_links(spark):
     rng = random.Random(7)
-    leader = prose(rng, 120)
-    texts = [leader, *(edited(rng, leader, rng.randint(1, 6)) for _ in range(90))]
-    pairs = frame(spark, [(at, 0) for at in range(1, len(texts))], "a long, b long")
-    known = frame(spark, list(enumerate(texts)), "id long, text string")
-    links = confirmed_links(pairs, known, Likeness(4, 80), pairs_per_part=7).collect()
-    expected = [pair for pair in alike_pairs(texts, 4) if pair[0] == 0]
-    assert sorted((link.b, link.a) for link in links) == expected
-    assert 0 < len(expected) < 90
+    template = words(rng, 300)
+    texts = [
+        " ".join(word + rng.choice("xy") * (at % 10 == 5) for at, word in enumerate(template))
+        for _ in range(120)
+    ]
+    expected = least_reachable(range(len(texts)), alike_pairs(texts, 4))
+    assert 10 < len(set(expected.values())) < 110
+    assert components_in_one_bucket(spark, texts, 80, block_shingles=8000) == expected
 
 
 def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
