@@ -310,10 +310,13 @@ def _uses(padded: str) -> tuple[np.ndarray, list[list]]:
     is_ending = np.array([character in "! " for character in alphabet])
     keys = 2 * around[2] + (is_spacer[around[0]] & is_spacer[around[4]])
     keys = 2 * keys + (is_ending[around[3]] & is_ending[around[4]])
+    width = max(map(len, LOOKALIKES.values()))
+    meanings = to_codes("".join((_meanings(character) * width)[:width] for character in alphabet))
+    meanings = meanings.reshape(size, width)
     for neighbours in (around[0], around[1], around[3]):
         places, pairs = pd.factorize(around[2] * size + neighbours)
-        repeats = [_may_repeat(alphabet[pair // size], alphabet[pair % size]) for pair in pairs]
-        keys = 2 * keys + np.array(repeats)[places]
+        repeats = meanings[pairs // size, :, None] == meanings[pairs % size, None, :]
+        keys = 2 * keys + repeats.any(axis=(1, 2))[places]
     _, examples, uses = np.unique(keys, return_index=True, return_inverse=True)
     return uses, [_arcs(padded[at + 2], _role(padded[at : at + 5])) for at in examples]
 
@@ -345,7 +348,11 @@ def _arcs(character: str, role: str | None) -> list[tuple[str, int, float]]:
 
 
 def _may_repeat(one: str, other: str) -> bool:
-    return bool({*LOOKALIKES.get(one, one.lower())} & {*LOOKALIKES.get(other, other.lower())})
+    return bool({*_meanings(one)} & {*_meanings(other)})
+
+
+def _meanings(character: str) -> str:
+    return LOOKALIKES.get(character, character.lower())
 
 
 def _packed(columns: list[np.ndarray]) -> np.ndarray:
