@@ -4,7 +4,7 @@ Forward filtering sums the weight of all segmentations of every prefix. Backward
 the last piece, the one before it and so on, which yields an exact sample of a whole segmentation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from math import exp, log
@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgeline.llm import long_texts
 from surgeline.llm.arrays import binaries, flat_bytes, lists, offsets_of, owners_of, scramble
 from surgeline.llm.batches import annotate
 from surgeline.llm.frames import whole_text
@@ -68,13 +69,48 @@ class PieceModel:
         if self.adds_space:
             filled = np.diff(offsets) > 0
             data, offsets = np.insert(data, offsets[:-1][filled], 32), offsets + offsets_of(filled)
-        # Where no piece holds two neighbouring bytes, the lattice falls into independent parts.
+        streams = scramble(seeds).view(np.int64) - offsets[:-1]
+        if not long_texts.is_long(texts):
+            return self._sample_bytes(data, offsets, streams, alpha)
+        ids = pa.concat_arrays(
+            self._sample_bytes(data[start:end], offsets_of([end - start]), streams + start, alpha)
+            .flatten()
+            for start, end in pairwise(self._sections(data))
+        )
+        return lists(ids, offsets_of([len(ids)]))
+
+    def decode(self, pieces: pa.Array) -> pa.Array:
+        """The bytes that lists of piece ids spell."""
+        unknown = len(self._surfaces) - 1
+        ids = pieces.flatten().fill_null(-1).to_numpy()
+        data, bounds = flat_bytes(self._surfaces.take(np.minimum(ids.view(np.uint32), unknown)))
+        offsets = bounds[offsets_of(pieces.value_lengths().fill_null(0).to_numpy())]
+        if self.adds_space:
+            added = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == 32)
+            data, offsets = np.delete(data, offsets[:-1][added]), offsets - offsets_of(added)
+        return binaries(data, offsets)
+
+    def _is_cut(self, data: np.ndarray) -> np.ndarray:
+        """Where no piece holds two neighbouring bytes, the lattice falls into independent parts."""
+        return ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+    def _sections(self, data: np.ndarray) -> Iterator[int]:
+        """The borders of sections of one long text, which can be sampled one after another."""
+        yield 0
+        for start in range(long_texts.PIECE_BYTES, len(data), long_texts.PIECE_BYTES):
+            is_cut = self._is_cut(data[start - 1 : start + long_texts.PIECE_BYTES])
+            if is_cut.any():
+                yield start + int(is_cut.argmax())
+        yield len(data)
+
+    def _sample_bytes(
+        self, data: np.ndarray, offsets: np.ndarray, all_streams: np.ndarray, alpha: float
+    ) -> pa.Array:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joinable[data[:-1].astype(np.intp) << 8 | data[1:]]
+        is_cut[1:-1] = self._is_cut(data)
         is_cut[offsets] = True
 
         piece_ending = np.full(len(data), -1, np.int32)
-        all_streams = scramble(seeds).view(np.int64) - offsets[:-1]
         all_cuts, long_parts = set_aside_long(np.flatnonzero(is_cut))
         for cuts, homes, spelled, bounds in distinct_stretches(data, all_cuts):
             lattice = self._vocabulary.lattice(spelled, bounds)
@@ -94,17 +130,6 @@ class PieceModel:
         ends = np.flatnonzero(piece_ending >= 0)
         return lists(piece_ending[ends], np.searchsorted(ends, offsets))
 
-    def decode(self, pieces: pa.Array) -> pa.Array:
-        """The bytes that lists of piece ids spell."""
-        unknown = len(self._surfaces) - 1
-        ids = pieces.flatten().fill_null(-1).to_numpy()
-        data, bounds = flat_bytes(self._surfaces.take(np.minimum(ids.view(np.uint32), unknown)))
-        offsets = bounds[offsets_of(pieces.value_lengths().fill_null(0).to_numpy())]
-        if self.adds_space:
-            added = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == 32)
-            data, offsets = np.delete(data, offsets[:-1][added]), offsets - offsets_of(added)
-        return binaries(data, offsets)
-
     def _filter_forward(self, lattice: Lattice, alpha: float) -> np.ndarray:
         weights, totals = self._weights(lattice, alpha), np.zeros(len(lattice.nodes) + 1)
         for nodes, edges in lattice.by_level():

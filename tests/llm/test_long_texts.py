@@ -61,6 +61,8 @@ def test_sampled_pieces(texts, piece_path, whole_and_cut, alpha):
     model, seeds = sentence_pieces.PieceModel(piece_path), np.arange(len(texts))
     whole, cut = whole_and_cut(lambda: model.sample(pa.array(texts), seeds, alpha))
     assert whole == cut and model.decode(cut).cast(pa.string()).to_pylist() == texts
+    alone = (model.sample(pa.array([text]), seeds[[at]], alpha) for at, text in enumerate(texts))
+    assert pa.concat_arrays(alone) == whole
 
 
 def test_token_counts(spark, texts, word_path, whole_and_cut):
