@@ -24,7 +24,7 @@ from surgeline.llm.batches import (
     numbers,
 )
 from surgeline.llm.components import connected_components
-from surgeline.llm.frames import join_groups, salt_crowded, stage
+from surgeline.llm.frames import join_groups, salt_crowded, screened, stage
 from surgeline.llm.packets import pack, unpack
 from surgeline.llm.set_overlap import Likeness, NumberedSets, bitmap_width, fold, parity_bitmaps
 from surgeline.llm.words import shingle_hashes, shingle_numbers
@@ -51,11 +51,12 @@ def linked_components(
     members = stage(join_groups(members, stage(buckets.where("n > 1")), "bucket").drop("n"))
     suspects = members.groupBy("id").agg(F.min("first").alias("home"), F.max("size").alias("size"))
     seats = stage(_with_block_counts(stage(suspects), block_shingles))
-    texts = stage(texts.join(seats, "id", "left_semi").distinct())
+    seated = stage(screened(texts, seats, "id").join(seats, "id").distinct())
+    texts = seated.select("id", "text")
 
     # A home of several blocks is dealt out twice, and the second deal ties the first one together.
     deals = F.explode(F.array_distinct(F.array(_block(0), _block(1)))).alias("group")
-    seated = texts.join(seats.select("id", deals), "id").withColumn("component", F.col("id"))
+    seated = seated.select("id", "text", deals, F.col("id").alias("component"))
     labels = stage(connected_components(_links_within_groups(seated, likeness)))
 
     places = seats.join(labels.toDF("id", "label"), "id", "left").select(

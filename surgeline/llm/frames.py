@@ -11,6 +11,9 @@ from surgeline.session import scratch_table, task_count
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _INPUT_BYTES_PER_FILE = 8 * 2**20
+# A Bloom filter of 64-bit words. Past its greatest size it only lets more strangers through.
+MAX_FILTER_WORDS = 2**21
+_KEYS_PER_WORD, _BITS_PER_KEY = 6, 4
 
 
 def whole_text() -> Column:
@@ -51,6 +54,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
     return join_around(hot_keys(groups, key, "n"), rows, groups, key, how)
 
 
+def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is among some stored keys, and a few others, without a shuffle.
+
+    Put before an exact join, this keeps nearly all wide rows without a match where they are.
+    """
+    n_words = min(MAX_FILTER_WORDS, 1 + keys.count() // _KEYS_PER_WORD)
+    place = F.pmod(F.xxhash64(key), F.lit(n_words))
+    draws = (f"shiftleft(1L, hash({key}, {turn}) & 63)" for turn in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(draws))
+    at, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    words = keys.groupBy(place.alias(at)).agg(F.bit_or(mask).alias(bits))
+    is_marked = (F.col(at) == place) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def salt_crowded(
     rows: DataFrame, lookup: DataFrame, key: str, part_rows: int
 ) -> tuple[DataFrame, DataFrame]:

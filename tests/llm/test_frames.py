@@ -1,5 +1,6 @@
 """Stored steps."""
 
+from surgeline.llm import frames
 from surgeline.llm.frames import stage
 
 
@@ -10,3 +11,11 @@ def test_a_small_step_is_stored_in_few_files_without_adaptive_coalescing(spark):
     stored = stage(session.range(3000).selectExpr("id % 1000 AS key").groupBy("key").count())
     assert dict(stored.collect()) == dict.fromkeys(range(1000), 3)
     assert len(stored.inputFiles()) <= cores
+
+
+def test_a_screen_loses_no_match_even_when_its_filter_is_full(spark, monkeypatch):
+    rows, keys = spark.range(20_000).selectExpr("id", "0 AS bits"), spark.range(0, 20_000, 10)
+    passed = {row.id for row in frames.screened(rows, keys, "id").collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2600
+    monkeypatch.setattr(frames, "MAX_FILTER_WORDS", 2)
+    assert frames.screened(rows, keys, "id").count() == 20_000
