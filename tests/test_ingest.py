@@ -1,6 +1,7 @@
 """CSV files, the ingest jobs, the ordered export and the choice of inputs."""
 
 import gzip
+import zlib
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -52,6 +53,23 @@ def test_files_are_read_by_column_name(spark, tmp_path, monkeypatch, few_files,
     assert first_line.call_count <= opened_centrally
 
 
+@pytest.mark.parametrize(("suffix", "pack"), [("csv", bytes), ("csv.deflate", zlib.compress)])
+def test_many_files_are_opened_in_tasks_and_named_only_if_they_differ(
+    spark, tmp_path, monkeypatch, suffix, pack
+):
+    monkeypatch.setattr(files, "first_line", Mock(side_effect=AssertionError))
+    path, n_files = str(tmp_path), csv_headers.FEW_FILES + 1
+    (tmp_path / f"empty.{suffix}").write_bytes(pack(b""))
+    for level in range(n_files):
+        content = f"{HEADER}\n2024-01-01,A,1,2,{level}\n"
+        (tmp_path / f"day {level}.{suffix}").write_bytes(pack(content.encode()))
+    assert csv_headers.files_by_header(spark, path) == {tuple(HEADER.split(",")): [path]}
+
+    content = f"sea_level,time,station_name,latitude,longitude\n{n_files},2024-01-01,A,1,2\n"
+    (tmp_path / f"other.{suffix}").write_bytes(pack(content.encode()))
+    assert column(read_csv(spark, path, READINGS), "sea_level") == list(range(n_files + 1))
+
+
 def test_an_absent_column_is_an_error(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n")
     (tmp_path / "short.csv").write_text("time,station_name,latitude,longitude\n")
