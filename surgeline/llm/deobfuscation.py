@@ -5,14 +5,15 @@ that it resembles, or nothing. Viterbi decoding finds the path through this latt
 cheapest together with a character language model of the corpus.
 
 After a few letters that have no other reading, all paths are in the same state. A long span, such
-as an embedded blob, falls apart there into stretches, which are decoded side by side as arrays.
+as an embedded blob, falls apart there into stretches, which are decoded side by side as arrays. So
+are the many short spans of a batch of texts.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.llm.arrays import offsets_of
+from surgeline.llm.arrays import offsets_of, run_offsets
 from surgeline.llm.batches import annotate, map_partitions, numbers, slices
 from surgeline.llm.frames import stage, whole_text
 from surgeline.llm.letters import (
@@ -77,6 +78,8 @@ _MEMO_ENTRIES = 200_000
 _BLOCK = 64
 # A long span is taken a window at a time. Arrays pay if enough stretches advance together.
 _WINDOW, _LEAST_WINDOW, _LEAST_ABREAST = 2**17, 2**10, 16
+# The characters of the short spans that are decoded at once.
+_BATCH = 2**15
 # No gram costs 100, and two paths differ only in their next few. One this far behind cannot win.
 _HOPELESS = 100.0 * ORDER
 # A line's end, or a space after a word of several letters: no disguise reaches across these.
@@ -146,6 +149,19 @@ class CharacterModel:
             spelled.append(reading)
         return "".join(reversed(spelled))
 
+    def decode_all(self, spans: Iterable[str]) -> dict[str, str]:
+        """What ``decode`` gives for each of some spans, none of which has a line break."""
+        self._forget_when_full()
+        found = {span: self._readings.get(span) for span in spans}
+        new = sorted((span for span, reading in found.items() if reading is None), key=len)
+        # Each asterisk multiplies the live states, so a span with several is walked alone.
+        short = [span for span in new if len(span) < _LEAST_WINDOW and span.count("*") < 2]
+        for start, end in pairwise(run_offsets(np.cumsum(list(map(len, short))) // _BATCH)):
+            found.update(self._decode_together(short[start:end]))
+        for span in new:
+            self._readings[span] = found[span] = found[span] or self.decode(span)
+        return found
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """Non-null texts, with every span that shows a disguise replaced by its best reading."""
         if not is_long(texts):
@@ -164,24 +180,42 @@ class CharacterModel:
             blocks.append(origins)
         return states
 
-    def _decode_middle(self, padded: str) -> tuple[int, int, int, str] | None:
+    def _decode_together(self, spans: list[str]) -> dict[str, str]:
+        """The readings of spans laid end to end, or none if they are too few for arrays to pay."""
+        padded, gaps = f"    {'  '.join(spans)}    ", offsets_of([len(span) + 2 for span in spans])
+        if len(padded) < _LEAST_WINDOW:
+            return {}
+        middle = self._decode_middle(padded, np.append(gaps, gaps + 1))
+        return dict(zip(spans, middle[-1][1:].split("\n\n"))) if middle else {}
+
+    def _decode_middle(
+        self, padded: str, gaps: Sequence[int] = ()
+    ) -> tuple[int, int, int, str] | None:
         """The first and last place where all paths meet, the state there, and the reading between.
 
         None if the paths meet too seldom for arrays to pay.
+
+        Args:
+            gaps: Places between spans. Each ends the current word, and is read as a line feed.
         """
-        uses, choices = _uses(padded)
+        (uses, choices), gaps = _uses(padded), np.array(gaps, np.int64)
+        uses[gaps] = len(choices)
+        choices.append(_arcs("\n", None))
         spellings, letters, prices = zip(*chain.from_iterable(choices))
         letters, offsets = np.array(letters), offsets_of(list(map(len, choices)))
         transition = partial(self._transition, np.array(spellings) != "", letters, np.array(prices))
         lattice = Lattice(offsets[uses], np.diff(offsets)[uses], transition)
 
         doubts = offsets_of((lattice.n_arcs > 1) | (letters[lattice.first_arcs] == 0))
-        cuts = ORDER - 1 + np.flatnonzero(doubts[ORDER - 1 :] == doubts[: 1 - ORDER])
+        sure = ORDER - 1 + np.flatnonzero(doubts[ORDER - 1 :] == doubts[: 1 - ORDER])
+        recent = [letters[lattice.first_arcs[sure + at]] for at in range(1 - ORDER, 0)]
+        states = np.full(len(doubts), -1)
+        states[sure], states[gaps + 1] = _packed(recent), 0
+        cuts = np.flatnonzero(states >= 0)
         if len(cuts) < 2 or cuts[-1] - cuts[0] < _LEAST_ABREAST * np.diff(cuts).max():
             return None
-        states = _packed([letters[lattice.first_arcs[cuts + at]] for at in range(1 - ORDER, 0)])
-        taken = cheapest_arcs(lattice, cuts, states[:-1].astype(np.int64))
-        return cuts[0], cuts[-1], int(states[-1]), "".join(np.array(spellings, object)[taken])
+        taken = cheapest_arcs(lattice, cuts, states[cuts[:-1]])
+        return cuts[0], cuts[-1], int(states[cuts[-1]]), "".join(np.array(spellings, object)[taken])
 
     def _transition(
         self,
@@ -237,14 +271,13 @@ class CharacterModel:
     def _restore(self, texts: pa.Array) -> pa.Array:
         codes, offsets = code_points(texts)
         whole, (starts, ends) = to_text(codes), self._disguised_spans(codes)
-        firsts, restored = np.searchsorted(starts, offsets), []
+        spans = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        decoded, firsts, restored = self.decode_all(spans), np.searchsorted(starts, offsets), []
         for text, done in enumerate(offsets[:-1]):
             own, parts = slice(firsts[text], firsts[text + 1]), []
-            for start, end in zip(starts[own].tolist(), ends[own].tolist()):
-                if (span := whole[start:end]) not in self._readings:
-                    self._readings[span] = self.decode(span)
-                parts += whole[done:start], self._readings[span]
-                done = end
+            for start, span in zip(starts[own].tolist(), spans[own]):
+                parts += whole[done:start], decoded[span]
+                done = start + len(span)
             restored.append("".join([*parts, whole[done : offsets[text + 1] - 1]]))
         return pa.array(restored, pa.string())
 

@@ -1,4 +1,4 @@
-"""Decoding long spans as arrays, against decoding them a character at a time."""
+"""Decoding spans as arrays, against decoding them a character at a time."""
 
 import random
 import string
@@ -33,3 +33,16 @@ def test_stretches_side_by_side_give_the_reading_of_one_walk(model, monkeypatch,
     monkeypatch.setattr(deobfuscation, "_WINDOW", len(span))
     monkeypatch.setattr(deobfuscation, "_LEAST_WINDOW", 2 * len(span))
     assert side_by_side == model.decode(span)
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS.values(), ids=ALPHABETS)
+def test_short_spans_side_by_side_give_the_reading_of_each_alone(model, monkeypatch, alphabet):
+    rng = random.Random(3)
+    spans = ["".join(rng.choices(alphabet, k=rng.randint(1, 40))) for _ in range(600)]
+    alone = {span: model.decode(span) for span in spans}
+    assert model._decode_together(spans) == alone
+
+    monkeypatch.setattr(deobfuscation, "_BATCH", 3000)
+    alone |= {span: model.decode(span) for span in ("", "b*n*", "t1ko" * 300)}
+    assert model.decode_all([*alone, *spans]) == alone == model.decode_all(alone)
+    assert model.decode_all([]) == {}
