@@ -19,6 +19,7 @@ BAND_BITS = 6
 _BAND_RATIO = 1.5
 # With this many times the parts needed, alike sets share several signatures, not just one.
 _SURPLUS = 1.1
+_ITEMS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,14 @@ class PartEnum:
         self, items: np.ndarray, sizes: np.ndarray, bands: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of sets of 64-bit items, each in one band, and their offsets."""
-        parts, values = self._parts(bands), scramble(items)
-        cells = (values >> 33).view(np.int64) * np.repeat(parts * self.cells, sizes) >> 31
-        cells += np.repeat(offsets_of(parts * self.cells)[:-1], sizes)
+        parts, offsets = self._parts(bands), offsets_of(sizes)
         contents = np.zeros((parts.sum(), self.cells), np.uint64)
-        np.add.at(contents.reshape(-1), cells, values)
+        for start in range(0, len(items), _ITEMS_AT_ONCE):
+            values = scramble(items[start : start + _ITEMS_AT_ONCE])
+            shares = np.diff(offsets.clip(start, start + len(values)))
+            cells = (values >> 33).view(np.int64) * np.repeat(parts * self.cells, shares) >> 31
+            cells += np.repeat(offsets_of(parts * self.cells)[:-1], shares)
+            np.add.at(contents.reshape(-1), cells, values)
 
         subsets = np.array(list(combinations(range(self.cells), self.cells - self.left_out)))
         counts = parts * len(subsets)

@@ -1,6 +1,6 @@
 """Words, which are runs of anything but ASCII white space, and sets of word shingles."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,9 +12,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from surgeline.llm.arrays import distinct_items, offsets_of, owners_of, ranges, scramble
+from surgeline.llm.arrays import distinct_items, offsets_of, opens_run, owners_of, ranges, scramble
+from surgeline.llm.long_texts import is_long, pieces
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = rb"[\x20\x09-\x0D]"
 
 
 def word_count(text: Column) -> Column:
@@ -54,9 +56,14 @@ def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
     Shingles are runs of ``length`` words, with A-Z in lower case. A shorter text has its whole
     sequence of words as its one shingle; without words it has none.
     """
+    if is_long(texts):
+        hashes = np.concatenate(list(_hashes_by_piece(texts, length)))
+        hashes.sort()
+        hashes = hashes[opens_run(hashes)]
+        return hashes, offsets_of([len(hashes)])
     words = split_words(pc.ascii_lower(texts))
     owners, columns = _shingle_words(words, hash_words(words.vocabulary), length)
-    hashes = reduce(lambda hashes, word: scramble(hashes) + word, columns)
+    hashes = _chained(columns)
     return _distinct(hashes, owners, hashes + scramble(owners), len(texts))
 
 
@@ -69,6 +76,23 @@ def shingle_numbers(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarra
     return _distinct(numbers, owners, numbers * len(texts) + owners, len(texts))
 
 
+def _hashes_by_piece(text: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The hashes of a long text's shingles. A piece's last words are carried into the next."""
+    carried, is_short = np.zeros(0, np.uint64), True
+    for piece in pieces(text, _SPACE):
+        words = split_words(pc.ascii_lower(piece))
+        codes = np.append(carried, hash_words(words.vocabulary)[words.ids])
+        count = max(len(codes) - length + 1, 0)
+        yield _chained(codes[step : step + count] for step in range(length))
+        carried, is_short = codes[count:], is_short and not count
+    if is_short and len(carried):
+        yield _chained(np.pad(carried, (0, length - len(carried)))[:, None])
+
+
+def _chained(columns: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(lambda hashes, word: scramble(hashes) + word, columns)
+
+
 def _shingle_words(
     words: Words, codes: np.ndarray, length: int
 ) -> tuple[np.ndarray, Iterator[np.ndarray]]:

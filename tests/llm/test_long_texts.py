@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from surgeline.llm import deobfuscation, lattice, long_texts, prefix_bpe, sentence_pieces
+from surgeline.llm import deobfuscation, lattice, long_texts, partenum, prefix_bpe, sentence_pieces
 from surgeline.llm.batches import slices
 from surgeline.llm.language import gram_counts
 from surgeline.llm.token_counts import PrefixCounter, count_tokens
 from surgeline.llm.toxicity import Lexicon, word_terms
+from surgeline.llm.words import shingle_hashes
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -45,6 +46,7 @@ def whole_and_cut(monkeypatch):
             monkeypatch.setattr(sentence_pieces, "_RUN_BYTES", size)
             monkeypatch.setattr(prefix_bpe, "_WINDOW_BYTES", size)
             monkeypatch.setattr(deobfuscation, "_BLOCK", size // 30)
+            monkeypatch.setattr(partenum, "_ITEMS_AT_ONCE", size)
             results.append(compute())
         return results
 
@@ -83,6 +85,20 @@ def test_language_grams(texts, whole_and_cut):
     assert whole == cut
 
 
+@pytest.mark.parametrize("length", [1, 4])
+def test_shingles_and_their_signatures(texts, whole_and_cut, length):
+    scheme, gap = partenum.PartEnum(85), " \n" * 200
+    sparse = [gap, *(gap.join(["One", "two", "one", "TWO", "x"][:n]) + gap for n in range(1, 6))]
+
+    def sign(text: str) -> tuple[list, list]:
+        items, offsets = shingle_hashes(pa.array([text]), length)
+        size = np.diff(offsets)
+        return sorted(items), list(scheme.signatures(items, size, scheme.bands(size)[1][-1:])[0])
+
+    whole, cut = whole_and_cut(lambda: list(map(sign, [*texts, *sparse, "la " * 500])))
+    assert whole == cut
+
+
 def test_restored_and_weighed_words(spark, texts, whole_and_cut):
     terms = np.unique(word_terms(pa.array(["bane tiko"]))[1][1][1])
 
