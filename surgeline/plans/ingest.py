@@ -13,6 +13,7 @@ from surgeline.operators.ordering import order_series
 from surgeline.operators.readings import READING_COLUMNS, placed_readings, unplaced_readings
 from surgeline.operators.threshold_files import extract_thresholds
 from surgeline.plans.inputs import read_matrix_readings
+from surgeline.session import scratch_scope
 from surgeline.sources.csv_files import load_csv
 from surgeline.sources.schemas import READINGS
 from surgeline.sources.tables import Table
@@ -29,16 +30,18 @@ def ingest_csv(spark: SparkSession, path: str, out_dir: str, multiline: bool = F
     Torn records and rows without a station or a readable time go to the table ``quarantine``, with
     their origin. The table ``faulty_readings`` lists everything unreadable, levels included.
     """
-    rows = load_csv(path, READINGS, multiline, Table(spark, f"{out_dir}/faulty_readings"))
-    Table(spark, f"{out_dir}/quarantine").replace(unplaced_readings(rows))
-    placed = placed_readings(rows).select(*READING_COLUMNS)
-    return Table(spark, f"{out_dir}/readings").replace(placed)
+    with scratch_scope(spark):
+        rows = load_csv(path, READINGS, multiline, Table(spark, f"{out_dir}/faulty_readings"))
+        Table(spark, f"{out_dir}/quarantine").replace(unplaced_readings(rows))
+        placed = placed_readings(rows).select(*READING_COLUMNS)
+        return Table(spark, f"{out_dir}/readings").replace(placed)
 
 
 def ingest_matrix(spark: SparkSession, matrix_dir: str, out_dir: str) -> DataFrame:
     """Load all matrix files into the gap-free table ``readings``, and return it."""
-    filled = read_matrix_readings(spark, matrix_dir).select(*READING_COLUMNS, "source")
-    return Table(spark, f"{out_dir}/readings").replace(filled)
+    with scratch_scope(spark):
+        filled = read_matrix_readings(spark, matrix_dir).select(*READING_COLUMNS, "source")
+        return Table(spark, f"{out_dir}/readings").replace(filled)
 
 
 def ingest_thresholds(fields: DataFrame, out_dir: str) -> DataFrame:

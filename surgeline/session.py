@@ -1,8 +1,10 @@
 """The Spark session, its shared scratch space and side-by-side jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 5
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -63,8 +66,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark))
+    """A new, empty shared folder. It lasts as long as its ``scratch_scope``, or the application."""
+    return files.temporary_folder(spark, _SCOPE_FOLDER.get() or shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of a block, the scratch folders and tables that this thread made in it.
+
+    They can be as large as the input, so a job of several steps should not hold those of all its
+    steps at once. The block must store its result elsewhere.
+    """
+    with files.short_lived_folder(spark, shared_folder(spark)) as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
