@@ -20,7 +20,7 @@ from surgeline.llm.queries import PIECE_MODEL, read_labels, read_spread, read_ta
 from surgeline.llm.repeats import remove_repeats
 from surgeline.llm.sentence_pieces import PieceModel, encode_pieces
 from surgeline.llm.toxicity import fit_toxicity_model, score_toxicity
-from surgeline.session import build_session, scratch_folder
+from surgeline.session import build_session, scratch_folder, scratch_scope
 from surgeline.sources.schemas import input_path
 from surgeline.sources.tables import Journal
 
@@ -115,7 +115,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         path = f"{out_dir}/{name}.parquet"
         if number > progress["finished"] or not files.exists(spark, path):
             draft = f"{path}.{uuid.uuid4().hex}.draft"
-            apply(spark, docs, sf_dir).write.parquet(draft)
+            with scratch_scope(spark):
+                apply(spark, docs, sf_dir).write.parquet(draft)
             files.supersede(spark, draft, path)
             progress = journal.add(progress, finished=number)
         docs = read_spread(spark, path)
