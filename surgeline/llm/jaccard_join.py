@@ -11,6 +11,7 @@ from surgeline.llm.arrays import opens_run, owners_of, ranges, run_offsets, scra
 from surgeline.llm.batches import map_slices
 from surgeline.llm.bucket_links import linked_components
 from surgeline.llm.frames import stage, whole_text
+from surgeline.llm.long_texts import is_long
 from surgeline.llm.packets import bucket_count, map_buckets, pack, unpack
 from surgeline.llm.partenum import BAND_BITS, PartEnum
 from surgeline.llm.set_overlap import Likeness
@@ -30,10 +31,11 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     miss no pair. Candidates are confirmed on their words. Signatures tell texts apart best at
     high thresholds; below about 70 the result is as exact, but slower to find.
 
-    A null or wordless text has no shingles and no links. A text of any length is used whole, and
-    needs about fifteen times its size in memory. Rows that share an id are one document, with the
-    links of all their texts. A row without an id is linked to nothing and has no component. Other
-    columns are ignored, and an empty table gives an empty table.
+    A null or wordless text has no shingles and no links. A text of any length is used whole. It is
+    signed in pieces, but comparing it with a candidate needs about fifteen times their size in
+    memory. Rows that share an id are one document, with the links of all their texts. A row without
+    an id is linked to nothing and has no component. Other columns are ignored, and an empty table
+    gives an empty table.
     """
     likeness = Likeness(shingle_words, percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
@@ -86,14 +88,17 @@ def _sign(shingle_words: int, scheme: PartEnum, texts: pa.RecordBatch) -> dict:
     items, offsets = shingle_hashes(texts["text"], shingle_words)
     rows, bands = scheme.bands(np.diff(offsets))
     sizes = np.diff(offsets)[rows]
-    signatures = scheme.signatures(items[ranges(offsets[rows], sizes)], sizes, bands)
+    if is_long(texts["text"]):
+        signatures = (scheme.signatures(items, sizes[:1], band) for band in bands[:, None])
+    else:
+        signatures = [scheme.signatures(items[ranges(offsets[rows], sizes)], sizes, bands)]
     return {
         "id": texts["id"].take(rows),
         "size": sizes,
         "band": bands,
         "is_first": opens_run(rows),
         "needed": scheme.least_shared(sizes, bands),
-        "signatures": pack(*signatures),
+        "signatures": pa.concat_arrays([pack(*part) for part in signatures]),
     }
 
 

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from surgeline.llm import deobfuscation, lattice, long_texts, partenum, prefix_bpe, sentence_pieces
 from surgeline.llm.batches import slices
+from surgeline.llm.jaccard_join import _sign
 from surgeline.llm.language import gram_counts
 from surgeline.llm.token_counts import PrefixCounter, count_tokens
 from surgeline.llm.toxicity import Lexicon, word_terms
@@ -89,14 +90,16 @@ def test_language_grams(texts, whole_and_cut):
 def test_shingles_and_their_signatures(texts, whole_and_cut, length):
     scheme, gap = partenum.PartEnum(85), " \n" * 200
     sparse = [gap, *(gap.join(["One", "two", "one", "TWO", "x"][:n]) + gap for n in range(1, 6))]
+    sparse.append("la " * 500)
+    in_two_bands = " ".join(map(str, range(scheme.band_tops[10] + length)))
 
-    def sign(text: str) -> tuple[list, list]:
-        items, offsets = shingle_hashes(pa.array([text]), length)
-        size = np.diff(offsets)
-        return sorted(items), list(scheme.signatures(items, size, scheme.bands(size)[1][-1:])[0])
+    def sign(text: str) -> tuple[list, pa.RecordBatch]:
+        row = pa.record_batch({"id": [1], "text": [text]})
+        items, _ = shingle_hashes(row["text"], length)
+        return sorted(items), pa.record_batch(_sign(length, scheme, row))
 
-    whole, cut = whole_and_cut(lambda: list(map(sign, [*texts, *sparse, "la " * 500])))
-    assert whole == cut
+    whole, cut = whole_and_cut(lambda: list(map(sign, [*texts, *sparse, in_two_bands])))
+    assert whole == cut and {len(bands) for _, bands in cut} == {1, 2}
 
 
 def test_restored_and_weighed_words(spark, texts, whole_and_cut):
