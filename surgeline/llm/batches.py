@@ -37,6 +37,7 @@ def annotate(
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield pa.record_batch(compute(part), layout).to_struct_array()
+        _release_buffers()
 
     arguments = F.struct(*(column.alias(name) for name, column in inputs.items()))
     result = unused_name(rows, "result")
@@ -64,6 +65,7 @@ def map_partitions(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(filter(len, batches)):
             yield pa.record_batch(columns, layout)
+        _release_buffers()
 
     return rows.mapInArrow(results, schema)
 
@@ -96,6 +98,11 @@ def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _release_buffers() -> None:
+    """Workers outlive their tasks, and an idle one would keep all that Arrow has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _cut(batch: pa.RecordBatch, allowed: np.ndarray, slice_bytes: int) -> list[pa.RecordBatch]:
     sizes = np.full(len(batch), _ROW_OVERHEAD)
     for column in batch.columns:
