@@ -8,8 +8,9 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from surgeline.learning import binning, boosting, validation
+from surgeline.learning import binning, boosting, importance, regression_forest, validation
 from surgeline.learning.boosting import TreeParams
 from surgeline.learning.importance import permutation_importance
 from surgeline.learning.matrix import training_matrix
@@ -49,7 +50,7 @@ def examples(spark):
 
 @pytest.fixture
 def forests(monkeypatch) -> list[int]:
-    """The number of trees in each call to MLlib, in order."""
+    """The number of trees in each call to the regression forest, in order."""
     sizes, fit = [], boosting.RandomForestRegressor.fit
 
     def counting(learner, rows):
@@ -74,6 +75,46 @@ def test_portable_trees_give_the_log_odds_that_the_fit_reached(
     assert forests == [1, 3, 1]
 
 
+def test_the_cached_matrix_takes_about_a_byte_per_feature(examples):
+    with training_matrix(examples, OPTIONS) as matrix:
+        n, size = matrix.blocks.selectExpr("sum(n)", "sum(length(records))").first()
+    assert (n, size) == (matrix.n_examples, matrix.n_examples * (WIDTH + 16))
+
+
+def test_without_sampling_a_tree_parts_the_examples_as_mllib_does(spark, monkeypatch):
+    monkeypatch.setattr(binning, "STATION_COLUMNS", 2)
+    noisy = frame(spark, EXAMPLES, planted_rows(1, noise=0.2))
+    params = TreeParams(max_depth=3, colsample_bytree=1, min_child_weight=0)
+    with training_matrix(noisy, OPTIONS) as matrix:
+        trees = boosting.fit_classifier(matrix, params, n_trees=1, seed=1)
+    rows = matrix.rows.selectExpr("*", f"if(label = 1, {matrix.pos_weight}D, 1D) AS weight")
+    learner = DecisionTreeRegressor(featuresCol="columns", weightCol="weight", maxDepth=3)
+    reached = learner.setLeafCol("leaf").fit(rows).transform(rows)
+    both = reached.join(score_examples(noisy, trees, WIDTH), ["station", "hist_start"])
+    leaves, probs = zip(*set(tuples(both, "leaf", "prob")))
+    assert len(leaves) == len(set(leaves)) == len(set(probs)) > 4
+
+
+def test_a_swap_takes_just_its_positions_from_the_partner(spark):
+    vector = "features array<float>, station_idx int"
+    schema = f"label tinyint, {vector}, partner struct<{vector}>"
+    pairs = frame(spark, schema, [(1, [1.0, 2.0], 7, ([3.0, 4.0], None))])
+    swapped = importance._swap_positions(pairs, {-1: [], 0: [1], 1: [0, 2]}, width=2)
+    assert tuples(swapped) == [(-1, 1, [1, 2], 7), (0, 1, [1, 4], 7), (1, 1, [3, 2], None)]
+
+
+def test_blocks_passes_and_subtraction_do_not_change_the_trees(spark, monkeypatch):
+    noisy, fits = frame(spark, EXAMPLES, planted_rows(1, noise=0.2)), []
+    for per_block, cells, subtract_from in ((2048, 8_000_000, 1000), (16, 1000, 1)):
+        monkeypatch.setattr(regression_forest, "MIN_EXAMPLES_TO_SUBTRACT", subtract_from)
+        monkeypatch.setattr("surgeline.learning.matrix._EXAMPLES_PER_BLOCK", per_block)
+        monkeypatch.setattr(regression_forest, "MAX_HISTOGRAM_CELLS", cells)
+        with training_matrix(noisy, OPTIONS) as matrix:
+            trees = boosting.fit_classifier(matrix, TreeParams(3, subsample=0.7), 2, seed=1)
+        fits.append(tuples(trees, "tree_id", "nodes.feature", "nodes.split_value"))
+    assert fits[0] == fits[1]
+
+
 def test_a_few_trees_find_the_planted_signal(spark, examples):
     with training_matrix(examples, OPTIONS) as matrix:
         trees = boosting.fit_classifier(matrix, TreeParams(subsample=0.8), n_trees=4, seed=1)
