@@ -3,24 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from surgeline.operators.grouping import summarize
 from surgeline.operators.metrics import score_histogram, scorecard, sweep_histogram
-from surgeline.operators.trials import TRIAL, distinct_scores, rank_trials
+from surgeline.operators.skew import screened
+from surgeline.operators.trials import SCORE_KEY, TRIAL, distinct_scores, rank_trials
+from surgeline.session import materialize
 from surgeline.sources.tables import Table
-from surgeline.streaming.runner import each_batch
+from surgeline.streaming.runner import append_once, each_batch, is_pending
+
+_SERIES = [*TRIAL, "station"]
 
 
 def keep_leaderboard(scores: DataFrame, out_dir: str) -> DataStreamWriter:
     """Publish the ranking as the table ``leaderboard`` after each batch.
 
-    The stream remembers the keys of the scores that it has counted, for as long as the search runs,
-    and a histogram of about a hundred rows per trial. The ranking needs only the histograms.
+    A repeat counts once however late it comes, so every score must be remembered. That is too much
+    for streaming state, and the table ``counted`` holds them instead. The ranking needs only the
+    table ``histograms``, of about a hundred rows per trial. A batch that is replayed does no harm.
     """
-    leaderboard = Table(scores.sparkSession, f"{out_dir}/leaderboard")
+    counted, histograms, leaderboard = (
+        Table(scores.sparkSession, f"{out_dir}/{name}")
+        for name in ("counted", "histograms", "leaderboard")
+    )
 
-    def publish(histograms: DataFrame, _: int) -> None:
-        ranked = rank_trials(scorecard(sweep_histogram(histograms, TRIAL), TRIAL))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_once(counted, _uncounted(batch, counted), batch_id)
+        if is_pending(histograms, batch_id):
+            cells = score_histogram(counted.read().where(f"batch_id = {batch_id}"), TRIAL)
+            if histograms.exists():
+                sums = "sum(n_pos) AS n_pos", "sum(n_neg) AS n_neg"
+                cells = summarize(cells.union(histograms.read()), [*TRIAL, "reached"], *sums)
+            histograms.replace(cells, batch_id=batch_id)
+        ranked = rank_trials(scorecard(sweep_histogram(histograms.read(), TRIAL), TRIAL))
         leaderboard.replace(
             ranked.selectExpr(*TRIAL, "model_no + 1 AS place", "n", "score", "thr_best", "f1_best")
         )
 
-    return each_batch(score_histogram(distinct_scores(scores), TRIAL), out_dir, "complete", publish)
+    return each_batch(scores.select(*SCORE_KEY, "label", "prob"), out_dir, "append", publish)
+
+
+def _uncounted(batch: DataFrame, counted: Table) -> DataFrame:
+    """Of the stored scores, only those of the batch's own trials and stations are shuffled."""
+    arrived = distinct_scores(batch)
+    if not counted.exists():
+        return arrived
+    series = materialize(batch.select(_SERIES).distinct())
+    earlier, _ = screened(counted.read().select(SCORE_KEY), series, series.count(), _SERIES)
+    same = [arrived[name].eqNullSafe(earlier[name]) for name in SCORE_KEY]
+    return arrived.join(earlier, same, "left_anti")

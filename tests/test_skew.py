@@ -45,6 +45,20 @@ def test_a_lookup_join_gives_what_a_plain_join_gives(spark, lookup, how):
     assert tuples(joined) == tuples(rows.join(lookup, "name", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_counted_join_gives_what_a_plain_join_gives(spark, lookup, how):
+    rows = frame(spark, ROWS, LOPSIDED).select("n", "name")
+    joined = skew.counted_join(rows, lookup, 3, ["name"], how)
+    assert tuples(joined) == tuples(rows.join(lookup, "name", how))
+
+
+def test_a_screen_keeps_every_match_and_few_other_rows(spark):
+    keys = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
+    candidates, others = skew.screened(spark.range(20_000), keys, 1000, ["id"])
+    assert candidates.where("id % 20 = 0").count() == 1000
+    assert 20_000 - others.count() == candidates.count() < 1500
+
+
 def test_no_task_receives_a_whole_hot_group(spark, lookup):
     rows = spark.range(0, 9000, numPartitions=10).selectExpr("if(id % 3 = 0, 'hot', hex(id)) name")
     sizes = skew.lookup_join(rows, lookup, ["name"], "left").groupBy(F.spark_partition_id()).count()

@@ -192,6 +192,14 @@ def test_the_leaderboard_counts_repeated_scores_once(follow, halves, output, awk
     assert_same_rows(output("leaderboard").toArrow(), run_sql(ranking, awkward_dir))
 
 
+def test_the_leaderboard_remembers_scores_without_streaming_state(follow, output, tmp_path):
+    rows = [(1, "A", str(day(n)), n % 2, n / 10) for n in range(6)]
+    deliveries = [arrow_table(schemas.TABLES["trial_scores"], own) for own in (rows[:4], rows * 2)]
+    follow("trial-leaderboard", deliveries, crash_after=4)
+    assert tuples(output("leaderboard"), "trial_id", "n") == [(1, 6)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 @pytest.mark.parametrize("crash_after", [3, 5, 6, 7, 8])
 def test_a_day_closes_once_and_stragglers_become_revisions(spark, follow, tmp_path, crash_after):
     first = readings(("A", 0, 1, 1.0), ("A", 0, 2, 3.0), ("A", 1, 6, 5.0), ("A", 1, 7, 6.0))
