@@ -8,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from surgeline.operators import packing
+from surgeline.operators.series import by_station
 from surgeline.options import TrainingOptions
 from surgeline.session import run_concurrently, scratch_folder, shared_folder
 from surgeline.sources import tables
@@ -123,6 +125,32 @@ def test_a_table_outlives_the_expiry_of_what_it_superseded(spark, pairs, tmp_pat
     assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
 
 
+def test_packed_rows_arrive_whole_and_a_large_part_spreads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_ROWS_PER_TASK", 500)
+    rows = spark.range(0, 3000, numPartitions=12).selectExpr(
+        "id",
+        "timestampadd(MICROSECOND, id * 999, TIMESTAMP_NTZ'1500-01-01') AS time",
+        "if(id % 7 = 0, NULL, hex(id)) AS name",
+        "if(id % 5 = 0, NULL, id / 3) AS level",
+    )
+    table = Table(spark, str(tmp_path), "least(id DIV 100, 3)", packed=True)
+    table.replace(rows)
+    table.upsert(rows.where("id % 50 = 0"), ["id"], removed=rows.where("id = 1"))
+    assert tuples(table.read()) == tuples(rows.where("id != 1"))
+    sizes = [len(list((tmp_path / piece).glob("*.parquet"))) for piece in table.pieces()]
+    assert sizes[:3] == [1, 1, 1] and sizes[3] > 1
+
+
+def test_whole_stations_can_be_replaced_where_they_lie(spark, tmp_path):
+    def days(*rows: tuple):
+        return by_station(frame(spark, "station_name string, day int", rows))
+
+    table = tables.station_table(spark, str(tmp_path))
+    table.replace(days(("A", 1), ("A", 2), ("B", 1)))
+    table.upsert(days(("A", 2), ("A", 3)), ["station_name", "day"], whole=["station_name"])
+    assert tuples(table.read()) == [("A", 2), ("A", 3), ("B", 1)]
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     seen = journal.latest()
