@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from surgeline.operators import skew
+from surgeline.operators import revisions, skew
 from surgeline.queries import ingest, serving, updates
 from surgeline.streaming.runner import catch_up, each_batch, read_stream
-from tests.builders import arrow_table, frame, tuples
+from tests.builders import arrow_table, daily_readings, frame, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_queries_match_sql import STATEMENTS
 
@@ -59,6 +59,19 @@ def test_a_screen_keeps_every_match_and_few_other_rows(spark):
     assert 20_000 - others.count() == candidates.count() < 1500
 
 
+def test_days_without_revisions_stay_out_of_the_join(spark, monkeypatch):
+    joined, join = [], skew.join_around
+
+    def counting(hot, rows, *others):
+        joined.append(rows.count())
+        return join(hot, rows, *others)
+
+    monkeypatch.setattr(skew, "join_around", counting)
+    changes = daily_readings(spark, A=[7, 8]).selectExpr("*", "bigint(sea_level) AS revision_id")
+    rolled = revisions.revised_rollup(daily_readings(spark, A=range(1000)), changes)
+    assert tuples(rolled, "sea_level") == [(7,), (8,)] and max(joined) < 50
+
+
 def test_no_task_receives_a_whole_hot_group(spark, lookup):
     rows = spark.range(0, 9000, numPartitions=10).selectExpr("if(id % 3 = 0, 'hot', hex(id)) name")
     sizes = skew.lookup_join(rows, lookup, ["name"], "left").groupBy(F.spark_partition_id()).count()
