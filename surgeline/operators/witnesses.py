@@ -5,8 +5,12 @@ it. It says nothing about earlier days, so a clock that slips by years cannot cl
 Evidence only adds up: it is the same however the readings are ordered, repeated or batched.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ WITNESS_DAYS = 30
 QUORUM = 3
 SPAN = ["station_name", "span"]
 SPAN_START = f"date_from_unix_date(span * {WITNESS_DAYS})"
+_BATCHES_AT_ONCE = 32
 
 
 def gather_witnesses(readings: DataFrame, lateness: timedelta) -> DataFrame:
@@ -29,7 +34,8 @@ def gather_witnesses(readings: DataFrame, lateness: timedelta) -> DataFrame:
     """
     moments = readings.selectExpr("station_name", f"time - {interval(lateness)} AS time")
     # By the hour first, which bounds what one task has to hold of even the fastest gauge.
-    return pool_witnesses(_outermost(moments, "unix_date(date(time)) * 24L + hour(time)"))
+    hourly = _outermost(_thinned(moments), "unix_date(date(time)) * 24L + hour(time)")
+    return pool_witnesses(hourly)
 
 
 def pool_witnesses(witnesses: DataFrame) -> DataFrame:
@@ -80,6 +86,27 @@ def _span(date: str) -> str:
     return f"int(floor(unix_date({date}) / {WITNESS_DAYS}))"
 
 
+def _thinned(moments: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, the times that their own task shows to lie inside their span."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.concat_batches, batched(filter(len, batches), _BATCHES_AT_ONCE)):
+            stations = batch["station_name"].dictionary_encode("encode").indices
+            station, span, time = (
+                values.cast(pa.int64()).fill_null(-(2**31)).to_numpy()
+                for values in (stations, batch["span"], batch["time"])
+            )
+            group = (station << 32) + span
+            order = np.lexsort((time, group))
+            order = order[np.append(True, (np.diff(group[order]) | np.diff(time[order])) != 0)]
+            is_inner = np.zeros(len(order), bool)
+            is_inner[2:-2] = group[order[:-4]] == group[order[4:]]
+            yield batch.take(order[~is_inner]).drop_columns("span")
+
+    spanned = moments.selectExpr("*", f"{_span('date(time)')} AS span")
+    return spanned.mapInArrow(thin, moments.schema)
+
+
 def _outermost(moments: DataFrame, span: str) -> DataFrame:
     by = ["station_name", F.expr(f"{span} AS span")]
     times = summarize(moments, by, "sort_array(collect_set(time)) AS times")

@@ -17,7 +17,7 @@ from surgeline.operators.daily import (
 from surgeline.operators.grouping import summarize
 from surgeline.operators.ordering import SERIES_ORDER, number_rows
 from surgeline.operators.readings import DAY, READING_COLUMNS, dated_readings, placed_readings
-from surgeline.operators.skew import lookup_join
+from surgeline.operators.skew import counted_join
 from surgeline.operators.witnesses import (
     SPAN,
     SPAN_START,
@@ -128,17 +128,19 @@ def _close_when_due(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not is_pending(still_open, batch_id):
             return
-        rows = dated_readings(batch)
-        done = rows.limit(0)
+        rows = dated_readings(batch).selectExpr("*", f"{is_overdue} AS is_overdue")
+        punctual = rows.where("NOT is_overdue")
+        parts, set_aside = materialize(day_parts(punctual)), rows.where("is_overdue")
         if closed.exists():
-            done = closed.read(near=rows).where(f"batch_id < {batch_id}")
-        rows = lookup_join(rows, done.selectExpr(*DAY, "true AS is_closed"), DAY, "left")
-        rows, is_late = materialize(rows), f"is_closed IS TRUE OR {is_overdue}"
-        parts = day_parts(rows.where(f"NOT ({is_late})"))
+            done = closed.read(near=parts).where(f"batch_id < {batch_id}")
+            done = materialize(done.select(DAY).join(parts, DAY, "left_semi"))
+            stragglers = counted_join(punctual, done, done.count(), DAY, "left_semi")
+            parts, set_aside = parts.join(done, DAY, "left_anti"), set_aside.unionByName(stragglers)
         parts = materialize(still_open.read().unionByName(parts) if still_open.exists() else parts)
         due = materialize(due_days(parts, batch))
 
-        append_once(late, rows.where(is_late).drop("is_closed"), batch_id)
+        others = rows.drop(*DAY, "is_overdue").columns
+        append_once(late, set_aside.select(*DAY, *others), batch_id)
         append_once(closed, merge_day_parts(parts.join(due, DAY, "left_semi")), batch_id)
         still_open.replace(parts.join(due, DAY, "left_anti"), batch_id=batch_id)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from surgeline.operators.readings import dated_readings
-from surgeline.operators.witnesses import gather_witnesses, passed_days, pool_witnesses
+from surgeline.operators.witnesses import _thinned, gather_witnesses, passed_days, pool_witnesses
 from surgeline.sources.schemas import READINGS, read_input
 from tests.builders import at, frame, tuples
 
@@ -54,3 +54,10 @@ def test_the_evidence_of_a_whole_feed_matches_its_readings(spark, small_dir):
     feed = dated_readings(read_input(spark, small_dir, "reading_feed"))
     over = passed_days(feed, gather_witnesses(feed, LATENESS))
     assert tuples(over) == days_over(tuples(feed, "station_name", "time")) != []
+
+
+def test_a_task_passes_on_only_the_outermost_times_of_a_span(spark):
+    rows = [(name, at(0, hour)) for hour in range(20) for name in "AABB"]
+    moments = frame(spark, "station_name string, time timestamp_ntz", rows).coalesce(1)
+    outermost = [(name, at(0, hour)) for name in "AB" for hour in (0, 1, 18, 19)]
+    assert tuples(_thinned(moments)) == outermost
