@@ -4,6 +4,8 @@ A late row has to amend the readings that it should have filled, however old the
 make the whole archive streaming state, so the stored tables serve as the state instead.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +17,8 @@ from surgeline.session import materialize
 from surgeline.sources.tables import Table, by_month
 from surgeline.streaming.runner import each_batch, is_pending
 
+# A task groups or sorts about this many readings at most, however large the batch.
+READINGS_PER_TASK = 500_000
 # The date is part of the key so that a filter on it reaches the stored files.
 _KEY = [*DAY, "time"]
 _CLOSING = ("max_by(sea_level, observed_time) AS sea_level", "max(observed_time) AS observed_time")
@@ -50,16 +54,17 @@ def keep_carried_readings(
             )
         )
         days = materialize(_affected_days(earlier, touched))
-        rows = arrived.selectExpr("*", "false AS is_stored")
+        rows, n_rows = arrived.selectExpr("*", "false AS is_stored"), arrived.count()
         if not late.isEmpty():
             reworked = days.join(late, "station_name", "left_semi")
             stored = _on_dates_of(reworked, readings.read(near=reworked))
+            n_rows += stored.count()
             stored = stored.join(reworked, DAY, "left_semi").selectExpr("*", "true AS is_stored")
             rows = rows.unionByName(stored)
-        return materialize(_changed_readings(days, rows))
+        return materialize(_changed_readings(days, rows, n_rows))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_observations(unpivot_stations(matrix_files, spread_rows(batch))))
+        arrived = materialize(_observations(_cells(matrix_files, batch)))
         fresh = materialize(_heads(arrived))
         known = heads.read() if heads.exists() else fresh.drop("first_time").limit(0)
         known = known.join(fresh.select("station_name", "first_time"), "station_name")
@@ -74,6 +79,14 @@ def keep_carried_readings(
     return each_batch(matrix_rows, out_dir, "append", apply)
 
 
+def _cells(matrix_files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Unpivot in tasks that are sized by their cells, of which a small file can hold very many."""
+    tasks = ceil(unpivot_stations(matrix_files, rows).count() / READINGS_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return unpivot_stations(matrix_files, spread_rows(rows))
+    return unpivot_stations(matrix_files, rows, tasks)
+
+
 def _observations(cells: DataFrame) -> DataFrame:
     return summarize(cells, MOMENT, "max(sea_level) AS sea_level").selectExpr(
         "*", "nvl2(sea_level, time, NULL) AS observed_time", "date(time) AS date"
@@ -124,24 +137,26 @@ def _on_dates_of(days: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(f"date IN ({dates or 'NULL'})")
 
 
-def _changed_readings(days: DataFrame, rows: DataFrame) -> DataFrame:
+def _changed_readings(days: DataFrame, rows: DataFrame, n_rows: int) -> DataFrame:
     """Carry observations through the given days, and keep the rows that are new or differ.
 
     A time has at most an arrived and a stored row. The one with the higher level of its own sorts
     last and speaks for both; among equals that is the stored one. A row ``replaces`` a stored one
-    or else is new.
+    or else is new. Each day's opening sorts before its readings, as a row without a time.
     """
     in_day = "PARTITION BY station_name, date ORDER BY time, own_level, is_stored"
     so_far = f"({in_day} ROWS UNBOUNDED PRECEDING)"
     rows = rows.selectExpr("*", "if(observed_time = time, sea_level, NULL) AS own_level")
-    carried = days.join(rows, DAY).selectExpr(
+    openings = days.selectExpr(*DAY, "opening.sea_level AS own_level", "opening.observed_time")
+    tasks = max(ceil(n_rows / READINGS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    both = rows.unionByName(openings, allowMissingColumns=True).repartition(tasks, *DAY)
+    carried = both.selectExpr(
         "*",
-        f"coalesce(last(own_level, true) OVER {so_far}, opening.sea_level) AS level",
-        f"greatest(max(observed_time) OVER {so_far}, opening.observed_time) AS since",
+        f"last(own_level, true) OVER {so_far} AS level",
+        f"max(observed_time) OVER {so_far} AS since",
         f"lead(time) OVER ({in_day}) <=> time AS is_spoken_for",
         f"is_stored OR lag(time) OVER ({in_day}) <=> time AS replaces",
     )
     unchanged = "is_stored AND sea_level <=> level AND observed_time <=> since"
-    return carried.where(f"NOT is_spoken_for AND NOT ({unchanged})").selectExpr(
-        *_KEY, "level AS sea_level", "since AS observed_time", "replaces"
-    )
+    changed = carried.where(f"time IS NOT NULL AND NOT is_spoken_for AND NOT ({unchanged})")
+    return changed.selectExpr(*_KEY, "level AS sea_level", "since AS observed_time", "replaces")

@@ -15,9 +15,9 @@ from surgeline.queries import daily_sql, evaluation_sql, ingest_sql, labels_sql,
 from surgeline.sources import schemas
 from surgeline.sources.bundles import newest_bundle, save_bundle
 from surgeline.sources.tables import Journal, Table
-from surgeline.streaming import rollup, rollup_sql, series
+from surgeline.streaming import matrix, rollup, rollup_sql, series
 from surgeline.streaming.runner import catch_up, read_stream
-from tests.builders import arrow_table, at, day, tuples, write_table
+from tests.builders import arrow_table, at, day, frame, tuples, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_witnesses import days_over
 
@@ -117,6 +117,19 @@ def test_matrix_levels_are_carried_across_batches(follow, halves, output, awkwar
     assert carried == sorted(key + value for key, value in expected.items())
 
 
+def test_a_large_matrix_batch_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "READINGS_PER_TASK", 20)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    files = frame(spark, schemas.TABLES["matrix_files"], [(1, ["A", "B"], [], [])])
+    steps = [(1, 739_252.0 + n, [n, None]) for n in range(10 * tasks)]
+    cells = matrix._cells(files, frame(spark, schemas.MATRIX_ROWS, steps))
+    rows = matrix._observations(cells).selectExpr("*", "false AS is_stored")
+    days = rows.selectExpr(*DAY, "struct(time AS observed_time, -1D AS sea_level) AS opening")
+    carried = matrix._changed_readings(days, rows, 20 * tasks)
+    assert cells.rdd.getNumPartitions() == carried.rdd.getNumPartitions() == tasks
+    assert tuples(carried, "sea_level") == [(-1,)] * len(steps) + [(n,) for n in range(len(steps))]
+
+
 @pytest.mark.parametrize("pace", [1, 50])
 def test_a_late_matrix_row_amends_days_that_it_does_not_touch(follow, output, tmp_path, pace):
     write_table(tmp_path, "matrix_files", [(1, ["A"], [], [])])
