@@ -300,3 +300,15 @@ def test_draws_repeat_and_follow_their_distributions():
         shares = (scale([draw[name] for draw in draws]) - scale(low)) / (scale(high) - scale(low))
         assert 0 <= shares.min() < 0.01 and 0.99 < shares.max() <= 1
         assert shares.mean() == pytest.approx(0.5, abs=0.03)
+
+
+def test_a_pass_over_blocks_and_margins_shuffles_nothing(examples):
+    with training_matrix(examples, OPTIONS) as matrix:
+        margins = matrix.block_margins(examples.selectExpr("*", "1D AS margin"))
+        with matrix.blocks_with(margins) as blocks:
+            sizes = blocks.selectExpr("n", "size(margins)")
+            assert tuples(sizes) == [(420, 420)]
+            steps = sizes._jdf.queryExecution().executedPlan().finalPhysicalPlan().plan()
+            sources = steps.collectLeaves()
+    names = [sources.apply(place).nodeName() for place in range(sources.size())]
+    assert names == ["TableCacheQueryStage"] * 2
