@@ -1,6 +1,7 @@
 """Fitting: the learner finds a planted signal, and its portable trees say what MLlib says."""
 
 import math
+from contextlib import contextmanager
 from dataclasses import asdict, replace
 from functools import partial
 from random import Random
@@ -312,3 +313,21 @@ def test_a_pass_over_blocks_and_margins_shuffles_nothing(examples):
             sources = steps.collectLeaves()
     names = [sources.apply(place).nodeName() for place in range(sources.size())]
     assert names == ["TableCacheQueryStage"] * 2
+
+
+def test_large_folds_are_cached_one_at_a_time(examples, monkeypatch):
+    cached, seen = set(), []
+
+    @contextmanager
+    def recording(rows, options):
+        cached.add(id(rows))
+        with training_matrix(rows, options) as matrix:
+            seen.append(len(cached))
+            yield matrix
+        cached.remove(id(rows))
+
+    monkeypatch.setattr(validation, "training_matrix", recording)
+    monkeypatch.setattr(validation, "MAX_EXAMPLES_SIDE_BY_SIDE", 419)
+    one_stump = TreeParams(max_depth=1), replace(OPTIONS, round_limit=1)
+    assert validation.held_out_station_validation(examples, *one_stump).count() == 420
+    assert seen == [1, 1, 1]
