@@ -181,3 +181,28 @@ def test_concurrent_jobs_keep_their_order_and_pass_on_errors(spark):
 def test_senseless_options_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         TrainingOptions(**wrong)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+@pytest.mark.parametrize("changed", ["id % 50 = 0", "id = 2000"])
+def test_an_update_does_not_move_the_rows_of_a_large_part(
+    spark, tmp_path, monkeypatch, broadcast_rows, changed
+):
+    moved = set()
+
+    def recording(rows, part, sizes):
+        moved.update(row[part] for row in rows.collect())
+        return packing.gather_parts(rows, part, sizes)
+
+    rows = spark.range(3000).selectExpr("id", "md5(string(id)) AS value")
+    table = Table(spark, str(tmp_path), "least(id DIV 100, 3)", packed=True)
+    table.replace(rows.where("id >= 100"))
+    monkeypatch.setattr(tables, "gather_parts", recording)
+    monkeypatch.setattr(tables, "MIN_BYTES_TO_REWRITE_ALONE", 30_000)
+    monkeypatch.setattr("surgeline.operators.skew.MAX_BROADCAST_ROWS", broadcast_rows)
+    new = rows.where(changed).selectExpr("id", "'new' AS value")
+    table.upsert(new, ["id"], removed=rows.where("id = 1001"), merged=True)
+    kept = rows.where(f"id >= 100 AND id != 1001 AND NOT {changed}")
+    assert tuples(table.read()) == tuples(kept.union(new))
+    assert 3 not in moved and table.notes() == {"merged": True}
+    assert Journal(spark, f"{tmp_path}/_journal").latest()["number"] == 2
