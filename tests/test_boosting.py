@@ -309,7 +309,7 @@ def test_a_pass_over_blocks_and_margins_shuffles_nothing(examples):
         with matrix.blocks_with(margins) as blocks:
             sizes = blocks.selectExpr("n", "size(margins)")
             assert tuples(sizes) == [(420, 420)]
-            steps = sizes._jdf.queryExecution().executedPlan().finalPhysicalPlan().plan()
+            steps = sizes._jdf.queryExecution().executedPlan().finalPhysicalPlan()
             sources = steps.collectLeaves()
     names = [sources.apply(place).nodeName() for place in range(sources.size())]
     assert names == ["TableCacheQueryStage"] * 2
@@ -331,3 +331,17 @@ def test_large_folds_are_cached_one_at_a_time(examples, monkeypatch):
     one_stump = TreeParams(max_depth=1), replace(OPTIONS, round_limit=1)
     assert validation.held_out_station_validation(examples, *one_stump).count() == 420
     assert seen == [1, 1, 1]
+
+
+@pytest.mark.parametrize("folds", [3, 4])
+def test_periods_are_cut_without_reading_the_features(spark, folds):
+    lengths = {None: 6, **{f"S{n}": n for n in range(1, 11)}}
+    rows = [
+        (station, str(day(place)), str(day(place + 7)), folds * place // n)
+        for station, n in lengths.items()
+        for place in range(n)
+    ]
+    keys = frame(spark, "station string, hist_start string, future_start string, due int", rows)
+    examples = keys.repartition(2).selectExpr("*", "binary(raise_error('read')) AS features")
+    cut = tuples(validation._with_periods(examples, folds), "due", "fold")
+    assert cut == sorted((row[-1], row[-1]) for row in rows)
