@@ -345,3 +345,15 @@ def test_periods_are_cut_without_reading_the_features(spark, folds):
     examples = keys.repartition(2).selectExpr("*", "binary(raise_error('read')) AS features")
     cut = tuples(validation._with_periods(examples, folds), "due", "fold")
     assert cut == sorted((row[-1], row[-1]) for row in rows)
+
+
+@pytest.mark.parametrize("max_bins", [2, 16, 256, 1000])
+def test_the_grid_finds_the_bins_that_a_search_does(max_bins):
+    noise, limits = np.random.default_rng(1).normal(size=3000), np.finfo(np.float32)
+    extremes = [np.nan, -np.inf, np.inf, limits.min, limits.max, limits.tiny, 0.0, -0.0]
+    shapes = (noise, noise**9, noise.round(), 1e6 + noise, 0 * noise, np.nan * noise)
+    sample = np.float32([*shapes, np.resize(extremes, len(noise))])
+    for edges, values in zip(binning.Binning.fit(sample.T, 0, max_bins).edges, sample):
+        values = np.float32([*values, *extremes, *edges, *np.nextafter(edges, 0)])
+        searched = np.where(np.isnan(values), 0, edges.searchsorted(values, "right"))
+        np.testing.assert_array_equal(binning.BinFinder(edges).bins(values), searched)
