@@ -357,3 +357,11 @@ def test_the_grid_finds_the_bins_that_a_search_does(max_bins):
         values = np.float32([*values, *extremes, *edges, *np.nextafter(edges, 0)])
         searched = np.where(np.isnan(values), 0, edges.searchsorted(values, "right"))
         np.testing.assert_array_equal(binning.BinFinder(edges).bins(values), searched)
+
+
+def test_resumed_margins_are_gathered_in_as_many_tasks_as_the_blocks(examples, monkeypatch):
+    monkeypatch.setattr("surgeline.learning.matrix._MAX_CELLS_PER_TASK", 2000)
+    with training_matrix(examples, OPTIONS) as matrix:
+        margins = matrix.block_margins(examples.selectExpr("*", "double(label) AS margin"))
+        assert margins.rdd.getNumPartitions() == matrix.blocks.rdd.getNumPartitions() == 6
+    assert column(margins, "margins") == [column(examples, "label", "station", "hist_start")]
