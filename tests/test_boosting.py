@@ -13,6 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from surgeline.learning import binning, boosting, importance, regression_forest, validation
 from surgeline.learning.boosting import TreeParams
+from surgeline.learning.histograms import BinnedTree
 from surgeline.learning.importance import permutation_importance
 from surgeline.learning.matrix import training_matrix
 from surgeline.learning.scoring import score_examples
@@ -365,3 +366,25 @@ def test_resumed_margins_are_gathered_in_as_many_tasks_as_the_blocks(examples, m
         margins = matrix.block_margins(examples.selectExpr("*", "double(label) AS margin"))
         assert margins.rdd.getNumPartitions() == matrix.blocks.rdd.getNumPartitions() == 6
     assert column(margins, "margins") == [column(examples, "label", "station", "hist_start")]
+
+
+@pytest.mark.parametrize("max_bins", [16, 256, 300])
+def test_binned_examples_reach_the_leaves_of_a_walk_one_by_one(max_bins):
+    random, tree = np.random.default_rng(1), BinnedTree(seed=0)
+    bins = binning.Binning.fit(random.normal(size=(1000, 60)), 200, max_bins)
+    records = np.zeros(500, bins.record)
+    records["bins"] = random.integers(bins.n_bins, size=records["bins"].shape)
+    columns, categories = random.integers(50, size=500), random.integers(5, size=500)
+    records["station"] = columns * bins.n_bins + categories
+    for node in range(40):
+        parted = random.random(bins.n_bins) < 0.5
+        tree.split(node, random.integers(bins.n_columns), parted.tobytes())
+
+    def walk(row: int, node: int = 0) -> int:
+        if node not in tree.splits:
+            return node
+        place, first, parted = tree.splits[node]
+        vector = dict(enumerate(records["bins"][row])) | {60 + columns[row]: categories[row]}
+        return walk(row, first + parted[vector.get(place, 0)])
+
+    assert tree.leaves(records, bins).tolist() == [walk(row) for row in range(500)]
