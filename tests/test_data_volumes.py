@@ -1,12 +1,17 @@
 """How much jobs shuffle and store."""
 
+from pathlib import Path
+
 import pytest
 
 from surgeline.learning.forecast import bundle_vectors, wanted_vectors
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import attach_station_stats
+from surgeline.plans.updates import merge_revisions, open_archive, open_quarantine, store_archive
+from surgeline.sources import tables
 from surgeline.sources.bundles import newest_bundle
-from tests.builders import daily_readings, day, frame, tuples
+from surgeline.sources.schemas import READINGS, REVISIONS
+from tests.builders import at, daily_readings, day, frame, tuples
 
 
 @pytest.fixture
@@ -16,6 +21,14 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def parquet_bytes(folder) -> int:
+    return sum(file.stat().st_size for file in Path(folder).rglob("part-*.parquet"))
+
+
+def minutely_rows(n_rows: int) -> list[tuple]:
+    return [(at(0, minute / 60), "A", 1.0, 2.0, minute % 9 / 4) for minute in range(n_rows)]
+
+
 def shuffles(rows, capsys) -> list[str]:
     """The plan's description of each shuffle, with its columns."""
     rows.explain("formatted")
@@ -35,3 +48,17 @@ def test_vectors_are_not_shuffled_to_meet_their_requests(spark, awkward_dir, cap
     every = tuples(bundle_vectors(attach_station_stats(daily), bundle))
     expected = [vector for vector in every if vector[:2] in days]
     assert tuples(wanted) == expected and len(expected) == 2
+
+
+@pytest.mark.parametrize("large_from", [1, tables.MIN_BYTES_TO_REWRITE_ALONE])
+def test_a_steady_clock_takes_next_to_no_room_in_the_archive(
+    spark, tmp_path, monkeypatch, large_from
+):
+    monkeypatch.setattr(tables, "MIN_BYTES_TO_REWRITE_ALONE", large_from)
+    rows, archive = minutely_rows(20_000), open_archive(spark, str(tmp_path))
+    store_archive(frame(spark, READINGS, rows), archive)
+    revised = (at(0), "A", 1.0, 2.0, 9.0)
+    revisions = frame(spark, REVISIONS, [(1, *revised)])
+    merge_revisions(archive, revisions, open_quarantine(spark, str(tmp_path)))
+    assert tuples(archive.read().drop("revision_id")) == [revised, *rows[1:]]
+    assert 0 < parquet_bytes(archive.path) < len(rows)
