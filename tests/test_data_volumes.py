@@ -1,12 +1,15 @@
 """How much jobs shuffle and store."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from surgeline.learning.forecast import bundle_vectors, wanted_vectors
 from surgeline.operators.daily import daily_rollup
-from surgeline.operators.features import attach_station_stats
+from surgeline.operators.features import DAY_FEATURES, attach_station_stats
+from surgeline.options import TrainingOptions
+from surgeline.plans.training_set import build_training_set
 from surgeline.plans.updates import merge_revisions, open_archive, open_quarantine, store_archive
 from surgeline.sources import tables
 from surgeline.sources.bundles import newest_bundle
@@ -62,3 +65,11 @@ def test_a_steady_clock_takes_next_to_no_room_in_the_archive(
     merge_revisions(archive, revisions, open_quarantine(spark, str(tmp_path)))
     assert tuples(archive.read().drop("revision_id")) == [revised, *rows[1:]]
     assert 0 < parquet_bytes(archive.path) < len(rows)
+
+
+def test_an_example_takes_about_the_room_of_its_one_new_day(spark, tmp_path):
+    random = Random(1)
+    readings = daily_readings(spark, A=[random.random() for _ in range(2020)])
+    stored = build_training_set(readings, None, str(tmp_path), TrainingOptions())
+    assert stored.size("all") == 2000
+    assert 0 < parquet_bytes(tmp_path / "examples") < 2000 * 4 * len(DAY_FEATURES)
