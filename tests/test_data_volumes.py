@@ -8,9 +8,12 @@ import pytest
 from surgeline.learning.forecast import bundle_vectors, wanted_vectors
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import DAY_FEATURES, attach_station_stats
+from surgeline.operators.gaps import fill_gaps
 from surgeline.options import TrainingOptions
+from surgeline.plans.prediction import predict
 from surgeline.plans.training_set import build_training_set
 from surgeline.plans.updates import merge_revisions, open_archive, open_quarantine, store_archive
+from surgeline.session import scratch_folder, scratch_scope
 from surgeline.sources import tables
 from surgeline.sources.bundles import newest_bundle
 from surgeline.sources.schemas import READINGS, REVISIONS
@@ -24,6 +27,13 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def scratch(spark):
+    """The folder that holds all scratch tables of one test."""
+    with scratch_scope(spark):
+        yield Path(scratch_folder(spark).removeprefix("file:")).parent
+
+
 def parquet_bytes(folder) -> int:
     return sum(file.stat().st_size for file in Path(folder).rglob("part-*.parquet"))
 
@@ -73,3 +83,14 @@ def test_an_example_takes_about_the_room_of_its_one_new_day(spark, tmp_path):
     stored = build_training_set(readings, None, str(tmp_path), TrainingOptions())
     assert stored.size("all") == 2000
     assert 0 < parquet_bytes(tmp_path / "examples") < 2000 * 4 * len(DAY_FEATURES)
+
+
+def test_gap_filling_keeps_a_dense_copy_of_its_input(spark, scratch):
+    rows = minutely_rows(20_000)
+    assert fill_gaps(frame(spark, READINGS, rows).coalesce(1)).count() == len(rows)
+    assert 0 < parquet_bytes(scratch) < len(rows)
+
+
+def test_prediction_frees_its_copy_of_the_readings(spark, awkward_dir, tmp_path, scratch):
+    answers = predict(spark, awkward_dir, newest_bundle(spark, awkward_dir), str(tmp_path))
+    assert parquet_bytes(scratch) == 0 and not answers.isEmpty()
