@@ -41,7 +41,7 @@ def ingest_matrix(spark: SparkSession, matrix_dir: str, out_dir: str) -> DataFra
     """Load all matrix files into the gap-free table ``readings``, and return it."""
     with scratch_scope(spark):
         filled = read_matrix_readings(spark, matrix_dir).select(*READING_COLUMNS, "source")
-        return Table(spark, f"{out_dir}/readings").replace(filled)
+        return Table(spark, f"{out_dir}/readings", dense=True).replace(filled)
 
 
 def ingest_thresholds(fields: DataFrame, out_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from surgeline.learning.forecast import bundle_vectors, wanted_vectors
+from surgeline.operators import gaps, skew
 from surgeline.operators.daily import daily_rollup
 from surgeline.operators.features import DAY_FEATURES, attach_station_stats
 from surgeline.operators.gaps import fill_gaps
@@ -17,7 +18,7 @@ from surgeline.session import scratch_folder, scratch_scope
 from surgeline.sources import tables
 from surgeline.sources.bundles import newest_bundle
 from surgeline.sources.schemas import READINGS, REVISIONS
-from tests.builders import at, daily_readings, day, frame, tuples
+from tests.builders import at, column, daily_readings, day, frame, tuples
 
 
 @pytest.fixture
@@ -94,3 +95,20 @@ def test_gap_filling_keeps_a_dense_copy_of_its_input(spark, scratch):
 def test_prediction_frees_its_copy_of_the_readings(spark, awkward_dir, tmp_path, scratch):
     answers = predict(spark, awkward_dir, newest_bundle(spark, awkward_dir), str(tmp_path))
     assert parquet_bytes(scratch) == 0 and not answers.isEmpty()
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_readings_around_many_gaps_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    readings = daily_readings(spark, A=[None, 1, 2, 3, 4, None, None, 7, 8])
+    marks = gaps._marked_within_days(gaps._around_gaps(readings))
+    assert sum("sea_level#" in move for move in shuffles(marks, capsys)) == 1
+    assert column(marks, "time") == [at(days) for days in (0, 1, 4, 5, 6)]
+
+
+def test_a_crowded_day_among_many_gaps_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    levels = [(0, 7.0), *[(1, None)] * 200, (2, 8.0), (3, None)]
+    readings = frame(spark, READINGS, [(at(days), "A", 1, 2, level) for days, level in levels])
+    assert column(fill_gaps(readings), "sea_level", "time") == [7] * 201 + [8] * 2
